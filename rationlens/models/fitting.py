@@ -1,0 +1,58 @@
+"""Fitting the candidate clusterers and forecasters on the usable rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rationlens.domain import PREDICTORS, SEED
+from rationlens.models.clustering import CLUSTERER_KINDS, CLUSTERS, Clusterer, fit_clusterer
+from rationlens.models.forecasting import FORECASTER_KINDS, FittedForecaster, fit_forecaster
+from rationlens.models.scaling import FeatureSummary, summarize_features
+from rationlens.models.vectors import training_vectors
+from rationlens.session import run_concurrently
+
+
+@dataclass(frozen=True)
+class ClustererFits:
+    """``models`` is empty if there were no rows to learn from."""
+
+    summary: FeatureSummary
+    models: dict[str, Clusterer]
+
+
+@dataclass(frozen=True)
+class ForecasterFits:
+    """``models`` is empty if there were no rows to learn from."""
+
+    records: int
+    mean_offtake: float | None
+    models: dict[str, FittedForecaster]
+
+
+def scaled_vectors(rows: DataFrame, summary: FeatureSummary) -> DataFrame:
+    return training_vectors(summary.scaling.apply(rows), summary.records, summary.scaling.columns)
+
+
+def fit_clusterers(
+    rows: DataFrame, kinds: Sequence[str] = CLUSTERER_KINDS, clusters: int = CLUSTERS, seed: int = SEED
+) -> ClustererFits:
+    """Fit the scaling once, and under it one clusterer of each kind, side by side."""
+    summary = summarize_features(rows)
+    if not summary.records:
+        return ClustererFits(summary, {})
+    vectors = scaled_vectors(rows, summary)
+    fits = {kind: partial(fit_clusterer, kind, vectors, summary.scaling, clusters, seed) for kind in kinds}
+    return ClustererFits(summary, run_concurrently(rows.sparkSession, fits))
+
+
+def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS, seed: int = SEED) -> ForecasterFits:
+    """Fit one forecaster of each kind, side by side."""
+    records, mean_offtake = training.agg(F.count("*"), F.avg("offtake")).first()
+    if not records:
+        return ForecasterFits(0, None, {})
+    vectors = training_vectors(training, records, PREDICTORS, "offtake")
+    fits = {kind: partial(fit_forecaster, kind, vectors, seed) for kind in kinds}
+    return ForecasterFits(records, mean_offtake, run_concurrently(training.sparkSession, fits))
