@@ -32,6 +32,9 @@ PREDICTORS = ("month", "hh_count", "price_index", "rainfall")
 # Models learn from the months up to the cutoff and are measured on the later ones.
 TRAINING_CUTOFF = 80
 
+# The share of the reports in a training sample.
+SAMPLE_FRACTION = 0.25
+
 # A report is an anomaly if its score lies above this quantile of the scores.
 ANOMALY_QUANTILE = Fraction(95, 100)
 

@@ -11,6 +11,15 @@ from rationlens.sources.scratch import materialize
 # The property under which a map feature carries its region's name.
 NAME_PROPERTY = "NAME_1"
 
+# Official spellings of Indian states, and the older or shorter names that common boundary files use for them.
+DEFAULT_ALIASES = {
+    "Andaman and Nicobar Islands": "Andaman and Nicobar",
+    "Jammu & Kashmir": "Jammu and Kashmir",
+    "NCT of Delhi": "Delhi",
+    "Uttarakhand": "Uttaranchal",
+    "Odisha": "Orissa",
+}
+
 # Region names are compared with the states this many at a time.
 NAMES_PER_PASS = 2_000
 
@@ -22,8 +31,8 @@ def region_names(shapes: DataFrame) -> DataFrame:
     # Spark returns what it could read of a broken document. Only a whole one lets it reach the closing field.
     wrapped = F.concat(F.lit('{"documents": ['), "geojson", F.lit('], "whole": true}'))
     parsed = F.from_json(wrapped, "documents array<string>, whole boolean", _STRICT_JSON)
-    documents = shapes.select(F.inline(F.array(parsed))).where("whole AND size(documents) = 1")
-    collection = F.from_json(F.get("documents", 0), "features array<string>")
+    documents = shapes.select("geojson", F.inline(F.array(parsed))).where("whole AND size(documents) = 1")
+    collection = F.from_json("geojson", "features array<string>")
     feature = F.from_json("feature", f"properties struct<{NAME_PROPERTY}: variant>")
     names = documents.select(F.explode(collection.features).alias("feature")).select(
         feature.properties[NAME_PROPERTY].alias("name")

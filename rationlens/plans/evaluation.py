@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import ANOMALY_QUANTILE, CANDIDATE, CURRENT, FRAUD_TYPES, PREDICTORS, SERIES, TRAINING_CUTOFF
+from rationlens.domain import (
+    ANOMALY_QUANTILE,
+    CANDIDATE,
+    CURRENT,
+    FRAUD_TYPES,
+    PREDICTORS,
+    SEED,
+    SERIES,
+    TRAINING_CUTOFF,
+)
 from rationlens.functions.calendar import derived_year, periods_after
 from rationlens.models.clustering import compare_silhouettes, score_with_each
 from rationlens.models.forecasting import compare_errors
-from rationlens.models.store import handed_clusterers, handed_forecasters, load_forecaster
+from rationlens.models.store import handed_clusterers, handed_forecasters, load_clusterer, load_forecaster
 from rationlens.operators import evaluation
 from rationlens.operators.drift import stability_index
-from rationlens.operators.panel import split_by_month, standing_usable_rows, with_trimmed
+from rationlens.operators.flagging import flag_above, score_threshold
+from rationlens.operators.panel import split_by_month, standing_usable_rows, usable_rows, with_trimmed
+from rationlens.operators.patterns import FRAUD_RATE, plant_patterns
 from rationlens.operators.quantiles import exact_quantiles
 from rationlens.operators.reports import by_selection, forecast_figures
 from rationlens.operators.series import with_year_earlier
@@ -78,6 +89,28 @@ def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def planted_pattern_recall(
+    spark: SparkSession, data_dir: str, *, clusterer: str | None = None, rate: float = FRAUD_RATE, seed: int = SEED
+) -> DataFrame:
+    """Test a detector without audit labels: plant each pattern of misuse and count how much of it gets flagged.
+
+    The threshold is that of the untouched panel. The row 'none' shows the share flagged among untouched reports.
+    """
+    detector = load_clusterer(spark, clusterer or data_dir)
+    threshold = score_threshold(detector.score(usable_reports(spark, data_dir)))
+    planted = usable_rows(plant_patterns(read_panel(spark, data_dir), rate, seed))
+    return (
+        flag_above(detector.score(planted), threshold)
+        .groupBy("pattern")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("is_anomaly").alias("flagged"),
+            F.avg("is_anomaly").alias("flag_rate"),
+            F.avg("anomaly_score").alias("avg_risk"),
+        )
+    )
+
+
 def forecast_error_by_segment(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
     """Find the states, commodities and horizons in which the current forecaster is poor or biased."""
     forecast = held_out_forecast(spark, data_dir, cutoff).dropna(subset=["state", "commodity"])

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import AMOUNTS, CONTEXT, FEATURES, PREDICTORS, RATIOS, SEED, SLOT, TRAINING_CUTOFF
+from rationlens.domain import (
+    AMOUNTS,
+    CONTEXT,
+    FEATURES,
+    PREDICTORS,
+    RATIOS,
+    SAMPLE_FRACTION,
+    SEED,
+    SLOT,
+    TRAINING_CUTOFF,
+)
 from rationlens.functions.ratios import demand_columns
 from rationlens.models.scaling import scaled_name, summarize_features
 from rationlens.models.store import load_model, save_model
@@ -58,7 +68,9 @@ def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_reports(spark, data_dir).select("record_id", *numbers).withColumns(demand_columns())
 
 
-def training_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.25, seed: int = SEED) -> DataFrame:
+def training_sample(
+    spark: SparkSession, data_dir: str, *, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Draw a repeatable sample of the usable reports, for cheaper fitting."""
     sample = sample_fraction(usable_reports(spark, data_dir), fraction, seed)
     return sample.select("record_id", "state", "month", *AMOUNTS)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import SEED, TRAINING_CUTOFF
+from rationlens.domain import SAMPLE_FRACTION, SEED, TRAINING_CUTOFF
 from rationlens.functions.ratios import demand_columns
 from rationlens.models.clustering import CLUSTERER_KINDS, Clusterer, compare_silhouettes
 from rationlens.models.fitting import fit_clusterers, fit_forecasters
@@ -57,6 +57,13 @@ def train_and_select_models(
     return train(usable_reports(spark, data_dir), output, models, cutoff, fraction, seed)
 
 
+def train_on_sample(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Train and select as usual but learn from a quarter of the reports, for routine retraining at a lower cost."""
+    return train_and_select_models(spark, data_dir, output=output, models=models, fraction=SAMPLE_FRACTION)
+
+
 def train(
     usable: DataFrame, output: str, models: str, cutoff: int = TRAINING_CUTOFF, fraction: float = 1.0, seed: int = SEED
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.functions.csv_line import raw_fields, unquoted
+from rationlens.operators.dedupe import first_per_key
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.ranking import with_place
 from rationlens.sources.scratch import materialize
-from rationlens.sources.tables import REPORT_FIELDS
+from rationlens.sources.tables import REPORT_FIELDS, SCHEMAS
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +64,18 @@ def read_map_files(spark: SparkSession, path: str) -> DataFrame:
     return with_place(documents, ["file_path"]).select(F.col("place").alias("shape_id"), "geojson")
 
 
+def read_register_files(spark: SparkSession, path: str) -> DataFrame:
+    """``district_register`` from CSV files of state and district number, with a header."""
+    return spark.read.csv(path, SCHEMAS["district_register"], header=True, escape='"')
+
+
+def read_alias_files(spark: SparkSession, path: str) -> DataFrame:
+    """``state_aliases`` from CSV files of spelling and map name, with a header. A spelling's first line counts."""
+    lines = numbered_lines(spark, path).where("line_no > 1").withColumn("cells", _cells())
+    pairs = lines.select("file_id", "line_no", F.get("cells", 0).alias("spelling"), F.get("cells", 1).alias("map_name"))
+    return first_per_key(pairs.dropna(), ["spelling"], ["file_id", "line_no"]).select("spelling", "map_name")
+
+
 def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
     """``monthly_panel`` from CSV files with a header, whose lines start with the report fields in their usual order.
 
