@@ -20,5 +20,5 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     JVM to compile. Passing the new columns through a one-element ``inline`` makes them plain inputs of what
     follows. It adds no rows and no shuffle, and filters on the other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(f"`{name}`" for name in columns)
+    return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

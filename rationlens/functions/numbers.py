@@ -55,3 +55,16 @@ def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
     """The squared Euclidean distance between two points whose coordinates are given as SQL expressions."""
     gaps = [f"({a} - {b})" for a, b in zip(left, right, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
+def count_below(points: Sequence[float], name: str) -> Column:
+    """How many of the ascending points lie strictly below the named column's value, found by bisection."""
+
+    def search(lowest: int, highest: int) -> str:
+        if lowest == highest:
+            return str(lowest)
+        middle = (lowest + highest) // 2
+        above = f"`{name}` > {double_literal(points[middle])}"
+        return f"if({above}, {search(middle + 1, highest)}, {search(lowest, middle)})"
+
+    return F.expr(search(0, len(points)))

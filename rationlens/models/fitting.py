@@ -1,6 +1,7 @@
 """Fitting the candidate clusterers and forecasters on the usable rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from rationlens.domain import PREDICTORS, SEED
 from rationlens.models.clustering import CLUSTERER_KINDS, CLUSTERS, Clusterer, fit_clusterer
 from rationlens.models.forecasting import FORECASTER_KINDS, FittedForecaster, fit_forecaster
-from rationlens.models.scaling import FeatureSummary, summarize_features
+from rationlens.models.grid import fit_grid
+from rationlens.models.scaling import FeatureSummary, Scaling, summarize_features
 from rationlens.models.vectors import training_vectors
 from rationlens.session import run_concurrently
 
@@ -32,8 +34,8 @@ class ForecasterFits:
     models: dict[str, FittedForecaster]
 
 
-def scaled_vectors(rows: DataFrame, summary: FeatureSummary) -> DataFrame:
-    return training_vectors(summary.scaling.apply(rows), summary.records, summary.scaling.columns)
+def scaled_vectors(rows: DataFrame, records: int, scaling: Scaling) -> AbstractContextManager[DataFrame]:
+    return training_vectors(scaling.apply(rows), records, scaling.columns)
 
 
 def fit_clusterers(
@@ -43,16 +45,19 @@ def fit_clusterers(
     summary = summarize_features(rows)
     if not summary.records:
         return ClustererFits(summary, {})
-    vectors = scaled_vectors(rows, summary)
-    fits = {kind: partial(fit_clusterer, kind, vectors, summary.scaling, clusters, seed) for kind in kinds}
-    return ClustererFits(summary, run_concurrently(rows.sparkSession, fits))
+    with scaled_vectors(rows, summary.records, summary.scaling) as vectors:
+        fits = {kind: partial(fit_clusterer, kind, vectors, summary.scaling, clusters, seed) for kind in kinds}
+        return ClustererFits(summary, run_concurrently(rows.sparkSession, fits))
 
 
 def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS, seed: int = SEED) -> ForecasterFits:
     """Fit one forecaster of each kind, side by side."""
-    records, mean_offtake = training.agg(F.count("*"), F.avg("offtake")).first()
-    if not records:
-        return ForecasterFits(0, None, {})
-    vectors = training_vectors(training, records, PREDICTORS, "offtake")
-    fits = {kind: partial(fit_forecaster, kind, vectors, seed) for kind in kinds}
-    return ForecasterFits(records, mean_offtake, run_concurrently(training.sparkSession, fits))
+    with cached(training.select(*PREDICTORS, "offtake")) as rows:
+        records, mean_offtake = rows.agg(F.count("*"), F.avg("offtake")).first()
+        if not records:
+            return ForecasterFits(0, None, {})
+        grid = fit_grid(rows)
+        cells = grid.cells(rows)
+        with training_vectors(cells, min(records, grid.size), grid.columns, ["offtake", "records"], "cell") as vectors:
+            fits = {kind: partial(fit_forecaster, kind, vectors, grid, seed) for kind in kinds}
+            return ForecasterFits(records, mean_offtake, run_concurrently(rows.sparkSession, fits))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rationlens.domain import PREDICTORS, SEED
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
+from rationlens.models.grid import BINS, Grid
 from rationlens.models.vectors import VECTOR, with_vector
 from rationlens.operators.evaluation import rmse
 
@@ -54,10 +55,12 @@ class TreeTable:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, in place of any left by an earlier run."""
-        rows = rows.withColumn("prediction", F.lit(0.0))
+        # As doubles that are never null, the predictors need no cast and no check at each of hundreds of splits.
+        inputs = {f"_{name}": F.expr(f"coalesce(double({name}), double('NaN'))") for name in PREDICTORS}
+        rows = with_computed(rows, {**inputs, "prediction": F.lit(0.0)})
         for trees in self._steps():
             rows = with_computed(rows, {"prediction": F.expr(" + ".join(["prediction", *trees]))})
-        return rows
+        return rows.drop(*inputs)
 
     def _steps(self) -> Iterator[list[str]]:
         trees = defaultdict(dict)
@@ -80,20 +83,21 @@ def _subtree_sql(tree: Mapping[int, TreeNode], node_no: int) -> str:
     right = _subtree_sql(tree, 2 * node_no + 1)
     if node.threshold is None:
         return right
-    return f"if({node.feature} <= {double_literal(node.threshold)}, {_subtree_sql(tree, 2 * node_no)}, {right})"
+    return f"if(_{node.feature} <= {double_literal(node.threshold)}, {_subtree_sql(tree, 2 * node_no)}, {right})"
 
 
 @dataclass(frozen=True)
 class FittedForecaster:
-    """One of the ``FORECASTER_KINDS`` as MLlib fitted it."""
+    """One of the ``FORECASTER_KINDS`` as MLlib fitted it on the bins of a grid."""
 
     kind: str
+    grid: Grid
     model: GBTRegressionModel | RandomForestRegressionModel
-    predictors: Sequence[str] = PREDICTORS
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, in place of any left by an earlier run."""
-        return self.model.transform(with_vector(rows.drop("prediction"), self.predictors)).drop(VECTOR)
+        vectors = with_vector(self.grid.apply(rows.drop("prediction")), self.grid.columns)
+        return self.model.transform(vectors).drop(VECTOR, *self.grid.columns)
 
 
 Forecaster = TreeTable | FittedForecaster
@@ -104,16 +108,19 @@ def constant_forecaster(offtake: float) -> TreeTable:
     return TreeTable([TreeNode(0, 1, None, None, offtake, 1.0)])
 
 
-def fit_forecaster(kind: str, vectors: DataFrame, seed: int = SEED) -> FittedForecaster:
-    """Fit one of the ``FORECASTER_KINDS`` on ``training_vectors`` of the predictors, labelled with ``offtake``."""
-    settings = {"featuresCol": VECTOR, "labelCol": "offtake", "maxDepth": DEPTH, "seed": seed}
+def fit_forecaster(kind: str, vectors: DataFrame, grid: Grid, seed: int = SEED) -> FittedForecaster:
+    """Fit one of the ``FORECASTER_KINDS`` on the ``training_vectors`` of a grid's cells.
+
+    The forest draws each tree's bootstrap sample cell by cell.
+    """
+    settings = {"featuresCol": VECTOR, "labelCol": "offtake", "weightCol": "records", "maxDepth": DEPTH, "seed": seed}
     if kind == BOOSTED_TREES:
         estimator = GBTRegressor(maxIter=TREES, **settings)
     elif kind == RANDOM_FOREST:
         estimator = RandomForestRegressor(numTrees=TREES, **settings)
     else:
         raise ValueError(f"Unknown kind of forecaster {kind!r}; choose one of {FORECASTER_KINDS}.")
-    return FittedForecaster(kind, estimator.fit(vectors))
+    return FittedForecaster(kind, grid, estimator.setMaxBins(BINS).fit(vectors))
 
 
 def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> tuple[int, dict[Name, float | None]]:

@@ -69,4 +69,5 @@ def _fit_forest(rows: DataFrame, name: str, label: Column, records: int, seed: i
     labelled = rows.withColumn("label", label.cast("double")).where("label IS NOT NULL")
     outputs = {"predictionCol": name, "probabilityCol": f"{name}_probability", "rawPredictionCol": f"{name}_votes"}
     forest = RandomForestClassifier(featuresCol=VECTOR, seed=seed, **outputs, **FOREST_SETTINGS)
-    return forest.fit(training_vectors(labelled, records, FEATURES, "label"))
+    with training_vectors(labelled, records, FEATURES, ["label"]) as vectors:
+        return forest.fit(vectors)

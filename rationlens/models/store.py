@@ -24,6 +24,7 @@ from rationlens.models.forecasting import (
     TreeNode,
     TreeTable,
 )
+from rationlens.models.grid import Grid
 from rationlens.models.scaling import Scaling
 from rationlens.sources import files
 from rationlens.sources.tables import collect_bounded, read_table, table_path
@@ -71,7 +72,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         case TreeTable():
             manifest = {"kind": model.kind, "features": PREDICTORS, "nodes": model.nodes}
         case FittedForecaster():
-            manifest = {"kind": model.kind, "features": model.predictors}
+            manifest = {"kind": model.kind, "features": list(model.grid.cuts), "cuts": list(model.grid.cuts.values())}
             fitted = {"fitted": model.model}
         case _:
             raise TypeError(f"Cannot save a {type(model).__name__}.")
@@ -85,7 +86,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if kind == TreeTable.kind:
         return TreeTable([TreeNode(*node) for node in manifest["nodes"]])
     if kind in _ENSEMBLE_CLASSES:
-        return FittedForecaster(kind, _ENSEMBLE_CLASSES[kind].load(f"{path}/fitted"), features)
+        grid = Grid(dict(zip(features, manifest["cuts"], strict=True)))
+        return FittedForecaster(kind, grid, _ENSEMBLE_CLASSES[kind].load(f"{path}/fitted"))
     if kind not in (SCALING, *CLUSTERER_KINDS):
         raise ModelUnavailableError(f"The model at {path} is of the kind {kind!r}, which has a loader of its own.")
     scaling = Scaling(dict(zip(features, manifest["divisors"], strict=True)))

@@ -1,28 +1,34 @@
 """Handing rows to MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.operators.partitioning import task_count
+from rationlens.sources.scratch import cached
 
 VECTOR = "features"
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumn(VECTOR, array_to_vector(F.array(*[F.col(name).cast("double") for name in columns])))
+    """Add the columns as one vector. Its declared length spares MLlib a job to find that out."""
+    vector = array_to_vector(F.array(*columns).cast("array<double>"))
+    return rows.withColumn(VECTOR, vector).withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(columns)}})
 
 
-def training_vectors(rows: DataFrame, records: int, columns: Sequence[str], *labels: str) -> DataFrame:
-    """The ``records`` rows as feature vectors with their labels, arranged by ``record_id`` alone.
+@contextmanager
+def training_vectors(
+    rows: DataFrame, records: int, columns: Sequence[str], labels: Sequence[str] = (), key: str = "record_id"
+) -> Iterator[DataFrame]:
+    """About ``records`` rows as feature vectors with their labels, cached and arranged by their unique key alone.
 
     MLlib draws its samples by position in a partition. One shuffle of the few needed columns, ahead of dozens of
     passes, makes a fit independent of the order of its input and repeatable after the loss of an executor. It
     also evens out the tasks after a selective filter.
     """
-    tasks = task_count(rows.sparkSession, records, fewest_per_task=30_000, most_per_task=2_000_000)
-    needed = rows.select("record_id", *dict.fromkeys((*columns, *labels)))
-    arranged = needed.repartition(tasks, "record_id").sortWithinPartitions("record_id")
-    return with_vector(arranged, columns).select(VECTOR, *labels)
+    tasks = task_count(rows.sparkSession, records, fewest_per_task=20_000, most_per_task=2_000_000)
+    with cached(rows.select(key, *columns, *labels).repartition(tasks, key).sortWithinPartitions(key)) as arranged:
+        yield with_vector(arranged, columns).select(VECTOR, *labels)

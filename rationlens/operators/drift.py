@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES
 from rationlens.functions.columns import with_computed
-from rationlens.functions.numbers import double_literal
+from rationlens.functions.numbers import count_below
 from rationlens.operators.quantiles import Quantile, exact_quantiles
 from rationlens.sources.tables import small_table
 
@@ -27,7 +27,8 @@ def stability_index(base: DataFrame, later: DataFrame, period: str, features: Se
     if not cuts:
         return small_table(spark, [], f"feature string, {period} int, records bigint, psi double")
 
-    binned = with_computed(later, {feature: _bin(feature, deciles) for feature, deciles in cuts.items()})
+    bins = {feature: count_below([cut.value for cut in deciles], feature) for feature, deciles in cuts.items()}
+    binned = with_computed(later, bins)
     counts = (
         binned.select(period, F.posexplode(F.array(*cuts)).alias("position", "bin"))
         .groupBy("position", period)
@@ -47,11 +48,6 @@ def stability_index(base: DataFrame, later: DataFrame, period: str, features: Se
     return counts.join(expected, "position").select("feature", period, "records", psi.alias("psi"))
 
 
-def _bin(feature: str, cuts: Sequence[Quantile]) -> Column:
-    """The number of cut points strictly below the value."""
-    return F.expr(" + ".join(f"int(`{feature}` > {double_literal(cut.value)})" for cut in cuts))
-
-
 def _base_shares(cuts: Sequence[Quantile]) -> list[float]:
     records = cuts[0].records
     edges = [0, *(cut.at_or_below for cut in cuts), records]

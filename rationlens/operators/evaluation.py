@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import FRAUD_TYPES
 from rationlens.functions.columns import ColumnOrName, as_column
-from rationlens.functions.numbers import double_literal
+from rationlens.functions.numbers import count_below
 from rationlens.operators.quantiles import exact_quantiles
 from rationlens.sources.tables import small_table
 
@@ -62,8 +62,7 @@ def threshold_sweep(scored: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     if not found:
         return small_table(scored.sparkSession, [], SWEEP_SCHEMA)
     thresholds = [quantile.value for quantile in found["anomaly_score"]]
-    exceeded = F.expr(" + ".join(f"int(anomaly_score > {double_literal(value)})" for value in thresholds))
-    bands = scored.groupBy(exceeded.alias("exceeded")).agg(
+    bands = scored.groupBy(count_below(thresholds, "anomaly_score").alias("exceeded")).agg(
         F.count("*").alias("flagged"),
         F.count_if(F.col("is_fraud") == 1).alias("hits"),
         F.count_if(F.col("is_fraud") == 0).alias("false_alarms"),

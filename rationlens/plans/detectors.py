@@ -56,8 +56,9 @@ def choose_cluster_count(
     summary = summarize_features(usable)
     if not summary.records:
         return small_table(spark, [(k, 0, 0.0, 0.0, None, False) for k in counts], CLUSTER_COUNTS_SCHEMA)
-    fit = partial(clustering.fit_clusterer, KMEANS, scaled_vectors(usable, summary), summary.scaling, seed=seed)
-    fitted = run_concurrently(spark, {k: partial(fit, clusters=k) for k in sorted(counts)})
+    with scaled_vectors(usable, summary.records, summary.scaling) as vectors:
+        fit = partial(clustering.fit_clusterer, KMEANS, vectors, summary.scaling, seed=seed)
+        fitted = run_concurrently(spark, {k: partial(fit, clusters=k) for k in sorted(counts)})
 
     scored = clustering.score_with_each(usable, {f"k{k}": clusterer for k, clusterer in fitted.items()})
     measurements = {

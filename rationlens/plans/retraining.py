@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, periods_after
 from rationlens.models.clustering import KMEANS, Clusterer, compare_silhouettes, fit_clusterer
-from rationlens.models.fitting import fit_forecasters
+from rationlens.models.fitting import fit_forecasters, scaled_vectors
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors
 from rationlens.models.store import Model, load_clusterer, load_forecaster, load_model, save_model
-from rationlens.models.vectors import training_vectors
 from rationlens.operators.drift import stability_index
 from rationlens.operators.evaluation import best, rmse
 from rationlens.operators.flagging import flag_above, score_threshold
@@ -224,9 +223,8 @@ def _challenge_clusterer(
     served: Clusterer, training: DataFrame, judging: DataFrame, seed: int
 ) -> tuple[Clusterer, dict[str, float | None]]:
     """The challenger keeps the served scaling, so that both are measured, and go on scoring, in the same units."""
-    scaling = served.scaling
-    vectors = training_vectors(scaling.apply(training), training.count(), scaling.columns)
-    rivals = {"served": served, "challenger": fit_clusterer(KMEANS, vectors, scaling, seed=seed)}
+    with scaled_vectors(training, training.count(), served.scaling) as vectors:
+        rivals = {"served": served, "challenger": fit_clusterer(KMEANS, vectors, served.scaling, seed=seed)}
     silhouettes = {name: measured.value for name, measured in compare_silhouettes(judging, rivals).items()}
     return rivals[best(silhouettes, highest=True) or "served"], silhouettes
 
