@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 from typing import TypeVar
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
-from rationlens.models.scaling import Scaling, scaled_name
-from rationlens.models.vectors import VECTOR, with_vector
+from rationlens.models.scaling import FeatureSummary, Scaling, scaled_name, summarize_features
+from rationlens.models.vectors import VECTOR, training_vectors, with_vector
 from rationlens.operators.distances import Point, by_cluster, with_nearest, with_squared_distances
 from rationlens.operators.silhouette import Silhouette, silhouettes
+from rationlens.session import run_concurrently
 from rationlens.sources.scratch import cached
 
 Name = TypeVar("Name")
@@ -26,6 +29,8 @@ CLUSTERER_KINDS = (KMEANS, BISECTING_KMEANS)
 CLUSTERS = 6
 ITERATIONS = 8
 
+_ESTIMATORS = {KMEANS: KMeans, BISECTING_KMEANS: BisectingKMeans}
+
 
 @dataclass(frozen=True)
 class Clusterer:
@@ -79,14 +84,32 @@ class Clusterer:
         )
 
 
-def fit_clusterer(
-    kind: str, vectors: DataFrame, scaling: Scaling, clusters: int = CLUSTERS, seed: int = SEED
-) -> Clusterer:
-    """Fit one of the ``CLUSTERER_KINDS`` on the ``training_vectors`` of scaled rows."""
-    settings = {"k": clusters, "maxIter": ITERATIONS, "seed": seed, "featuresCol": VECTOR, "predictionCol": "cluster"}
-    model = {KMEANS: KMeans, BISECTING_KMEANS: BisectingKMeans}[kind](**settings).fit(vectors)
-    centers = {number: center.tolist() for number, center in enumerate(model.clusterCenters())}
-    return Clusterer(scaling, centers, model if kind == BISECTING_KMEANS else None)
+@dataclass(frozen=True)
+class ClustererFits:
+    """``models`` is empty if there were no rows to learn from."""
+
+    summary: FeatureSummary
+    models: dict[str, Clusterer]
+
+
+def fit_clusterers(
+    rows: DataFrame, kinds: Sequence[str] = CLUSTERER_KINDS, clusters: int = CLUSTERS, seed: int = SEED
+) -> ClustererFits:
+    """Fit the scaling on usable rows, and under it one clusterer of each kind."""
+    summary = summarize_features(rows)
+    candidates = {kind: (kind, clusters) for kind in kinds}
+    return ClustererFits(summary, fit_under_scaling(rows, summary.records, summary.scaling, candidates, seed))
+
+
+def fit_under_scaling(
+    rows: DataFrame, records: int, scaling: Scaling, candidates: Mapping[Name, tuple[str, int]], seed: int = SEED
+) -> dict[Name, Clusterer]:
+    """Fit candidates, each a kind and a number of clusters, side by side on the same rows; none without rows."""
+    if not records:
+        return {}
+    with training_vectors(scaling.apply(rows), records, scaling.columns) as vectors:
+        fits = {name: partial(_fit, vectors, scaling, *candidate, seed) for name, candidate in candidates.items()}
+        return run_concurrently(rows.sparkSession, fits)
 
 
 def refine_centers(clusterer: Clusterer, rows: DataFrame, iterations: int = ITERATIONS) -> Clusterer:
@@ -106,25 +129,28 @@ def refine_centers(clusterer: Clusterer, rows: DataFrame, iterations: int = ITER
 
 
 def score_with_each(rows: DataFrame, clusterers: Mapping[str, Clusterer]) -> DataFrame:
-    """Add ``<name>_cluster`` and ``<name>_score`` for clusterers that share a scaling, and the scaled features."""
-    scored = _shared_scaling(list(clusterers.values())).apply(rows)
-    for name, clusterer in clusterers.items():
-        renamed = {"cluster": f"{name}_cluster", "anomaly_score": f"{name}_score"}
-        scored = clusterer.score_scaled(scored).withColumnsRenamed(renamed)
-    return scored
+    """Add ``<name>_cluster`` and ``<name>_score`` for each clusterer, and the features as the last one scales them."""
+    for scaling, names in groupby(clusterers, key=lambda name: clusterers[name].scaling):
+        rows = scaling.apply(rows)
+        for name in names:
+            renamed = {"cluster": f"{name}_cluster", "anomaly_score": f"{name}_score"}
+            rows = clusterers[name].score_scaled(rows).withColumnsRenamed(renamed)
+    return rows
 
 
 def compare_silhouettes(rows: DataFrame, clusterers: Mapping[Name, Clusterer]) -> dict[Name, Silhouette]:
-    """The silhouette on the given rows of each of several clusterers that share a scaling."""
-    labels = {name: f"model{index}" for index, name in enumerate(clusterers)}
-    scored = score_with_each(rows, {labels[name]: clusterer for name, clusterer in clusterers.items()})
-    coordinates = _shared_scaling(list(clusterers.values())).columns
-    measured = silhouettes(scored, coordinates, [f"{label}_cluster" for label in labels.values()])
-    return {name: measured[f"{label}_cluster"] for name, label in labels.items()}
-
-
-def _shared_scaling(clusterers: Sequence[Clusterer]) -> Scaling:
-    scaling = clusterers[0].scaling
-    if any(clusterer.scaling != scaling for clusterer in clusterers):
-        raise ValueError("Clusterers can only be applied together if they were fitted under the same scaling.")
-    return scaling
+    """Each clusterer's silhouette on the rows, in its own scaled units. Those that share a scaling share the passes."""
+    found = {}
+    for scaling, names in groupby(clusterers, key=lambda name: clusterers[name].scaling):
+        labels = {name: f"model{index}" for index, name in enumerate(names)}
+        scored = score_with_each(rows, {label: clusterers[name] for name, label in labels.items()})
+        measured = silhouettes(scored, scaling.columns, [f"{label}_cluster" for label in labels.values()])
+        found |= {name: measured[f"{label}_cluster"] for name, label in labels.items()}
+    return found
+
+
+def _fit(vectors: DataFrame, scaling: Scaling, kind: str, clusters: int, seed: int) -> Clusterer:
+    settings = {"k": clusters, "maxIter": ITERATIONS, "seed": seed, "featuresCol": VECTOR, "predictionCol": "cluster"}
+    model = _ESTIMATORS[kind](**settings).fit(vectors)
+    centers = {number: center.tolist() for number, center in enumerate(model.clusterCenters())}
+    return Clusterer(scaling, centers, model if kind == BISECTING_KMEANS else None)

@@ -1,20 +1,21 @@
 """Offtake forecasters: tree ensembles over month, households, price index and rainfall."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple, TypeVar
+from functools import partial
+from typing import TypeVar
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import PREDICTORS, SEED
-from rationlens.functions.columns import with_computed
-from rationlens.functions.numbers import double_literal
-from rationlens.models.grid import BINS, Grid
-from rationlens.models.vectors import VECTOR, with_vector
+from rationlens.models.grid import BINS, Grid, fit_grid
+from rationlens.models.trees import TreeNode, nodes_of, with_leaf_sum
+from rationlens.models.vectors import VECTOR, training_vectors
 from rationlens.operators.evaluation import rmse
+from rationlens.session import run_concurrently
+from rationlens.sources.scratch import cached
 
 Name = TypeVar("Name")
 
@@ -22,30 +23,23 @@ BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 FORECASTER_KINDS = (BOOSTED_TREES, RANDOM_FOREST)
 
+# The kind of a forecaster that was not fitted here.
+GIVEN_TREES = "given_trees"
+
 TREES = 20
 DEPTH = 5
 
-# Trees are evaluated about this many nodes at a time, which keeps each generated method short enough for the JVM
-# to compile.
-NODES_PER_STEP = 180
-
-
-class TreeNode(NamedTuple):
-    """Node n leads to 2n if the feature is at most the threshold, else to 2n + 1. A leaf has no feature."""
-
-    tree_no: int
-    node_no: int
-    feature: str | None
-    threshold: float | None
-    node_value: float
-    weight: float
+_ESTIMATORS = {
+    BOOSTED_TREES: partial(GBTRegressor, maxIter=TREES),
+    RANDOM_FOREST: partial(RandomForestRegressor, numTrees=TREES),
+}
 
 
 @dataclass(frozen=True)
-class TreeTable:
-    """A forecaster that was handed over as a table of nodes. It predicts the weighted sum of the leaves reached."""
+class Forecaster:
+    """Trees over the unscaled predictors. However they were fitted, they predict the weighted sum of their leaves."""
 
-    kind: ClassVar[str] = "tree_table"
+    kind: str
     nodes: Sequence[TreeNode]
 
     def __post_init__(self) -> None:
@@ -53,80 +47,57 @@ class TreeTable:
         if unknown:
             raise ValueError(f"The trees split on unknown features: {sorted(unknown)}")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, in place of any left by an earlier run."""
-        # As doubles that are never null, the predictors need no cast and no check at each of hundreds of splits.
-        inputs = {f"_{name}": F.expr(f"coalesce(double({name}), double('NaN'))") for name in PREDICTORS}
-        rows = with_computed(rows, {**inputs, "prediction": F.lit(0.0)})
-        for trees in self._steps():
-            rows = with_computed(rows, {"prediction": F.expr(" + ".join(["prediction", *trees]))})
-        return rows.drop(*inputs)
-
-    def _steps(self) -> Iterator[list[str]]:
-        trees = defaultdict(dict)
-        for node in self.nodes:
-            trees[node.tree_no][node.node_no] = node
-        step, size = [], 0
-        for _, tree in sorted(trees.items()):
-            if step and size + len(tree) > NODES_PER_STEP:
-                yield step
-                step, size = [], 0
-            step.append(_subtree_sql(tree, 1))
-            size += len(tree)
-        yield step
-
-
-def _subtree_sql(tree: Mapping[int, TreeNode], node_no: int) -> str:
-    node = tree[node_no]
-    if node.feature is None:
-        return double_literal(node.weight * node.node_value)
-    right = _subtree_sql(tree, 2 * node_no + 1)
-    if node.threshold is None:
-        return right
-    return f"if(_{node.feature} <= {double_literal(node.threshold)}, {_subtree_sql(tree, 2 * node_no)}, {right})"
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the predicted offtake, in place of any left by an earlier run."""
+        return with_leaf_sum(rows, self.nodes, name)
 
 
 @dataclass(frozen=True)
-class FittedForecaster:
-    """One of the ``FORECASTER_KINDS`` as MLlib fitted it on the bins of a grid."""
-
-    kind: str
-    grid: Grid
-    model: GBTRegressionModel | RandomForestRegressionModel
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, in place of any left by an earlier run."""
-        vectors = with_vector(self.grid.apply(rows.drop("prediction")), self.grid.columns)
-        return self.model.transform(vectors).drop(VECTOR, *self.grid.columns)
+class ForecasterFits:
+    """``models`` is empty if there were no rows to learn from."""
 
+    records: int
+    mean_offtake: float | None
+    models: dict[str, Forecaster]
 
-Forecaster = TreeTable | FittedForecaster
 
-
-def constant_forecaster(offtake: float) -> TreeTable:
+def constant_forecaster(offtake: float) -> Forecaster:
     """The yardstick that always predicts the same offtake."""
-    return TreeTable([TreeNode(0, 1, None, None, offtake, 1.0)])
-
+    return Forecaster(GIVEN_TREES, [TreeNode(0, 1, None, None, offtake, 1.0)])
 
-def fit_forecaster(kind: str, vectors: DataFrame, grid: Grid, seed: int = SEED) -> FittedForecaster:
-    """Fit one of the ``FORECASTER_KINDS`` on the ``training_vectors`` of a grid's cells.
 
-    The forest draws each tree's bootstrap sample cell by cell.
-    """
-    settings = {"featuresCol": VECTOR, "labelCol": "offtake", "weightCol": "records", "maxDepth": DEPTH, "seed": seed}
-    if kind == BOOSTED_TREES:
-        estimator = GBTRegressor(maxIter=TREES, **settings)
-    elif kind == RANDOM_FOREST:
-        estimator = RandomForestRegressor(numTrees=TREES, **settings)
-    else:
-        raise ValueError(f"Unknown kind of forecaster {kind!r}; choose one of {FORECASTER_KINDS}.")
-    return FittedForecaster(kind, grid, estimator.setMaxBins(BINS).fit(vectors))
+def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS, seed: int = SEED) -> ForecasterFits:
+    """Fit one forecaster of each kind on usable rows, side by side."""
+    if unknown := set(kinds) - set(FORECASTER_KINDS):
+        raise ValueError(f"Unknown kinds of forecaster {sorted(unknown)}; choose from {FORECASTER_KINDS}.")
+    with cached(training.select(*PREDICTORS, "offtake")) as rows:
+        records, mean_offtake = rows.agg(F.count("*"), F.avg("offtake")).first()
+        if not records:
+            return ForecasterFits(0, None, {})
+        grid = fit_grid(rows)
+        cells = grid.cells(rows)
+        with training_vectors(cells, min(records, grid.size), grid.columns, ["offtake", "records"], "cell") as vectors:
+            fits = {kind: partial(_fit_on_cells, kind, vectors, grid, seed) for kind in kinds}
+            return ForecasterFits(records, mean_offtake, run_concurrently(rows.sparkSession, fits))
 
 
 def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> tuple[int, dict[Name, float | None]]:
     """The number of rows, and the RMSE of each forecaster on them, from one pass."""
     columns = [f"_prediction_{index}" for index in range(len(forecasters))]
-    for column, forecaster in zip(columns, forecasters.values()):
-        rows = forecaster.predict(rows).withColumnRenamed("prediction", column)
+    rows = rows.select(*PREDICTORS, "offtake")
+    for column, forecaster in zip(columns, forecasters.values(), strict=True):
+        rows = forecaster.predict(rows, column)
     records, *errors = rows.agg(F.count("*"), *map(rmse, columns)).first()
-    return records, dict(zip(forecasters, errors))
+    return records, dict(zip(forecasters, errors, strict=True))
+
+
+def _fit_on_cells(kind: str, vectors: DataFrame, grid: Grid, seed: int) -> Forecaster:
+    """Fit on the bins of a grid, and restate the splits in plain units. A forest's bootstrap draws whole cells."""
+    estimator = _ESTIMATORS[kind](
+        featuresCol=VECTOR, labelCol="offtake", weightCol="records", maxDepth=DEPTH, maxBins=BINS, seed=seed
+    )
+    nodes = [
+        node._replace(threshold=grid.upper_edge(node.feature, node.threshold)) if node.feature else node
+        for node in nodes_of(estimator.fit(vectors), list(grid.cuts))
+    ]
+    return Forecaster(kind, nodes)

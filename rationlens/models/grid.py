@@ -2,8 +2,7 @@
 
 A tree only asks on which side of a few candidate cut points a predictor lies, and under squared error it only needs
 the count and the mean offtake on each side. So all reports that share their bin of every predictor can be replaced
-by one weighted cell. The reports are then read once, and the hundred passes of boosting run over at most 32^4
-cells.
+by one weighted cell. Every report counts, but the hundred passes of boosting run over at most 32^4 cells.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,16 +36,15 @@ class Grid:
     def size(self) -> int:
         return prod(len(points) + 1 for points in self.cuts.values())
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add each predictor's bin, under the names in ``columns``."""
-        bins = [count_below(points, predictor) for predictor, points in self.cuts.items()]
-        return with_computed(rows, dict(zip(self.columns, bins)))
+    def upper_edge(self, predictor: str, last_bin: float) -> float:
+        """The greatest value of a predictor whose bin is at most ``last_bin``."""
+        return self.cuts[predictor][int(last_bin)]
 
     def cells(self, rows: DataFrame) -> DataFrame:
         """One row per occupied ``cell``, with its bins, its number of ``records`` and their mean ``offtake``."""
-        cells = self.apply(rows).groupBy(self.columns).agg(
-            F.count("*").alias("records"), F.avg("offtake").alias("offtake")
-        )
+        bins = [count_below(points, predictor) for predictor, points in self.cuts.items()]
+        binned = with_computed(rows, dict(zip(self.columns, bins, strict=True)))
+        cells = binned.groupBy(self.columns).agg(F.count("*").alias("records"), F.avg("offtake").alias("offtake"))
         return cells.withColumn("cell", sum(F.col(name) * BINS**place for place, name in enumerate(self.columns)))
 
 

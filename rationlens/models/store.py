@@ -1,63 +1,65 @@
 """Saving models so that they can be loaded knowing only their location.
 
-A model's folder holds a manifest with its kind, its features in order and its small parameters, and beside it the
-MLlib model where there is one. The manifest is voided first and written last, so a save that was stopped halfway
-is never mistaken for a model.
+A model's folder holds a manifest with its kind, its features in order and its parameters, and beside it the MLlib
+model where one is needed. The manifest is voided first and written last, so a save that was stopped halfway is never
+mistaken for a model.
 
-Models can also be handed over as the tables ``saved_scales``, ``saved_centers`` and ``saved_trees``.
+The jobs work with a *models folder*. It holds either the saved models ``clusterer`` and ``forecaster``, or the
+tables ``saved_scales``, ``saved_centers`` and ``saved_trees``, in which models from elsewhere are handed over.
 """
 
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.ml.clustering import BisectingKMeansModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.ml.util import MLWritable
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from rationlens.domain import CURRENT, FEATURES, PREDICTORS
 from rationlens.models.clustering import BISECTING_KMEANS, CLUSTERER_KINDS, Clusterer
-from rationlens.models.forecasting import (
-    BOOSTED_TREES,
-    RANDOM_FOREST,
-    FittedForecaster,
-    Forecaster,
-    TreeNode,
-    TreeTable,
-)
-from rationlens.models.grid import Grid
+from rationlens.models.forecasting import FORECASTER_KINDS, GIVEN_TREES, Forecaster
 from rationlens.models.scaling import Scaling
+from rationlens.models.trees import TreeNode
 from rationlens.sources import files
+from rationlens.sources.scratch import scratch_path
 from rationlens.sources.tables import collect_bounded, read_table, table_path
 
 Model = Scaling | Clusterer | Forecaster
+Served = TypeVar("Served", Clusterer, Forecaster)
 
 SCALING = "scaling"
 
-# The most rows that a table of model parameters may have.
+# The most rows that a model may have in a table of parameters.
 MAX_PARAMETER_ROWS = 100_000
 
-_ENSEMBLE_CLASSES = {BOOSTED_TREES: GBTRegressionModel, RANDOM_FOREST: RandomForestRegressionModel}
+_ROLES = {Scaling: "scaling", Clusterer: "clusterer", Forecaster: "forecaster"}
 
 
 class ModelUnavailableError(LookupError):
     """There is no complete model of the wanted sort at a location."""
 
 
-def write_model_folder(spark: SparkSession, path: str, manifest: dict[str, Any], **fitted: MLWritable) -> None:
-    """Replace whatever model is at ``path`` by a manifest and MLlib models, each in the subfolder of its name."""
-    files.write_note(spark, f"{path}/manifest.json", {"kind": None})
-    for name, model in fitted.items():
-        model.write().overwrite().save(f"{path}/{name}")
-    files.write_note(spark, f"{path}/manifest.json", manifest)
+def keep_model(spark: SparkSession, model: Model, models: str | None) -> str:
+    """Save a model under its role in a models folder, or in scratch space without one, and return its location."""
+    path = f"{models or scratch_path(spark, 'models')}/{_ROLES[type(model)]}"
+    save_model(spark, model, path)
+    return path
 
 
-def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    manifest = files.read_note(spark, f"{path}/manifest.json")
-    if manifest and manifest["kind"]:
-        return manifest
-    if files.exists(spark, f"{path}/manifest.json"):
-        raise ModelUnavailableError(f"The model at {path} was not saved completely.")
-    raise ModelUnavailableError(f"There is no model at {path}.")
+def load_clusterer(spark: SparkSession, models: str, name: str = CURRENT) -> Clusterer:
+    """The clusterer of a models folder. Where the folder holds tables, ``name`` says which of their models."""
+    if not files.exists(spark, table_path(models, "saved_centers")):
+        return _load_role(spark, models, Clusterer)
+    divisors = dict(collect_bounded(read_table(spark, models, "saved_scales"), MAX_PARAMETER_ROWS, "divisors"))
+    centers = {number: center for number, *center in sorted(_handed_rows(spark, models, "saved_centers", name))}
+    return Clusterer(Scaling({feature: divisors[feature] for feature in FEATURES}), centers)
+
+
+def load_forecaster(spark: SparkSession, models: str, name: str = CURRENT) -> Forecaster:
+    """The forecaster of a models folder. Where the folder holds tables, ``name`` says which of their models."""
+    if not files.exists(spark, table_path(models, "saved_trees")):
+        return _load_role(spark, models, Forecaster)
+    return Forecaster(GIVEN_TREES, [TreeNode(*row) for row in _handed_rows(spark, models, "saved_trees", name)])
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -68,12 +70,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
             manifest = {"kind": SCALING, **_describe_scaling(model)}
         case Clusterer():
             manifest = {"kind": model.kind, **_describe_scaling(model.scaling), "centers": dict(model.centers)}
-            fitted = {} if model.splits is None else {"fitted": model.splits}
-        case TreeTable():
+            fitted = {} if model.splits is None else {"splits": model.splits}
+        case Forecaster():
             manifest = {"kind": model.kind, "features": PREDICTORS, "nodes": model.nodes}
-        case FittedForecaster():
-            manifest = {"kind": model.kind, "features": list(model.grid.cuts), "cuts": list(model.grid.cuts.values())}
-            fitted = {"fitted": model.model}
         case _:
             raise TypeError(f"Cannot save a {type(model).__name__}.")
     write_model_folder(spark, path, manifest, **fitted)
@@ -82,69 +81,51 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a saved model by the kind that its manifest records."""
     manifest = read_manifest(spark, path)
-    kind, features = manifest["kind"], tuple(manifest["features"])
-    if kind == TreeTable.kind:
-        return TreeTable([TreeNode(*node) for node in manifest["nodes"]])
-    if kind in _ENSEMBLE_CLASSES:
-        grid = Grid(dict(zip(features, manifest["cuts"], strict=True)))
-        return FittedForecaster(kind, grid, _ENSEMBLE_CLASSES[kind].load(f"{path}/fitted"))
+    kind = manifest["kind"]
+    if kind in (*FORECASTER_KINDS, GIVEN_TREES):
+        return Forecaster(kind, [TreeNode(*node) for node in manifest["nodes"]])
     if kind not in (SCALING, *CLUSTERER_KINDS):
         raise ModelUnavailableError(f"The model at {path} is of the kind {kind!r}, which has a loader of its own.")
-    scaling = Scaling(dict(zip(features, manifest["divisors"], strict=True)))
+    scaling = Scaling(dict(zip(manifest["features"], manifest["divisors"], strict=True)))
     if kind == SCALING:
         return scaling
-    splits = BisectingKMeansModel.load(f"{path}/fitted") if kind == BISECTING_KMEANS else None
+    splits = BisectingKMeansModel.load(f"{path}/splits") if kind == BISECTING_KMEANS else None
     return Clusterer(scaling, {int(number): center for number, center in manifest["centers"].items()}, splits)
 
 
-def handed_clusterers(spark: SparkSession, data_dir: str) -> dict[str, Clusterer]:
-    """The clusterers in ``saved_scales`` and ``saved_centers`` by name, the current one first."""
-    divisors = dict(_parameters(spark, data_dir, "saved_scales"))
-    scaling = Scaling({feature: divisors[feature] for feature in FEATURES})
-    return {
-        name: Clusterer(scaling, {cluster_no: center for cluster_no, *center in sorted(rows)})
-        for name, rows in _parameters_by_model(spark, data_dir, "saved_centers").items()
-    }
-
-
-def handed_forecasters(spark: SparkSession, data_dir: str) -> dict[str, TreeTable]:
-    """The forecasters in ``saved_trees`` by name, the current one first."""
-    return {
-        name: TreeTable([TreeNode(*row) for row in rows])
-        for name, rows in _parameters_by_model(spark, data_dir, "saved_trees").items()
-    }
-
-
-def load_clusterer(spark: SparkSession, location: str, name: str = CURRENT) -> Clusterer:
-    """The clusterer saved at a location, or the one called ``name`` if the location holds model tables."""
-    if files.exists(spark, table_path(location, "saved_centers")):
-        return _expect(handed_clusterers(spark, location).get(name), Clusterer, f"clusterer {name!r}", location)
-    return _expect(load_model(spark, location), Clusterer, "clusterer", location)
+def write_model_folder(spark: SparkSession, path: str, manifest: dict[str, Any], **fitted: MLWritable) -> None:
+    """Replace whatever model is at ``path`` by a manifest and MLlib models, each in the subfolder of its name."""
+    files.write_note(spark, f"{path}/manifest.json", {"kind": None})
+    for name, model in fitted.items():
+        model.write().overwrite().save(f"{path}/{name}")
+    files.write_note(spark, f"{path}/manifest.json", manifest)
 
 
-def load_forecaster(spark: SparkSession, location: str, name: str = CURRENT) -> Forecaster:
-    """The forecaster saved at a location, or the one called ``name`` if the location holds model tables."""
-    if files.exists(spark, table_path(location, "saved_trees")):
-        return _expect(handed_forecasters(spark, location).get(name), Forecaster, f"forecaster {name!r}", location)
-    return _expect(load_model(spark, location), Forecaster, "forecaster", location)
+def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The manifest of the complete model at ``path``."""
+    manifest = files.read_note(spark, f"{path}/manifest.json")
+    if manifest and manifest["kind"]:
+        return manifest
+    if files.exists(spark, f"{path}/manifest.json"):
+        raise ModelUnavailableError(f"The model at {path} was not saved completely.")
+    raise ModelUnavailableError(f"There is no model at {path}.")
 
 
-def _expect(model: Model | None, sort: Any, what: str, location: str) -> Any:
+def _load_role(spark: SparkSession, models: str, sort: type[Served]) -> Served:
+    path = f"{models}/{_ROLES[sort]}"
+    model = load_model(spark, path)
     if not isinstance(model, sort):
-        raise ModelUnavailableError(f"There is no {what} at {location}.")
+        raise ModelUnavailableError(f"The model at {path} is no {_ROLES[sort]}.")
     return model
 
 
-def _describe_scaling(scaling: Scaling) -> dict[str, list]:
-    return {"features": list(scaling.divisors), "divisors": list(scaling.divisors.values())}
+def _handed_rows(spark: SparkSession, models: str, table: str, name: str) -> list[Row]:
+    named = read_table(spark, models, table).where(F.col("model_name") == name).drop("model_name")
+    rows = collect_bounded(named, MAX_PARAMETER_ROWS, f"rows of one model in {table}")
+    if not rows:
+        raise ModelUnavailableError(f"There is no model {name!r} in {table_path(models, table)}.")
+    return rows
 
 
-def _parameters(spark: SparkSession, data_dir: str, table: str) -> list[tuple]:
-    return collect_bounded(read_table(spark, data_dir, table), MAX_PARAMETER_ROWS, f"rows in {table}")
-
-
-def _parameters_by_model(spark: SparkSession, data_dir: str, table: str) -> dict[str, list[list]]:
-    models = {}
-    for name, *values in sorted(_parameters(spark, data_dir, table), key=lambda row: (row[0] != CURRENT, row[0])):
-        models.setdefault(name, []).append(values)
-    return models
+def _describe_scaling(scaling: Scaling) -> dict[str, list]:
+    return {"features": list(scaling.divisors), "divisors": list(scaling.divisors.values())}

@@ -8,9 +8,7 @@ from rationlens.functions.calendar import derived_year
 from rationlens.functions.numbers import all_finite, rounded
 from rationlens.functions.ratios import overdrawn
 from rationlens.operators.panel import slotted_rows, with_trimmed
-
-# Approximate quantiles are right within one part in this many of the rank.
-SKETCH_ACCURACY = 1_000
+from rationlens.operators.quantiles import SKETCH_ACCURACY
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.
 SKETCH_BITS = 14

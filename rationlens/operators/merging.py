@@ -4,11 +4,10 @@ Both become versions of a slot with the same columns, and the greatest version w
 depend on order or repetition, so uploads can be merged in any batches, and twice.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import SLOT
-from rationlens.functions.calendar import derived_year
 from rationlens.operators.dedupe import last_per_key
 from rationlens.operators.panel import standing_rows
 from rationlens.operators.uploads import LINE, accepted_lines
@@ -19,15 +18,14 @@ VERSION_ORDER = ("as_of", *LINE)
 
 
 def filed_versions(reports: DataFrame) -> DataFrame:
-    """The standing report of every slot, with all its fields."""
+    """The standing report of every slot, with all its fields and the ``outcome`` 'kept'."""
     standing = standing_rows(reports, [name for name in REPORT_FIELDS if name not in SLOT])
     return standing.withColumnRenamed("reported_at", "as_of").withColumns(
         {
             "hh_count": F.col("hh_count").cast("double"),
             "file_id": F.lit(None).cast("long"),
             "line_no": F.lit(None).cast("int"),
-            "was_filed": F.lit(True),
-            "panel_year": derived_year("month"),
+            "outcome": F.lit("kept"),
         }
     )
 
@@ -35,20 +33,19 @@ def filed_versions(reports: DataFrame) -> DataFrame:
 def uploaded_versions(parsed: DataFrame) -> DataFrame:
     """The latest accepted line of every slot that has one."""
     lines = accepted_lines(parsed, "uploaded_at").withColumnRenamed("uploaded_at", "as_of")
-    return last_per_key(lines, SLOT, VERSION_ORDER).withColumns(
-        {"record_id": F.lit(None).cast("long"), "was_filed": F.lit(False), "panel_year": derived_year("month")}
-    )
-
+    return last_per_key(lines, SLOT, VERSION_ORDER).withColumn("record_id", F.lit(None).cast("long"))
 
-def merge_versions(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """The winning version of each slot. Only the slots that have an upload are compared; the rest pass through."""
-    slots = uploaded.select(*SLOT)
-    contested = stored.join(slots, list(SLOT), "left_semi").unionByName(uploaded)
-    winners = last_per_key(contested, SLOT, VERSION_ORDER, F.bool_or("was_filed").alias("ever_filed"))
-    settled = winners.withColumn("was_filed", F.col("ever_filed")).drop("ever_filed")
-    return stored.join(slots, list(SLOT), "left_anti").unionByName(settled.hint("rebalance", "panel_year"))
 
+def winning_uploads(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The uploaded versions that are new or beat the stored one.
 
-def outcome() -> Column:
-    """What the uploads did to a slot of the filed panel: 'kept', 'updated' or 'inserted'."""
-    return F.when(F.col("file_id").isNull(), "kept").when(F.col("was_filed"), "updated").otherwise("inserted")
+    Their ``outcome`` is 'updated' if the slot was ever filed and else 'inserted'. The semi-join comes first so that,
+    while uploads are few, the stored table is only scanned and never shuffled.
+    """
+    version = F.struct(*VERSION_ORDER)
+    rivals = stored.join(uploaded, list(SLOT), "left_semi").select(
+        *SLOT, version.alias("rival"), (F.col("outcome") != "inserted").alias("was_filed")
+    )
+    winners = uploaded.join(rivals, list(SLOT), "left").where(F.col("rival").isNull() | (version > F.col("rival")))
+    outcome = F.when(F.col("was_filed"), "updated").otherwise("inserted")
+    return winners.withColumn("outcome", outcome).select(stored.columns)

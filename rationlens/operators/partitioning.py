@@ -11,7 +11,7 @@ def task_count(spark: SparkSession, records: int, fewest_per_task: int, most_per
     return max(1, worthwhile, math.ceil(records / most_per_task))
 
 
-def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a table ahead of heavy work per row, only if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -23,15 +23,21 @@ def by_selection(rows: DataFrame) -> DataFrame:
     return rows.withColumn("selection", F.explode(selections))
 
 
-def headline_figures() -> list[Column]:
-    """The dashboard's three tiles, as aggregates."""
+def risk_figures() -> list[Column]:
+    """The number of reports, the number of flagged ones and their mean score, as aggregates."""
     return [
         F.count("*").alias("records"),
         F.count_if(F.col("is_anomaly") == 1).alias("anomalies"),
-        rounded(F.avg("anomaly_score"), 2).alias("avg_risk"),
+        F.avg("anomaly_score").alias("avg_risk"),
     ]
 
 
+def headline_figures() -> list[Column]:
+    """The ``risk_figures`` as the dashboard's three tiles show them."""
+    records, anomalies, avg_risk = risk_figures()
+    return [records, anomalies, rounded(avg_risk, 2).alias("avg_risk")]
+
+
 def forecast_figures() -> list[Column]:
     """The dashboard's two monthly lines, as aggregates."""
     return [F.avg("offtake").alias("mean_offtake"), F.avg("prediction").alias("mean_prediction")]
@@ -52,6 +58,13 @@ def headlines(results: DataFrame) -> DataFrame:
     return listed.select("selection", (F.col("place") - 1).cast("int").alias("list_order"), *figures.columns[1:])
 
 
+def overview(results: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The ``risk_figures`` of every selection beside the size and the means of its forecast, if it has one."""
+    risks = by_selection(results).groupBy("selection").agg(*risk_figures())
+    lines = by_selection(forecast).groupBy("selection").agg(F.count("*").alias("forecast_rows"), *forecast_figures())
+    return risks.join(lines, "selection", "left").fillna(0, ["forecast_rows"])
+
+
 def highest_scores(results: DataFrame, limit: int = TOP_REPORTS) -> DataFrame:
     """The highest-scoring reports of every selection. Those of 'All' are found among the states' own."""
     leaders = top_per_group(results, ["state"], highest_score_first(), limit)

@@ -1,29 +1,48 @@
-"""The starting points that many jobs share: the panel as the models in service see it."""
+"""The starting points that many jobs share: the panel as the models in service see it.
+
+``models`` is a models folder, such as a training job fills. Without one, the models in service are the current ones
+among the input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rationlens.domain import TRAINING_CUTOFF
+from rationlens.models.clustering import Clusterer
+from rationlens.models.forecasting import Forecaster
 from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.operators.flagging import flag_top_share
-from rationlens.operators.panel import split_by_month, usable_rows
+from rationlens.operators.panel import split_by_month, standing_usable_rows, usable_rows
 from rationlens.sources.tables import read_panel
 
 
+def served_models(spark: SparkSession, models: str) -> tuple[Clusterer, Forecaster]:
+    """Both models of a models folder."""
+    return load_clusterer(spark, models), load_forecaster(spark, models)
+
+
 def usable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's reports that models can work on, with their ratios."""
     return usable_rows(read_panel(spark, data_dir))
 
 
-def scored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable reports with their ``cluster`` and ``anomaly_score`` under the current clusterer."""
-    return load_clusterer(spark, data_dir).score(usable_reports(spark, data_dir))
+def scored_reports(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
+    """The usable reports with their ``cluster`` and ``anomaly_score``."""
+    return load_clusterer(spark, models or data_dir).score(usable_reports(spark, data_dir))
+
+
+def scored_slots(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
+    """Like ``scored_reports``, but only the report that stands for each slot."""
+    return load_clusterer(spark, models or data_dir).score(standing_usable_rows(read_panel(spark, data_dir)))
 
 
-def flagged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_reports(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
     """The scored reports with the exact ``threshold`` over all of them, and ``is_anomaly``."""
-    return flag_top_share(scored_reports(spark, data_dir))
+    return flag_top_share(scored_reports(spark, data_dir, models))
 
 
-def held_out_forecast(spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
-    """The usable reports after the cutoff with the current forecaster's ``prediction``."""
+def held_out_forecast(
+    spark: SparkSession, data_dir: str, models: str | None, cutoff: int = TRAINING_CUTOFF
+) -> DataFrame:
+    """The usable reports after the cutoff with their ``prediction``."""
     _, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
-    return load_forecaster(spark, data_dir).predict(held_out)
+    return load_forecaster(spark, models or data_dir).predict(held_out)

@@ -16,7 +16,7 @@ from rationlens.domain import (
 )
 from rationlens.functions.ratios import demand_columns
 from rationlens.models.scaling import scaled_name, summarize_features
-from rationlens.models.store import load_model, save_model
+from rationlens.models.store import keep_model, load_model
 from rationlens.operators import panel
 from rationlens.operators.partitioning import spread_over_cores
 from rationlens.operators.sampling import sample_fraction
@@ -34,7 +34,7 @@ PUBLISHED_SCHEMA = ddl(
 def publish_panel_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish every report with its ratios as CSV on shared storage, and return it as a reader will find it."""
     output = output or scratch_path(spark, "panel_csv")
-    reports = spread_over_cores(read_panel(spark, data_dir).drop("reported_at"), "record_id")
+    reports = spread_over_cores(read_panel(spark, data_dir).drop("reported_at"))
     write_csv(panel.with_derived_columns(reports), output)
     return read_csv(spark, output, PUBLISHED_SCHEMA)
 
@@ -93,15 +93,11 @@ def temporal_split(
     )
 
 
-def fit_feature_scales(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
+def fit_feature_scales(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Fit the scaling of the anomaly features on all usable reports, save it, and show it as reloaded."""
-    model = model or scratch_path(spark, "scaling")
     summary = summarize_features(usable_reports(spark, data_dir))
-    save_model(spark, summary.scaling, model)
-    rows = [
-        (feature, summary.records, summary.means[feature], divisor)
-        for feature, divisor in load_model(spark, model).divisors.items()
-    ]
+    reloaded = load_model(spark, keep_model(spark, summary.scaling, models))
+    rows = [(name, summary.records, summary.means[name], divisor) for name, divisor in reloaded.divisors.items()]
     return small_table(spark, rows, "feature string, records bigint, mean_value double, divisor double")
 
 

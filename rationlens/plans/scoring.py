@@ -7,12 +7,12 @@ from rationlens.domain import ANOMALY_QUANTILE, CANDIDATE, CURRENT, FEATURES, TR
 from rationlens.functions.calendar import derived_year, first_month
 from rationlens.models.clustering import Clusterer
 from rationlens.models.forecasting import Forecaster
-from rationlens.models.store import load_clusterer, load_forecaster
-from rationlens.operators.flagging import flag_by_state, flag_top_share, state_thresholds
-from rationlens.operators.leakage import SKETCH_ACCURACY
-from rationlens.operators.panel import split_by_month, with_trimmed
-from rationlens.operators.reports import by_selection
-from rationlens.plans.inputs import flagged_reports, scored_reports, usable_reports
+from rationlens.models.store import load_clusterer
+from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_by_state, flag_top_share, state_thresholds
+from rationlens.operators.panel import with_trimmed
+from rationlens.operators.quantiles import SKETCH_ACCURACY
+from rationlens.operators.reports import by_selection, risk_figures
+from rationlens.plans.inputs import flagged_reports, held_out_forecast, scored_reports, served_models, usable_reports
 from rationlens.sources import files
 from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_partitions, replace_table
@@ -21,9 +21,6 @@ from rationlens.sources.tables import small_table
 RESULT_COLUMNS = ("record_id", "state", "district", "month", "cluster", "prediction", "anomaly_score", "is_anomaly")
 FORECAST_COLUMNS = ("record_id", "state", "month", "offtake", "prediction")
 
-# Routine scoring settles for a threshold within this share of the exact rank, which one pass nearly always gives.
-THRESHOLD_RANK_ERROR = 0.005
-
 
 def final_results(
     usable: DataFrame, clusterer: Clusterer, forecaster: Forecaster, rank_error: float = 0.0
@@ -34,20 +31,11 @@ def final_results(
 
 
 def score_with_saved_models(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    clusterer: str | None = None,
-    forecaster: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Score, flag and predict every usable report with saved models, and store the final results.
-
-    ``clusterer`` and ``forecaster`` are where a training job saved them. By default they are the current models
-    among the input tables.
-    """
-    models = load_clusterer(spark, clusterer or data_dir), load_forecaster(spark, forecaster or data_dir)
-    results = final_results(usable_reports(spark, data_dir), *models, THRESHOLD_RANK_ERROR)
+    """Score, flag and predict every usable report with the saved models, and store the final results."""
+    served = served_models(spark, models or data_dir)
+    results = final_results(usable_reports(spark, data_dir), *served, THRESHOLD_RANK_ERROR)
     return replace_table(results, output or scratch_path(spark, "final_results"))
 
 
@@ -55,13 +43,12 @@ def forecast_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    forecaster: str | None = None,
+    models: str | None = None,
     output: str | None = None,
     cutoff: int = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Refresh the stored forecast of the held-out months from a saved forecaster, without retraining."""
-    _, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
-    forecast = load_forecaster(spark, forecaster or data_dir).predict(held_out).select(*FORECAST_COLUMNS)
+    """Refresh the stored forecast of the held-out months from the saved forecaster, without retraining."""
+    forecast = held_out_forecast(spark, data_dir, models, cutoff).select(*FORECAST_COLUMNS)
     return replace_table(forecast, output or scratch_path(spark, "forecast"))
 
 
@@ -69,75 +56,67 @@ def backfill_scores_by_year(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
+    candidate: str | None = None,
     output: str | None = None,
     from_year: int = 2029,
-    model_name: str = CANDIDATE,
 ) -> DataFrame:
-    """Rescore the years from ``from_year`` on with another model, replace only those, and summarise every year.
+    """Rescore the years from ``from_year`` on with the candidate model, replace only those, and summarise every year.
 
-    If ``output`` holds no scores yet, all years are first scored with the current model.
+    If ``output`` holds no scores yet, all years are first scored with the model in service.
     """
     output = output or scratch_path(spark, "scores_by_year")
     usable = usable_reports(spark, data_dir)
 
-    def scores(rows: DataFrame, name: str) -> DataFrame:
-        scored = load_clusterer(spark, data_dir, name).score(rows)
+    def scores(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
+        scored = load_clusterer(spark, folder or data_dir, name).score(rows)
         labels = F.lit(name).alias("model_name"), derived_year("month").alias("year")
-        kept = scored.select("record_id", "state", "district", "month", "cluster", "anomaly_score", *labels)
-        return kept.hint("rebalance", "year")
+        return scored.select("record_id", "state", "district", "month", "cluster", "anomaly_score", *labels)
 
     if not files.read_note(spark, f"{output}/_scored"):
-        replace_table(scores(usable, CURRENT), output, partition_by="year")
+        replace_table(scores(usable, models, CURRENT), output, partition_by="year")
         files.write_note(spark, f"{output}/_scored", {"model_name": CURRENT})
     recent = usable.where(F.col("month") >= first_month(from_year))
-    stored = replace_partitions(scores(recent, model_name), output, partition_by="year")
+    stored = replace_partitions(scores(recent, candidate, CANDIDATE), output, partition_by="year")
     return stored.groupBy("year", "model_name").agg(
         F.count("*").alias("records"), F.avg("anomaly_score").alias("avg_risk")
     )
 
 
-def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_anomalies(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """List the reports above the exact 95th percentile of all scores, for audits that must be repeatable."""
-    anomalies = flagged_reports(spark, data_dir).where("is_anomaly = 1")
+    anomalies = flagged_reports(spark, data_dir, models).where("is_anomaly = 1")
     return anomalies.select(
         "record_id", "state", "district", "month", "commodity", "cluster", "anomaly_score", "threshold"
     )
 
 
-def flag_anomalies_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_anomalies_per_state(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """List the reports above their own state's exact 95th percentile, so that every state's auditors get cases."""
-    scores = with_trimmed(scored_reports(spark, data_dir), "state").select("record_id", "state", "anomaly_score")
-    scores = materialize(scores, "scores")
+    scored = with_trimmed(scored_reports(spark, data_dir, models), "state")
+    scores = materialize(scored.select("record_id", "state", "anomaly_score"), "scores")
     return flag_by_state(scores, state_thresholds(scores)).where("is_anomaly = 1").drop("is_anomaly")
 
 
-def approx_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_thresholds(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Estimate the 95th percentile of the scores in one pass, overall and for every state."""
-    selections = by_selection(with_trimmed(scored_reports(spark, data_dir), "state"))
+    selections = by_selection(with_trimmed(scored_reports(spark, data_dir, models), "state"))
     threshold = F.percentile_approx("anomaly_score", float(ANOMALY_QUANTILE), SKETCH_ACCURACY)
     return selections.groupBy("selection").agg(F.count("*").alias("records"), threshold.alias("threshold"))
 
 
-def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_anomalies(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Tell an auditor which feature makes each flagged report unusual, and what would have been typical."""
-    clusterer = load_clusterer(spark, data_dir)
+    clusterer = load_clusterer(spark, models or data_dir)
     anomalies = flag_top_share(clusterer.score(usable_reports(spark, data_dir))).where("is_anomaly = 1")
     explained = clusterer.explain(anomalies)
     return explained.select("record_id", "anomaly_score", "feature", "observed", "typical", "gap_share")
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Describe every cluster in plain units, to show which kind of report it stands for."""
-    clusterer = load_clusterer(spark, data_dir)
-    profiles = (
-        flag_top_share(clusterer.score(usable_reports(spark, data_dir)))
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("is_anomaly").alias("anomalies"),
-            F.avg("anomaly_score").alias("avg_risk"),
-            *[F.avg(feature).alias(feature) for feature in FEATURES],
-        )
-    )
+    clusterer = load_clusterer(spark, models or data_dir)
+    flagged = flag_top_share(clusterer.score(usable_reports(spark, data_dir)))
+    profiles = flagged.groupBy("cluster").agg(*risk_figures(), *[F.avg(name).alias(name) for name in FEATURES])
     clusters = small_table(spark, [[number] for number in clusterer.centers], "cluster int")
     return clusters.join(profiles, "cluster", "left").fillna(0, ["records", "anomalies"])

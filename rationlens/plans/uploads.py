@@ -1,35 +1,38 @@
 """Jobs on uploaded panel files: loading, merging and scoring them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SLOT
-from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.models.threshold import stored_threshold
 from rationlens.operators import merging
 from rationlens.operators.flagging import flag_above
+from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import usable_rows
+from rationlens.operators.partitioning import spread_over_cores
 from rationlens.operators.uploads import LINE, accepted_lines, distinct_lines, parse_lines, rejected_lines
-from rationlens.plans.inputs import usable_reports
+from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
-from rationlens.sources import files
-from rationlens.sources.batch_log import BatchLog
+from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, materialize, scratch_path
-from rationlens.sources.sinks import replace_partitions, replace_table
+from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import read_panel, read_table
 
-SCORED_FILES_SCHEMA = "file_id bigint, arrived_at timestamp_ntz"
-SCORED_LINES_SCHEMA = (
+SCORED_FILES = Table("scored_files", "file_id bigint, arrived_at timestamp_ntz")
+SCORED_LINES = Table(
+    "results",
     "file_id bigint, line_no int, state string, district string, month int, cluster int, prediction double, "
-    "anomaly_score double, is_anomaly int"
+    "anomaly_score double, is_anomaly int",
 )
 
 
 def ingest_panel_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the sound uploaded lines as a typed table in ``accepted``, and the faulty ones in ``quarantine``."""
     output = output or scratch_path(spark, "uploads")
-    with cached(_parsed_uploads(spark, data_dir)) as parsed:
+    with cached(parse_lines(distinct_lines(_uploads(spark, data_dir)))) as parsed:
         writes = {
             "accepted": lambda: replace_table(accepted_lines(parsed), f"{output}/accepted"),
             "quarantine": lambda: replace_table(rejected_lines(parsed), f"{output}/quarantine"),
@@ -39,67 +42,54 @@ def ingest_panel_uploads(spark: SparkSession, data_dir: str, *, output: str | No
 
 def rejected_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell senders which of their lines were rejected, and which field to repair."""
-    return rejected_lines(parse_lines(read_table(spark, data_dir, "panel_uploads"))).distinct()
+    return rejected_lines(parse_lines(_uploads(spark, data_dir))).distinct()
 
 
 def merge_uploads_into_panel(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert uploaded corrections and new months into the stored panel, where they are newer than what it holds.
 
-    The first run stores the panel's standing reports in ``panel``, partitioned by year. A merge rewrites only the
-    years that the uploads touch. It writes them to ``staged`` before it replaces anything, so that a merge which
-    is stopped while replacing can be completed from there.
+    The first run stores the panel's standing reports. A merge then writes only the slots that it changes, and
+    commits them all at once, so one that is stopped leaves the table as it was.
     """
-    output = output or scratch_path(spark, "merged_panel")
-    table, staged, progress = f"{output}/panel", f"{output}/staged", f"{output}/progress.json"
+    log = BatchLog(spark, output or scratch_path(spark, "merged_panel"))
     filed = merging.filed_versions(read_panel(spark, data_dir))
+    panel = Table.holding("panel", filed, SLOT)
+    uploads = merging.uploaded_versions(parse_lines(_uploads(spark, data_dir)))
 
-    def read(path: str) -> DataFrame:
-        return spark.read.schema(filed.schema).parquet(path)
-
-    def publish_staged() -> None:
-        replace_partitions(read(staged), table, partition_by="panel_year")
-        files.write_note(spark, progress, {"staged": False})
-
-    if not files.exists(spark, progress):
-        replace_table(filed.hint("rebalance", "panel_year"), table, partition_by="panel_year")
-        files.write_note(spark, progress, {"staged": False})
-    elif files.read_note(spark, progress) == {"staged": True}:
-        publish_staged()
-
-    uploaded = materialize(merging.uploaded_versions(_parsed_uploads(spark, data_dir)), "uploaded_versions")
-    years = [year for (year,) in uploaded.select("panel_year").distinct().collect()]
-    merged = merging.merge_versions(read(table).where(F.col("panel_year").isin(years)), uploaded)
-    replace_table(merged, staged, partition_by="panel_year")
-    files.write_note(spark, progress, {"staged": True})
-    publish_staged()
-    return read(table).select(*SLOT, *AMOUNTS, "hh_count", "as_of", merging.outcome().alias("outcome"))
+    steps = {"uploaded": partial(materialize, uploads, "uploaded_versions")}
+    if log.next_batch() == 0:
+        steps["filed"] = partial(log.commit, {panel: filed})
+    uploaded = run_concurrently(spark, steps)["uploaded"]
+    log.commit({panel: merging.winning_uploads(log.read(panel), uploaded)})
+    return log.read(panel).select(*SLOT, *AMOUNTS, "hh_count", "as_of", "outcome")
 
 
-def score_new_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None, runs: int = 2) -> DataFrame:
+def score_new_uploads(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None, runs: int = 2
+) -> DataFrame:
     """Score the uploaded files that are not scored yet against a stored threshold, and return all results so far.
 
     The backlog is worked off in ``runs`` spans of upload time, each committed by itself, so that a stop costs at
     most one of them. The threshold is taken from the panel once; uploads never move it.
     """
     output = output or scratch_path(spark, "upload_scores")
-    clusterer, forecaster = load_clusterer(spark, data_dir), load_forecaster(spark, data_dir)
+    clusterer, forecaster = served_models(spark, models or data_dir)
     threshold = stored_threshold(clusterer.score(usable_reports(spark, data_dir)), f"{output}/threshold.json")
     uploads = read_table(spark, data_dir, "panel_uploads")
     log = BatchLog(spark, output)
 
     arrivals = uploads.groupBy("file_id").agg(F.max("uploaded_at").alias("arrived_at"))
-    scored_files = log.read("scored_files", SCORED_FILES_SCHEMA)
-    backlog = materialize(arrivals.join(scored_files, "file_id", "left_anti"), "backlog")
+    backlog = materialize(arrivals.join(log.read(SCORED_FILES), "file_id", "left_anti"), "backlog")
     for new_files in _spans_of_arrival(backlog, runs):
-        lines = distinct_lines(uploads.join(new_files, "file_id", "left_semi"))
+        lines = distinct_lines(join_lookup(uploads, new_files.select("file_id"), ["file_id"]))
         flagged = flag_above(clusterer.score(usable_rows(accepted_lines(parse_lines(lines)))), threshold)
         results = forecaster.predict(flagged).select(*LINE, *RESULT_COLUMNS[1:])
-        log.commit(log.next_batch(), {"results": results, "scored_files": new_files})
-    return log.read("results", SCORED_LINES_SCHEMA)
+        log.commit({SCORED_LINES: results, SCORED_FILES: new_files})
+    return log.read(SCORED_LINES)
 
 
-def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(distinct_lines(read_table(spark, data_dir, "panel_uploads")))
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, "panel_uploads"))
 
 
 def _spans_of_arrival(arrivals: DataFrame, spans: int) -> list[DataFrame]:

@@ -1,7 +1,7 @@
-"""Parquet tables that grow batch by batch, and take each batch exactly once.
+"""Parquet tables that change batch by batch, and take each batch exactly once.
 
-A batch writes a folder ``<table>/batch=<n>`` for each of its tables, and then a marker. Readers only see batches
-with a marker. A batch that was stopped halfway is invisible and is simply written again under the same number.
+A batch writes one folder for each of its tables, and then a marker. Readers only see the batches up to the last
+marker. A batch that was stopped halfway is invisible, and is simply written again under the same number.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,57 +17,72 @@ from rationlens.sources import files
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import ddl, small_table
 
-# A keyed table is written in full every this many batches, and only its changed rows in between.
+# A keyed table is written in full every this many batches, and only its changed rows in between. It cycles through
+# twice as many folders, so it does not grow with time and a reader is safe for at least this many further batches.
 FULL_COPY_EVERY = 16
 
 
+@dataclass(frozen=True)
+class Table:
+    """A batch adds its rows to the table. If there are ``keys``, never null, they replace the rows of equal keys."""
+
+    name: str
+    schema: str
+    keys: tuple[str, ...] = ()
+
+    @classmethod
+    def holding(cls, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> "Table":
+        """A table with the columns of ``rows``."""
+        return cls(name, ddl(dict(rows.dtypes)), tuple(keys))
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """The tables under one ``root`` that are committed together, by one writer at a time."""
+    """The tables under one ``root``. One writer at a time commits batches 0, 1, 2 and so on, each to all tables."""
 
     spark: SparkSession
     root: str
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, in ascending order."""
-        return sorted(int(name) for name in files.list_names(self.spark, f"{self.root}/commits") if name.isdigit())
-
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
-    def commit(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to several tables, so that readers see all of them or none."""
-        writes = {name: partial(replace_table, rows, self._folder(name, batch)) for name, rows in tables.items()}
-        run_concurrently(self.spark, writes)
-        files.write_note(self.spark, f"{self.root}/commits/{batch}", {"tables": list(tables)})
-
-    def read(self, table: str, schema: str) -> DataFrame:
-        """All rows that were ever added to a table."""
-        return self._read(table, schema, self.batches()).drop("batch")
-
-    def upserted(self, batch: int, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """What to commit to a keyed table so that ``changes`` replace the stored rows of the same keys."""
-        if batch == 0 or batch % FULL_COPY_EVERY:
-            return changes
-        stored = self._read(table, ddl(dict(changes.dtypes)), self._since_full_copy())
-        versions = stored.unionByName(changes.withColumn("batch", F.lit(batch)))
-        return last_per_key(versions, keys, ["batch"]).drop("batch")
-
-    def current(self, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-        """The one present row of each key in a table that every batch has ``upserted``."""
-        return last_per_key(self._read(table, schema, self._since_full_copy()), keys, ["batch"]).drop("batch")
-
-    def _since_full_copy(self) -> list[int]:
-        batches = self.batches()
-        start = max((batch for batch in batches if batch % FULL_COPY_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= start]
-
-    def _read(self, table: str, schema: str, batches: Sequence[int]) -> DataFrame:
-        with_batch = f"{schema}, batch bigint"
-        if not batches:
-            return small_table(self.spark, [], with_batch)
-        reader = self.spark.read.schema(with_batch).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*[self._folder(table, batch) for batch in batches])
-
-    def _folder(self, table: str, batch: int) -> str:
-        return f"{self.root}/{table}/batch={batch}"
+        """The number of batches committed so far."""
+        markers = [int(name) for name in files.list_names(self.spark, f"{self.root}/commits") if name.isdigit()]
+        return max(markers, default=-1) + 1
+
+    def commit(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Write the next batch to several tables, so that readers see all of it or none."""
+        batch = self.next_batch()
+        run_concurrently(self.spark, {table: partial(self._write, table, changes[table], batch) for table in changes})
+        files.write_note(self.spark, f"{self.root}/commits/{batch}", {"tables": [table.name for table in changes]})
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as of the last committed batch."""
+        last = self.next_batch() - 1
+        if last < 0:
+            return small_table(self.spark, [], table.schema)
+        if not table.keys:
+            return self._scan(table, f"{self.root}/{table.name}").where(F.col("part") <= last).drop("part")
+        full_copy, *later = [self._folder(table, batch) for batch in range(last - last % FULL_COPY_EVERY, last + 1)]
+        stored = self._scan(table, full_copy).drop("part")
+        if not later:
+            return stored
+        return _upserted(stored, last_per_key(self._scan(table, *later), table.keys, ["part"]).drop("part"), table.keys)
+
+    def _write(self, table: Table, rows: DataFrame, batch: int) -> None:
+        if table.keys and batch and batch % FULL_COPY_EVERY == 0:
+            # The changes are needed twice, but the batch of a stateful stream must be computed only once.
+            changes = replace_table(rows, f"{self.root}/{table.name}/_changes")
+            rows = _upserted(self.read(table), changes, table.keys)
+        replace_table(rows, self._folder(table, batch))
+
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, part bigint")
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+
+    def _folder(self, table: Table, batch: int) -> str:
+        part = batch % (2 * FULL_COPY_EVERY) if table.keys else batch
+        return f"{self.root}/{table.name}/part={part}"
+
+
+def _upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys are unique on both sides, so the join is even. While the changes are few, the stored rows do not move."""
+    return stored.join(changes, list(keys), "left_anti").select(stored.columns).unionByName(changes)

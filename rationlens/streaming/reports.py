@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from rationlens.domain import AMOUNTS, FILING_ORDER, TRAINING_CUTOFF
 from rationlens.functions.numbers import all_finite
 from rationlens.functions.ratios import overdrawn
-from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.models.threshold import stored_threshold
 from rationlens.operators.evaluation import rmse
 from rationlens.operators.flagging import flag_above
 from rationlens.operators.panel import split_by_month, usable_rows, with_trimmed
-from rationlens.sources.batch_log import BatchLog
+from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.sources.scratch import scratch_path
-from rationlens.sources.tables import ddl, read_panel
-from rationlens.streaming.runner import BATCHES, open_stream, run_batches, run_upserts
+from rationlens.streaming.runner import BATCHES, open_stream, run_into_table
 
 
 def stream_anomaly_alerts(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     root: str | None = None,
     cutoff: int = TRAINING_CUTOFF,
     batches: int = BATCHES,
@@ -31,19 +30,15 @@ def stream_anomaly_alerts(
     The threshold is taken once, from the reports up to the cutoff. A correction does not withdraw an alert.
     """
     root = root or scratch_path(spark, "alert_stream")
-    clusterer, forecaster = load_clusterer(spark, data_dir), load_forecaster(spark, data_dir)
-    history, _ = split_by_month(usable_rows(read_panel(spark, data_dir)), cutoff)
+    clusterer, forecaster = served_models(spark, models or data_dir)
+    history, _ = split_by_month(usable_reports(spark, data_dir), cutoff)
     threshold = stored_threshold(clusterer.score(history), f"{root}/threshold.json")
 
     scored = clusterer.score(usable_rows(open_stream(spark, data_dir, "monthly_panel", root, batches)))
     alerts = forecaster.predict(flag_above(scored, threshold).where("is_anomaly = 1")).select(
         "record_id", "state", "district", "month", "cluster", "prediction", "anomaly_score"
     )
-
-    def append(rows: DataFrame, batch: int, log: BatchLog) -> None:
-        log.commit(batch, {"alerts": rows})
-
-    return run_batches(alerts, root, interval, append).read("alerts", ddl(dict(alerts.dtypes)))
+    return run_into_table(alerts, root, interval, "alerts")
 
 
 def stream_over_withdrawal_windows(
@@ -63,17 +58,23 @@ def stream_over_withdrawal_windows(
     dated = windows.select(
         "state", F.col("window.start").cast("date").alias("window_start"), "reports", "over_withdrawals", "excess"
     )
-    return run_upserts(dated, root, interval, "windows", ["state", "window_start"])
+    return run_into_table(dated, root, interval, "windows", ["state", "window_start"])
 
 
 def stream_district_risk(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BATCHES, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    root: str | None = None,
+    batches: int = BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a live record of every district's risk, its forecast error and its latest report."""
     root = root or scratch_path(spark, "risk_stream")
     reports = open_stream(spark, data_dir, "monthly_panel", root, batches).dropna(subset=["state", "district"])
-    scored = load_clusterer(spark, data_dir).score(usable_rows(reports))
-    predicted = with_trimmed(load_forecaster(spark, data_dir).predict(scored), "state", "district")
+    clusterer, forecaster = served_models(spark, models or data_dir)
+    predicted = with_trimmed(forecaster.predict(clusterer.score(usable_rows(reports))), "state", "district")
     latest = F.max(F.struct(*FILING_ORDER, "anomaly_score"))
     districts = predicted.groupBy("state", "district").agg(
         F.count("*").alias("records"),
@@ -83,4 +84,4 @@ def stream_district_risk(
         latest.record_id.alias("last_record_id"),
         latest.anomaly_score.alias("last_risk"),
     )
-    return run_upserts(districts, root, interval, "districts", ["state", "district"])
+    return run_into_table(districts, root, interval, "districts", ["state", "district"])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rationlens.operators.partitioning import task_count
 from rationlens.sources import files
-from rationlens.sources.batch_log import BatchLog
-from rationlens.sources.tables import SCHEMAS, ddl, read_table, table_path
+from rationlens.sources.batch_log import BatchLog, Table
+from rationlens.sources.tables import SCHEMAS, read_table, table_path
 
 # What has arrived when a job starts is worked off in about this many batches, or more if they would be too large.
 BATCHES = 3
@@ -30,7 +30,7 @@ def open_stream(spark: SparkSession, data_dir: str, table: str, root: str, batch
 
 
 def run_batches(
-    stream: DataFrame, root: str, interval: str | None, process: Callable[[DataFrame, int, BatchLog], None]
+    stream: DataFrame, root: str, interval: str | None, process: Callable[[DataFrame, BatchLog], None]
 ) -> BatchLog:
     """Have ``process`` commit each batch of new or changed rows to the log at ``root``, exactly once.
 
@@ -40,7 +40,7 @@ def run_batches(
     def process_once(rows: DataFrame, batch: int) -> None:
         log = BatchLog(rows.sparkSession, root)
         if batch >= log.next_batch():
-            process(rows, batch, log)
+            process(rows, log)
         else:
             # The job stopped after committing this batch. Spark still has to run it again to rebuild its state.
             rows.write.format("noop").mode("overwrite").save()
@@ -55,13 +55,12 @@ def run_batches(
     return BatchLog(stream.sparkSession, root)
 
 
-def run_upserts(aggregates: DataFrame, root: str, interval: str | None, table: str, keys: Sequence[str]) -> DataFrame:
-    """Keep a streaming aggregation in a keyed table, by upserting the groups that each batch changes."""
-
-    def upsert(changed: DataFrame, batch: int, log: BatchLog) -> None:
-        log.commit(batch, {table: log.upserted(batch, table, changed, keys)})
-
-    return run_batches(aggregates, root, interval, upsert).current(table, ddl(dict(aggregates.dtypes)), keys)
+def run_into_table(
+    stream: DataFrame, root: str, interval: str | None, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Append a stream to a table, or with ``keys`` upsert the groups that each batch changes, and return the table."""
+    table = Table.holding(name, stream, keys)
+    return run_batches(stream, root, interval, lambda rows, log: log.commit({table: rows})).read(table)
 
 
 def _cut_into_files(rows: DataFrame, root: str, batches: int) -> str:

@@ -12,22 +12,25 @@ from rationlens.domain import AMOUNTS, FILING_ORDER, SLOT
 from rationlens.functions.numbers import all_finite, rounded
 from rationlens.operators.dedupe import last_per_key
 from rationlens.operators.panel import standing_rows
-from rationlens.sources.batch_log import BatchLog
+from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
 from rationlens.streaming.runner import BATCHES, open_stream, run_batches
 
 TOTAL_KEY = ("state", "month")
 
-STANDING_SCHEMA = (
+STANDING = Table(
+    "standing",
     "state string, district string, commodity string, month int, reported_at timestamp_ntz, record_id bigint, "
-    "allocation double, offtake double"
+    "allocation double, offtake double",
 )
 
 # Amounts are summed as decimals, so that taking a mistyped figure out again leaves no trace of it. The rare one
 # that is too large for a decimal is summed apart from the others.
-TOTALS_SCHEMA = (
+TOTALS = Table(
+    "totals",
     "state string, month int, slots bigint, counted_slots bigint, allocation decimal(38, 12), "
-    "oversize_allocation double, offtake decimal(38, 12), oversize_offtake double"
+    "oversize_allocation double, offtake decimal(38, 12), oversize_offtake double",
+    TOTAL_KEY,
 )
 _AMOUNT_TYPE = "decimal(26, 12)"
 
@@ -39,13 +42,13 @@ def stream_standing_totals(
     root = root or scratch_path(spark, "totals_stream")
     log = run_batches(open_stream(spark, data_dir, "monthly_panel", root, batches), root, interval, _update_totals)
     sums = [rounded(F.col(name).cast("double") + F.col(f"oversize_{name}"), 3).alias(name) for name in AMOUNTS]
-    return log.current("totals", TOTALS_SCHEMA, TOTAL_KEY).select(*TOTAL_KEY, "slots", "counted_slots", *sums)
+    return log.read(TOTALS).select(*TOTAL_KEY, "slots", "counted_slots", *sums)
 
 
-def _update_totals(reports: DataFrame, batch: int, log: BatchLog) -> None:
+def _update_totals(reports: DataFrame, log: BatchLog) -> None:
     with cached(standing_rows(reports, AMOUNTS)) as arrived, cached(_newly_standing(arrived, log)) as changes:
         entries = _entries(changes)
-        stored = log.current("totals", TOTALS_SCHEMA, TOTAL_KEY).withColumn("changed", F.lit(False))
+        stored = log.read(TOTALS).withColumn("changed", F.lit(False))
         sums = [F.sum(name).alias(name) for name in entries.columns if name not in TOTAL_KEY]
         totals = (
             stored.unionByName(entries.withColumn("changed", F.lit(True)))
@@ -54,17 +57,13 @@ def _update_totals(reports: DataFrame, batch: int, log: BatchLog) -> None:
             .where("changed")
             .drop("changed")
         )
-        tables = {
-            "standing": changes.drop("replaced").sortWithinPartitions("month"),
-            "totals": log.upserted(batch, "totals", totals, TOTAL_KEY),
-        }
-        log.commit(batch, tables)
+        log.commit({STANDING: changes.drop("replaced").sortWithinPartitions("month"), TOTALS: totals})
 
 
 def _newly_standing(arrived: DataFrame, log: BatchLog) -> DataFrame:
     """The arrived reports that now stand for their slot, each with the report it ``replaced``, if any."""
     months = [month for (month,) in arrived.select("month").distinct().collect()]
-    history = log.read("standing", STANDING_SCHEMA).where(F.col("month").isin(months))
+    history = log.read(STANDING).where(F.col("month").isin(months))
     previous = last_per_key(history.join(arrived, list(SLOT), "left_semi"), SLOT, FILING_ORDER)
     joined = arrived.join(previous.select(*SLOT, _version().alias("replaced")), list(SLOT), "left")
     return joined.where(F.col("replaced").isNull() | (_version() > F.col("replaced")))

@@ -11,11 +11,14 @@ from rationlens.operators.uploads import (
     rejected_lines,
     status_tally,
 )
-from rationlens.sources.batch_log import BatchLog
+from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
+from rationlens.sources.tables import REPORT_FIELDS, ddl
 from rationlens.streaming.runner import BATCHES, open_stream, run_batches
 
-SEEN_SCHEMA = "file_id bigint, line_no int, status string"
+ACCEPTED = Table("accepted", ddl({"file_id": "bigint", "line_no": "int", **REPORT_FIELDS, "hh_count": "double"}))
+QUARANTINE = Table("quarantine", "file_id bigint, line_no int, status string, field_name string, line_text string")
+SEEN = Table("seen", "file_id bigint, line_no int, status string")
 
 
 def stream_ingest_uploads(
@@ -28,19 +31,15 @@ def stream_ingest_uploads(
     """
     root = root or scratch_path(spark, "upload_stream")
     log = run_batches(open_stream(spark, data_dir, "panel_uploads", root, batches), root, interval, _ingest)
-    return status_tally(log.read("seen", SEEN_SCHEMA))
+    return status_tally(log.read(SEEN))
 
 
-def _ingest(deliveries: DataFrame, batch: int, log: BatchLog) -> None:
+def _ingest(deliveries: DataFrame, log: BatchLog) -> None:
     with cached(distinct_lines(deliveries)) as lines:
         # The range lets the scan skip the history of other files; the semi-join leaves only true repeats.
         lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
-        seen = log.read("seen", SEEN_SCHEMA).where(F.col("file_id").between(lowest, highest))
+        seen = log.read(SEEN).where(F.col("file_id").between(lowest, highest))
         repeats = seen.join(lines, list(LINE), "left_semi")
         with cached(parse_lines(lines.join(repeats, list(LINE), "left_anti"))) as parsed:
-            tables = {
-                "accepted": accepted_lines(parsed),
-                "quarantine": rejected_lines(parsed),
-                "seen": parsed.select(*LINE, "status").sortWithinPartitions(*LINE),
-            }
-            log.commit(batch, tables)
+            statuses = parsed.select(*LINE, "status").sortWithinPartitions(*LINE)
+            log.commit({ACCEPTED: accepted_lines(parsed), QUARANTINE: rejected_lines(parsed), SEEN: statuses})
