@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from rationlens.operators.joins import join_lookup
 from rationlens.sources.scratch import cached, materialize
 
+# Where an estimate will do, ``percentile_approx`` with this accuracy is within 0.1% of the exact rank.
+SKETCH_ACCURACY = 1_000
+
 # Bins per doubling of the value, as powers of two. At resolution None every distinct value has its own bin.
 _RESOLUTIONS = (6, 18, 30, 42, None)
 

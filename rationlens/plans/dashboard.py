@@ -12,10 +12,17 @@ from rationlens.functions.text import trimmed
 from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.operators import regions, reports
 from rationlens.operators.flagging import flag_top_share
-from rationlens.operators.panel import standing_usable_rows, with_trimmed
+from rationlens.operators.panel import with_trimmed
 from rationlens.operators.sampling import sample_size
 from rationlens.operators.series import streaks
-from rationlens.plans.inputs import flagged_reports, held_out_forecast, scored_reports, usable_reports
+from rationlens.plans.inputs import (
+    flagged_reports,
+    held_out_forecast,
+    scored_reports,
+    scored_slots,
+    served_models,
+    usable_reports,
+)
 from rationlens.plans.scoring import final_results, forecast_table
 from rationlens.session import run_concurrently
 from rationlens.sources.scratch import materialize, scratch_path
@@ -35,46 +42,52 @@ NO_FORECAST = "There is no forecast to show: no usable report lies after the tra
 NO_MAP = "No state matches a region of the map; see the job unmapped_states."
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Give the dashboard's state list, with the three headline figures of every choice in it."""
-    return reports.headlines(with_trimmed(flagged_reports(spark, data_dir), "state"))
+    return reports.headlines(with_trimmed(flagged_reports(spark, data_dir, models), "state"))
 
 
-def top_anomalies(spark: SparkSession, data_dir: str, *, limit: int = reports.TOP_REPORTS) -> DataFrame:
+def top_anomalies(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, limit: int = reports.TOP_REPORTS
+) -> DataFrame:
     """List the highest-scoring reports, overall and for every state."""
-    top = reports.highest_scores(with_trimmed(flagged_reports(spark, data_dir), "state"), limit)
-    return load_forecaster(spark, data_dir).predict(top).select("selection", "place", *SHOWN_COLUMNS)
+    top = reports.highest_scores(with_trimmed(flagged_reports(spark, data_dir, models), "state"), limit)
+    return load_forecaster(spark, models or data_dir).predict(top).select("selection", "place", *SHOWN_COLUMNS)
 
 
-def anomalies_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_by_state(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Rank the states by their number of flagged reports."""
-    return reports.state_ranking(with_trimmed(flagged_reports(spark, data_dir), "state"))
+    return reports.state_ranking(with_trimmed(flagged_reports(spark, data_dir, models), "state"))
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def forecast_vs_actual(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF
+) -> DataFrame:
     """Give the monthly lines of mean actual and predicted offtake, overall and for every state."""
-    return reports.monthly_lines(with_trimmed(held_out_forecast(spark, data_dir, cutoff), "state"))
+    return reports.monthly_lines(with_trimmed(held_out_forecast(spark, data_dir, models, cutoff), "state"))
 
 
-def top_risk_districts(spark: SparkSession, data_dir: str, *, limit: int = reports.TOP_DISTRICTS) -> DataFrame:
+def top_risk_districts(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, limit: int = reports.TOP_DISTRICTS
+) -> DataFrame:
     """List the districts with the highest mean score, overall and for every state."""
-    return reports.riskiest_districts(with_trimmed(scored_reports(spark, data_dir), "state"), limit)
+    return reports.riskiest_districts(with_trimmed(scored_reports(spark, data_dir, models), "state"), limit)
 
 
-def district_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_risk_trend(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Follow each district's risk from year to year, keeping apart the states that share district codes."""
-    return reports.yearly_district_risk(_scored_slots(spark, data_dir))
+    return reports.yearly_district_risk(scored_slots(spark, data_dir, models))
 
 
-def anomaly_streaks(spark: SparkSession, data_dir: str, *, shortest: int = 2) -> DataFrame:
+def anomaly_streaks(spark: SparkSession, data_dir: str, *, models: str | None = None, shortest: int = 2) -> DataFrame:
     """Find the districts and commodities that stay anomalous month after month."""
-    scores = materialize(_scored_slots(spark, data_dir).select(*SLOT, "anomaly_score"), "slot_scores")
+    scores = materialize(scored_slots(spark, data_dir, models).select(*SLOT, "anomaly_score"), "slot_scores")
     return streaks(flag_top_share(scores).where("is_anomaly = 1"), shortest)
 
 
-def state_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_risk_map(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Give each region of the map its mean score, after translating the states' spellings to map names."""
-    scored = with_trimmed(scored_reports(spark, data_dir), "state")
+    scored = with_trimmed(scored_reports(spark, data_dir, models), "state")
     risk = materialize(regions.region_risk(scored, *_map_tables(spark, data_dir)), "region_risk")
     _warn_if_empty(risk, NO_MAP)
     return risk
@@ -86,17 +99,24 @@ def unmapped_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.with_nearest_region(regions.states_off_the_map(read_panel(spark, data_dir), aliases, names), names)
 
 
-def report_sample(spark: SparkSession, data_dir: str, *, size: int = 5_000, seed: int = SEED) -> DataFrame:
+def report_sample(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, size: int = 5_000, seed: int = SEED
+) -> DataFrame:
     """Draw a repeatable sample of scored reports that is small enough to browse."""
-    scored = load_clusterer(spark, data_dir).score(sample_size(usable_reports(spark, data_dir), size, seed))
+    scored = load_clusterer(spark, models or data_dir).score(sample_size(usable_reports(spark, data_dir), size, seed))
     return with_trimmed(scored, "state").select("record_id", "state", "district", "month", "anomaly_score")
 
 
 def state_drilldown(
-    spark: SparkSession, data_dir: str, *, state: str = "Velmara Plains", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = "Velmara Plains",
+    models: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the final results of all states, and fetch the reports of one state (or 'All') from what is stored."""
-    results = _trimmed_results(spark, data_dir).withColumn("state_bucket", _state_bucket("state"))
+    results = _trimmed_results(spark, data_dir, models).withColumn("state_bucket", _state_bucket("state"))
     arranged = results.hint("rebalance", "state_bucket")
     stored = replace_table(arranged, output or scratch_path(spark, "results_by_state"), partition_by="state_bucket")
     return reports_of_state(stored, state)
@@ -114,6 +134,7 @@ def build_dashboard_tables(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     output: str | None = None,
     results: str | None = None,
     forecast: str | None = None,
@@ -129,12 +150,12 @@ def build_dashboard_tables(
     def stored_results() -> DataFrame:
         if results:
             return spark.read.parquet(results)
-        return replace_table(_trimmed_results(spark, data_dir), f"{output}/final_results")
+        return replace_table(_trimmed_results(spark, data_dir, models), f"{output}/final_results")
 
     def stored_forecast() -> DataFrame:
         if forecast:
             return spark.read.parquet(forecast)
-        return forecast_table(spark, data_dir, output=f"{output}/forecast")
+        return forecast_table(spark, data_dir, models=models, output=f"{output}/forecast")
 
     def selected(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("state", trimmed("state"))
@@ -171,13 +192,9 @@ def _sections(results: DataFrame, forecast: DataFrame, aliases: DataFrame, names
     }
 
 
-def _trimmed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trimmed_results(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
-    return final_results(usable, load_clusterer(spark, data_dir), load_forecaster(spark, data_dir))
-
-
-def _scored_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_clusterer(spark, data_dir).score(standing_usable_rows(read_panel(spark, data_dir)))
+    return final_results(usable, *served_models(spark, models or data_dir))
 
 
 def _map_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

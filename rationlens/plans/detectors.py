@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.models import clustering
 from rationlens.models.clustering import BISECTING_KMEANS, CLUSTERS, ITERATIONS, KMEANS
-from rationlens.models.fitting import fit_clusterers, scaled_vectors
 from rationlens.models.fraud import fit_classifier
 from rationlens.models.scaling import summarize_features
 from rationlens.models.state_detectors import FEWEST_REPORTS, fit_per_state, score_per_state
-from rationlens.models.store import load_clusterer, save_model
+from rationlens.models.store import keep_model, load_clusterer
 from rationlens.operators.evaluation import best
 from rationlens.operators.flagging import flag_by_state, state_thresholds
 from rationlens.operators.panel import split_by_month, with_trimmed
@@ -30,24 +29,24 @@ CLUSTER_COUNTS_SCHEMA = "k int, records bigint, total_cost double, cost double,
 
 
 def fit_kmeans_detector(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, clusters: int = CLUSTERS, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, clusters: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """Fit and save k-means on the usable reports, and score each by its distance to the nearest centre."""
-    return _fit_and_score(usable_reports(spark, data_dir), KMEANS, model, clusters, seed)
+    return _fit_and_score(usable_reports(spark, data_dir), KMEANS, models, clusters, seed)
 
 
 def fit_bisecting_detector(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, clusters: int = CLUSTERS, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, clusters: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """Fit and save bisecting k-means on the usable reports, and score each by its distance to its cluster's centre."""
-    return _fit_and_score(usable_reports(spark, data_dir), BISECTING_KMEANS, model, clusters, seed)
+    return _fit_and_score(usable_reports(spark, data_dir), BISECTING_KMEANS, models, clusters, seed)
 
 
 def choose_cluster_count(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: str | None = None,
+    models: str | None = None,
     counts: Sequence[int] = (2, 4, 6, 8, 10),
     seed: int = SEED,
 ) -> DataFrame:
@@ -56,9 +55,8 @@ def choose_cluster_count(
     summary = summarize_features(usable)
     if not summary.records:
         return small_table(spark, [(k, 0, 0.0, 0.0, None, False) for k in counts], CLUSTER_COUNTS_SCHEMA)
-    with scaled_vectors(usable, summary.records, summary.scaling) as vectors:
-        fit = partial(clustering.fit_clusterer, KMEANS, vectors, summary.scaling, seed=seed)
-        fitted = run_concurrently(spark, {k: partial(fit, clusters=k) for k in sorted(counts)})
+    candidates = {k: (KMEANS, k) for k in sorted(counts)}
+    fitted = clustering.fit_under_scaling(usable, summary.records, summary.scaling, candidates, seed)
 
     scored = clustering.score_with_each(usable, {f"k{k}": clusterer for k, clusterer in fitted.items()})
     measurements = {
@@ -68,7 +66,7 @@ def choose_cluster_count(
     costs, measured = run_concurrently(spark, measurements).values()
     silhouettes = {k: silhouette.value for k, silhouette in measured.items()}
     chosen = best(silhouettes, highest=True) or min(fitted)
-    save_model(spark, fitted[chosen], model or scratch_path(spark, "clusterer"))
+    keep_model(spark, fitted[chosen], models)
     rows = [
         (k, summary.records, summary.total_cost, cost, silhouettes[k], k == chosen) for k, cost in zip(fitted, costs)
     ]
@@ -79,17 +77,17 @@ def refine_saved_centers(
     spark: SparkSession,
     data_dir: str,
     *,
-    clusterer: str | None = None,
-    model: str | None = None,
+    models: str | None = None,
+    output: str | None = None,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Move the saved centres to where today's reports lie, so that the cluster numbers keep their meaning.
 
-    The result is saved at ``model``, from where ``score_with_saved_models`` can load it.
+    The result is saved in the models folder ``output``, from where ``score_with_saved_models`` can load it.
     """
     usable = usable_reports(spark, data_dir)
-    refined = clustering.refine_centers(load_clusterer(spark, clusterer or data_dir), usable, iterations)
-    save_model(spark, refined, model or scratch_path(spark, "clusterer"))
+    refined = clustering.refine_centers(load_clusterer(spark, models or data_dir), usable, iterations)
+    keep_model(spark, refined, output)
     sizes = (
         refined.score(usable)
         .groupBy(F.col("cluster").alias("cluster_no"))
@@ -104,26 +102,26 @@ def fit_state_detectors(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: str | None = None,
+    models: str | None = None,
     clusters: int = CLUSTERS,
     fewest_reports: int = FEWEST_REPORTS,
     seed: int = SEED,
 ) -> DataFrame:
     """Fit a detector for every state, so that each is judged against its own habits, and score its reports.
 
-    ``model`` receives a table with each state's divisors, centres and threshold.
+    ``models`` receives the table ``state_detectors``, with each state's divisors, centres and threshold.
     """
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
     detectors = fit_per_state(usable, clusters, fewest_reports, seed)
     scores = score_per_state(usable, detectors, clusters).select("record_id", "state", "cluster", "anomaly_score")
     scores = materialize(scores, "scores")
     complete = detectors.join(state_thresholds(scores), "state")
-    stored = replace_table(complete, model or scratch_path(spark, "state_detectors"))
+    stored = replace_table(complete, f"{models or scratch_path(spark, 'models')}/state_detectors")
     return flag_by_state(scores, stored.select("state", "threshold")).drop("threshold")
 
 
 def fit_fraud_classifier(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """Learn fraud and its type from the audits up to the cutoff, and rate every later report for audit."""
     training, later = split_by_month(usable_reports(spark, data_dir), cutoff)
@@ -131,15 +129,15 @@ def fit_fraud_classifier(
     if classifier is None:
         logger.warning("The audits up to month %d do not cover every verdict and type of fraud.", cutoff)
         return small_table(spark, [], "record_id bigint, fraud_probability double, likely_type string")
-    classifier.save(spark, model or scratch_path(spark, "fraud_classifier"))
+    classifier.save(spark, f"{models or scratch_path(spark, 'models')}/fraud_classifier")
     return classifier.predict(later).select("record_id", "fraud_probability", "likely_type")
 
 
-def _fit_and_score(usable: DataFrame, kind: str, model: str | None, clusters: int, seed: int) -> DataFrame:
+def _fit_and_score(usable: DataFrame, kind: str, models: str | None, clusters: int, seed: int) -> DataFrame:
     spark = usable.sparkSession
-    clusterer = fit_clusterers(usable, [kind], clusters, seed).models.get(kind)
+    clusterer = clustering.fit_clusterers(usable, [kind], clusters, seed).models.get(kind)
     if clusterer is None:
         logger.warning("There is no usable report to fit a detector on.")
         return small_table(spark, [], "record_id bigint, cluster int, anomaly_score double")
-    save_model(spark, clusterer, model or scratch_path(spark, "clusterer"))
+    keep_model(spark, clusterer, models)
     return clusterer.score(usable).select("record_id", "cluster", "anomaly_score")

@@ -6,13 +6,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rationlens.models.store import load_clusterer, load_forecaster
+from rationlens.operators.flagging import THRESHOLD_RANK_ERROR
 from rationlens.operators.panel import usable_rows, with_trimmed
-from rationlens.operators.reports import by_selection, forecast_figures
+from rationlens.operators.reports import overview
+from rationlens.plans.inputs import served_models
 from rationlens.plans.panel import PUBLISHED_SCHEMA, publish_panel_csv
-from rationlens.plans.scoring import THRESHOLD_RANK_ERROR, final_results
+from rationlens.plans.scoring import final_results
 from rationlens.plans.training import train
 from rationlens.sources import files
 from rationlens.sources.csv_tables import read_csv
@@ -53,11 +53,12 @@ def run_end_to_end(spark: SparkSession, data_dir: str, *, root: str | None = Non
         replace_table(train(usable, root, f"{root}/models"), f"{root}/metrics")
 
     def run_scoring() -> None:
-        models = load_clusterer(spark, clusterer), load_forecaster(spark, forecaster)
+        models = served_models(spark, f"{root}/models")
         replace_table(final_results(spark.read.parquet(clustered), *models, THRESHOLD_RANK_ERROR), results)
 
     def run_report() -> None:
-        replace_table(_overview(spark.read.parquet(results), spark.read.parquet(forecast)), report)
+        tables = [with_trimmed(spark.read.parquet(path), "state") for path in (results, forecast)]
+        replace_table(overview(*tables), report)
 
     stages = [
         Stage("publish", [table_path(data_dir, "monthly_panel")], run_publishing),
@@ -87,21 +88,3 @@ def _run_unfinished(spark: SparkSession, stages: Sequence[Stage], progress: str,
             note = {"run": uuid.uuid4().hex, "upstream_run": upstream_run}
             files.write_note(spark, path, note)
         upstream_run = note["run"]
-
-
-def _overview(results: DataFrame, forecast: DataFrame) -> DataFrame:
-    risks = (
-        by_selection(with_trimmed(results, "state"))
-        .groupBy("selection")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("is_anomaly").alias("anomalies"),
-            F.avg("anomaly_score").alias("avg_risk"),
-        )
-    )
-    lines = (
-        by_selection(with_trimmed(forecast, "state"))
-        .groupBy("selection")
-        .agg(F.count("*").alias("forecast_rows"), *forecast_figures())
-    )
-    return risks.join(lines, "selection", "left").fillna(0, ["forecast_rows"])

@@ -1,5 +1,7 @@
 """Jobs that measure the saved models on today's reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from rationlens.domain import (
 from rationlens.functions.calendar import derived_year, periods_after
 from rationlens.models.clustering import compare_silhouettes, score_with_each
 from rationlens.models.forecasting import compare_errors
-from rationlens.models.store import handed_clusterers, handed_forecasters, load_clusterer, load_forecaster
+from rationlens.models.store import Served, load_clusterer, load_forecaster
 from rationlens.operators import evaluation
 from rationlens.operators.drift import stability_index
 from rationlens.operators.flagging import flag_above, score_threshold
@@ -29,27 +31,39 @@ from rationlens.plans.inputs import flagged_reports, held_out_forecast, scored_r
 from rationlens.sources.tables import read_panel, small_table
 
 
-def compare_saved_clusterers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_saved_clusterers(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
+) -> DataFrame:
     """Measure the saved clusterers by their silhouette and pick the best; the current one wins ties."""
-    measured = compare_silhouettes(usable_reports(spark, data_dir), handed_clusterers(spark, data_dir))
+    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
+    measured = compare_silhouettes(usable_reports(spark, data_dir), clusterers)
     chosen = evaluation.best({name: silhouette.value for name, silhouette in measured.items()}, highest=True)
     rows = [(name, one.records, one.clusters_used, one.value, name == chosen) for name, one in measured.items()]
     schema = "model_name string, records bigint, clusters_used int, silhouette double, chosen boolean"
     return small_table(spark, rows, schema)
 
 
-def compare_saved_forecasters(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def compare_saved_forecasters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    candidate: str | None = None,
+    cutoff: int = TRAINING_CUTOFF,
+) -> DataFrame:
     """Measure the saved forecasters on the held-out months and pick the best; the current one wins ties."""
     _, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
-    records, errors = compare_errors(held_out, handed_forecasters(spark, data_dir))
+    records, errors = compare_errors(held_out, _rivals(load_forecaster, spark, data_dir, models, candidate))
     chosen = evaluation.best(errors, highest=False)
     rows = [(name, records, error, name == chosen) for name, error in errors.items()]
     return small_table(spark, rows, "model_name string, records bigint, rmse double, chosen boolean")
 
 
-def model_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_flag_changes(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
+) -> DataFrame:
     """Show how clusters and flags would change if the candidate clusterer replaced the current one."""
-    clusterers = handed_clusterers(spark, data_dir)
+    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
     scored = score_with_each(usable_reports(spark, data_dir), {name: clusterers[name] for name in (CURRENT, CANDIDATE)})
     scores = ["current_score", "candidate_score"]
     thresholds = {name: found[0].value for name, found in exact_quantiles(scored, scores, [ANOMALY_QUANTILE]).items()}
@@ -62,21 +76,24 @@ def model_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_quality(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Measure the anomaly flag against the audit labels, overall and per state."""
-    return evaluation.confusion(by_selection(with_trimmed(flagged_reports(spark, data_dir), "state")), ["selection"])
+    flagged = with_trimmed(flagged_reports(spark, data_dir, models), "state")
+    return evaluation.confusion(by_selection(flagged), ["selection"])
 
 
 def detector_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, lowest_pct: int = 80, highest_pct: int = 99
+    spark: SparkSession, data_dir: str, *, models: str | None = None, lowest_pct: int = 80, highest_pct: int = 99
 ) -> DataFrame:
     """Show the trade between audit workload, precision and recall as the threshold moves through the percentiles."""
-    return evaluation.threshold_sweep(scored_reports(spark, data_dir), range(lowest_pct, highest_pct + 1))
+    return evaluation.threshold_sweep(scored_reports(spark, data_dir, models), range(lowest_pct, highest_pct + 1))
 
 
-def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_ranking_quality(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
+) -> DataFrame:
     """Compare how well each saved clusterer ranks each kind of fraud above sound reports, whatever the threshold."""
-    clusterers = handed_clusterers(spark, data_dir)
+    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
     labels = [f"model{index}" for index in range(len(clusterers))]
     scored = score_with_each(usable_reports(spark, data_dir), dict(zip(labels, clusterers.values())))
     by_model = F.map_from_arrays(F.lit(list(clusterers)), F.array(*[f"{label}_score" for label in labels]))
@@ -90,13 +107,13 @@ def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planted_pattern_recall(
-    spark: SparkSession, data_dir: str, *, clusterer: str | None = None, rate: float = FRAUD_RATE, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, rate: float = FRAUD_RATE, seed: int = SEED
 ) -> DataFrame:
     """Test a detector without audit labels: plant each pattern of misuse and count how much of it gets flagged.
 
     The threshold is that of the untouched panel. The row 'none' shows the share flagged among untouched reports.
     """
-    detector = load_clusterer(spark, clusterer or data_dir)
+    detector = load_clusterer(spark, models or data_dir)
     threshold = score_threshold(detector.score(usable_reports(spark, data_dir)))
     planted = usable_rows(plant_patterns(read_panel(spark, data_dir), rate, seed))
     return (
@@ -111,9 +128,11 @@ def planted_pattern_recall(
     )
 
 
-def forecast_error_by_segment(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def forecast_error_by_segment(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF
+) -> DataFrame:
     """Find the states, commodities and horizons in which the current forecaster is poor or biased."""
-    forecast = held_out_forecast(spark, data_dir, cutoff).dropna(subset=["state", "commodity"])
+    forecast = held_out_forecast(spark, data_dir, models, cutoff).dropna(subset=["state", "commodity"])
     return (
         with_trimmed(forecast, "state", "commodity")
         .groupBy("state", "commodity", periods_after("month", cutoff).alias("horizon_year"))
@@ -126,13 +145,15 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str, *, cutoff: int
     )
 
 
-def seasonal_naive_backtest(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+def seasonal_naive_backtest(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF
+) -> DataFrame:
     """Check per state whether the current forecaster beats repeating the same month of the year before."""
     needed = read_panel(spark, data_dir).where(F.col("month") > cutoff - 12)
     slots = standing_usable_rows(needed).select(*SERIES, "offtake", *PREDICTORS)
     paired = with_year_earlier(slots, "offtake", "naive").where("naive IS NOT NULL")
     return (
-        load_forecaster(spark, data_dir)
+        load_forecaster(spark, models or data_dir)
         .predict(paired)
         .groupBy("state")
         .agg(
@@ -147,3 +168,10 @@ def feature_drift(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_
     """Measure year by year how far each feature's distribution has moved from that of the training months."""
     training, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
     return stability_index(training, held_out.withColumn("year", derived_year("month")), "year")
+
+
+def _rivals(
+    load: Callable[..., Served], spark: SparkSession, data_dir: str, models: str | None, candidate: str | None
+) -> dict[str, Served]:
+    folders = {CURRENT: models, CANDIDATE: candidate}
+    return {name: load(spark, folder or data_dir, name) for name, folder in folders.items()}

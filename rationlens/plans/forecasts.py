@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import PREDICTORS, SEED, SERIES, TRAINING_CUTOFF
-from rationlens.models.fitting import fit_forecasters
-from rationlens.models.forecasting import BOOSTED_TREES, RANDOM_FOREST, compare_errors, constant_forecaster
-from rationlens.models.store import save_model
+from rationlens.models.forecasting import (
+    BOOSTED_TREES,
+    RANDOM_FOREST,
+    compare_errors,
+    constant_forecaster,
+    fit_forecasters,
+)
+from rationlens.models.store import keep_model
 from rationlens.operators.evaluation import best
 from rationlens.operators.panel import split_by_month, standing_usable_rows
 from rationlens.operators.series import coming_year
@@ -30,17 +35,17 @@ BACKTEST_SCHEMA = (
 
 
 def fit_boosted_forecast(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """Learn offtake up to the cutoff with gradient-boosted trees, save them, and forecast the later reports."""
-    return _fit_and_forecast(usable_reports(spark, data_dir), BOOSTED_TREES, model, cutoff, seed)
+    return _fit_and_forecast(usable_reports(spark, data_dir), BOOSTED_TREES, models, cutoff, seed)
 
 
 def fit_forest_forecast(
-    spark: SparkSession, data_dir: str, *, model: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
 ) -> DataFrame:
     """Learn offtake up to the cutoff with a random forest, save it, and forecast the later reports."""
-    return _fit_and_forecast(usable_reports(spark, data_dir), RANDOM_FOREST, model, cutoff, seed)
+    return _fit_and_forecast(usable_reports(spark, data_dir), RANDOM_FOREST, models, cutoff, seed)
 
 
 def rolling_origin_backtest(
@@ -72,14 +77,14 @@ def forecast_next_year(
     return replace_table(forecaster.predict(coming_year(slots, last_month)), output or scratch_path(spark, "next_year"))
 
 
-def _fit_and_forecast(usable: DataFrame, kind: str, model: str | None, cutoff: int, seed: int) -> DataFrame:
+def _fit_and_forecast(usable: DataFrame, kind: str, models: str | None, cutoff: int, seed: int) -> DataFrame:
     spark = usable.sparkSession
     training, held_out = split_by_month(usable, cutoff)
     forecaster = fit_forecasters(training, [kind], seed).models.get(kind)
     if forecaster is None:
         logger.warning("There is no usable report up to month %d to fit a forecaster on.", cutoff)
         return small_table(spark, [], "record_id bigint, state string, month int, offtake double, prediction double")
-    save_model(spark, forecaster, model or scratch_path(spark, "forecaster"))
+    keep_model(spark, forecaster, models)
     return forecaster.predict(held_out).select(*FORECAST_COLUMNS)
 
 

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, periods_after
-from rationlens.models.clustering import KMEANS, Clusterer, compare_silhouettes, fit_clusterer
-from rationlens.models.fitting import fit_forecasters, scaled_vectors
-from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors
+from rationlens.models.clustering import KMEANS, Clusterer, compare_silhouettes, fit_under_scaling
+from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
 from rationlens.models.store import Model, load_clusterer, load_forecaster, load_model, save_model
 from rationlens.operators.drift import stability_index
 from rationlens.operators.evaluation import best, rmse
-from rationlens.operators.flagging import flag_above, score_threshold
+from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_above, score_threshold
 from rationlens.operators.panel import split_by_month
 from rationlens.plans.inputs import usable_reports
-from rationlens.plans.scoring import RESULT_COLUMNS, THRESHOLD_RANK_ERROR
+from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
 from rationlens.sources import files
 from rationlens.sources.scratch import scratch_path
@@ -223,8 +222,8 @@ def _challenge_clusterer(
     served: Clusterer, training: DataFrame, judging: DataFrame, seed: int
 ) -> tuple[Clusterer, dict[str, float | None]]:
     """The challenger keeps the served scaling, so that both are measured, and go on scoring, in the same units."""
-    with scaled_vectors(training, training.count(), served.scaling) as vectors:
-        rivals = {"served": served, "challenger": fit_clusterer(KMEANS, vectors, served.scaling, seed=seed)}
+    challenger = {"challenger": (KMEANS, len(served.centers))}
+    rivals = {"served": served, **fit_under_scaling(training, training.count(), served.scaling, challenger, seed)}
     silhouettes = {name: measured.value for name, measured in compare_silhouettes(judging, rivals).items()}
     return rivals[best(silhouettes, highest=True) or "served"], silhouettes
 

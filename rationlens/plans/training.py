@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import SAMPLE_FRACTION, SEED, TRAINING_CUTOFF
 from rationlens.functions.ratios import demand_columns
-from rationlens.models.clustering import CLUSTERER_KINDS, Clusterer, compare_silhouettes
-from rationlens.models.fitting import fit_clusterers, fit_forecasters
-from rationlens.models.forecasting import FORECASTER_KINDS, Forecaster, compare_errors
+from rationlens.models.clustering import CLUSTERER_KINDS, Clusterer, compare_silhouettes, fit_clusterers
+from rationlens.models.forecasting import FORECASTER_KINDS, Forecaster, compare_errors, fit_forecasters
 from rationlens.models.store import load_model, save_model
 from rationlens.operators.evaluation import best
 from rationlens.operators.panel import split_by_month
