@@ -99,10 +99,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
         return
     value_type, *_ = typing.get_args(annotation) or [annotation]
+    required = parameter.default is parameter.empty
     command.add_argument(
         flag,
         type=value_type,
         nargs="+" if typing.get_origin(annotation) is Sequence else None,
+        required=required,
         default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
+        help=None if required or parameter.default is None else "default: %(default)s",
     )

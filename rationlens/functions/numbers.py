@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rationlens.functions.columns import ColumnOrName, as_column
-from rationlens.functions.text import BLANKS
+from rationlens.functions.text import BLANKS, trimmed
 
 INFINITY = float("inf")
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_PADDED_DECIMAL = rf"\A[{BLANKS}]*+({_DECIMAL})[{BLANKS}]*+\z"
+_PADDED_DECIMAL = rf"\A[{BLANKS}]*+{_DECIMAL}[{BLANKS}]*+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -25,8 +25,10 @@ def all_finite(names: Iterable[str]) -> Column:
 
 
 def if_finite(value: ColumnOrName) -> Column:
-    """The value, with null in place of NaN and the infinities."""
-    return F.when(finite(value), as_column(value))
+    """The value as a double, with null in place of NaN and the infinities."""
+    value = as_column(value).cast("double")
+    # Infinity times 0 is NaN. Spark computes the value once for this, but twice for a test followed by a branch.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def rounded(value: ColumnOrName, decimals: int) -> Column:
@@ -37,7 +39,7 @@ def rounded(value: ColumnOrName, decimals: int) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The finite decimal that a text spells, or null. Stricter than a cast, which accepts ``nan`` and ``12d``."""
-    return if_finite(F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double"))
+    return if_finite(F.when(as_column(text).rlike(_PADDED_DECIMAL), trimmed(text)))
 
 
 def whole_within(value: ColumnOrName, lowest: int, highest: int) -> Column:

@@ -6,7 +6,7 @@ from functools import partial
 from itertools import groupby
 from typing import TypeVar
 
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ CLUSTERER_KINDS = (KMEANS, BISECTING_KMEANS)
 CLUSTERS = 6
 ITERATIONS = 8
 
-_ESTIMATORS = {KMEANS: KMeans, BISECTING_KMEANS: BisectingKMeans}
+# Naming the solver spares k-means a pass over all rows to choose one.
+_ESTIMATORS = {KMEANS: partial(KMeans, solver="row"), BISECTING_KMEANS: BisectingKMeans}
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ class Clusterer:
     centers: Mapping[int, Point]
     splits: BisectingKMeansModel | None = None
 
+    @classmethod
+    def from_mllib(cls, model: KMeansModel | BisectingKMeansModel, scaling: Scaling) -> "Clusterer":
+        centers = {number: center.tolist() for number, center in enumerate(model.clusterCenters())}
+        return cls(scaling, centers, model if isinstance(model, BisectingKMeansModel) else None)
+
     @property
     def kind(self) -> str:
         return KMEANS if self.splits is None else BISECTING_KMEANS
@@ -151,6 +157,4 @@ def compare_silhouettes(rows: DataFrame, clusterers: Mapping[Name, Clusterer]) -
 
 def _fit(vectors: DataFrame, scaling: Scaling, kind: str, clusters: int, seed: int) -> Clusterer:
     settings = {"k": clusters, "maxIter": ITERATIONS, "seed": seed, "featuresCol": VECTOR, "predictionCol": "cluster"}
-    model = _ESTIMATORS[kind](**settings).fit(vectors)
-    centers = {number: center.tolist() for number, center in enumerate(model.clusterCenters())}
-    return Clusterer(scaling, centers, model if kind == BISECTING_KMEANS else None)
+    return Clusterer.from_mllib(_ESTIMATORS[kind](**settings).fit(vectors), scaling)

@@ -15,7 +15,6 @@ from rationlens.models.trees import TreeNode, nodes_of, with_leaf_sum
 from rationlens.models.vectors import VECTOR, training_vectors
 from rationlens.operators.evaluation import rmse
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import cached
 
 Name = TypeVar("Name")
 
@@ -23,6 +22,9 @@ BOOSTED_TREES = "boosted_trees"
 RANDOM_FOREST = "random_forest"
 FORECASTER_KINDS = (BOOSTED_TREES, RANDOM_FOREST)
 
+# The yardstick that a forecaster has to beat: always predicting the mean of the training rows.
+MEAN_OFFTAKE = "mean_offtake"
+
 # The kind of a forecaster that was not fitted here.
 GIVEN_TREES = "given_trees"
 
@@ -57,28 +59,24 @@ class ForecasterFits:
     """``models`` is empty if there were no rows to learn from."""
 
     records: int
-    mean_offtake: float | None
     models: dict[str, Forecaster]
 
 
 def constant_forecaster(offtake: float) -> Forecaster:
-    """The yardstick that always predicts the same offtake."""
+    """A single leaf, which always predicts the same offtake."""
     return Forecaster(GIVEN_TREES, [TreeNode(0, 1, None, None, offtake, 1.0)])
 
 
 def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS, seed: int = SEED) -> ForecasterFits:
-    """Fit one forecaster of each kind on usable rows, side by side."""
-    if unknown := set(kinds) - set(FORECASTER_KINDS):
+    """Fit one forecaster of each kind on usable rows, side by side. The rows are read twice for all of them."""
+    if unknown := set(kinds) - {*FORECASTER_KINDS, MEAN_OFFTAKE}:
         raise ValueError(f"Unknown kinds of forecaster {sorted(unknown)}; choose from {FORECASTER_KINDS}.")
-    with cached(training.select(*PREDICTORS, "offtake")) as rows:
-        records, mean_offtake = rows.agg(F.count("*"), F.avg("offtake")).first()
-        if not records:
-            return ForecasterFits(0, None, {})
-        grid = fit_grid(rows)
-        cells = grid.cells(rows)
-        with training_vectors(cells, min(records, grid.size), grid.columns, ["offtake", "records"], "cell") as vectors:
-            fits = {kind: partial(_fit_on_cells, kind, vectors, grid, seed) for kind in kinds}
-            return ForecasterFits(records, mean_offtake, run_concurrently(rows.sparkSession, fits))
+    grid = fit_grid(training)
+    if grid is None:
+        return ForecasterFits(0, {})
+    with training_vectors(grid.cells(training), grid.most_cells, grid.columns, ["offtake", "records"], "cell") as cells:
+        fits = {kind: partial(_fit_on_cells, kind, cells, grid, seed) for kind in kinds}
+        return ForecasterFits(grid.records, run_concurrently(training.sparkSession, fits))
 
 
 def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> tuple[int, dict[Name, float | None]]:
@@ -91,13 +89,15 @@ def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> t
     return records, dict(zip(forecasters, errors, strict=True))
 
 
-def _fit_on_cells(kind: str, vectors: DataFrame, grid: Grid, seed: int) -> Forecaster:
+def _fit_on_cells(kind: str, cells: DataFrame, grid: Grid, seed: int) -> Forecaster:
     """Fit on the bins of a grid, and restate the splits in plain units. A forest's bootstrap draws whole cells."""
+    if kind == MEAN_OFFTAKE:
+        return constant_forecaster(cells.agg(F.expr("sum(offtake * records) / sum(records)")).first()[0])
     estimator = _ESTIMATORS[kind](
         featuresCol=VECTOR, labelCol="offtake", weightCol="records", maxDepth=DEPTH, maxBins=BINS, seed=seed
     )
     nodes = [
         node._replace(threshold=grid.upper_edge(node.feature, node.threshold)) if node.feature else node
-        for node in nodes_of(estimator.fit(vectors), list(grid.cuts))
+        for node in nodes_of(estimator.fit(cells), list(grid.cuts))
     ]
     return Forecaster(kind, nodes)

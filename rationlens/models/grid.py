@@ -24,17 +24,18 @@ BINS = 32
 
 @dataclass(frozen=True)
 class Grid:
-    """The ascending cut points of each predictor. A value's bin is the number of cut points below it."""
+    """The ascending cut points of each predictor over ``records`` rows. A value's bin is the number below it."""
 
     cuts: Mapping[str, Sequence[float]]
+    records: int
 
     @property
     def columns(self) -> list[str]:
         return [f"{predictor}_bin" for predictor in self.cuts]
 
     @property
-    def size(self) -> int:
-        return prod(len(points) + 1 for points in self.cuts.values())
+    def most_cells(self) -> int:
+        return min(self.records, prod(len(points) + 1 for points in self.cuts.values()))
 
     def upper_edge(self, predictor: str, last_bin: float) -> float:
         """The greatest value of a predictor whose bin is at most ``last_bin``."""
@@ -48,8 +49,11 @@ class Grid:
         return cells.withColumn("cell", sum(F.col(name) * BINS**place for place, name in enumerate(self.columns)))
 
 
-def fit_grid(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Grid:
-    """Cut every predictor into bins of about equally many of the rows, of which there must be some."""
+def fit_grid(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Grid | None:
+    """Cut every predictor into bins of about equally many of the usable rows; None without rows."""
     fractions = [Fraction(step, BINS) for step in range(1, BINS)]
     found = exact_quantiles(rows, predictors, fractions, rank_error=1 / BINS)
-    return Grid({predictor: sorted({quantile.value for quantile in found[predictor]}) for predictor in predictors})
+    if not found:
+        return None
+    cuts = {predictor: sorted({quantile.value for quantile in found[predictor]}) for predictor in predictors}
+    return Grid(cuts, found[predictors[0]][0].records)

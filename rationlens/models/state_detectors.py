@@ -4,7 +4,7 @@ The detectors are a table with one row per state that is joined to the reports.
 so a very large state is spread over the cluster like any other, and the number of states does not matter either.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, SEED
@@ -13,7 +13,6 @@ from rationlens.functions.draws import keyed_uniform
 from rationlens.functions.numbers import squared_distance
 from rationlens.models.clustering import CLUSTERS, ITERATIONS
 from rationlens.models.scaling import fitted_divisor, scaled_name
-from rationlens.operators.dedupe import last_per_key
 from rationlens.operators.distances import with_nearest
 from rationlens.operators.joins import join_lookup, measured_bytes
 from rationlens.sources.scratch import cached, materialize
@@ -24,6 +23,9 @@ FEWEST_REPORTS = 100
 # Starting centres are picked among the winners of this many lotteries per state, one per hash of the features.
 _LOTTERIES = 256
 
+# Distances are added this many at a time, which keeps each generated method short enough for the JVM to compile.
+_CENTERS_PER_STEP = 3
+
 _COORDINATES = [scaled_name(feature) for feature in FEATURES]
 
 
@@ -50,15 +52,16 @@ def fit_per_state(
         centers = materialize(_starting_centers(points, clusters, seed), "state_centers")
         size = measured_bytes(centers)
         for _ in range(ITERATIONS):
-            assigned = _with_cluster(join_lookup(points, centers, ["state"], lookup_bytes=size), clusters)
+            assigned = _with_cluster(points, centers, clusters, size)
             centers = materialize(_moved_centers(assigned, centers), "state_centers")
-    return scalings.select("state", "records", "divisors").join(centers, "state")
+    return materialize(scalings.select("state", "records", "divisors").join(centers, "state"), "state_detectors")
 
 
-def score_per_state(rows: DataFrame, detectors: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def score_per_state(rows: DataFrame, detectors: DataFrame) -> DataFrame:
     """Add ``cluster`` and ``anomaly_score`` by each state's own detector. States without one are left out."""
-    joined = join_lookup(rows, detectors.select("state", "divisors", "centers"), ["state"])
-    return _with_cluster(_with_scaled(joined), clusters).drop("divisors", "centers", *_COORDINATES)
+    size, clusters = measured_bytes(detectors), detectors.agg(F.max(F.size("centers"))).first()[0] or 1
+    scaled = _with_scaled(join_lookup(rows, detectors.select("state", "divisors"), ["state"], lookup_bytes=size))
+    return _with_cluster(scaled.drop("divisors"), detectors, clusters, size).drop(*_COORDINATES)
 
 
 def _divided(value: str, index: int) -> str:
@@ -70,12 +73,21 @@ def _with_scaled(rows: DataFrame) -> DataFrame:
     return with_computed(rows, scaled)
 
 
-def _with_cluster(points: DataFrame, clusters: int) -> DataFrame:
-    names = {cluster: f"_to_center_{cluster}" for cluster in range(clusters)}
-    for cluster, name in names.items():
-        center = [f"centers[{cluster}][{index}]" for index in range(len(FEATURES))]
-        points = with_computed(points, {name: squared_distance(_COORDINATES, center)})
-    return with_nearest(points, names)
+def _with_cluster(points: DataFrame, centers: DataFrame, clusters: int, size: int) -> DataFrame:
+    """The centres are unpacked into plain columns before the join: once per state rather than once per report."""
+    names = [[f"_center_{cluster}_{index}" for index in range(len(FEATURES))] for cluster in range(clusters)]
+    unpacked = [
+        f"coalesce(centers[{cluster}][{index}], 0D) AS {name}"
+        for cluster, center in enumerate(names)
+        for index, name in enumerate(center)
+    ]
+    points = join_lookup(points, centers.selectExpr("state", *unpacked), ["state"], lookup_bytes=size)
+    distances = {cluster: f"_to_center_{cluster}" for cluster in range(clusters)}
+    for start in range(0, clusters, _CENTERS_PER_STEP):
+        step = range(start, min(start + _CENTERS_PER_STEP, clusters))
+        points = with_computed(points, {distances[no]: squared_distance(_COORDINATES, names[no]) for no in step})
+        points = points.drop(*[name for no in step for name in names[no]])
+    return with_nearest(points, distances)
 
 
 def _starting_centers(points: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -84,13 +96,12 @@ def _starting_centers(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     As in k-means++, this gives far-off reports a centre of their own, but it takes a single pass. A state with too
     few distinct points repeats its first centre; the copies lose every tie.
     """
-    point = F.array(*_COORDINATES)
-    ticket = F.try_divide(F.col("remoteness"), -F.log1p(-keyed_uniform(point, seed, "starting_center")))
-    entries = points.select(
-        "state", F.pmod(F.hash(point), F.lit(_LOTTERIES)).alias("lottery"), ticket.alias("ticket"), point.alias("point")
-    )
+    fingerprint = F.xxhash64(*_COORDINATES)
+    ticket = F.try_divide(F.col("remoteness"), -F.log1p(-keyed_uniform(fingerprint, seed, "starting_center")))
     ranked = (
-        last_per_key(entries, ["state", "lottery"], ["ticket"])
+        with_computed(points, {"lottery": F.pmod(fingerprint, F.lit(_LOTTERIES)), "ticket": ticket})
+        .groupBy("state", "lottery")
+        .agg(F.max("ticket").alias("ticket"), F.array(*[F.max_by(x, "ticket") for x in _COORDINATES]).alias("point"))
         .groupBy("state")
         .agg(F.sort_array(F.collect_list(F.struct("ticket", "point")), asc=False).point.alias("points"))
     )
@@ -100,14 +111,10 @@ def _starting_centers(points: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 def _moved_centers(assigned: DataFrame, centers: DataFrame) -> DataFrame:
     """Move every centre to the mean of its rows; one without rows stays where it is."""
-    means = (
-        assigned.groupBy("state", "cluster")
-        .agg(F.array(*map(F.avg, _COORDINATES)).alias("mean"))
-        .groupBy("state")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"))
+    means = assigned.groupBy("state", "cluster").agg(F.array(*map(F.avg, _COORDINATES)).alias("mean"))
+    states = means.unionByName(centers, allowMissingColumns=True).groupBy("state")
+    both = states.agg(
+        F.expr("first(centers, true) AS centers"),
+        F.expr("map_from_entries(collect_list(struct(cluster, mean)) FILTER (WHERE cluster IS NOT NULL)) AS means"),
     )
-
-    def moved(center: Column, cluster: Column) -> Column:
-        return F.coalesce(F.col("means")[cluster], center)
-
-    return centers.join(means, "state").select("state", F.transform("centers", moved).alias("centers"))
+    return both.selectExpr("state", "transform(centers, (center, no) -> coalesce(means[no], center)) AS centers")

@@ -4,7 +4,7 @@ A model's folder holds a manifest with its kind, its features in order and its p
 model where one is needed. The manifest is voided first and written last, so a save that was stopped halfway is never
 mistaken for a model.
 
-The jobs work with a *models folder*. It holds either the saved models ``clusterer`` and ``forecaster``, or the
+The jobs work with a *models folder*. It holds the saved models ``clusterer`` and ``forecaster``, or failing those the
 tables ``saved_scales``, ``saved_centers`` and ``saved_trees``, in which models from elsewhere are handed over.
 """
 
@@ -39,26 +39,41 @@ class ModelUnavailableError(LookupError):
     """There is no complete model of the wanted sort at a location."""
 
 
+def model_path(spark: SparkSession, models: str | None, role: str) -> str:
+    """Where the model of a role is kept: in the models folder, or in scratch space without one."""
+    return f"{models}/{role}" if models else scratch_path(spark, role)
+
+
 def keep_model(spark: SparkSession, model: Model, models: str | None) -> str:
-    """Save a model under its role in a models folder, or in scratch space without one, and return its location."""
-    path = f"{models or scratch_path(spark, 'models')}/{_ROLES[type(model)]}"
+    """Save a model at the ``model_path`` of its role, and return that location."""
+    path = model_path(spark, models, _ROLES[type(model)])
     save_model(spark, model, path)
     return path
 
 
-def load_clusterer(spark: SparkSession, models: str, name: str = CURRENT) -> Clusterer:
-    """The clusterer of a models folder. Where the folder holds tables, ``name`` says which of their models."""
-    if not files.exists(spark, table_path(models, "saved_centers")):
-        return _load_role(spark, models, Clusterer)
+def load_clusterer(spark: SparkSession, models: str) -> Clusterer:
+    """The clusterer of a models folder: the saved one, or else the current one of its tables."""
+    if _only_handed(spark, models, Clusterer, "saved_centers"):
+        return handed_clusterer(spark, models, CURRENT)
+    return _load_role(spark, models, Clusterer)
+
+
+def load_forecaster(spark: SparkSession, models: str) -> Forecaster:
+    """The forecaster of a models folder: the saved one, or else the current one of its tables."""
+    if _only_handed(spark, models, Forecaster, "saved_trees"):
+        return handed_forecaster(spark, models, CURRENT)
+    return _load_role(spark, models, Forecaster)
+
+
+def handed_clusterer(spark: SparkSession, models: str, name: str) -> Clusterer:
+    """The clusterer of that name in the folder's ``saved_centers``, under its ``saved_scales``."""
     divisors = dict(collect_bounded(read_table(spark, models, "saved_scales"), MAX_PARAMETER_ROWS, "divisors"))
     centers = {number: center for number, *center in sorted(_handed_rows(spark, models, "saved_centers", name))}
     return Clusterer(Scaling({feature: divisors[feature] for feature in FEATURES}), centers)
 
 
-def load_forecaster(spark: SparkSession, models: str, name: str = CURRENT) -> Forecaster:
-    """The forecaster of a models folder. Where the folder holds tables, ``name`` says which of their models."""
-    if not files.exists(spark, table_path(models, "saved_trees")):
-        return _load_role(spark, models, Forecaster)
+def handed_forecaster(spark: SparkSession, models: str, name: str) -> Forecaster:
+    """The forecaster of that name in the folder's ``saved_trees``."""
     return Forecaster(GIVEN_TREES, [TreeNode(*row) for row in _handed_rows(spark, models, "saved_trees", name)])
 
 
@@ -111,6 +126,10 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     raise ModelUnavailableError(f"There is no model at {path}.")
 
 
+def _only_handed(spark: SparkSession, models: str, sort: type[Served], table: str) -> bool:
+    return files.exists(spark, table_path(models, table)) and not files.exists(spark, f"{models}/{_ROLES[sort]}")
+
+
 def _load_role(spark: SparkSession, models: str, sort: type[Served]) -> Served:
     path = f"{models}/{_ROLES[sort]}"
     model = load_model(spark, path)

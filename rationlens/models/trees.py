@@ -1,7 +1,7 @@
 """Tree ensembles as plain lists of nodes, and their evaluation as SQL expressions."""
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from rationlens.functions.numbers import double_literal
 NODES_PER_STEP = 180
 
 # MLlib shows its trees to Python only as text, which lists every node before its left and then its right branch.
-_DESCRIBED_NODE = re.compile(r"If \(feature (?P<position>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class TreeNode(NamedTuple):
@@ -31,21 +31,25 @@ class TreeNode(NamedTuple):
     weight: float
 
 
-def nodes_of(model: GBTRegressionModel | RandomForestRegressionModel, features: Sequence[str]) -> Iterator[TreeNode]:
+def nodes_of(model: GBTRegressionModel | RandomForestRegressionModel, features: Sequence[str]) -> list[TreeNode]:
     """The nodes of an MLlib ensemble over continuous features, weighted so that the leaves add up to its output."""
     weights = model.treeWeights
     if isinstance(model, RandomForestRegressionModel):
         weights = [1 / len(weights)] * len(weights)
-    described = _DESCRIBED_NODE.finditer(model.toDebugString)
+    described = deque(_DESCRIBED_NODE.finditer(model.toDebugString))
+    if len(described) != model.totalNumNodes:
+        raise ValueError("Only trees that split on continuous features can be read.")
+    nodes = []
     for tree_no, weight in enumerate(weights):
         pending = [1]
         while pending:
-            node_no, node = pending.pop(), next(described)
-            if node["value"]:
-                yield TreeNode(tree_no, node_no, None, None, float(node["value"]), weight)
+            node_no, (position, threshold, value) = pending.pop(), described.popleft().groups()
+            if value:
+                nodes.append(TreeNode(tree_no, node_no, None, None, float(value), weight))
             else:
-                yield TreeNode(tree_no, node_no, features[int(node["position"])], float(node["threshold"]), 0.0, weight)
+                nodes.append(TreeNode(tree_no, node_no, features[int(position)], float(threshold), 0.0, weight))
                 pending += [2 * node_no + 1, 2 * node_no]
+    return nodes
 
 
 def with_leaf_sum(rows: DataFrame, nodes: Sequence[TreeNode], name: str) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Measuring how far the features have moved, by the population stability index (PSI)."""
+"""Measuring how far the features have moved, by the population stability index (PSI).
 
-from collections.abc import Sequence
+Every bin is given one extra row, so that an empty one has a finite logarithm.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES
+from rationlens.functions.calendar import in_calendar
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import count_below
 from rationlens.operators.quantiles import Quantile, exact_quantiles
@@ -15,28 +21,51 @@ from rationlens.sources.tables import small_table
 
 BINS = 10
 
+_DECILES = [Fraction(step, BINS) for step in range(1, BINS)]
+
+
+@dataclass(frozen=True)
+class MonthlyProfile:
+    """For each calendar month with reports, their number by feature and bin.
+
+    It is a few thousand numbers however large the panel, and compares any two spans of months without another pass.
+    """
+
+    counts: Mapping[int, np.ndarray]
+
+    def records(self, months: range) -> int:
+        return int(self._totals(months)[0].sum())
+
+    def worst_drift(self, base: range, later: range) -> tuple[str, float]:
+        """The feature that differs most between two spans of months, and its stability index."""
+        then, now = ((self._totals(months) + 1) / (self.records(months) + BINS) for months in (base, later))
+        indexes = ((now - then) * np.log(now / then)).sum(axis=1)
+        return FEATURES[indexes.argmax()], float(indexes.max())
+
+    def _totals(self, months: range) -> np.ndarray:
+        return sum((self.counts.get(month, 0) for month in months), np.zeros((len(FEATURES), BINS), np.int64))
+
+
+def monthly_profile(usable: DataFrame) -> MonthlyProfile:
+    """Count the usable reports of every calendar month in bins that are roughly the deciles of them all."""
+    dated = usable.where(in_calendar("month"))
+    cuts = exact_quantiles(dated, FEATURES, _DECILES, rank_error=0.5 / BINS)
+    counts = {}
+    for row in sorted(_count_bins(dated, "month", cuts).collect()) if cuts else []:
+        counts.setdefault(row.month, []).append(row.counts)
+    return MonthlyProfile({month: np.array(per_feature) for month, per_feature in counts.items()})
+
 
 def stability_index(base: DataFrame, later: DataFrame, period: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ``psi`` of each feature in each value of the integer column ``period`` of ``later``, against ``base``.
 
-    The bins are the exact deciles of the base. Every bin is given one extra row so that an empty one has a finite
-    logarithm. Without base rows there is nothing to compare with, and the result is empty.
+    The bins are the exact deciles of the base. Without base rows there is nothing to compare with, and the result
+    is empty.
     """
     spark = base.sparkSession
-    cuts = exact_quantiles(base, features, [Fraction(step, BINS) for step in range(1, BINS)])
+    cuts = exact_quantiles(base, features, _DECILES)
     if not cuts:
         return small_table(spark, [], f"feature string, {period} int, records bigint, psi double")
-
-    bins = {feature: count_below([cut.value for cut in deciles], feature) for feature, deciles in cuts.items()}
-    binned = with_computed(later, bins)
-    counts = (
-        binned.select(period, F.posexplode(F.array(*cuts)).alias("position", "bin"))
-        .groupBy("position", period)
-        .agg(
-            F.count("*").alias("records"),
-            F.array(*[F.count_if(F.col("bin") == index) for index in range(BINS)]).alias("counts"),
-        )
-    )
     expected = small_table(
         spark,
         [(position, feature, _base_shares(deciles)) for position, (feature, deciles) in enumerate(cuts.items())],
@@ -45,7 +74,22 @@ def stability_index(base: DataFrame, later: DataFrame, period: str, features: Se
     shares = F.transform("counts", lambda count: (count + 1) / (F.col("records") + BINS))
     terms = F.zip_with(shares, "base_shares", lambda now, then: (now - then) * F.ln(now / then))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return counts.join(expected, "position").select("feature", period, "records", psi.alias("psi"))
+    compared = _count_bins(later, period, cuts).join(expected, "position")
+    return compared.select("feature", period, "records", psi.alias("psi"))
+
+
+def _count_bins(rows: DataFrame, period: str, cuts: Mapping[str, Sequence[Quantile]]) -> DataFrame:
+    """For each feature, by its ``position``, and each period: the ``records`` in all and the ``counts`` by bin."""
+    bins = {feature: count_below([cut.value for cut in deciles], feature) for feature, deciles in cuts.items()}
+    return (
+        with_computed(rows, bins)
+        .select(period, F.posexplode(F.array(*cuts)).alias("position", "bin"))
+        .groupBy("position", period)
+        .agg(
+            F.count("*").alias("records"),
+            F.array(*[F.count_if(F.col("bin") == index) for index in range(BINS)]).alias("counts"),
+        )
+    )
 
 
 def _base_shares(cuts: Sequence[Quantile]) -> list[float]:

@@ -3,15 +3,18 @@
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from typing import TypeVar
+from functools import partial
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FRAUD_TYPES
 from rationlens.functions.columns import ColumnOrName, as_column
 from rationlens.functions.numbers import count_below
 from rationlens.operators.quantiles import exact_quantiles
+from rationlens.operators.ranking import position_sums
+from rationlens.session import run_concurrently
 from rationlens.sources.tables import small_table
 
 Name = TypeVar("Name")
@@ -24,6 +27,14 @@ SWEEP_SCHEMA = (
 )
 
 
+class RankingQuality(NamedTuple):
+    """``auc`` is None without a fraudulent or without a sound report."""
+
+    positives: int
+    negatives: int
+    auc: float | None
+
+
 def rmse(prediction: ColumnOrName = "prediction") -> Column:
     """The root mean squared error of a prediction of offtake, as an aggregate."""
     error = as_column(prediction) - F.col("offtake")
@@ -83,41 +94,28 @@ def threshold_sweep(scored: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     return sweep.withColumns(rates).drop("frauds")
 
 
-def ranking_quality(scores: DataFrame) -> DataFrame:
-    """The exact area under the ROC curve of ``score``, per ``model_name`` and kind of fraud.
+def ranking_quality(audited: DataFrame, score: str) -> dict[str, RankingQuality]:
+    """The exact area under the ROC curve of the column ``score``, for each kind of fraud and for any.
 
     It is the share of pairs of a fraudulent and a sound report in which the fraudulent one scores higher, ties
-    counting one half. No pairs are formed. The distinct scores are dealt into ordered ranges, a running count of
-    sound reports settles the pairs inside each range, and the ranges' totals settle the pairs between them.
+    counting one half. No pairs are formed: the sound reports below a fraudulent one are its position among all
+    reports less its position among the fraudulent ones. To halve the ties, each fraudulent report is ranked twice,
+    once before the sound reports of equal score and once after them.
     """
-    fraud = F.col("is_fraud") == 1
-    kinds = {kind: fraud & (F.col("fraud_type") == kind) for kind in FRAUD_TYPES} | {ANY_FRAUD: fraud}
-
-    def sound_before(keys: Sequence[str], order: str) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (F.sum("negatives").over(so_far) - F.col("negatives")).cast("double")
-
-    def merge(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        wins = [F.sum(F.col(f"{kind}_wins") + F.col(kind) * F.col("beaten")).alias(f"{kind}_wins") for kind in kinds]
-        counts = [F.sum(name).alias(name) for name in ("negatives", *kinds)]
-        return parts.withColumn("beaten", sound_before(keys, order)).groupBy(*keys).agg(*wins, *counts)
-
-    ties = (
-        scores.where("is_fraud IN (0, 1)")
-        .groupBy("model_name", "score")
-        .agg(F.count_if(~fraud).alias("negatives"), *[F.count_if(test).alias(kind) for kind, test in kinds.items()])
-        .repartitionByRange("model_name", "score")
-        .withColumn("score_range", F.spark_partition_id())
-        .withColumns({f"{kind}_wins": F.col(kind) / 2 * F.col("negatives") for kind in kinds})
-    )
-    models = merge(merge(ties, ["model_name", "score_range"], "score"), ["model_name"], "score_range")
-    per_kind = [
-        F.struct(
-            F.lit(kind).alias("fraud_type"),
-            F.col(kind).alias("positives"),
-            "negatives",
-            F.try_divide(F.col(f"{kind}_wins"), F.col(kind).cast("double") * F.col("negatives")).alias("auc"),
-        )
-        for kind in kinds
-    ]
-    return models.select("model_name", F.inline(F.array(*per_kind)))
+    numbers = {kind: number for number, kind in enumerate(FRAUD_TYPES, start=2)}
+    # A mark is 0 for a sound report. For a fraudulent one it is minus or plus the number of its kind, 1 if unknown.
+    kind = F.coalesce(*[F.when(F.col("fraud_type") == name, number) for name, number in numbers.items()], F.lit(1))
+    marks = F.when(F.col("is_fraud") == 1, F.array(-kind, kind)).when(F.col("is_fraud") == 0, F.lit([0]))
+    # Sorting by the origin as well spreads a very common score over several tasks.
+    entries = audited.select(score, F.explode(marks).alias("mark"), F.spark_partition_id().alias("origin"))
+    rankings = {"all": entries, "fraudulent": entries.where("mark <> 0")}
+    sums = {name: partial(position_sums, rows, entries.columns, "mark") for name, rows in rankings.items()}
+    (records, among_all), (_, among_fraudulent) = run_concurrently(audited.sparkSession, sums).values()
+
+    def quality(*kinds: int) -> RankingQuality:
+        positives, negatives = sum(records[number] for number in kinds), records[0]
+        beaten = sum(among_all[mark] - among_fraudulent[mark] for number in kinds for mark in (-number, number))
+        pairs = positives * negatives
+        return RankingQuality(positives, negatives, beaten / (2 * pairs) if pairs else None)
+
+    return {name: quality(number) for name, number in numbers.items()} | {ANY_FRAUD: quality(1, *numbers.values())}

@@ -11,6 +11,7 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -26,7 +27,7 @@ from rationlens.sources.scratch import cached, materialize
 SKETCH_ACCURACY = 1_000
 
 # Bins per doubling of the value, as powers of two. At resolution None every distinct value has its own bin.
-_RESOLUTIONS = (6, 18, 30, 42, None)
+_RESOLUTIONS = (7, 18, 29, 40, None)
 
 # A bin with at most this many rows is searched value by value straight away.
 _FEW_ROWS = 4096
@@ -56,9 +57,11 @@ def exact_quantiles(
     """The quantiles of several columns, all found in the same passes. A column without values is left out.
 
     With a ``rank_error``, the search may stop early at a value whose rank is too high by at most that share of
-    the rows. The result does not depend on how the rows are ordered or partitioned in either case.
+    the rows. That seldom takes a second pass, so the values are then not cached for one. The result does not
+    depend on how the rows are ordered or partitioned in either case.
     """
-    with cached(rows.select([F.col(name).cast("double") for name in columns])) as narrow:
+    keep = nullcontext if rank_error else cached
+    with keep(rows.select([F.col(name).cast("double") for name in columns])) as narrow:
         values = narrow.select(F.posexplode(F.array(*columns)).alias("column", "_value")).where(_comparable())
         resolution = _RESOLUTIONS[0]
         bins = _collect_bins(values.withColumn("_parent", F.lit(None)), resolution)

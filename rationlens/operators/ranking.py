@@ -1,6 +1,11 @@
-"""Ranking rows without sorting a whole group in one task."""
+"""Ranking rows without sorting a whole group in one task.
 
-from collections.abc import Sequence
+For a full ranking, the rows are sorted across the cluster and every partition numbers its own. Only the partitions'
+sizes are brought together, to turn those numbers into positions in the whole order.
+"""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -24,18 +29,35 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def with_place(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1 in ``place``, a bigint.
-
-    The rows are sorted across the cluster and every partition numbers its own. Only the partitions' sizes are
-    brought together, to turn those numbers into positions in the whole order.
-    """
-    numbered = materialize(rows.orderBy(*keys, *order).withColumn("_id", F.monotonically_increasing_id()), "sorted")
-    partition, row = F.shiftright("_id", _ROW_BITS).cast("int"), F.col("_id") % 2**_ROW_BITS
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{position}L' for position in starts)})")[partition]
-    placed = numbered.select(*rows.columns, (start + row).alias("place"))
+    """Number all rows of each group from 1 in ``place``, a bigint."""
+    numbered = materialize(_numbered(rows, [*keys, *order]), "sorted")
+    starts = _starts(dict(numbered.groupBy("_partition").count().collect()))
+    start = F.expr(f"array({', '.join(f'{position}L' for position in starts)})[_partition]")
+    placed = numbered.select(*rows.columns, (start + F.col("_row") + 1).alias("place"))
     if not keys:
         return placed
     ahead = placed.groupBy(*keys).agg((F.min("place") - 1).alias("_ahead"))
     return join_lookup(placed, ahead, keys).withColumn("place", F.col("place") - F.col("_ahead")).drop("_ahead")
+
+
+def position_sums(rows: DataFrame, order: Sequence[ColumnOrName], label: str) -> tuple[Counter, Counter]:
+    """For each of the few values of ``label``, the number of its rows and the sum of their positions, from 0."""
+    parts = _numbered(rows, order).groupBy("_partition", label).agg(F.count("*"), F.sum("_row")).collect()
+    sizes, records, positions = Counter(), Counter(), Counter()
+    for partition, value, count, _ in parts:
+        sizes[partition] += count
+        records[value] += count
+    starts = _starts(sizes)
+    for partition, value, count, row_sum in parts:
+        positions[value] += count * starts[partition] + row_sum
+    return records, positions
+
+
+def _numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    row = F.monotonically_increasing_id() % 2**_ROW_BITS
+    return rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_row": row})
+
+
+def _starts(sizes: Mapping[int, int]) -> list[int]:
+    """The number of rows ahead of each partition."""
+    return list(accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0))

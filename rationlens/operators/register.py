@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import LAST_MONTH
 from rationlens.functions.text import district_code
+from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import slotted_rows, with_trimmed
 
 
@@ -26,7 +27,7 @@ def coded_districts(register: DataFrame) -> DataFrame:
 def with_states_sharing(districts: DataFrame) -> DataFrame:
     """Add to ``coded_districts`` the number of states that use the same code."""
     sharing = districts.groupBy("district").agg(F.count("*").alias("states_sharing"))
-    return districts.join(sharing, "district").select(*districts.columns, "states_sharing")
+    return join_lookup(districts, sharing, ["district"])
 
 
 def coverage(register: DataFrame, reports: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ def distinct_lines(uploads: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed report fields, the line's ``status``, and for a bad number or key the ``field_name`` to repair."""
+    """Add the typed report fields, the line's ``status``, and for a bad number or key the ``field_name`` to repair.
+
+    Only rejected lines keep their ``line_text``.
+    """
     split = with_computed(lines, {"_fields": raw_fields("line_text")})
     texts = {name: unquoted(F.get("_fields", position)) for position, name in enumerate(REPORT_FIELDS)}
     values = {name: trimmed(name) if kind == "string" else to_number(name) for name, kind in REPORT_FIELDS.items()}
@@ -46,6 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     tidied = {
+        "line_text": F.when(F.col("status").isin(*REJECTIONS), F.col("line_text")),
         "field_name": F.when(F.col("status").isin("bad_number", "bad_key"), F.coalesce(bad_number, bad_key)),
         "year": whole_within("year", 1, 9999),
         "month": month,

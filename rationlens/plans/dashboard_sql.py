@@ -73,7 +73,8 @@ FROM risks r LEFT JOIN risks p ON p.state = r.state AND p.district = r.district
 ANOMALY_STREAKS = f"""
 WITH {STANDING}, {usable("standing")}, {FLAGGED},
 starts AS (
-    SELECT *, lag(month) OVER (PARTITION BY state, district, commodity ORDER BY month) IS DISTINCT FROM month - 1 AS opens
+    SELECT *,
+        lag(month) OVER (PARTITION BY state, district, commodity ORDER BY month) IS DISTINCT FROM month - 1 AS opens
     FROM flagged WHERE is_anomaly = 1
 ),
 runs AS (

@@ -1,4 +1,4 @@
-"""Jobs that fit anomaly detectors and the fraud classifier."""
+"""Jobs that fit anomaly detectors and the fraud classifier, and save them in the models folder ``models``."""
 
 import logging
 from collections.abc import Sequence
@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.models import clustering
 from rationlens.models.clustering import BISECTING_KMEANS, CLUSTERS, ITERATIONS, KMEANS
-from rationlens.models.fraud import fit_classifier
+from rationlens.models.fraud import FraudClassifier, fit_classifier
 from rationlens.models.scaling import summarize_features
 from rationlens.models.state_detectors import FEWEST_REPORTS, fit_per_state, score_per_state
-from rationlens.models.store import keep_model, load_clusterer
+from rationlens.models.store import keep_model, load_clusterer, model_path
 from rationlens.operators.evaluation import best
 from rationlens.operators.flagging import flag_by_state, state_thresholds
 from rationlens.operators.panel import split_by_month, with_trimmed
 from rationlens.plans.inputs import usable_reports
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import materialize, scratch_path
+from rationlens.sources.scratch import materialize
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import ddl, small_table
 
 logger = logging.getLogger(__name__)
 
+# Where the per-state detectors and the classifier lie in a models folder.
+STATE_DETECTORS = "state_detectors"
+FRAUD_CLASSIFIER = "fraud_classifier"
+
+STATE_SCORE_COLUMNS = ("record_id", "state", "cluster", "anomaly_score")
+RATING_COLUMNS = ("record_id", "fraud_probability", "likely_type")
 CLUSTER_COUNTS_SCHEMA = "k int, records bigint, total_cost double, cost double, silhouette double, chosen boolean"
 
 
@@ -113,13 +119,19 @@ def fit_state_detectors(
     """
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
     detectors = fit_per_state(usable, clusters, fewest_reports, seed)
-    scores = score_per_state(usable, detectors, clusters).select("record_id", "state", "cluster", "anomaly_score")
-    scores = materialize(scores, "scores")
+    scores = materialize(score_per_state(usable, detectors).select(*STATE_SCORE_COLUMNS), "scores")
     complete = detectors.join(state_thresholds(scores), "state")
-    stored = replace_table(complete, f"{models or scratch_path(spark, 'models')}/state_detectors")
+    stored = replace_table(complete, model_path(spark, models, STATE_DETECTORS))
     return flag_by_state(scores, stored.select("state", "threshold")).drop("threshold")
 
 
+def score_with_state_detectors(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:
+    """Score and flag the usable reports with the detectors and thresholds that ``fit_state_detectors`` saved."""
+    detectors = spark.read.parquet(model_path(spark, models, STATE_DETECTORS))
+    scored = score_per_state(with_trimmed(usable_reports(spark, data_dir), "state"), detectors)
+    return flag_by_state(scored.select(*STATE_SCORE_COLUMNS), detectors.select("state", "threshold")).drop("threshold")
+
+
 def fit_fraud_classifier(
     spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF, seed: int = SEED
 ) -> DataFrame:
@@ -129,8 +141,14 @@ def fit_fraud_classifier(
     if classifier is None:
         logger.warning("The audits up to month %d do not cover every verdict and type of fraud.", cutoff)
         return small_table(spark, [], "record_id bigint, fraud_probability double, likely_type string")
-    classifier.save(spark, f"{models or scratch_path(spark, 'models')}/fraud_classifier")
-    return classifier.predict(later).select("record_id", "fraud_probability", "likely_type")
+    classifier.save(spark, model_path(spark, models, FRAUD_CLASSIFIER))
+    return classifier.predict(later).select(*RATING_COLUMNS)
+
+
+def rate_with_fraud_classifier(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:
+    """Rate every usable report for audit with the classifier that ``fit_fraud_classifier`` saved."""
+    classifier = FraudClassifier.load(spark, model_path(spark, models, FRAUD_CLASSIFIER))
+    return classifier.predict(usable_reports(spark, data_dir)).select(*RATING_COLUMNS)
 
 
 def _fit_and_score(usable: DataFrame, kind: str, models: str | None, clusters: int, seed: int) -> DataFrame:

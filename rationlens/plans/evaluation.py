@@ -1,24 +1,19 @@
-"""Jobs that measure the saved models on today's reports."""
+"""Jobs that measure the saved models on today's reports.
 
-from collections.abc import Callable
+Where two models are compared, ``models`` holds the current one and ``candidate`` its rival. Both are models folders,
+and default to the models of these names among the input tables.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import (
-    ANOMALY_QUANTILE,
-    CANDIDATE,
-    CURRENT,
-    FRAUD_TYPES,
-    PREDICTORS,
-    SEED,
-    SERIES,
-    TRAINING_CUTOFF,
-)
+from rationlens.domain import ANOMALY_QUANTILE, PREDICTORS, SEED, SERIES, TRAINING_CUTOFF
 from rationlens.functions.calendar import derived_year, periods_after
 from rationlens.models.clustering import compare_silhouettes, score_with_each
 from rationlens.models.forecasting import compare_errors
-from rationlens.models.store import Served, load_clusterer, load_forecaster
+from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.operators import evaluation
 from rationlens.operators.drift import stability_index
 from rationlens.operators.flagging import flag_above, score_threshold
@@ -27,7 +22,16 @@ from rationlens.operators.patterns import FRAUD_RATE, plant_patterns
 from rationlens.operators.quantiles import exact_quantiles
 from rationlens.operators.reports import by_selection, forecast_figures
 from rationlens.operators.series import with_year_earlier
-from rationlens.plans.inputs import flagged_reports, held_out_forecast, scored_reports, usable_reports
+from rationlens.plans.inputs import (
+    flagged_reports,
+    held_out_forecast,
+    rival_clusterers,
+    rival_forecasters,
+    scored_reports,
+    usable_reports,
+)
+from rationlens.session import run_concurrently
+from rationlens.sources.scratch import cached
 from rationlens.sources.tables import read_panel, small_table
 
 
@@ -35,7 +39,7 @@ def compare_saved_clusterers(
     spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
 ) -> DataFrame:
     """Measure the saved clusterers by their silhouette and pick the best; the current one wins ties."""
-    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
+    clusterers = rival_clusterers(spark, data_dir, models, candidate)
     measured = compare_silhouettes(usable_reports(spark, data_dir), clusterers)
     chosen = evaluation.best({name: silhouette.value for name, silhouette in measured.items()}, highest=True)
     rows = [(name, one.records, one.clusters_used, one.value, name == chosen) for name, one in measured.items()]
@@ -53,7 +57,7 @@ def compare_saved_forecasters(
 ) -> DataFrame:
     """Measure the saved forecasters on the held-out months and pick the best; the current one wins ties."""
     _, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
-    records, errors = compare_errors(held_out, _rivals(load_forecaster, spark, data_dir, models, candidate))
+    records, errors = compare_errors(held_out, rival_forecasters(spark, data_dir, models, candidate))
     chosen = evaluation.best(errors, highest=False)
     rows = [(name, records, error, name == chosen) for name, error in errors.items()]
     return small_table(spark, rows, "model_name string, records bigint, rmse double, chosen boolean")
@@ -63,8 +67,8 @@ def model_flag_changes(
     spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
 ) -> DataFrame:
     """Show how clusters and flags would change if the candidate clusterer replaced the current one."""
-    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
-    scored = score_with_each(usable_reports(spark, data_dir), {name: clusterers[name] for name in (CURRENT, CANDIDATE)})
+    clusterers = rival_clusterers(spark, data_dir, models, candidate)
+    scored = score_with_each(usable_reports(spark, data_dir), clusterers)
     scores = ["current_score", "candidate_score"]
     thresholds = {name: found[0].value for name, found in exact_quantiles(scored, scores, [ANOMALY_QUANTILE]).items()}
     by_current, by_candidate = (F.col(name) > thresholds.get(name) for name in scores)
@@ -93,17 +97,15 @@ def detector_ranking_quality(
     spark: SparkSession, data_dir: str, *, models: str | None = None, candidate: str | None = None
 ) -> DataFrame:
     """Compare how well each saved clusterer ranks each kind of fraud above sound reports, whatever the threshold."""
-    clusterers = _rivals(load_clusterer, spark, data_dir, models, candidate)
-    labels = [f"model{index}" for index in range(len(clusterers))]
-    scored = score_with_each(usable_reports(spark, data_dir), dict(zip(labels, clusterers.values())))
-    by_model = F.map_from_arrays(F.lit(list(clusterers)), F.array(*[f"{label}_score" for label in labels]))
-    scores = scored.select("is_fraud", "fraud_type", F.explode(by_model).alias("model_name", "score"))
-    wanted = [(name, kind) for name in clusterers for kind in (*FRAUD_TYPES, evaluation.ANY_FRAUD)]
-    return (
-        small_table(spark, wanted, "model_name string, fraud_type string")
-        .join(evaluation.ranking_quality(scores), ["model_name", "fraud_type"], "left")
-        .fillna(0, ["positives", "negatives"])
-    )
+    clusterers = rival_clusterers(spark, data_dir, models, candidate)
+    scores = {name: f"{name}_score" for name in clusterers}
+    scored = score_with_each(usable_reports(spark, data_dir).where("is_fraud IN (0, 1)"), clusterers)
+    with cached(scored.select("is_fraud", "fraud_type", *scores.values())) as audited:
+        rankings = {name: partial(evaluation.ranking_quality, audited, score) for name, score in scores.items()}
+        measured = run_concurrently(spark, rankings)
+    rows = [(name, kind, *quality) for name, kinds in measured.items() for kind, quality in kinds.items()]
+    schema = "model_name string, fraud_type string, positives bigint, negatives bigint, auc double"
+    return small_table(spark, rows, schema)
 
 
 def planted_pattern_recall(
@@ -168,10 +170,3 @@ def feature_drift(spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_
     """Measure year by year how far each feature's distribution has moved from that of the training months."""
     training, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
     return stability_index(training, held_out.withColumn("year", derived_year("month")), "year")
-
-
-def _rivals(
-    load: Callable[..., Served], spark: SparkSession, data_dir: str, models: str | None, candidate: str | None
-) -> dict[str, Served]:
-    folders = {CURRENT: models, CANDIDATE: candidate}
-    return {name: load(spark, folder or data_dir, name) for name, folder in folders.items()}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rationlens.domain import PREDICTORS, SEED, SERIES, TRAINING_CUTOFF
 from rationlens.models.forecasting import (
     BOOSTED_TREES,
+    FORECASTER_KINDS,
+    MEAN_OFFTAKE,
     RANDOM_FOREST,
     compare_errors,
     constant_forecaster,
@@ -70,7 +72,7 @@ def forecast_next_year(
     spark: SparkSession, data_dir: str, *, output: str | None = None, kind: str = RANDOM_FOREST, seed: int = SEED
 ) -> DataFrame:
     """Forecast every active series for the twelve months after the data ends, to plan allocations, and store that."""
-    slots = standing_usable_rows(read_panel(spark, data_dir)).select(*SERIES, "record_id", "offtake", *PREDICTORS)
+    slots = standing_usable_rows(read_panel(spark, data_dir)).select(*SERIES, "offtake", *PREDICTORS)
     slots = materialize(slots, "standing_reports")
     forecaster = fit_forecasters(slots, [kind], seed).models.get(kind, constant_forecaster(0.0))
     last_month = slots.agg(F.max("month")).first()[0] or 0
@@ -92,10 +94,10 @@ def _backtest(usable: DataFrame, cutoff: int, horizon: int, seed: int) -> list[t
     training, held_out = split_by_month(usable.where(F.col("month") <= cutoff + horizon), cutoff)
     if held_out.isEmpty():
         return []
-    fits = fit_forecasters(training, seed=seed)
+    fits = fit_forecasters(training, [*FORECASTER_KINDS, MEAN_OFFTAKE], seed)
     if not fits.records:
         return []
-    records, errors = compare_errors(held_out, {**fits.models, "mean": constant_forecaster(fits.mean_offtake)})
-    baseline = errors.pop("mean")
+    records, errors = compare_errors(held_out, fits.models)
+    baseline = errors.pop(MEAN_OFFTAKE)
     chosen = best(errors, highest=False)
     return [(cutoff, kind, fits.records, records, error, baseline, kind == chosen) for kind, error in errors.items()]

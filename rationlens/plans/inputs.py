@@ -1,15 +1,15 @@
 """The starting points that many jobs share: the panel as the models in service see it.
 
 ``models`` is a models folder, such as a training job fills. Without one, the models in service are the current ones
-among the input tables.
+among the input tables. ``candidate`` is the same for the models that might replace them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rationlens.domain import TRAINING_CUTOFF
+from rationlens.domain import CANDIDATE, CURRENT, TRAINING_CUTOFF
 from rationlens.models.clustering import Clusterer
 from rationlens.models.forecasting import Forecaster
-from rationlens.models.store import load_clusterer, load_forecaster
+from rationlens.models.store import handed_clusterer, handed_forecaster, load_clusterer, load_forecaster
 from rationlens.operators.flagging import flag_top_share
 from rationlens.operators.panel import split_by_month, standing_usable_rows, usable_rows
 from rationlens.sources.tables import read_panel
@@ -20,6 +20,22 @@ def served_models(spark: SparkSession, models: str) -> tuple[Clusterer, Forecast
     return load_clusterer(spark, models), load_forecaster(spark, models)
 
 
+def rival_clusterers(
+    spark: SparkSession, data_dir: str, models: str | None, candidate: str | None
+) -> dict[str, Clusterer]:
+    """The clusterer in service, and then its possible successor."""
+    successor = load_clusterer(spark, candidate) if candidate else handed_clusterer(spark, data_dir, CANDIDATE)
+    return {CURRENT: load_clusterer(spark, models or data_dir), CANDIDATE: successor}
+
+
+def rival_forecasters(
+    spark: SparkSession, data_dir: str, models: str | None, candidate: str | None
+) -> dict[str, Forecaster]:
+    """The forecaster in service, and then its possible successor."""
+    successor = load_forecaster(spark, candidate) if candidate else handed_forecaster(spark, data_dir, CANDIDATE)
+    return {CURRENT: load_forecaster(spark, models or data_dir), CANDIDATE: successor}
+
+
 def usable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's reports that models can work on, with their ratios."""
     return usable_rows(read_panel(spark, data_dir))

@@ -1,7 +1,9 @@
-"""The job that fills a data folder from raw files."""
+"""Jobs that fill a data folder, from raw files and from models that were fitted elsewhere."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rationlens.models.importing import import_clusterer, import_forecaster, import_scaling
+from rationlens.models.store import keep_model
 from rationlens.operators.regions import DEFAULT_ALIASES
 from rationlens.sources import files, raw_files
 from rationlens.sources.sinks import replace_table
@@ -39,3 +41,24 @@ def load_raw_files(
         tables["state_aliases"] = small_table(spark, DEFAULT_ALIASES.items(), SCHEMAS["state_aliases"])
     counts = [(name, replace_table(rows, table_path(data_dir, name)).count()) for name, rows in tables.items()]
     return small_table(spark, counts, "table_name string, records bigint")
+
+
+def import_mllib_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    preprocessing: str,
+    clusterer: str,
+    forecaster: str,
+    models: str | None = None,
+) -> DataFrame:
+    """Take over a preprocessing pipeline, a clusterer and a forecaster that were saved by MLlib, without refitting.
+
+    They go to the models folder ``models``, by default the data folder itself.
+    """
+    imported = [
+        import_clusterer(spark, clusterer, import_scaling(spark, preprocessing)),
+        import_forecaster(spark, forecaster),
+    ]
+    locations = [(model.kind, keep_model(spark, model, models or data_dir)) for model in imported]
+    return small_table(spark, locations, "kind string, location string")

@@ -4,13 +4,14 @@ The months after the training cutoff are reviewed period by period. If a feature
 the models know, challengers are fitted on the recent months. Each replaces the model in service only if it does
 better on the period's last months, which it has not seen. The period is then scored by whichever models won.
 
-Under the job's root, ``models/<version>`` holds every model that was ever in service, ``reviews`` one note per
-decision, and ``results`` the scored reports by period.
+Under the job's root, ``served`` is the models folder for other jobs to use, ``versions`` holds every model that was
+ever in service, ``reviews`` one note per decision, and ``results`` the scored reports by period.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,12 @@ from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, periods_after
 from rationlens.models.clustering import KMEANS, Clusterer, compare_silhouettes, fit_under_scaling
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
-from rationlens.models.store import Model, load_clusterer, load_forecaster, load_model, save_model
-from rationlens.operators.drift import stability_index
+from rationlens.models.store import keep_model, load_clusterer, load_forecaster
+from rationlens.operators.drift import MonthlyProfile, monthly_profile
 from rationlens.operators.evaluation import best, rmse
 from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_above, score_threshold
-from rationlens.operators.panel import split_by_month
-from rationlens.plans.inputs import usable_reports
+from rationlens.operators.reports import risk_figures
+from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
 from rationlens.sources import files
@@ -45,27 +46,16 @@ JUDGING_MONTHS = 3
 # The stability index of a period with fewer reports is mostly noise.
 FEWEST_REPORTS = 500
 
-HANDED_VERSION = "handed"
+FIRST_VERSION = "initial"
 
 REVIEWS_SCHEMA = (
-    "period int, first_month int, last_month int, clusterer string, forecaster string, threshold double, "
-    "drifted_feature string, psi double, served_silhouette double, challenger_silhouette double, "
-    "served_rmse double, challenger_rmse double"
+    "period int, first_month int, last_month int, drifted_feature string, psi double, served_silhouette double, "
+    "challenger_silhouette double, served_rmse double, challenger_rmse double, clusterer string, forecaster string, "
+    "threshold double, known_from int, known_until int"
 )
 RESULTS_SCHEMA = "period int, offtake double, prediction double, anomaly_score double, is_anomaly int"
 
 
-@dataclass(frozen=True)
-class Service:
-    """The versions of the models in service, their threshold, and the months against which drift is measured."""
-
-    clusterer: str
-    forecaster: str
-    threshold: float | None
-    known_from: int
-    known_until: int
-
-
 @dataclass(frozen=True)
 class Findings:
     """What the review of a period measured. The metrics are None unless drift led to a contest."""
@@ -78,10 +68,22 @@ class Findings:
     challenger_rmse: float | None = None
 
 
+@dataclass(frozen=True)
+class Service:
+    """The versions of the models in service, their threshold, and the months against which drift is measured."""
+
+    clusterer: str
+    forecaster: str
+    threshold: float | None
+    known_from: int
+    known_until: int
+
+
 def retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     root: str | None = None,
     cutoff: int = TRAINING_CUTOFF,
     period_months: int = 12,
@@ -90,147 +92,167 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Watch the arriving months for drift, retrain, promote better models and rescore; return one row per period.
 
-    A period is reviewed once, when its last month has arrived. A later call with the same ``root`` keeps those
-    decisions, and scores again only the periods that have gained reports.
+    It starts from the models in ``models``. A period is reviewed once, when its last month has arrived. A later call
+    with the same ``root`` keeps those decisions, and scores again only the periods that have gained reports.
     """
     usable = usable_reports(spark, data_dir).where(in_calendar("month"))
     reports = usable.withColumn("period", periods_after("month", cutoff, period_months))
-    monitor = _Monitor(reports, root or scratch_path(spark, "retraining"), psi_limit, seed)
-    periods = sorted(reports.where("period > 0").groupBy("period").agg(F.count("*"), F.max("month")).collect())
-    newest_month = max((month for *_, month in periods), default=cutoff)
-
-    service = monitor.first_service(data_dir, cutoff)
-    reviews, to_score = [], []
-    for period, records, _ in periods:
-        last_month = cutoff + period * period_months
-        findings = Findings()
-        if last_month <= newest_month:
-            findings, service = monitor.review(period, last_month, records, service)
-        to_score.append((service, period, records))
-        in_service = service.clusterer, service.forecaster, service.threshold
-        reviews.append((period, last_month - period_months + 1, last_month, *in_service, *astuple(findings)))
-    for service, served in groupby(to_score, key=lambda entry: entry[0]):
-        monitor.score(service, {period: records for _, period, records in served})
-    return small_table(spark, reviews, REVIEWS_SCHEMA).join(monitor.summary(), "period")
+    profile = monthly_profile(usable)
+    starts = range(cutoff + 1, max(profile.counts, default=0) + 1, period_months)
+    periods = {number: range(start, start + period_months) for number, start in enumerate(starts, start=1)}
+    monitor = _Monitor(spark, reports, profile, periods, root or scratch_path(spark, "retraining"), seed)
+
+    reviews = monitor.stored_reviews() or [monitor.take_into_service(models or data_dir, cutoff)]
+    drift, drifted = monitor.watch(len(reviews), reviews[-1][1], psi_limit)
+    challengers = monitor.fit_challengers(drifted, reviews[-1][1])
+    for period, findings in drift.items():
+        review = findings, reviews[-1][1]
+        if period in challengers:
+            review = monitor.hold_contest(period, *review, *challengers[period])
+        monitor.store_review(period, *review)
+        reviews.append(review)
+    _, latest = reviews[-1]
+    monitor.publish(latest)
+
+    # A period whose last month is still to come is scored, but not reviewed.
+    outcomes = dict(zip(periods, [*reviews[1:], (Findings(), latest)]))
+    results = monitor.score({period: service for period, (_, service) in outcomes.items()})
+    summary = results.groupBy("period").agg(*risk_figures(), rmse().alias("forecast_rmse"))
+    rows = [
+        (period, periods[period][0], periods[period][-1], *astuple(findings), *astuple(service))
+        for period, (findings, service) in outcomes.items()
+    ]
+    return small_table(spark, rows, REVIEWS_SCHEMA).join(summary, "period", "left").fillna(0, ["records", "anomalies"])
 
 
+@dataclass(frozen=True)
 class _Monitor:
-    """The steps of ``retrain_on_drift``. Each leaves a note when it is done, and is skipped if it finds one."""
-
-    def __init__(self, reports: DataFrame, root: str, psi_limit: float, seed: int) -> None:
-        self.spark = reports.sparkSession
-        self.reports, self.root, self.psi_limit, self.seed = reports, root, psi_limit, seed
-        self._models: dict[tuple[str, str], Model] = {}
-        self._drift: dict[Service, dict[int, tuple[float, str]]] = {}
-
-    def first_service(self, data_dir: str, cutoff: int) -> Service:
-        """Take the handed models into service, with the threshold of the months up to the cutoff."""
-        path = f"{self.root}/reviews/0.json"
-        if note := files.read_note(self.spark, path):
-            return Service(**note["service"])
-        self._keep(load_clusterer(self.spark, data_dir), HANDED_VERSION, "clusterer")
-        self._keep(load_forecaster(self.spark, data_dir), HANDED_VERSION, "forecaster")
-        service = self._with_threshold(Service(HANDED_VERSION, HANDED_VERSION, None, 1, cutoff))
-        files.write_note(self.spark, path, {"service": asdict(service)})
-        return service
-
-    def review(self, period: int, last_month: int, records: int, service: Service) -> tuple[Findings, Service]:
-        """Measure a period's drift and hold a contest if it calls for one. Return what is in service afterwards."""
-        path = f"{self.root}/reviews/{period}.json"
-        if note := files.read_note(self.spark, path):
-            return Findings(**note["findings"]), Service(**note["service"])
-        psi, feature = self._worst_drift(service).get(period, (None, None))
-        findings = Findings(feature, psi)
-        if psi is not None and psi > self.psi_limit and records >= FEWEST_REPORTS:
-            logger.info("%s has drifted by month %d (PSI %.2f); fitting challengers.", feature, last_month, psi)
-            metrics, service = self._contest(service, last_month)
-            findings = Findings(feature, psi, *metrics)
-        files.write_note(self.spark, path, {"findings": asdict(findings), "service": asdict(service)})
-        return findings, service
-
-    def score(self, service: Service, records: dict[int, int]) -> None:
-        """Replace the results of those periods that were last scored with other reports or other models."""
-        notes = {period: {"records": count, "service": asdict(service)} for period, count in records.items()}
-        paths = {period: f"{self.root}/scored/{period}.json" for period in records}
-        stale = [period for period, note in notes.items() if files.read_note(self.spark, paths[period]) != note]
-        if not stale:
-            return
-        scored = self._model(service.clusterer, "clusterer").score(self.reports.where(F.col("period").isin(stale)))
-        results = self._model(service.forecaster, "forecaster").predict(flag_above(scored, service.threshold))
-        replace_partitions(results.select(*RESULT_COLUMNS, "offtake", "period"), f"{self.root}/results", "period")
-        for period in stale:
-            files.write_note(self.spark, paths[period], notes[period])
-
-    def summary(self) -> DataFrame:
-        """The stored results, summarised by period."""
-        results = small_table(self.spark, [], RESULTS_SCHEMA)
-        if files.exists(self.spark, f"{self.root}/results"):
-            results = self.spark.read.schema(RESULTS_SCHEMA).parquet(f"{self.root}/results")
-        return results.groupBy("period").agg(
-            F.count("*").alias("records"),
-            F.sum("is_anomaly").alias("anomalies"),
-            F.avg("anomaly_score").alias("avg_risk"),
-            rmse().alias("forecast_rmse"),
-        )
-
-    def _worst_drift(self, service: Service) -> dict[int, tuple[float, str]]:
-        """The highest stability index and its feature for all later periods, which are measured in the same passes."""
-        if service not in self._drift:
-            _, later = split_by_month(self.reports, service.known_until)
-            indexes = stability_index(self._known_reports(service), later, "period")
-            self._drift[service] = dict(indexes.groupBy("period").agg(F.max(F.struct("psi", "feature"))).collect())
-        return self._drift[service]
-
-    def _contest(self, service: Service, last_month: int) -> tuple[list[float | None], Service]:
-        """Fit and judge challengers. Whoever wins, later drift is measured against the months they were tried on."""
-        service = replace(service, known_from=last_month - RECENT_MONTHS + 1, known_until=last_month)
-        training, judging = split_by_month(self._known_reports(service), last_month - JUDGING_MONTHS)
-        if training.isEmpty():
-            return [], service
-        challenges = {"clusterer": _challenge_clusterer, "forecaster": _challenge_forecaster}
-        versions = {"clusterer": service.clusterer, "forecaster": service.forecaster}
-        contests = {
-            role: partial(challenge, self._model(versions[role], role), training, judging, self.seed)
-            for role, challenge in challenges.items()
+    """The steps of ``retrain_on_drift``. ``periods`` gives the months of each period, by its number from 1."""
+
+    spark: SparkSession
+    reports: DataFrame
+    profile: MonthlyProfile
+    periods: dict[int, range]
+    root: str
+    seed: int
+
+    def stored_reviews(self) -> list[tuple[Findings, Service]]:
+        """The decisions of earlier runs by period, with the start of service as period 0."""
+        reviews = []
+        while note := files.read_note(self.spark, f"{self.root}/reviews/{len(reviews)}.json"):
+            reviews.append((Findings(**note["findings"]), Service(**note["service"])))
+        return reviews
+
+    def store_review(self, period: int, findings: Findings, service: Service) -> None:
+        note = {"findings": asdict(findings), "service": asdict(service)}
+        files.write_note(self.spark, f"{self.root}/reviews/{period}.json", note)
+
+    def take_into_service(self, models: str, cutoff: int) -> tuple[Findings, Service]:
+        """Start with the given models, and the threshold of the months up to the cutoff."""
+        clusterer, forecaster = served_models(self.spark, models)
+        for model in (clusterer, forecaster):
+            keep_model(self.spark, model, self._folder(FIRST_VERSION))
+        service = Service(FIRST_VERSION, FIRST_VERSION, self._threshold(clusterer, range(1, cutoff + 1)), 1, cutoff)
+        self.store_review(0, Findings(), service)
+        return Findings(), service
+
+    def watch(self, first_period: int, service: Service, psi_limit: float) -> tuple[dict[int, Findings], list[int]]:
+        """The drift of each complete period from the given one on, and the periods that call for a contest.
+
+        Whoever wins a contest, later drift is measured against the months that it was held on.
+        """
+        known = range(service.known_from, service.known_until + 1)
+        drift, drifted = {}, []
+        for period, months in self.periods.items():
+            if period < first_period or months[-1] > max(self.profile.counts):
+                continue
+            if self.profile.records(months) < FEWEST_REPORTS:
+                drift[period] = Findings()
+                continue
+            drift[period] = Findings(*self.profile.worst_drift(known, months))
+            if drift[period].psi > psi_limit and self.profile.records(self._recent(period)[:-JUDGING_MONTHS]):
+                logger.info("%s has drifted by month %d.", drift[period].drifted_feature, months[-1])
+                drifted.append(period)
+                known = self._recent(period)
+        return drift, drifted
+
+    def fit_challengers(self, periods: Sequence[int], service: Service) -> dict[int, tuple[Clusterer, Forecaster]]:
+        """Fit all contests' challengers side by side. They keep the served scaling, so all scores share their units."""
+        served, _ = self._models(service)
+
+        def fit(period: int, kind: str) -> Clusterer | Forecaster:
+            months = self._recent(period)[:-JUDGING_MONTHS]
+            training, records = self._reports_of(months), self.profile.records(months)
+            if kind == RANDOM_FOREST:
+                return fit_forecasters(training, [kind], self.seed).models[kind]
+            candidate = {kind: (kind, max(2, len(served.centers)))}
+            return fit_under_scaling(training, records, served.scaling, candidate, self.seed)[kind]
+
+        fits = {(period, kind): partial(fit, period, kind) for period in periods for kind in (KMEANS, RANDOM_FOREST)}
+        fitted = run_concurrently(self.spark, fits)
+        return {period: (fitted[period, KMEANS], fitted[period, RANDOM_FOREST]) for period in periods}
+
+    def hold_contest(
+        self, period: int, findings: Findings, service: Service, clusterer: Clusterer, forecaster: Forecaster
+    ) -> tuple[Findings, Service]:
+        """Judge the challengers against the models in service, and promote each one that is strictly better."""
+        recent = self._recent(period)
+        judging = self._reports_of(recent[-JUDGING_MONTHS:])
+        served_clusterer, served_forecaster = self._models(service)
+        trials = {
+            "clusterers": partial(compare_silhouettes, judging, {"served": served_clusterer, "challenger": clusterer}),
+            "forecasters": partial(compare_errors, judging, {"served": served_forecaster, "challenger": forecaster}),
+        }
+        measured, (_, errors) = run_concurrently(self.spark, trials).values()
+        silhouettes = {name: silhouette.value for name, silhouette in measured.items()}
+
+        version = f"month_{recent[-1]}"
+        service = replace(service, known_from=recent[0], known_until=recent[-1])
+        if best(silhouettes, highest=True) == "challenger":
+            keep_model(self.spark, clusterer, self._folder(version))
+            service = replace(service, clusterer=version, threshold=self._threshold(clusterer, recent))
+        if best(errors, highest=False) == "challenger":
+            keep_model(self.spark, forecaster, self._folder(version))
+            service = replace(service, forecaster=version)
+        return Findings(findings.drifted_feature, findings.psi, *silhouettes.values(), *errors.values()), service
+
+    def publish(self, service: Service) -> None:
+        for model in self._models(service):
+            keep_model(self.spark, model, f"{self.root}/served")
+
+    def score(self, services: dict[int, Service]) -> DataFrame:
+        """Replace the results of the periods last scored with other reports or models, and return all results."""
+        path = f"{self.root}/results"
+        wanted = {
+            str(period): {"records": self.profile.records(self.periods[period]), **asdict(service)}
+            for period, service in services.items()
         }
-        metrics = []
-        for role, (winner, measured) in run_concurrently(self.spark, contests).items():
-            metrics += measured.values()
-            if winner is not self._model(versions[role], role):
-                versions[role] = f"month_{last_month}"
-                self._keep(winner, versions[role], role)
-        return metrics, self._with_threshold(replace(service, **versions))
-
-    def _with_threshold(self, service: Service) -> Service:
-        scored = self._model(service.clusterer, "clusterer").score(self._known_reports(service))
-        return replace(service, threshold=score_threshold(scored, rank_error=THRESHOLD_RANK_ERROR))
-
-    def _known_reports(self, service: Service) -> DataFrame:
-        return self.reports.where(F.col("month").between(service.known_from, service.known_until))
-
-    def _keep(self, model: Model, version: str, role: str) -> None:
-        save_model(self.spark, model, f"{self.root}/models/{version}/{role}")
-        self._models[version, role] = model
-
-    def _model(self, version: str, role: str) -> Model:
-        if (version, role) not in self._models:
-            self._models[version, role] = load_model(self.spark, f"{self.root}/models/{version}/{role}")
-        return self._models[version, role]
-
-
-def _challenge_clusterer(
-    served: Clusterer, training: DataFrame, judging: DataFrame, seed: int
-) -> tuple[Clusterer, dict[str, float | None]]:
-    """The challenger keeps the served scaling, so that both are measured, and go on scoring, in the same units."""
-    challenger = {"challenger": (KMEANS, len(served.centers))}
-    rivals = {"served": served, **fit_under_scaling(training, training.count(), served.scaling, challenger, seed)}
-    silhouettes = {name: measured.value for name, measured in compare_silhouettes(judging, rivals).items()}
-    return rivals[best(silhouettes, highest=True) or "served"], silhouettes
-
-
-def _challenge_forecaster(
-    served: Forecaster, training: DataFrame, judging: DataFrame, seed: int
-) -> tuple[Forecaster, dict[str, float | None]]:
-    rivals = {"served": served, "challenger": fit_forecasters(training, [RANDOM_FOREST], seed).models[RANDOM_FOREST]}
-    _, errors = compare_errors(judging, rivals)
-    return rivals[best(errors, highest=False) or "served"], errors
+        scored = files.read_note(self.spark, f"{path}/_scored.json") or {}
+        stale = [period for period in services if scored.get(str(period)) != wanted[str(period)]]
+        parts = [self._results(service, list(periods)) for service, periods in groupby(stale, key=services.get)]
+        if parts:
+            replace_partitions(reduce(DataFrame.union, parts), path, "period")
+        files.write_note(self.spark, f"{path}/_scored.json", wanted)
+        return self.spark.read.schema(RESULTS_SCHEMA).parquet(path)
+
+    def _results(self, service: Service, periods: Sequence[int]) -> DataFrame:
+        clusterer, forecaster = self._models(service)
+        months = [month for period in periods for month in self.periods[period]]
+        flagged = flag_above(clusterer.score(self.reports.where(F.col("month").isin(months))), service.threshold)
+        return forecaster.predict(flagged).select(*RESULT_COLUMNS, "offtake", "period")
+
+    def _threshold(self, clusterer: Clusterer, months: range) -> float | None:
+        return score_threshold(clusterer.score(self._reports_of(months)), rank_error=THRESHOLD_RANK_ERROR)
+
+    def _recent(self, period: int) -> range:
+        return range(1, self.periods[period].stop)[-RECENT_MONTHS:]
+
+    def _reports_of(self, months: range) -> DataFrame:
+        return self.reports.where(F.col("month").between(months.start, months.stop - 1))
+
+    def _models(self, service: Service) -> tuple[Clusterer, Forecaster]:
+        clusterer = load_clusterer(self.spark, self._folder(service.clusterer))
+        return clusterer, load_forecaster(self.spark, self._folder(service.forecaster))
+
+    def _folder(self, version: str) -> str:
+        return f"{self.root}/versions/{version}"

@@ -9,10 +9,17 @@ from rationlens.models.clustering import Clusterer
 from rationlens.models.forecasting import Forecaster
 from rationlens.models.store import load_clusterer
 from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_by_state, flag_top_share, state_thresholds
-from rationlens.operators.panel import with_trimmed
+from rationlens.operators.panel import usable_rows, with_trimmed
 from rationlens.operators.quantiles import SKETCH_ACCURACY
 from rationlens.operators.reports import by_selection, risk_figures
-from rationlens.plans.inputs import flagged_reports, held_out_forecast, scored_reports, served_models, usable_reports
+from rationlens.plans.inputs import (
+    flagged_reports,
+    held_out_forecast,
+    rival_clusterers,
+    scored_reports,
+    served_models,
+    usable_reports,
+)
 from rationlens.sources import files
 from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_partitions, replace_table
@@ -31,11 +38,19 @@ def final_results(
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reports: str | None = None,
+    models: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Score, flag and predict every usable report with the saved models, and store the final results."""
-    served = served_models(spark, models or data_dir)
-    results = final_results(usable_reports(spark, data_dir), *served, THRESHOLD_RANK_ERROR)
+    """Score, flag and predict every usable report with the saved models, and store the final results.
+
+    ``reports`` is a Parquet table to score in place of the panel, such as the clustered reports that training wrote.
+    """
+    usable = usable_rows(spark.read.parquet(reports)) if reports else usable_reports(spark, data_dir)
+    results = final_results(usable, *served_models(spark, models or data_dir), THRESHOLD_RANK_ERROR)
     return replace_table(results, output or scratch_path(spark, "final_results"))
 
 
@@ -66,18 +81,18 @@ def backfill_scores_by_year(
     If ``output`` holds no scores yet, all years are first scored with the model in service.
     """
     output = output or scratch_path(spark, "scores_by_year")
-    usable = usable_reports(spark, data_dir)
+    usable, clusterers = usable_reports(spark, data_dir), rival_clusterers(spark, data_dir, models, candidate)
 
-    def scores(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
-        scored = load_clusterer(spark, folder or data_dir, name).score(rows)
+    def scores(rows: DataFrame, name: str) -> DataFrame:
+        scored = clusterers[name].score(rows)
         labels = F.lit(name).alias("model_name"), derived_year("month").alias("year")
         return scored.select("record_id", "state", "district", "month", "cluster", "anomaly_score", *labels)
 
     if not files.read_note(spark, f"{output}/_scored"):
-        replace_table(scores(usable, models, CURRENT), output, partition_by="year")
+        replace_table(scores(usable, CURRENT), output, partition_by="year")
         files.write_note(spark, f"{output}/_scored", {"model_name": CURRENT})
     recent = usable.where(F.col("month") >= first_month(from_year))
-    stored = replace_partitions(scores(recent, candidate, CANDIDATE), output, partition_by="year")
+    stored = replace_partitions(scores(recent, CANDIDATE), output, partition_by="year")
     return stored.groupBy("year", "model_name").agg(
         F.count("*").alias("records"), F.avg("anomaly_score").alias("avg_risk")
     )

@@ -32,7 +32,7 @@ SCORED_LINES = Table(
 def ingest_panel_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the sound uploaded lines as a typed table in ``accepted``, and the faulty ones in ``quarantine``."""
     output = output or scratch_path(spark, "uploads")
-    with cached(parse_lines(distinct_lines(_uploads(spark, data_dir)))) as parsed:
+    with cached(parse_lines(distinct_lines(read_table(spark, data_dir, "panel_uploads")))) as parsed:
         writes = {
             "accepted": lambda: replace_table(accepted_lines(parsed), f"{output}/accepted"),
             "quarantine": lambda: replace_table(rejected_lines(parsed), f"{output}/quarantine"),
@@ -42,7 +42,7 @@ def ingest_panel_uploads(spark: SparkSession, data_dir: str, *, output: str | No
 
 def rejected_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell senders which of their lines were rejected, and which field to repair."""
-    return rejected_lines(parse_lines(_uploads(spark, data_dir))).distinct()
+    return rejected_lines(_parsed_deliveries(spark, data_dir)).distinct()
 
 
 def merge_uploads_into_panel(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def merge_uploads_into_panel(spark: SparkSession, data_dir: str, *, output: str
     log = BatchLog(spark, output or scratch_path(spark, "merged_panel"))
     filed = merging.filed_versions(read_panel(spark, data_dir))
     panel = Table.holding("panel", filed, SLOT)
-    uploads = merging.uploaded_versions(parse_lines(_uploads(spark, data_dir)))
+    uploads = merging.uploaded_versions(_parsed_deliveries(spark, data_dir))
 
     steps = {"uploaded": partial(materialize, uploads, "uploaded_versions")}
     if log.next_batch() == 0:
@@ -88,8 +88,9 @@ def score_new_uploads(
     return log.read(SCORED_LINES)
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, data_dir, "panel_uploads"))
+def _parsed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines, repeats included, for jobs that shed the repeats more cheaply after parsing."""
+    return parse_lines(spread_over_cores(read_table(spark, data_dir, "panel_uploads")))
 
 
 def _spans_of_arrival(arrivals: DataFrame, spans: int) -> list[DataFrame]:

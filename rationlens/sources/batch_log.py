@@ -1,7 +1,8 @@
 """Parquet tables that change batch by batch, and take each batch exactly once.
 
-A batch writes one folder for each of its tables, and then a marker. Readers only see the batches up to the last
-marker. A batch that was stopped halfway is invisible, and is simply written again under the same number.
+A batch writes one folder for each of its tables, and then a marker with its number. Readers only see the batches
+up to the last marker. A batch that was stopped halfway is invisible, and is simply written again under the same
+number. Two marker files take turns, so one is intact while the other is being written.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,14 +46,14 @@ class BatchLog:
 
     def next_batch(self) -> int:
         """The number of batches committed so far."""
-        markers = [int(name) for name in files.list_names(self.spark, f"{self.root}/commits") if name.isdigit()]
-        return max(markers, default=-1) + 1
+        markers = [files.read_note(self.spark, self._marker(batch)) for batch in (0, 1)]
+        return max((marker["batch"] + 1 for marker in markers if marker), default=0)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Write the next batch to several tables, so that readers see all of it or none."""
         batch = self.next_batch()
         run_concurrently(self.spark, {table: partial(self._write, table, changes[table], batch) for table in changes})
-        files.write_note(self.spark, f"{self.root}/commits/{batch}", {"tables": [table.name for table in changes]})
+        files.write_note(self.spark, self._marker(batch), {"batch": batch})
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
@@ -78,6 +79,9 @@ class BatchLog:
         reader = self.spark.read.schema(f"{table.schema}, part bigint")
         return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
 
+    def _marker(self, batch: int) -> str:
+        return f"{self.root}/committed_{'odd' if batch % 2 else 'even'}.json"
+
     def _folder(self, table: Table, batch: int) -> str:
         part = batch % (2 * FULL_COPY_EVERY) if table.keys else batch
         return f"{self.root}/{table.name}/part={part}"

@@ -7,6 +7,7 @@ order of precedence.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rationlens.domain import AMOUNTS, SLOT
 from rationlens.functions.csv_line import raw_fields, unquoted
 from rationlens.operators.dedupe import first_per_key
 from rationlens.operators.joins import join_lookup
@@ -24,7 +25,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("sequence"),
-        F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
+        _modified_at().alias("modified_at"),
         F.col("value").alias("line_text"),
     )
     lines = materialize(lines, "lines")
@@ -35,7 +36,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return join_lookup(lines, materialize(starts, "blocks"), ["file", "block"]).select(
         F.col("place").alias("file_id"),
         (F.col("sequence") + F.col("shift")).cast("int").alias("line_no"),
-        F.expr("timestampadd(MICROSECOND, modified_micros, TIMESTAMP_NTZ '1970-01-01')").alias("modified_at"),
+        "modified_at",
         "line_text",
     )
 
@@ -77,23 +78,33 @@ def read_alias_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
-    """``monthly_panel`` from CSV files with a header, whose lines start with the report fields in their usual order.
+    """``monthly_panel`` from CSV files with one report per line, under one header that names the report fields.
 
-    Further fields, such as ratios, are ignored. A value that does not fit its column becomes null, while ``inf``
-    and ``nan`` are kept for cleaning to deal with. A file's reports count as filed when it was last modified.
+    Further columns, such as ratios, are ignored, and fields without a column are null. A value that does not fit
+    its column becomes null too, while ``inf`` and ``nan`` are kept for cleaning to deal with. A file's reports count
+    as filed when it was last modified. The files are read once, without a shuffle.
     """
-    lines = numbered_lines(spark, path).where("line_no > 1 AND line_text <> ''").withColumn("cells", _cells())
+    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    headers = {header.strip(): header for header in reversed(texts.columns)}
+    if missing := [name for name in (*SLOT, *AMOUNTS) if name not in headers]:
+        raise ValueError(f"The panel files at {path} lack the columns {missing}.")
 
-    def typed(position: int, kind: str) -> Column:
-        text = F.nullif(F.get("cells", position), F.lit(""))
+    def typed(name: str, kind: str) -> Column:
+        text = texts[headers[name]] if name in headers else F.lit(None).cast("string")
         return text if kind == "string" else text.try_cast("double").try_cast(kind)
 
-    return lines.select(
-        (F.shiftleft("file_id", 32) + F.col("line_no")).alias("record_id"),
-        *[typed(position, kind).alias(name) for position, (name, kind) in enumerate(REPORT_FIELDS.items())],
-        F.col("modified_at").alias("reported_at"),
+    return texts.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        *[typed(name, kind).alias(name) for name, kind in REPORT_FIELDS.items()],
+        _modified_at().alias("reported_at"),
     )
 
 
+def _modified_at() -> Column:
+    """When the row's file was last modified, in UTC whatever the session's time zone."""
+    micros = "unix_micros(_metadata.file_modification_time)"
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')")
+
+
 def _cells() -> Column:
     return F.transform(raw_fields("line_text"), unquoted)
