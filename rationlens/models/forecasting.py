@@ -31,10 +31,8 @@ GIVEN_TREES = "given_trees"
 TREES = 20
 DEPTH = 5
 
-_ESTIMATORS = {
-    BOOSTED_TREES: partial(GBTRegressor, maxIter=TREES),
-    RANDOM_FOREST: partial(RandomForestRegressor, numTrees=TREES),
-}
+# A forest's bootstrap draws whole cells. Of fewer than this it might draw none, and that tree would predict 0.
+FEWEST_CELLS_TO_RESAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -90,10 +88,14 @@ def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> t
 
 
 def _fit_on_cells(kind: str, cells: DataFrame, grid: Grid, seed: int) -> Forecaster:
-    """Fit on the bins of a grid, and restate the splits in plain units. A forest's bootstrap draws whole cells."""
+    """Fit on the bins of a grid, and restate the splits in plain units."""
     if kind == MEAN_OFFTAKE:
         return constant_forecaster(cells.agg(F.expr("sum(offtake * records) / sum(records)")).first()[0])
-    estimator = _ESTIMATORS[kind](
+    if kind == BOOSTED_TREES:
+        estimator = GBTRegressor(maxIter=TREES)
+    else:
+        estimator = RandomForestRegressor(numTrees=TREES, bootstrap=grid.fewest_cells >= FEWEST_CELLS_TO_RESAMPLE)
+    estimator.setParams(
         featuresCol=VECTOR, labelCol="offtake", weightCol="records", maxDepth=DEPTH, maxBins=BINS, seed=seed
     )
     nodes = [

@@ -33,6 +33,11 @@ class Grid:
     def columns(self) -> list[str]:
         return [f"{predictor}_bin" for predictor in self.cuts]
 
+    @property
+    def fewest_cells(self) -> int:
+        """Every cut point is some row's value, so at least this many cells are occupied."""
+        return max(map(len, self.cuts.values()))
+
     @property
     def most_cells(self) -> int:
         return min(self.records, prod(len(points) + 1 for points in self.cuts.values()))

@@ -1,4 +1,4 @@
-"""Jobs that fit offtake forecasters."""
+"""Jobs that fit offtake forecasters, and save them in the models folder ``models``."""
 
 import logging
 from collections.abc import Sequence
@@ -69,12 +69,23 @@ def rolling_origin_backtest(
 
 
 def forecast_next_year(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, kind: str = RANDOM_FOREST, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    output: str | None = None,
+    kind: str = RANDOM_FOREST,
+    seed: int = SEED,
 ) -> DataFrame:
     """Forecast every active series for the twelve months after the data ends, to plan allocations, and store that."""
     slots = standing_usable_rows(read_panel(spark, data_dir)).select(*SERIES, "offtake", *PREDICTORS)
     slots = materialize(slots, "standing_reports")
-    forecaster = fit_forecasters(slots, [kind], seed).models.get(kind, constant_forecaster(0.0))
+    forecaster = fit_forecasters(slots, [kind], seed).models.get(kind)
+    if forecaster is None:
+        logger.warning("There is no usable standing report, so the forecast is empty.")
+        forecaster = constant_forecaster(0.0)
+    else:
+        keep_model(spark, forecaster, models)
     last_month = slots.agg(F.max("month")).first()[0] or 0
     return replace_table(forecaster.predict(coming_year(slots, last_month)), output or scratch_path(spark, "next_year"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SLOT
 from rationlens.functions.csv_line import raw_fields, unquoted
+from rationlens.functions.numbers import whole_within
 from rationlens.operators.dedupe import first_per_key
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.ranking import with_place
@@ -91,7 +92,8 @@ def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
 
     def typed(name: str, kind: str) -> Column:
         text = texts[headers[name]] if name in headers else F.lit(None).cast("string")
-        return text if kind == "string" else text.try_cast("double").try_cast(kind)
+        number = text.try_cast("double")
+        return {"string": text, "double": number, "int": whole_within(number, -(2**31), 2**31 - 1)}[kind]
 
     return texts.select(
         F.monotonically_increasing_id().alias("record_id"),

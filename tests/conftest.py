@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from rationlens.session import get_session
+from tests.building import data_folder
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # No result may depend on the session's time zone, so the tests run far from UTC.
+            "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -30,3 +34,22 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """Models, but not a row in any other table."""
+    return data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), []))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging tiny shuffle partitions, so that small inputs take the paths of large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

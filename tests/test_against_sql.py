@@ -99,3 +99,13 @@ each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name
 @each_job
 def test_on_the_sample_tables(spark, small_data, job):
     assert_matches_sql(job(spark, small_data), STATEMENTS[job], small_data)
+
+
+@each_job
+def test_on_odd_rows(spark, odd_data, job):
+    assert_matches_sql(job(spark, odd_data), STATEMENTS[job], odd_data)
+
+
+@each_job
+def test_without_rows(spark, empty_data, job):
+    assert_matches_sql(job(spark, empty_data), STATEMENTS[job], empty_data)
