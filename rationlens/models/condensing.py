@@ -1,0 +1,21 @@
+"""Condensing any number of scaled reports into weighted cells, for the early iterations of clustering.
+
+Reports that round to the same point of a lattice nearly always share their cluster, and a centre only needs their
+number and their mean. So every report counts, but the dozens of passes that clustering takes run over the cells,
+which grow with the space that the reports take up and hardly with their number: six million reports fill about a
+hundred thousand cells. The reports themselves are neither shuffled nor cached.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rationlens.functions.numbers import double_literal
+
+
+def condense(points: DataFrame, coordinates: Sequence[str], width: float = 1.0, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per group and occupied ``cell`` of the given width, with its ``records`` and their mean coordinates."""
+    lattice_point = ", ".join(f"rint({name} / {double_literal(width)})" for name in coordinates)
+    cells = points.groupBy(*keys, F.expr(f"xxhash64({lattice_point}) AS cell"))
+    return cells.agg(F.count("*").alias("records"), *[F.avg(name).alias(name) for name in coordinates])

@@ -2,6 +2,7 @@
 
 The detectors are a table with one row per state that is joined to the reports. No state's rows are ever gathered,
 so a very large state is spread over the cluster like any other, and the number of states does not matter either.
+All iterations but the last run on the states' condensed cells.
 """
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,16 @@ from rationlens.functions.columns import with_computed
 from rationlens.functions.draws import keyed_uniform
 from rationlens.functions.numbers import squared_distance
 from rationlens.models.clustering import CLUSTERS, ITERATIONS
+from rationlens.models.condensing import condense
 from rationlens.models.scaling import fitted_divisor, scaled_name
 from rationlens.operators.distances import with_nearest
 from rationlens.operators.joins import join_lookup, measured_bytes
-from rationlens.sources.scratch import cached, materialize
+from rationlens.operators.ranking import top_per_group
+from rationlens.sources.scratch import materialize
 
 # A state needs this many usable reports to get a detector.
 FEWEST_REPORTS = 100
 
-# Starting centres are picked among the winners of this many lotteries per state, one per hash of the features.
-_LOTTERIES = 256
-
 # Distances are added this many at a time, which keeps each generated method short enough for the JVM to compile.
 _CENTERS_PER_STEP = 3
 
@@ -44,16 +44,13 @@ def fit_per_state(
         .where(F.col("records") >= fewest_reports)
     )
     scalings = materialize(scalings, "state_scalings")
-    scaled = _with_scaled(join_lookup(rows, scalings, ["state"]))
-    scaled_means = [_divided(f"means[{index}]", index) for index in range(len(FEATURES))]
-    points = scaled.select("state", *_COORDINATES, squared_distance(_COORDINATES, scaled_means).alias("remoteness"))
-
-    with cached(points):
-        centers = materialize(_starting_centers(points, clusters, seed), "state_centers")
-        size = measured_bytes(centers)
-        for _ in range(ITERATIONS):
-            assigned = _with_cluster(points, centers, clusters, size)
-            centers = materialize(_moved_centers(assigned, centers), "state_centers")
+    points = _with_scaled(join_lookup(rows, scalings.select("state", "divisors"), ["state"]))
+    cells = materialize(condense(points, _COORDINATES, keys=["state"]), "state_cells")
+
+    centers = materialize(_starting_centers(join_lookup(cells, _origins(scalings), ["state"]), clusters, seed), "start")
+    size = measured_bytes(centers)
+    for weighted in [*[cells] * (ITERATIONS - 1), points.withColumn("records", F.lit(1))]:
+        centers = materialize(_moved_centers(_with_cluster(weighted, centers, clusters, size), centers), "centers")
     return materialize(scalings.select("state", "records", "divisors").join(centers, "state"), "state_detectors")
 
 
@@ -90,28 +87,31 @@ def _with_cluster(points: DataFrame, centers: DataFrame, clusters: int, size: in
     return with_nearest(points, distances)
 
 
-def _starting_centers(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Draw distinct points with odds that grow with their squared distance from the state's mean.
+def _origins(scalings: DataFrame) -> DataFrame:
+    """Each state's mean report, scaled."""
+    means = [_divided(f"means[{index}]", index) for index in range(len(FEATURES))]
+    return scalings.selectExpr("state", f"array({', '.join(means)}) AS origin")
+
+
+def _starting_centers(cells: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Draw cells with odds that grow with their reports and their squared distance from the state's ``origin``.
 
     As in k-means++, this gives far-off reports a centre of their own, but it takes a single pass. A state with too
-    few distinct points repeats its first centre; the copies lose every tie.
+    few cells repeats its first centre; the copies lose every tie.
     """
-    fingerprint = F.xxhash64(*_COORDINATES)
-    ticket = F.try_divide(F.col("remoteness"), -F.log1p(-keyed_uniform(fingerprint, seed, "starting_center")))
-    ranked = (
-        with_computed(points, {"lottery": F.pmod(fingerprint, F.lit(_LOTTERIES)), "ticket": ticket})
-        .groupBy("state", "lottery")
-        .agg(F.max("ticket").alias("ticket"), F.array(*[F.max_by(x, "ticket") for x in _COORDINATES]).alias("point"))
-        .groupBy("state")
-        .agg(F.sort_array(F.collect_list(F.struct("ticket", "point")), asc=False).point.alias("points"))
-    )
+    remoteness = squared_distance(_COORDINATES, [f"origin[{index}]" for index in range(len(FEATURES))])
+    ticket = F.try_divide(F.col("records") * remoteness, -F.log1p(-keyed_uniform("cell", seed, "starting_center")))
+    drawn = top_per_group(cells.withColumn("ticket", ticket), ["state"], [F.desc("ticket"), "cell"], clusters)
+    entries = F.collect_list(F.struct("place", F.array(*_COORDINATES).alias("point")))
+    ranked = drawn.groupBy("state").agg(F.sort_array(entries).point.alias("points"))
     centers = [F.coalesce(F.get("points", cluster), F.get("points", 0)) for cluster in range(clusters)]
     return ranked.select("state", F.array(*centers).alias("centers"))
 
 
 def _moved_centers(assigned: DataFrame, centers: DataFrame) -> DataFrame:
-    """Move every centre to the mean of its rows; one without rows stays where it is."""
-    means = assigned.groupBy("state", "cluster").agg(F.array(*map(F.avg, _COORDINATES)).alias("mean"))
+    """Move every centre to the mean of its rows, weighted by ``records``; one without rows stays where it is."""
+    mean = ", ".join(f"sum({name} * records) / sum(records)" for name in _COORDINATES)
+    means = assigned.groupBy("state", "cluster").agg(F.expr(f"array({mean}) AS mean"))
     states = means.unionByName(centers, allowMissingColumns=True).groupBy("state")
     both = states.agg(
         F.expr("first(centers, true) AS centers"),

@@ -29,6 +29,6 @@ def training_vectors(
     passes, makes a fit independent of the order of its input and repeatable after the loss of an executor. It
     also evens out the tasks after a selective filter.
     """
-    tasks = task_count(rows.sparkSession, records, fewest_per_task=20_000, most_per_task=2_000_000)
+    tasks = task_count(rows.sparkSession, records, fewest_per_task=10_000, most_per_task=2_000_000)
     with cached(rows.select(key, *columns, *labels).repartition(tasks, key).sortWithinPartitions(key)) as arranged:
         yield with_vector(arranged, columns).select(VECTOR, *labels)

@@ -1,18 +1,21 @@
-"""Distances from every row to a handful of fixed points, such as cluster centres."""
+"""The two steps of clustering: measuring every row against a handful of centres, and averaging each cluster."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal, squared_distance
+from rationlens.sources.tables import collect_bounded
 
 Point = Sequence[float]
 
 # Distances are added this many at a time, which keeps each generated method short enough for the JVM to compile.
 POINTS_PER_STEP = 6
 
+MAX_CLUSTERS = 1_000
+
 
 def with_squared_distances(rows: DataFrame, coordinates: Sequence[str], points: Mapping[str, Point]) -> DataFrame:
     """Add one column per point, under its name, with the row's squared Euclidean distance to it."""
@@ -39,3 +42,16 @@ def with_nearest(rows: DataFrame, squared_distances: Mapping[int, str]) -> DataF
 def by_cluster(cluster: str, expressions: Mapping[int, str]) -> Column:
     """The value of the SQL expression that is listed under the row's cluster number."""
     return F.expr(f"CASE {cluster} {' '.join(f'WHEN {number} THEN {sql}' for number, sql in expressions.items())} END")
+
+
+def cluster_means(
+    points: DataFrame, coordinates: Sequence[str], labelings: Sequence[str], *totals: Column
+) -> dict[str, list[Row]]:
+    """For each column of cluster numbers, its clusters' ``number``, ``mean`` and further aggregates, from one pass."""
+    described = (
+        points.select(*coordinates, F.posexplode(F.array(*labelings)).alias("labeling", "number"))
+        .groupBy("labeling", "number")
+        .agg(F.array(*map(F.avg, coordinates)).alias("mean"), *totals)
+    )
+    clusters = sorted(collect_bounded(described, MAX_CLUSTERS, "clusters"))
+    return {name: [row for row in clusters if row.labeling == index] for index, name in enumerate(labelings)}

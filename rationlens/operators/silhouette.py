@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
-from rationlens.operators.distances import by_cluster, with_squared_distances
-from rationlens.sources.tables import collect_bounded
-
-MAX_CLUSTERS = 1_000
+from rationlens.operators.distances import by_cluster, cluster_means, with_squared_distances
 
 
 @dataclass(frozen=True)
@@ -29,7 +26,8 @@ class Silhouette:
 
 def silhouettes(points: DataFrame, coordinates: Sequence[str], labelings: Sequence[str]) -> dict[str, Silhouette]:
     """Measure several clusterings of the same points, each a column of cluster numbers, in the same two passes."""
-    clusters = _describe_clusters(points, coordinates, labelings)
+    variance = F.expr(" + ".join(f"var_pop({name})" for name in coordinates))
+    clusters = cluster_means(points, coordinates, labelings, F.count("*").alias("records"), variance.alias("variance"))
     measurable = [labeling for labeling in labelings if len(clusters[labeling]) > 1]
     for labeling in measurable:
         points = _with_silhouette(points, coordinates, labeling, clusters[labeling])
@@ -40,20 +38,6 @@ def silhouettes(points: DataFrame, coordinates: Sequence[str], labelings: Sequen
     }
 
 
-def _describe_clusters(points: DataFrame, coordinates: Sequence[str], labelings: Sequence[str]) -> dict[str, list[Row]]:
-    described = (
-        points.select(*coordinates, F.posexplode(F.array(*labelings)).alias("labeling", "number"))
-        .groupBy("labeling", "number")
-        .agg(
-            F.count("*").alias("records"),
-            F.array(*[F.avg(name) for name in coordinates]).alias("mean"),
-            F.expr(" + ".join(f"var_pop({name})" for name in coordinates)).alias("variance"),
-        )
-    )
-    clusters = sorted(collect_bounded(described, MAX_CLUSTERS, "clusters"))
-    return {name: [row for row in clusters if row.labeling == index] for index, name in enumerate(labelings)}
-
-
 def _with_silhouette(points: DataFrame, coordinates: Sequence[str], labeling: str, clusters: list[Row]) -> DataFrame:
     """Replace the cluster numbers in ``labeling`` by each row's silhouette."""
     means = {f"_to_mean_{index}": cluster.mean for index, cluster in enumerate(clusters)}

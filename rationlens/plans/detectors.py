@@ -62,7 +62,7 @@ def choose_cluster_count(
     if not summary.records:
         return small_table(spark, [(k, 0, 0.0, 0.0, None, False) for k in counts], CLUSTER_COUNTS_SCHEMA)
     candidates = {k: (KMEANS, k) for k in sorted(counts)}
-    fitted = clustering.fit_under_scaling(usable, summary.records, summary.scaling, candidates, seed)
+    fitted = clustering.fit_under_scaling(usable, summary.scaling, candidates, seed)
 
     scored = clustering.score_with_each(usable, {f"k{k}": clusterer for k, clusterer in fitted.items()})
     measurements = {

@@ -181,12 +181,11 @@ class _Monitor:
         served, _ = self._models(service)
 
         def fit(period: int, kind: str) -> Clusterer | Forecaster:
-            months = self._recent(period)[:-JUDGING_MONTHS]
-            training, records = self._reports_of(months), self.profile.records(months)
+            training = self._reports_of(self._recent(period)[:-JUDGING_MONTHS])
             if kind == RANDOM_FOREST:
                 return fit_forecasters(training, [kind], self.seed).models[kind]
             candidate = {kind: (kind, max(2, len(served.centers)))}
-            return fit_under_scaling(training, records, served.scaling, candidate, self.seed)[kind]
+            return fit_under_scaling(training, served.scaling, candidate, self.seed)[kind]
 
         fits = {(period, kind): partial(fit, period, kind) for period in periods for kind in (KMEANS, RANDOM_FOREST)}
         fitted = run_concurrently(self.spark, fits)

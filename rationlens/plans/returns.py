@@ -6,6 +6,7 @@ from rationlens.operators import returns
 from rationlens.operators.households import with_households
 from rationlens.operators.leakage import reconcile
 from rationlens.operators.panel import standing_amounts
+from rationlens.operators.partitioning import spread_over_cores
 from rationlens.sources.scratch import scratch_path
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import read_panel, read_table
@@ -18,22 +19,22 @@ def resolve_return_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape all returns to one row per line and fiscal year, keeping where each figure came from."""
-    return returns.long_returns(read_table(spark, data_dir, "annual_returns"))
+    return returns.long_returns(_spread_returns(spark, data_dir))
 
 
 def first_return_per_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all returns into one history per state, in which later files only fill what earlier ones lack."""
-    return returns.first_reported_years(read_table(spark, data_dir, "annual_returns"))
+    return returns.first_reported_years(_spread_returns(spark, data_dir))
 
 
 def return_conflicts(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
     """Find the figures on which returns disagree, such as swapped or revised states, before the first file wins."""
-    return returns.conflicting_figures(read_table(spark, data_dir, "annual_returns"), tolerance)
+    return returns.conflicting_figures(_spread_returns(spark, data_dir), tolerance)
 
 
 def check_return_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each return's total line against the sum of its state lines."""
-    return returns.total_checks(read_table(spark, data_dir, "annual_returns"))
+    return returns.total_checks(_spread_returns(spark, data_dir))
 
 
 def prepare_state_years(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -46,3 +47,8 @@ def prepare_state_years(spark: SparkSession, data_dir: str, *, output: str | Non
 def reconcile_panel_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what the districts reported month by month with what their states returned for the year."""
     return reconcile(standing_amounts(read_panel(spark, data_dir)), first_return_per_state_year(spark, data_dir))
+
+
+def _spread_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns, for jobs that parse every cell of them."""
+    return spread_over_cores(read_table(spark, data_dir, "annual_returns"))
