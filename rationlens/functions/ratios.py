@@ -19,9 +19,9 @@ def ratio_columns() -> dict[str, Column]:
     }
 
 
-def overdrawn() -> Column:
+def overdrawn(allocation: str = "allocation", offtake: str = "offtake") -> Column:
     """Whether more was drawn than assigned; false where either figure is null or NaN."""
-    return F.coalesce((F.col("offtake") > F.col("allocation")) & ~F.isnan("offtake"), F.lit(False))
+    return F.coalesce((F.col(offtake) > F.col(allocation)) & ~F.isnan(offtake), F.lit(False))
 
 
 def demand_columns() -> dict[str, Column]:

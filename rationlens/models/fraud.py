@@ -18,6 +18,12 @@ KIND = "fraud_classifier"
 # Misuse lives in the outer few percent of the ratios, so the forests need far finer bins than MLlib's default.
 FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 6, "maxBins": 256}
 
+# Each forest computes only the one column that is used.
+_OUTPUTS = {
+    "whether": {"probabilityCol": "whether", "predictionCol": "", "rawPredictionCol": ""},
+    "which": {"probabilityCol": "", "predictionCol": "which", "rawPredictionCol": ""},
+}
+
 
 @dataclass(frozen=True)
 class FraudClassifier:
@@ -31,7 +37,7 @@ class FraudClassifier:
         predicted = self.which.transform(self.whether.transform(with_vector(rows, FEATURES)))
         return predicted.select(
             *rows.columns,
-            vector_to_array(F.col("whether_probability"))[1].alias("fraud_probability"),
+            vector_to_array(F.col("whether"))[1].alias("fraud_probability"),
             F.lit(list(FRAUD_TYPES))[F.col("which").cast("int")].alias("likely_type"),
         )
 
@@ -67,7 +73,6 @@ def fit_classifier(rows: DataFrame, seed: int = SEED) -> FraudClassifier | None:
 
 def _fit_forest(rows: DataFrame, name: str, label: Column, records: int, seed: int) -> RandomForestClassificationModel:
     labelled = rows.withColumn("label", label.cast("double")).where("label IS NOT NULL")
-    outputs = {"predictionCol": name, "probabilityCol": f"{name}_probability", "rawPredictionCol": f"{name}_votes"}
-    forest = RandomForestClassifier(featuresCol=VECTOR, seed=seed, **outputs, **FOREST_SETTINGS)
+    forest = RandomForestClassifier(featuresCol=VECTOR, seed=seed, **_OUTPUTS[name], **FOREST_SETTINGS)
     with training_vectors(labelled, records, FEATURES, ["label"]) as vectors:
         return forest.fit(vectors)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rationlens.domain import AMOUNTS
+from rationlens.domain import AMOUNTS, FILING_ORDER, FRAUD_TYPES
 from rationlens.functions.calendar import derived_year
-from rationlens.functions.numbers import all_finite, rounded
+from rationlens.functions.numbers import all_finite, if_finite, rounded
 from rationlens.functions.ratios import overdrawn
-from rationlens.operators.panel import slotted_rows, with_trimmed
+from rationlens.operators.joins import join_lookup
+from rationlens.operators.panel import slotted_rows, standing_rows, with_trimmed
+from rationlens.operators.patterns import with_pattern
 from rationlens.operators.quantiles import SKETCH_ACCURACY
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.
@@ -47,6 +49,45 @@ def reconcile(amounts: DataFrame, state_years: DataFrame) -> DataFrame:
     return both.withColumn("coverage", F.try_divide("panel_offtake", "return_offtake"))
 
 
+def tonnes_by_pattern(amounts: DataFrame) -> DataFrame:
+    """Per state, year and pattern of misuse: the reports that show it, and the tonnes they left or overdrew."""
+    gap = F.col("allocation") - F.col("offtake")
+    suspect = with_pattern(amounts).where(F.col("pattern").isin(*FRAUD_TYPES))
+    return suspect.groupBy("state", derived_year("month").alias("year"), "pattern").agg(
+        F.count("*").alias("records"),
+        rounded(F.sum(F.greatest(gap, F.lit(0.0))), 3).alias("undrawn"),
+        rounded(F.sum(F.greatest(-gap, F.lit(0.0))), 3).alias("overdrawn"),
+    )
+
+
+def corrections(reports: DataFrame) -> DataFrame:
+    """Per state and year, how the standing reports differ from the ones first filed for their slots.
+
+    A slot is ``corrected`` if its allocation or offtake differs, and ``cleared`` if it no longer shows its
+    over-withdrawal. ``offtake_change`` adds up the differences between finite offtakes.
+    """
+    first = F.min(F.struct(*FILING_ORDER, *AMOUNTS)).alias("first")
+    slots = standing_rows(reports, AMOUNTS, first, F.count("*").alias("versions"))
+    unchanged = F.expr("allocation <=> first.allocation AND offtake <=> first.offtake")
+    change = F.coalesce(if_finite(F.col("offtake") - F.col("first.offtake")), F.lit(0.0))
+    return slots.groupBy("state", derived_year("month").alias("year")).agg(
+        F.count("*").alias("slots"),
+        F.count_if(F.col("versions") > 1).alias("refiled"),
+        F.count_if(~unchanged).alias("corrected"),
+        F.count_if(overdrawn("first.allocation", "first.offtake") & ~overdrawn()).alias("cleared"),
+        rounded(F.sum(change), 3).alias("offtake_change"),
+    )
+
+
+def with_peer_deviation(slots: DataFrame) -> DataFrame:
+    """Add how many standard ``deviations`` a slot's offtake share lies from the mean of its state in that month."""
+    peers = slots.groupBy("state", "month").agg(
+        F.count("*").alias("peers"), F.avg("offtake_pct").alias("peer_mean"), F.stddev("offtake_pct").alias("spread")
+    )
+    deviations = if_finite(F.try_divide(F.col("offtake_pct") - F.col("peer_mean"), F.col("spread")))
+    return join_lookup(slots, peers, ["state", "month"]).withColumn("deviations", deviations).drop("spread")
+
+
 def usual_leakage(usable: DataFrame) -> DataFrame:
     """The approximate 5th, 50th and 95th percentile of leakage per state, commodity and year."""
     named = with_trimmed(usable.dropna(subset=["state", "commodity"]), "state", "commodity")

@@ -38,6 +38,9 @@ SHOWN_COLUMNS = ("record_id", "state", "district", "month", "anomaly_score", "is
 # text is always a valid folder name.
 STATE_BUCKETS = 16
 
+# The state on which the drill-down opens unless another is chosen.
+DEFAULT_STATE = "Velmara Plains"
+
 NO_FORECAST = "There is no forecast to show: no usable report lies after the training months."
 NO_MAP = "No state matches a region of the map; see the job unmapped_states."
 
@@ -111,7 +114,7 @@ def state_drilldown(
     spark: SparkSession,
     data_dir: str,
     *,
-    state: str = "Velmara Plains",
+    state: str = DEFAULT_STATE,
     models: str | None = None,
     output: str | None = None,
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SEED, SLOT
 from rationlens.operators import leakage, patterns, series
-from rationlens.operators.panel import is_usable, standing_amounts, standing_rows, with_ratios
+from rationlens.operators.panel import is_usable, standing_amounts, standing_rows, standing_usable_rows, with_ratios
 from rationlens.plans.inputs import usable_reports
+from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import read_panel
 
 
@@ -53,6 +54,25 @@ def pattern_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("share_of_finding", F.expr("records / sum(records) OVER (PARTITION BY fraud_type)"))
 
 
+def tonnes_at_stake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each pattern of misuse in tonnes, per state and year, to show where an audit could recover most."""
+    return leakage.tonnes_by_pattern(standing_amounts(read_panel(spark, data_dir)))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each state's figures were changed after filing, and how many over-withdrawals vanished that way."""
+    return leakage.corrections(read_panel(spark, data_dir))
+
+
+def peer_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
+    """Find the reports whose offtake share is far from that of their state in the same month.
+
+    A shortage or a flood moves a whole state. Unlike the anomaly score, this does not hold it against a district.
+    """
+    slots = materialize(standing_usable_rows(read_panel(spark, data_dir)).select(*SLOT, "offtake_pct"), "shares")
+    return leakage.with_peer_deviation(slots).where(F.abs("deviations") > deviations)
+
+
 def inject_anomalies(
     spark: SparkSession, data_dir: str, *, rate: float = patterns.FRAUD_RATE, seed: int = SEED
 ) -> DataFrame:

@@ -73,3 +73,34 @@ SELECT fraud_type, pattern, count(*) AS records,
     count(*) / sum(count(*)) OVER (PARTITION BY fraud_type) AS share_of_finding
 FROM patterns WHERE fraud_type IS NOT NULL GROUP BY fraud_type, pattern
 """
+
+TONNES_AT_STAKE = f"""
+WITH {STANDING}, {_PATTERNS}
+SELECT state, {YEAR} AS year, pattern, count(*) AS records,
+    {rounded("sum(greatest(allocation - offtake, 0))", 3)} AS undrawn,
+    {rounded("sum(greatest(offtake - allocation, 0))", 3)} AS overdrawn
+FROM standing JOIN (SELECT record_id, pattern FROM patterns) USING (record_id)
+WHERE pattern NOT IN ('none', 'unknown') GROUP BY 1, 2, 3
+"""
+
+CORRECTION_IMPACT = f"""
+WITH {STANDING}, {usable("slotted")},
+originals AS (
+    SELECT * FROM ratios
+    QUALIFY row_number() OVER (PARTITION BY state, district, commodity, month ORDER BY reported_at, record_id) = 1
+),
+latest AS (SELECT ratios.*, versions FROM ratios JOIN standing USING (record_id))
+SELECT state, {YEAR} AS year, count(*) AS slots, count(*) FILTER (versions > 1) AS refiled,
+    count(*) FILTER (l.allocation IS DISTINCT FROM o.allocation OR l.offtake IS DISTINCT FROM o.offtake) AS corrected,
+    count(*) FILTER (o.over_withdrawal > l.over_withdrawal) AS cleared,
+    {rounded("sum(if(isfinite(l.offtake - o.offtake), l.offtake - o.offtake, 0))", 3)} AS offtake_change
+FROM latest l JOIN originals o USING (state, district, commodity, month) GROUP BY 1, 2
+"""
+
+PEER_OUTLIERS = f"""
+WITH {STANDING}, {usable("standing")}
+SELECT state, district, commodity, month, offtake_pct, count(*) OVER alike AS peers,
+    avg(offtake_pct) OVER alike AS peer_mean,
+    (offtake_pct - peer_mean) / nullif(stddev_samp(offtake_pct) OVER alike, 0) AS deviations
+FROM usable WINDOW alike AS (PARTITION BY state, month) QUALIFY abs(deviations) > 3
+"""

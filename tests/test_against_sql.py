@@ -55,6 +55,9 @@ STATEMENTS = {
     leakage.missing_months: leakage_sql.MISSING_MONTHS,
     leakage.classify_offtake_pattern: leakage_sql.OFFTAKE_PATTERNS,
     leakage.pattern_label_agreement: leakage_sql.PATTERN_LABEL_AGREEMENT,
+    leakage.tonnes_at_stake: leakage_sql.TONNES_AT_STAKE,
+    leakage.correction_impact: leakage_sql.CORRECTION_IMPACT,
+    leakage.peer_outliers: leakage_sql.PEER_OUTLIERS,
     scoring.forecast_table: scoring_sql.HELD_OUT_FORECAST,
     scoring.backfill_scores_by_year: scoring_sql.BACKFILLED_YEARS,
     scoring.flag_anomalies: scoring_sql.ANOMALIES,
