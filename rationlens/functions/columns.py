@@ -18,7 +18,8 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark copies the definition of a column into every filter that mentions it. A filter on a score that is built
     on distances that are built on ratios then repeats each ratio dozens of times, in a method too long for the
     JVM to compile. Passing the new columns through a one-element ``inline`` makes them plain inputs of what
-    follows. It adds no rows and no shuffle, and filters on the other columns still reach the scan.
+    follows, and starts a new generated method. It adds no rows and no shuffle, and filters on the other columns
+    still reach the scan.
     """
     names = ", ".join(f"`{name}`" for name in columns)
     return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -53,9 +53,14 @@ def double_literal(value: float) -> str:
     return f"{float(value)!r}D" if abs(value) < INFINITY else f"double('{value}')"
 
 
-def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
-    """The squared Euclidean distance between two points whose coordinates are given as SQL expressions."""
-    gaps = [f"({a} - {b})" for a, b in zip(left, right, strict=True)]
+def never_null(sql: str) -> Column:
+    """An SQL expression as a double with NaN for null, so that the code generated from it needs no null checks."""
+    return F.expr(f"coalesce(double({sql}), double('NaN'))")
+
+
+def squared_distance(left: Sequence[str], right: Sequence[str | float]) -> Column:
+    """The squared Euclidean distance between two points whose coordinates are SQL expressions or numbers."""
+    gaps = [f"({a} - {b if isinstance(b, str) else double_literal(b)})" for a, b in zip(left, right, strict=True)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 

@@ -16,7 +16,7 @@ from rationlens.functions.numbers import double_literal
 from rationlens.models.condensing import condense
 from rationlens.models.scaling import FeatureSummary, Scaling, scaled_name, summarize_features
 from rationlens.models.vectors import VECTOR, training_vectors, with_vector
-from rationlens.operators.distances import Point, by_cluster, cluster_means, with_nearest, with_squared_distances
+from rationlens.operators.distances import by_cluster, cluster_means, with_nearest, with_squared_distances
 from rationlens.operators.silhouette import Silhouette, silhouettes
 from rationlens.session import run_concurrently
 from rationlens.sources.scratch import cached, materialize
@@ -46,7 +46,7 @@ class Clusterer:
     """
 
     scaling: Scaling
-    centers: Mapping[int, Point]
+    centers: Mapping[int, Sequence[float]]
     splits: BisectingKMeansModel | None = None
 
     @classmethod

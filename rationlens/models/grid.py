@@ -48,9 +48,9 @@ class Grid:
 
     def cells(self, rows: DataFrame) -> DataFrame:
         """One row per occupied ``cell``, with its bins, its number of ``records`` and their mean ``offtake``."""
-        bins = [count_below(points, predictor) for predictor, points in self.cuts.items()]
-        binned = with_computed(rows, dict(zip(self.columns, bins, strict=True)))
-        cells = binned.groupBy(self.columns).agg(F.count("*").alias("records"), F.avg("offtake").alias("offtake"))
+        for column, (predictor, points) in zip(self.columns, self.cuts.items(), strict=True):
+            rows = with_computed(rows, {column: count_below(points, predictor)})
+        cells = rows.groupBy(self.columns).agg(F.count("*").alias("records"), F.avg("offtake").alias("offtake"))
         return cells.withColumn("cell", sum(F.col(name) * BINS**place for place, name in enumerate(self.columns)))
 
 

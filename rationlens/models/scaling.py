@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES
-from rationlens.functions.columns import with_computed
-from rationlens.functions.numbers import double_literal
+from rationlens.functions.numbers import double_literal, never_null
 
 
 def scaled_name(feature: str) -> str:
@@ -28,10 +27,10 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the scaled features, under the names in ``columns``."""
         scaled = {
-            scaled_name(feature): F.expr(f"`{feature}` / {double_literal(divisor)}" if divisor else "0D")
+            scaled_name(feature): never_null(f"`{feature}` / {double_literal(divisor)}" if divisor else "0D")
             for feature, divisor in self.divisors.items()
         }
-        return with_computed(rows, scaled)
+        return rows.withColumns(scaled)
 
 
 @dataclass(frozen=True)

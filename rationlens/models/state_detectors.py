@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, SEED
-from rationlens.functions.columns import with_computed
 from rationlens.functions.draws import keyed_uniform
-from rationlens.functions.numbers import squared_distance
+from rationlens.functions.numbers import never_null, squared_distance
 from rationlens.models.clustering import CLUSTERS, ITERATIONS
 from rationlens.models.condensing import condense
 from rationlens.models.scaling import fitted_divisor, scaled_name
-from rationlens.operators.distances import with_nearest
+from rationlens.operators.distances import with_nearest, with_squared_distances
 from rationlens.operators.joins import join_lookup, measured_bytes
 from rationlens.operators.ranking import top_per_group
 from rationlens.sources.scratch import materialize
@@ -23,9 +22,6 @@ from rationlens.sources.scratch import materialize
 # A state needs this many usable reports to get a detector.
 FEWEST_REPORTS = 100
 
-# Distances are added this many at a time, which keeps each generated method short enough for the JVM to compile.
-_CENTERS_PER_STEP = 3
-
 _COORDINATES = [scaled_name(feature) for feature in FEATURES]
 
 
@@ -66,25 +62,20 @@ def _divided(value: str, index: int) -> str:
 
 
 def _with_scaled(rows: DataFrame) -> DataFrame:
-    scaled = {scaled_name(feature): F.expr(_divided(feature, index)) for index, feature in enumerate(FEATURES)}
-    return with_computed(rows, scaled)
+    scaled = {scaled_name(feature): never_null(_divided(feature, index)) for index, feature in enumerate(FEATURES)}
+    return rows.withColumns(scaled)
 
 
 def _with_cluster(points: DataFrame, centers: DataFrame, clusters: int, size: int) -> DataFrame:
     """The centres are unpacked into plain columns before the join: once per state rather than once per report."""
-    names = [[f"_center_{cluster}_{index}" for index in range(len(FEATURES))] for cluster in range(clusters)]
+    columns = {no: [f"_center_{no}_{index}" for index in range(len(FEATURES))] for no in range(clusters)}
     unpacked = [
-        f"coalesce(centers[{cluster}][{index}], 0D) AS {name}"
-        for cluster, center in enumerate(names)
-        for index, name in enumerate(center)
+        f"coalesce(centers[{no}][{index}], 0D) AS {name}" for no in columns for index, name in enumerate(columns[no])
     ]
-    points = join_lookup(points, centers.selectExpr("state", *unpacked), ["state"], lookup_bytes=size)
-    distances = {cluster: f"_to_center_{cluster}" for cluster in range(clusters)}
-    for start in range(0, clusters, _CENTERS_PER_STEP):
-        step = range(start, min(start + _CENTERS_PER_STEP, clusters))
-        points = with_computed(points, {distances[no]: squared_distance(_COORDINATES, names[no]) for no in step})
-        points = points.drop(*[name for no in step for name in names[no]])
-    return with_nearest(points, distances)
+    joined = join_lookup(points, centers.selectExpr("state", *unpacked), ["state"], lookup_bytes=size)
+    distances = {no: f"_to_center_{no}" for no in columns}
+    measured = with_squared_distances(joined, _COORDINATES, {distances[no]: columns[no] for no in columns})
+    return with_nearest(measured.select(*points.columns, *distances.values()), distances)
 
 
 def _origins(scalings: DataFrame) -> DataFrame:

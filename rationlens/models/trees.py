@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.functions.columns import with_computed
-from rationlens.functions.numbers import double_literal
+from rationlens.functions.numbers import double_literal, never_null
 
 # Trees are evaluated about this many nodes at a time, which keeps each generated method short enough for the JVM
 # to compile.
@@ -55,9 +55,8 @@ def nodes_of(model: GBTRegressionModel | RandomForestRegressionModel, features:
 def with_leaf_sum(rows: DataFrame, nodes: Sequence[TreeNode], name: str) -> DataFrame:
     """Add the weighted sum of the leaves that each row reaches, one in every tree."""
     features = sorted({node.feature for node in nodes if node.feature})
-    # As doubles that are never null, the features need no cast and no check at each of hundreds of splits.
-    inputs = {f"_{feature}": F.expr(f"coalesce(double(`{feature}`), double('NaN'))") for feature in features}
-    rows = with_computed(rows, {**inputs, name: F.lit(0.0)})
+    inputs = {f"_{feature}": never_null(f"`{feature}`") for feature in features}
+    rows = rows.withColumns({**inputs, name: F.lit(0.0)})
     for trees in _steps(nodes):
         rows = with_computed(rows, {name: F.expr(" + ".join([name, *trees]))})
     return rows.drop(*inputs)

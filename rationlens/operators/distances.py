@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rationlens.functions.columns import with_computed
-from rationlens.functions.numbers import double_literal, squared_distance
+from rationlens.functions.numbers import squared_distance
 from rationlens.sources.tables import collect_bounded
 
-Point = Sequence[float]
+# A coordinate is a number or an SQL expression.
+Point = Sequence[float | str]
 
 # Distances are added this many at a time, which keeps each generated method short enough for the JVM to compile.
 POINTS_PER_STEP = 6
@@ -19,13 +20,10 @@ MAX_CLUSTERS = 1_000
 
 def with_squared_distances(rows: DataFrame, coordinates: Sequence[str], points: Mapping[str, Point]) -> DataFrame:
     """Add one column per point, under its name, with the row's squared Euclidean distance to it."""
-    distances = [
-        (name, squared_distance(coordinates, [double_literal(value) for value in point]))
-        for name, point in points.items()
-    ]
-    for start in range(0, len(distances), POINTS_PER_STEP):
-        rows = with_computed(rows, dict(distances[start : start + POINTS_PER_STEP]))
-    return rows
+    distances = [(name, squared_distance(coordinates, point)) for name, point in points.items()]
+    while len(distances) > POINTS_PER_STEP:
+        rows, distances = with_computed(rows, dict(distances[:POINTS_PER_STEP])), distances[POINTS_PER_STEP:]
+    return rows.withColumns(dict(distances))
 
 
 def with_nearest(rows: DataFrame, squared_distances: Mapping[int, str]) -> DataFrame:

@@ -12,5 +12,9 @@ def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataF
 
 
 def sample_size(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Draw exactly ``size`` rows without replacement, or all if there are fewer. No task holds more than that."""
+    """Draw exactly ``size`` rows without replacement, or all if there are fewer.
+
+    No task holds more than that, provided that this is the last step: computing further columns on the sample can
+    make Spark sort all rows instead.
+    """
     return rows.orderBy(keyed_uniform("record_id", seed, "sample_size"), "record_id").limit(size)

@@ -106,8 +106,8 @@ def report_sample(
     spark: SparkSession, data_dir: str, *, models: str | None = None, size: int = 5_000, seed: int = SEED
 ) -> DataFrame:
     """Draw a repeatable sample of scored reports that is small enough to browse."""
-    scored = load_clusterer(spark, models or data_dir).score(sample_size(usable_reports(spark, data_dir), size, seed))
-    return with_trimmed(scored, "state").select("record_id", "state", "district", "month", "anomaly_score")
+    scored = with_trimmed(scored_reports(spark, data_dir, models), "state")
+    return sample_size(scored.select("record_id", "state", "district", "month", "anomaly_score"), size, seed)
 
 
 def state_drilldown(

@@ -81,7 +81,10 @@ def score_new_uploads(
     arrivals = uploads.groupBy("file_id").agg(F.max("uploaded_at").alias("arrived_at"))
     backlog = materialize(arrivals.join(log.read(SCORED_FILES), "file_id", "left_anti"), "backlog")
     for new_files in _spans_of_arrival(backlog, runs):
-        lines = distinct_lines(join_lookup(uploads, new_files.select("file_id"), ["file_id"]))
+        # The range of ids lets the scan skip the text of the files that were scored long ago.
+        lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
+        nearby = uploads.where(F.col("file_id").between(lowest, highest))
+        lines = distinct_lines(join_lookup(nearby, new_files.select("file_id"), ["file_id"]))
         flagged = flag_above(clusterer.score(usable_rows(accepted_lines(parse_lines(lines)))), threshold)
         results = forecaster.predict(flagged).select(*LINE, *RESULT_COLUMNS[1:])
         log.commit({SCORED_LINES: results, SCORED_FILES: new_files})

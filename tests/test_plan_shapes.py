@@ -1,10 +1,18 @@
 """What makes the jobs fast on a large cluster, and cannot be seen in their results."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from rationlens.domain import PREDICTORS
+from rationlens.models.grid import fit_grid
+from rationlens.models.state_detectors import score_per_state
+from rationlens.models.trees import TreeNode
+from rationlens.operators.uploads import parse_lines
 from rationlens.plans import dashboard, leakage, panel, scoring
+from rationlens.plans.inputs import served_models, usable_reports
+from rationlens.sources.tables import read_table, small_table
 
 
 @pytest.fixture
@@ -53,11 +61,33 @@ def test_a_hot_key_is_reduced_before_the_shuffle(plan, job, reducer):
     assert operators.index(reducer) < operators.index("Exchange")
 
 
-@pytest.mark.parametrize("job", [scoring.explain_anomalies, dashboard.forecast_vs_actual])
-def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_data, capsys, job):
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_data, capsys):
+    """The JVM only ever interprets a method of more than 8000 bytes, which is slower by an order of magnitude."""
+    usable = usable_reports(spark, small_data)
+    clusterer, forecaster = served_models(spark, small_data)
+    many_centers = {no: [no + index / 10 for index in range(9)] for no in range(12)}
+    full_trees = [
+        TreeNode(tree, no, PREDICTORS[no % 4] if no < 32 else None, tree + no / 64, no / 7, 0.1)
+        for tree in range(20)
+        for no in range(1, 64)
+    ]
+    detectors = small_table(
+        spark,
+        [("Halvenor", [1.0] * 9, list(many_centers.values())[:6])],
+        "state string, divisors array<double>, centers array<array<double>>",
+    )
+    plans = {
+        "explained": clusterer.explain(clusterer.score(usable)),
+        "results": forecaster.predict(replace(clusterer, centers=many_centers).score(usable)),
+        "forecast": replace(forecaster, nodes=full_trees).predict(usable),
+        "grid": fit_grid(usable).cells(usable),
+        "per state": score_per_state(usable, detectors),
+        "uploads": parse_lines(read_table(spark, small_data, "panel_uploads")),
+    }
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        job(spark, small_data).explain("codegen")
+        for name, rows in plans.items():
+            rows.explain("codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000, name
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
