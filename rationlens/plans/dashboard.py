@@ -120,8 +120,7 @@ def state_drilldown(
 ) -> DataFrame:
     """Store the final results of all states, and fetch the reports of one state (or 'All') from what is stored."""
     results = _trimmed_results(spark, data_dir, models).withColumn("state_bucket", _state_bucket("state"))
-    arranged = results.hint("rebalance", "state_bucket")
-    stored = replace_table(arranged, output or scratch_path(spark, "results_by_state"), partition_by="state_bucket")
+    stored = replace_table(results, output or scratch_path(spark, "results_by_state"), partition_by="state_bucket")
     return reports_of_state(stored, state)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import AMOUNTS, FILING_ORDER, TRAINING_CUTOFF
+from rationlens.domain import AMOUNTS, FIGURES, FILING_ORDER, TRAINING_CUTOFF
 from rationlens.functions.numbers import all_finite
 from rationlens.functions.ratios import overdrawn
 from rationlens.models.threshold import stored_threshold
@@ -14,6 +14,8 @@ from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.sources.scratch import scratch_path
 from rationlens.streaming.runner import BATCHES, open_stream, run_into_table
 
+_SCORING_COLUMNS = (*FILING_ORDER, "state", "district", "month", *FIGURES)
+
 
 def stream_anomaly_alerts(
     spark: SparkSession,
@@ -34,7 +36,8 @@ def stream_anomaly_alerts(
     history, _ = split_by_month(usable_reports(spark, data_dir), cutoff)
     threshold = stored_threshold(clusterer.score(history), f"{root}/threshold.json")
 
-    scored = clusterer.score(usable_rows(open_stream(spark, data_dir, "monthly_panel", root, batches)))
+    reports = open_stream(spark, data_dir, "monthly_panel", _SCORING_COLUMNS, root, batches)
+    scored = clusterer.score(usable_rows(reports))
     alerts = forecaster.predict(flag_above(scored, threshold).where("is_anomaly = 1")).select(
         "record_id", "state", "district", "month", "cluster", "prediction", "anomaly_score"
     )
@@ -46,7 +49,7 @@ def stream_over_withdrawal_windows(
 ) -> DataFrame:
     """Count each state's over-withdrawals in four-week windows of filing time, a new one starting every Monday."""
     root = root or scratch_path(spark, "window_stream")
-    reports = open_stream(spark, data_dir, "monthly_panel", root, batches)
+    reports = open_stream(spark, data_dir, "monthly_panel", ["state", "reported_at", *AMOUNTS], root, batches)
     sound = with_trimmed(reports.where(F.col("state").isNotNull() & all_finite(AMOUNTS)), "state")
     # Spark counts windows from a Thursday, 1 January 1970.
     four_weeks = F.window("reported_at", "28 days", "7 days", startTime="4 days")
@@ -72,9 +75,10 @@ def stream_district_risk(
 ) -> DataFrame:
     """Keep a live record of every district's risk, its forecast error and its latest report."""
     root = root or scratch_path(spark, "risk_stream")
-    reports = open_stream(spark, data_dir, "monthly_panel", root, batches).dropna(subset=["state", "district"])
+    reports = open_stream(spark, data_dir, "monthly_panel", _SCORING_COLUMNS, root, batches)
+    usable = usable_rows(reports.dropna(subset=["state", "district"]))
     clusterer, forecaster = served_models(spark, models or data_dir)
-    predicted = with_trimmed(forecaster.predict(clusterer.score(usable_rows(reports))), "state", "district")
+    predicted = with_trimmed(forecaster.predict(clusterer.score(usable)), "state", "district")
     latest = F.max(F.struct(*FILING_ORDER, "anomaly_score"))
     districts = predicted.groupBy("state", "district").agg(
         F.count("*").alias("records"),

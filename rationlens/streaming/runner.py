@@ -15,18 +15,21 @@ BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
 
-def open_stream(spark: SparkSession, data_dir: str, table: str, root: str, batches: int = BATCHES) -> DataFrame:
-    """Read a table as a stream, under its declared schema.
+def open_stream(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], root: str, batches: int = BATCHES
+) -> DataFrame:
+    """Read columns of a table as a stream, under its declared schema.
 
     A table that is a folder is watched where it lies, so files added to it arrive as new batches. A table that is
     a single file is cut into pieces under ``root``, once, because a file source never splits a file over batches.
     """
     folder = table_path(data_dir, table)
     if not files.is_folder(spark, folder):
-        folder = _cut_into_files(read_table(spark, data_dir, table), root, batches)
+        folder = _cut_into_files(read_table(spark, data_dir, table).select(*columns), root, batches)
     arrived = sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
     files_per_batch = min(math.ceil(arrived / batches) or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*columns)
 
 
 def run_batches(

@@ -40,7 +40,8 @@ def stream_standing_totals(
 ) -> DataFrame:
     """Keep each state's monthly totals up to date while late reports and corrections replace earlier figures."""
     root = root or scratch_path(spark, "totals_stream")
-    log = run_batches(open_stream(spark, data_dir, "monthly_panel", root, batches), root, interval, _update_totals)
+    reports = open_stream(spark, data_dir, "monthly_panel", [*SLOT, *FILING_ORDER, *AMOUNTS], root, batches)
+    log = run_batches(reports, root, interval, _update_totals)
     sums = [rounded(F.col(name).cast("double") + F.col(f"oversize_{name}"), 3).alias(name) for name in AMOUNTS]
     return log.read(TOTALS).select(*TOTAL_KEY, "slots", "counted_slots", *sums)
 

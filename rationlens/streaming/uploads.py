@@ -30,7 +30,8 @@ def stream_ingest_uploads(
     rather than in executors' memory.
     """
     root = root or scratch_path(spark, "upload_stream")
-    log = run_batches(open_stream(spark, data_dir, "panel_uploads", root, batches), root, interval, _ingest)
+    deliveries = open_stream(spark, data_dir, "panel_uploads", [*LINE, "line_text"], root, batches)
+    log = run_batches(deliveries, root, interval, _ingest)
     return status_tally(log.read(SEEN))
 
 
