@@ -156,6 +156,13 @@ def score_with_each(rows: DataFrame, clusterers: Mapping[str, Clusterer]) -> Dat
     return rows
 
 
+def compare_costs(rows: DataFrame, clusterers: Mapping[Name, Clusterer]) -> dict[Name, float | None]:
+    """Each clusterer's sum of squared scores over the rows, from one pass; None without rows."""
+    labelled = {f"model{index}": clusterer for index, clusterer in enumerate(clusterers.values())}
+    costs = score_with_each(rows, labelled).agg(*[F.sum(F.col(f"{label}_score") ** 2) for label in labelled])
+    return dict(zip(clusterers, costs.first(), strict=True))
+
+
 def compare_silhouettes(rows: DataFrame, clusterers: Mapping[Name, Clusterer]) -> dict[Name, Silhouette]:
     """Each clusterer's silhouette on the rows, in its own scaled units. Those that share a scaling share the passes."""
     found = {}

@@ -1,6 +1,6 @@
 """Condensing any number of scaled reports into weighted cells, for the early iterations of clustering.
 
-Reports that round to the same point of a lattice nearly always share their cluster, and a centre only needs their
+Reports that round to the same point of a lattice mostly share their cluster, and a centre only needs their
 number and their mean. So every report counts, but the dozens of passes that clustering takes run over the cells,
 which grow with the space that the reports take up and hardly with their number: six million reports fill about a
 hundred thousand cells. The reports themselves are neither shuffled nor cached.

@@ -64,18 +64,15 @@ def choose_cluster_count(
     candidates = {k: (KMEANS, k) for k in sorted(counts)}
     fitted = clustering.fit_under_scaling(usable, summary.scaling, candidates, seed)
 
-    scored = clustering.score_with_each(usable, {f"k{k}": clusterer for k, clusterer in fitted.items()})
     measurements = {
-        "costs": scored.agg(*[F.sum(F.col(f"k{k}_score") ** 2) for k in fitted]).first,
+        "costs": partial(clustering.compare_costs, usable, fitted),
         "silhouettes": partial(clustering.compare_silhouettes, usable, fitted),
     }
     costs, measured = run_concurrently(spark, measurements).values()
     silhouettes = {k: silhouette.value for k, silhouette in measured.items()}
     chosen = best(silhouettes, highest=True) or min(fitted)
     keep_model(spark, fitted[chosen], models)
-    rows = [
-        (k, summary.records, summary.total_cost, cost, silhouettes[k], k == chosen) for k, cost in zip(fitted, costs)
-    ]
+    rows = [(k, summary.records, summary.total_cost, costs[k], silhouettes[k], k == chosen) for k in fitted]
     return small_table(spark, rows, CLUSTER_COUNTS_SCHEMA)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, periods_after
-from rationlens.models.clustering import KMEANS, Clusterer, compare_silhouettes, fit_under_scaling
+from rationlens.models.clustering import KMEANS, Clusterer, compare_costs, fit_under_scaling
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
 from rationlens.models.store import keep_model, load_clusterer, load_forecaster
 from rationlens.operators.drift import MonthlyProfile, monthly_profile
@@ -49,8 +49,8 @@ FEWEST_REPORTS = 500
 FIRST_VERSION = "initial"
 
 REVIEWS_SCHEMA = (
-    "period int, first_month int, last_month int, drifted_feature string, psi double, served_silhouette double, "
-    "challenger_silhouette double, served_rmse double, challenger_rmse double, clusterer string, forecaster string, "
+    "period int, first_month int, last_month int, drifted_feature string, psi double, served_cost double, "
+    "challenger_cost double, served_rmse double, challenger_rmse double, clusterer string, forecaster string, "
     "threshold double, known_from int, known_until int"
 )
 RESULTS_SCHEMA = "period int, offtake double, prediction double, anomaly_score double, is_anomaly int"
@@ -62,8 +62,8 @@ class Findings:
 
     drifted_feature: str | None = None
     psi: float | None = None
-    served_silhouette: float | None = None
-    challenger_silhouette: float | None = None
+    served_cost: float | None = None
+    challenger_cost: float | None = None
     served_rmse: float | None = None
     challenger_rmse: float | None = None
 
@@ -194,26 +194,29 @@ class _Monitor:
     def hold_contest(
         self, period: int, findings: Findings, service: Service, clusterer: Clusterer, forecaster: Forecaster
     ) -> tuple[Findings, Service]:
-        """Judge the challengers against the models in service, and promote each one that is strictly better."""
+        """Judge the challengers against the models in service, and promote each one that is strictly better.
+
+        Clusterers are judged by their sum of squared scores. A silhouette would not do: it can stay high while all
+        reports move far from the centres, and so all get flagged.
+        """
         recent = self._recent(period)
         judging = self._reports_of(recent[-JUDGING_MONTHS:])
         served_clusterer, served_forecaster = self._models(service)
         trials = {
-            "clusterers": partial(compare_silhouettes, judging, {"served": served_clusterer, "challenger": clusterer}),
+            "clusterers": partial(compare_costs, judging, {"served": served_clusterer, "challenger": clusterer}),
             "forecasters": partial(compare_errors, judging, {"served": served_forecaster, "challenger": forecaster}),
         }
-        measured, (_, errors) = run_concurrently(self.spark, trials).values()
-        silhouettes = {name: silhouette.value for name, silhouette in measured.items()}
+        costs, (_, errors) = run_concurrently(self.spark, trials).values()
 
         version = f"month_{recent[-1]}"
         service = replace(service, known_from=recent[0], known_until=recent[-1])
-        if best(silhouettes, highest=True) == "challenger":
+        if best(costs, highest=False) == "challenger":
             keep_model(self.spark, clusterer, self._folder(version))
             service = replace(service, clusterer=version, threshold=self._threshold(clusterer, recent))
         if best(errors, highest=False) == "challenger":
             keep_model(self.spark, forecaster, self._folder(version))
             service = replace(service, forecaster=version)
-        return Findings(findings.drifted_feature, findings.psi, *silhouettes.values(), *errors.values()), service
+        return Findings(findings.drifted_feature, findings.psi, *costs.values(), *errors.values()), service
 
     def publish(self, service: Service) -> None:
         for model in self._models(service):

@@ -6,7 +6,7 @@ number. Two marker files take turns, so one is intact while the other is being w
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +46,18 @@ class BatchLog:
 
     def next_batch(self) -> int:
         """The number of batches committed so far."""
-        markers = [files.read_note(self.spark, self._marker(batch)) for batch in (0, 1)]
-        return max((marker["batch"] + 1 for marker in markers if marker), default=0)
+        return self._last_marker()["batch"] + 1
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables by name, for readers that do not know their columns and keys."""
+        described = self._last_marker()["tables"]
+        return {one["name"]: self.read(Table(one["name"], one["schema"], tuple(one["keys"]))) for one in described}
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Write the next batch to several tables, so that readers see all of it or none."""
         batch = self.next_batch()
         run_concurrently(self.spark, {table: partial(self._write, table, changes[table], batch) for table in changes})
-        files.write_note(self.spark, self._marker(batch), {"batch": batch})
+        files.write_note(self.spark, self._marker(batch), {"batch": batch, "tables": list(map(asdict, changes))})
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
@@ -79,6 +83,10 @@ class BatchLog:
         reader = self.spark.read.schema(f"{table.schema}, part bigint")
         return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
 
+    def _last_marker(self) -> dict:
+        markers = filter(None, (files.read_note(self.spark, self._marker(batch)) for batch in (0, 1)))
+        return max(markers, key=lambda marker: marker["batch"], default={"batch": -1, "tables": []})
+
     def _marker(self, batch: int) -> str:
         return f"{self.root}/committed_{'odd' if batch % 2 else 'even'}.json"
 

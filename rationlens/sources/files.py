@@ -21,12 +21,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of entries directly inside a folder, without those that Spark treats as hidden."""
+    file_system, visible = _locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(visible))
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -12,7 +12,7 @@ from rationlens.operators.flagging import flag_above
 from rationlens.operators.panel import split_by_month, usable_rows, with_trimmed
 from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.sources.scratch import scratch_path
-from rationlens.streaming.runner import BATCHES, open_stream, run_into_table
+from rationlens.streaming.runner import BATCHES, StreamRun
 
 _SCORING_COLUMNS = (*FILING_ORDER, "state", "district", "month", *FIGURES)
 
@@ -31,25 +31,25 @@ def stream_anomaly_alerts(
 
     The threshold is taken once, from the reports up to the cutoff. A correction does not withdraw an alert.
     """
-    root = root or scratch_path(spark, "alert_stream")
+    run = StreamRun(spark, root or scratch_path(spark, "alert_stream"), batches, interval)
     clusterer, forecaster = served_models(spark, models or data_dir)
     history, _ = split_by_month(usable_reports(spark, data_dir), cutoff)
-    threshold = stored_threshold(clusterer.score(history), f"{root}/threshold.json")
+    threshold = stored_threshold(clusterer.score(history), f"{run.root}/threshold.json")
 
-    reports = open_stream(spark, data_dir, "monthly_panel", _SCORING_COLUMNS, root, batches)
+    reports = run.open(data_dir, "monthly_panel", _SCORING_COLUMNS)
     scored = clusterer.score(usable_rows(reports))
     alerts = forecaster.predict(flag_above(scored, threshold).where("is_anomaly = 1")).select(
         "record_id", "state", "district", "month", "cluster", "prediction", "anomaly_score"
     )
-    return run_into_table(alerts, root, interval, "alerts")
+    return run.into_table(alerts, "alerts")
 
 
 def stream_over_withdrawal_windows(
     spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BATCHES, interval: str | None = None
 ) -> DataFrame:
     """Count each state's over-withdrawals in four-week windows of filing time, a new one starting every Monday."""
-    root = root or scratch_path(spark, "window_stream")
-    reports = open_stream(spark, data_dir, "monthly_panel", ["state", "reported_at", *AMOUNTS], root, batches)
+    run = StreamRun(spark, root or scratch_path(spark, "window_stream"), batches, interval)
+    reports = run.open(data_dir, "monthly_panel", ["state", "reported_at", *AMOUNTS])
     sound = with_trimmed(reports.where(F.col("state").isNotNull() & all_finite(AMOUNTS)), "state")
     # Spark counts windows from a Thursday, 1 January 1970.
     four_weeks = F.window("reported_at", "28 days", "7 days", startTime="4 days")
@@ -61,7 +61,7 @@ def stream_over_withdrawal_windows(
     dated = windows.select(
         "state", F.col("window.start").cast("date").alias("window_start"), "reports", "over_withdrawals", "excess"
     )
-    return run_into_table(dated, root, interval, "windows", ["state", "window_start"])
+    return run.into_table(dated, "windows", ["state", "window_start"])
 
 
 def stream_district_risk(
@@ -74,8 +74,8 @@ def stream_district_risk(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a live record of every district's risk, its forecast error and its latest report."""
-    root = root or scratch_path(spark, "risk_stream")
-    reports = open_stream(spark, data_dir, "monthly_panel", _SCORING_COLUMNS, root, batches)
+    run = StreamRun(spark, root or scratch_path(spark, "risk_stream"), batches, interval)
+    reports = run.open(data_dir, "monthly_panel", _SCORING_COLUMNS)
     usable = usable_rows(reports.dropna(subset=["state", "district"]))
     clusterer, forecaster = served_models(spark, models or data_dir)
     predicted = with_trimmed(forecaster.predict(clusterer.score(usable)), "state", "district")
@@ -88,4 +88,4 @@ def stream_district_risk(
         latest.record_id.alias("last_record_id"),
         latest.anomaly_score.alias("last_risk"),
     )
-    return run_into_table(districts, root, interval, "districts", ["state", "district"])
+    return run.into_table(districts, "districts", ["state", "district"])

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,67 +11,68 @@ from rationlens.sources import files
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.tables import SCHEMAS, read_table, table_path
 
-# What has arrived when a job starts is worked off in about this many batches, or more if they would be too large.
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
 
-def open_stream(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], root: str, batches: int = BATCHES
-) -> DataFrame:
-    """Read columns of a table as a stream, under its declared schema.
+@dataclass(frozen=True)
+class StreamRun:
+    """A stream that keeps its tables and its progress under ``root``.
 
-    A table that is a folder is watched where it lies, so files added to it arrive as new batches. A table that is
-    a single file is cut into pieces under ``root``, once, because a file source never splits a file over batches.
+    It works off what has arrived in about ``batches`` batches, or more if they would be too large, and returns. With
+    an ``interval`` such as '1 minute' it keeps running, and takes whatever has arrived that often.
     """
-    folder = table_path(data_dir, table)
-    if not files.is_folder(spark, folder):
-        folder = _cut_into_files(read_table(spark, data_dir, table).select(*columns), root, batches)
-    arrived = sum(not name.startswith(("_", ".")) for name in files.list_names(spark, folder))
-    files_per_batch = min(math.ceil(arrived / batches) or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*columns)
 
-
-def run_batches(
-    stream: DataFrame, root: str, interval: str | None, process: Callable[[DataFrame, BatchLog], None]
-) -> BatchLog:
-    """Have ``process`` commit each batch of new or changed rows to the log at ``root``, exactly once.
-
-    This returns when all that has arrived is processed. With an ``interval`` such as '1 minute' it goes on.
-    """
-
-    def process_once(rows: DataFrame, batch: int) -> None:
-        log = BatchLog(rows.sparkSession, root)
-        if batch >= log.next_batch():
-            process(rows, log)
-        else:
-            # The job stopped after committing this batch. Spark still has to run it again to rebuild its state.
-            rows.write.format("noop").mode("overwrite").save()
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process_once)
-    query = writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return BatchLog(stream.sparkSession, root)
-
-
-def run_into_table(
-    stream: DataFrame, root: str, interval: str | None, name: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Append a stream to a table, or with ``keys`` upsert the groups that each batch changes, and return the table."""
-    table = Table.holding(name, stream, keys)
-    return run_batches(stream, root, interval, lambda rows, log: log.commit({table: rows})).read(table)
-
-
-def _cut_into_files(rows: DataFrame, root: str, batches: int) -> str:
-    spark, folder, note = rows.sparkSession, f"{root}/arrivals", f"{root}/arrivals.json"
-    if not files.read_note(spark, note):
-        records = rows.count()
-        pieces = batches * task_count(spark, records // batches, fewest_per_task=25_000, most_per_task=2_000_000)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(records / pieces)).parquet(folder)
-        files.write_note(spark, note, {"records": records})
-    return folder
+    spark: SparkSession
+    root: str
+    batches: int = BATCHES
+    interval: str | None = None
+
+    def open(self, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
+        """Read columns of a table as a stream, under its declared schema.
+
+        A table that is a folder is watched where it lies, so files added to it arrive as new batches. A table that
+        is a single file is cut into pieces under ``root``, once, because Spark never splits a file over batches.
+        """
+        folder = table_path(data_dir, table)
+        if not files.is_folder(self.spark, folder):
+            folder = self._cut_into_files(read_table(self.spark, data_dir, table).select(*columns))
+        backlog = 0 if self.interval else files.count_data_files(self.spark, folder)
+        per_batch = min(math.ceil(backlog / self.batches), MOST_FILES_PER_BATCH) if backlog else MOST_FILES_PER_BATCH
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(folder).select(*columns)
+
+    def process(self, stream: DataFrame, commit: Callable[[DataFrame, BatchLog], None]) -> BatchLog:
+        """Have ``commit`` write each batch of new or changed rows to the log, exactly once, and return the log."""
+
+        def commit_once(rows: DataFrame, batch: int) -> None:
+            log = BatchLog(rows.sparkSession, self.root)
+            if batch >= log.next_batch():
+                commit(rows, log)
+            else:
+                # The job stopped after committing this batch. Spark still has to run it again to rebuild its state.
+                rows.write.format("noop").mode("overwrite").save()
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)
+        query = writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return BatchLog(self.spark, self.root)
+
+    def into_table(self, stream: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
+        """Append a stream to a table, or with ``keys`` upsert the groups that each batch changes; return the table."""
+        table = Table.holding(name, stream, keys)
+        return self.process(stream, lambda rows, log: log.commit({table: rows})).read(table)
+
+    def _cut_into_files(self, rows: DataFrame) -> str:
+        folder, note = f"{self.root}/arrivals", f"{self.root}/arrivals.json"
+        if not files.read_note(self.spark, note):
+            records = rows.count()
+            tasks = task_count(self.spark, records // self.batches, fewest_per_task=25_000, most_per_task=2_000_000)
+            per_file = math.ceil(records / (self.batches * tasks))
+            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
+            files.write_note(self.spark, note, {"records": records})
+        return folder

@@ -14,7 +14,7 @@ from rationlens.operators.dedupe import last_per_key
 from rationlens.operators.panel import standing_rows
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
-from rationlens.streaming.runner import BATCHES, open_stream, run_batches
+from rationlens.streaming.runner import BATCHES, StreamRun
 
 TOTAL_KEY = ("state", "month")
 
@@ -39,9 +39,9 @@ def stream_standing_totals(
     spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BATCHES, interval: str | None = None
 ) -> DataFrame:
     """Keep each state's monthly totals up to date while late reports and corrections replace earlier figures."""
-    root = root or scratch_path(spark, "totals_stream")
-    reports = open_stream(spark, data_dir, "monthly_panel", [*SLOT, *FILING_ORDER, *AMOUNTS], root, batches)
-    log = run_batches(reports, root, interval, _update_totals)
+    run = StreamRun(spark, root or scratch_path(spark, "totals_stream"), batches, interval)
+    reports = run.open(data_dir, "monthly_panel", [*SLOT, *FILING_ORDER, *AMOUNTS])
+    log = run.process(reports, _update_totals)
     sums = [rounded(F.col(name).cast("double") + F.col(f"oversize_{name}"), 3).alias(name) for name in AMOUNTS]
     return log.read(TOTALS).select(*TOTAL_KEY, "slots", "counted_slots", *sums)
 

@@ -14,7 +14,7 @@ from rationlens.operators.uploads import (
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
 from rationlens.sources.tables import REPORT_FIELDS, ddl
-from rationlens.streaming.runner import BATCHES, open_stream, run_batches
+from rationlens.streaming.runner import BATCHES, StreamRun
 
 ACCEPTED = Table("accepted", ddl({"file_id": "bigint", "line_no": "int", **REPORT_FIELDS, "hh_count": "double"}))
 QUARANTINE = Table("quarantine", "file_id bigint, line_no int, status string, field_name string, line_text string")
@@ -29,9 +29,9 @@ def stream_ingest_uploads(
     A line may be delivered again at any later time, so every line is remembered, in the narrow table ``seen``
     rather than in executors' memory.
     """
-    root = root or scratch_path(spark, "upload_stream")
-    deliveries = open_stream(spark, data_dir, "panel_uploads", [*LINE, "line_text"], root, batches)
-    log = run_batches(deliveries, root, interval, _ingest)
+    run = StreamRun(spark, root or scratch_path(spark, "upload_stream"), batches, interval)
+    deliveries = run.open(data_dir, "panel_uploads", [*LINE, "line_text"])
+    log = run.process(deliveries, _ingest)
     return status_tally(log.read(SEEN))
 
 

@@ -40,8 +40,8 @@ def test_only_drift_leads_to_a_contest_and_only_a_better_model_is_promoted(revie
     assert calm.psi < 0.25 and calm.challenger_rmse is None and calm.clusterer == calm.forecaster == "initial"
     assert drifted.drifted_feature == "price_index" and drifted.psi > 0.25
     assert drifted.challenger_rmse < drifted.served_rmse and drifted.forecaster == "month_104"
-    assert (drifted.clusterer == "month_104") == (drifted.challenger_silhouette > drifted.served_silhouette)
-    assert unfinished.psi is None
+    assert drifted.challenger_cost < drifted.served_cost and drifted.clusterer == "month_104"
+    assert unfinished.psi is None and unfinished.anomalies < unfinished.records / 4
     assert (unfinished.clusterer, unfinished.forecaster) == (drifted.clusterer, drifted.forecaster)
 
 

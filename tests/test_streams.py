@@ -1,6 +1,8 @@
 """The streams give the batch answer whatever the order of arrival, and however often they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,7 +19,10 @@ from tests.test_against_sql import STATEMENTS
 
 
 def deliver(data_dir: str, table: str, name: str, rows: list) -> None:
-    write_file(Path(table_path(data_dir, table), f"{name}.parquet"), table, rows)
+    """Add a file to a table's folder. It stays hidden from a running stream until it is whole."""
+    hidden = Path(table_path(data_dir, table), f".{name}")
+    write_file(hidden, table, rows)
+    hidden.rename(hidden.with_name(f"{name}.parquet"))
 
 
 def shuffled_deliveries(folder: Path, table: str, rows: list) -> str:
@@ -56,8 +61,9 @@ def test_the_stream_of_uploads_stores_every_line_once(spark, tmp_path):
     run_with_stops(job, spark, data_dir, root)
     deliver(data_dir, "panel_uploads", "again", odd_uploads()[:20])
     assert_matches_sql(job(spark, data_dir, root=root), STATEMENTS[job], data_dir)
-    assert_matches_sql(BatchLog(spark, root).read(uploads.ACCEPTED), uploads_sql.ACCEPTED_LINES, data_dir)
-    assert_matches_sql(BatchLog(spark, root).read(uploads.QUARANTINE), uploads_sql.REJECTED_LINES, data_dir)
+    stored = BatchLog(spark, root).tables()
+    assert_matches_sql(stored["accepted"], uploads_sql.ACCEPTED_LINES, data_dir)
+    assert_matches_sql(stored["quarantine"], uploads_sql.REJECTED_LINES, data_dir)
 
 
 def test_a_corrected_figure_leaves_no_trace_in_the_totals(spark, tmp_path):
@@ -76,3 +82,26 @@ def test_later_arrivals_do_not_move_the_alert_threshold(spark, tmp_path):
     assert reports.stream_anomaly_alerts(spark, data_dir, root=root).isEmpty()
     deliver(data_dir, "monthly_panel", "late", numbered([report(offtake=50.0)] * 200, first=6))
     assert reports.stream_anomaly_alerts(spark, data_dir, root=root).count() == 200
+
+
+def test_a_running_stream_keeps_its_table_up_to_date_for_readers(spark, tmp_path):
+    data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
+    job, log = reports.stream_district_risk, BatchLog(spark, root)
+
+    def await_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while log.next_batch() < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        assert_matches_sql(log.tables()["districts"], STATEMENTS[job], data_dir)
+
+    deliver(data_dir, "monthly_panel", "first", odd_reports()[::2])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(job, spark, data_dir, root=root, interval="200 milliseconds")
+        try:
+            await_batches(1)
+            deliver(data_dir, "monthly_panel", "second", odd_reports()[1::2])
+            await_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
