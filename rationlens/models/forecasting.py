@@ -15,6 +15,7 @@ from rationlens.models.trees import TreeNode, nodes_of, with_leaf_sum
 from rationlens.models.vectors import VECTOR, training_vectors
 from rationlens.operators.evaluation import rmse
 from rationlens.session import run_concurrently
+from rationlens.sources.scratch import materialize
 
 Name = TypeVar("Name")
 
@@ -72,8 +73,10 @@ def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS
     grid = fit_grid(training)
     if grid is None:
         return ForecasterFits(0, {})
-    with training_vectors(grid.cells(training), grid.most_cells, grid.columns, ["offtake", "records"], "cell") as cells:
-        fits = {kind: partial(_fit_on_cells, kind, cells, grid, seed) for kind in kinds}
+    cells = materialize(grid.cells(training), "cells")
+    count = cells.count()
+    with training_vectors(cells, count, grid.columns, ["offtake", "records"], "cell") as vectors:
+        fits = {kind: partial(_fit_on_cells, kind, vectors, count, grid, seed) for kind in kinds}
         return ForecasterFits(grid.records, run_concurrently(training.sparkSession, fits))
 
 
@@ -87,14 +90,14 @@ def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> t
     return records, dict(zip(forecasters, errors, strict=True))
 
 
-def _fit_on_cells(kind: str, cells: DataFrame, grid: Grid, seed: int) -> Forecaster:
+def _fit_on_cells(kind: str, cells: DataFrame, count: int, grid: Grid, seed: int) -> Forecaster:
     """Fit on the bins of a grid, and restate the splits in plain units."""
     if kind == MEAN_OFFTAKE:
         return constant_forecaster(cells.agg(F.expr("sum(offtake * records) / sum(records)")).first()[0])
     if kind == BOOSTED_TREES:
         estimator = GBTRegressor(maxIter=TREES)
     else:
-        estimator = RandomForestRegressor(numTrees=TREES, bootstrap=grid.fewest_cells >= FEWEST_CELLS_TO_RESAMPLE)
+        estimator = RandomForestRegressor(numTrees=TREES, bootstrap=count >= FEWEST_CELLS_TO_RESAMPLE)
     estimator.setParams(
         featuresCol=VECTOR, labelCol="offtake", weightCol="records", maxDepth=DEPTH, maxBins=BINS, seed=seed
     )

@@ -8,7 +8,6 @@ by one weighted cell. Every report counts, but the hundred passes of boosting ru
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +32,6 @@ class Grid:
     def columns(self) -> list[str]:
         return [f"{predictor}_bin" for predictor in self.cuts]
 
-    @property
-    def fewest_cells(self) -> int:
-        """Every cut point is some row's value, so at least this many cells are occupied."""
-        return max(map(len, self.cuts.values()))
-
-    @property
-    def most_cells(self) -> int:
-        return min(self.records, prod(len(points) + 1 for points in self.cuts.values()))
-
     def upper_edge(self, predictor: str, last_bin: float) -> float:
         """The greatest value of a predictor whose bin is at most ``last_bin``."""
         return self.cuts[predictor][int(last_bin)]

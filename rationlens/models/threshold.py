@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+from rationlens.models.clustering import Clusterer
+from rationlens.models.store import keep_model, load_clusterer
 from rationlens.operators.flagging import score_threshold
 from rationlens.sources import files
 
 
-def stored_threshold(scored: DataFrame, path: str) -> float | None:
-    """The threshold stored at ``path``. Only if there is none yet is it taken from ``scored``, and stored."""
-    spark = scored.sparkSession
-    note = files.read_note(spark, path)
-    if note is None:
-        note = {"threshold": score_threshold(scored)}
-        files.write_note(spark, path, note)
-    return note["threshold"]
+def fixed_detector(history: DataFrame, models: str, folder: str) -> tuple[Clusterer, float | None]:
+    """The clusterer and the threshold that are stored in ``folder``.
+
+    Only the first call takes the clusterer from ``models`` and the threshold from its scores of the usable reports
+    in ``history``. They are stored together because a threshold means nothing for the scores of another model.
+    """
+    spark, path = history.sparkSession, f"{folder}/threshold.json"
+    if note := files.read_note(spark, path):
+        return load_clusterer(spark, folder), note["threshold"]
+    clusterer = load_clusterer(spark, models)
+    threshold = score_threshold(clusterer.score(history))
+    keep_model(spark, clusterer, folder)
+    files.write_note(spark, path, {"threshold": threshold})
+    return clusterer, threshold

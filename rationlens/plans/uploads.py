@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SLOT
-from rationlens.models.threshold import stored_threshold
+from rationlens.models.store import load_forecaster
+from rationlens.models.threshold import fixed_detector
 from rationlens.operators import merging
 from rationlens.operators.flagging import flag_above
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import usable_rows
 from rationlens.operators.partitioning import spread_over_cores
 from rationlens.operators.uploads import LINE, accepted_lines, distinct_lines, parse_lines, rejected_lines
-from rationlens.plans.inputs import served_models, usable_reports
+from rationlens.plans.inputs import usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
 from rationlens.sources.batch_log import BatchLog, Table
@@ -73,8 +74,8 @@ def score_new_uploads(
     most one of them. The threshold is taken from the panel once; uploads never move it.
     """
     output = output or scratch_path(spark, "upload_scores")
-    clusterer, forecaster = served_models(spark, models or data_dir)
-    threshold = stored_threshold(clusterer.score(usable_reports(spark, data_dir)), f"{output}/threshold.json")
+    clusterer, threshold = fixed_detector(usable_reports(spark, data_dir), models or data_dir, f"{output}/detector")
+    forecaster = load_forecaster(spark, models or data_dir)
     uploads = read_table(spark, data_dir, "panel_uploads")
     log = BatchLog(spark, output)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rationlens.domain import AMOUNTS, FIGURES, FILING_ORDER, TRAINING_CUTOFF
 from rationlens.functions.numbers import all_finite
 from rationlens.functions.ratios import overdrawn
-from rationlens.models.threshold import stored_threshold
+from rationlens.models.store import load_forecaster
+from rationlens.models.threshold import fixed_detector
 from rationlens.operators.evaluation import rmse
 from rationlens.operators.flagging import flag_above
 from rationlens.operators.panel import split_by_month, usable_rows, with_trimmed
@@ -32,9 +33,9 @@ def stream_anomaly_alerts(
     The threshold is taken once, from the reports up to the cutoff. A correction does not withdraw an alert.
     """
     run = StreamRun(spark, root or scratch_path(spark, "alert_stream"), batches, interval)
-    clusterer, forecaster = served_models(spark, models or data_dir)
     history, _ = split_by_month(usable_reports(spark, data_dir), cutoff)
-    threshold = stored_threshold(clusterer.score(history), f"{run.root}/threshold.json")
+    clusterer, threshold = fixed_detector(history, models or data_dir, f"{run.root}/detector")
+    forecaster = load_forecaster(spark, models or data_dir)
 
     reports = run.open(data_dir, "monthly_panel", _SCORING_COLUMNS)
     scored = clusterer.score(usable_rows(reports))

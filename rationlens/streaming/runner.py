@@ -47,11 +47,14 @@ class StreamRun:
 
         def commit_once(rows: DataFrame, batch: int) -> None:
             log = BatchLog(rows.sparkSession, self.root)
-            if batch >= log.next_batch():
+            expected = log.next_batch()
+            if batch == expected:
                 commit(rows, log)
-            else:
+            elif batch == expected - 1:
                 # The job stopped after committing this batch. Spark still has to run it again to rebuild its state.
                 rows.write.format("noop").mode("overwrite").save()
+            else:
+                raise RuntimeError(f"The stream at {self.root} is at batch {batch}, but its tables at {expected}.")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(commit_once)

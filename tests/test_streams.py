@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from rationlens.models.store import handed_clusterer, keep_model
 from rationlens.plans import uploads_sql
 from rationlens.sources.batch_log import BatchLog
 from rationlens.sources.tables import table_path
@@ -76,14 +78,21 @@ def test_a_corrected_figure_leaves_no_trace_in_the_totals(spark, tmp_path):
     assert_same_rows(corrected, [("Velmara Plains", 1, 2, 1, 10.0, 0.001)])
 
 
-def test_later_arrivals_do_not_move_the_alert_threshold(spark, tmp_path):
+def test_neither_later_arrivals_nor_a_new_model_change_what_raises_an_alert(spark, tmp_path):
     data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
     deliver(data_dir, "monthly_panel", "first", numbered([report()] * 5))
     assert reports.stream_anomaly_alerts(spark, data_dir, root=root).isEmpty()
-    deliver(data_dir, "monthly_panel", "late", numbered([report(offtake=50.0)] * 200, first=6))
+    keep_model(spark, handed_clusterer(spark, data_dir, "candidate"), data_dir)
+    deliver(data_dir, "monthly_panel", "late", numbered([report()] + [report(offtake=50.0)] * 200, first=6))
     assert reports.stream_anomaly_alerts(spark, data_dir, root=root).count() == 200
 
 
+def test_a_stream_refuses_tables_that_do_not_match_its_progress(spark, odd_data, tmp_path):
+    (tmp_path / "committed_odd.json").write_text('{"batch": 5}')
+    with pytest.raises(StreamingQueryException, match="is at batch 0, but its tables at 6"):
+        reports.stream_over_withdrawal_windows(spark, odd_data, root=str(tmp_path))
+
+
 def test_a_running_stream_keeps_its_table_up_to_date_for_readers(spark, tmp_path):
     data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
     job, log = reports.stream_district_risk, BatchLog(spark, root)
