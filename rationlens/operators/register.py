@@ -10,6 +10,7 @@ from rationlens.domain import LAST_MONTH
 from rationlens.functions.text import district_code
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import slotted_rows, with_trimmed
+from rationlens.sources.scratch import materialize
 
 
 def uniform_register(states: DataFrame, districts_per_state: int) -> DataFrame:
@@ -26,6 +27,7 @@ def coded_districts(register: DataFrame) -> DataFrame:
 
 def with_states_sharing(districts: DataFrame) -> DataFrame:
     """Add to ``coded_districts`` the number of states that use the same code."""
+    districts = materialize(districts, "districts")
     sharing = districts.groupBy("district").agg(F.count("*").alias("states_sharing"))
     return join_lookup(districts, sharing, ["district"])
 

@@ -2,5 +2,7 @@
 
 Each takes a session and the folder of the input tables, and returns a DataFrame. A job that stores something takes
 the place for it as a keyword argument; without one it writes to scratch space that lasts as long as the
-application. Beside a module, ``<module>_sql`` states the same results in plain SQL for DuckDB, to test against.
+application. ``models`` is always a models folder, as ``rationlens.models.store`` describes it.
+
+Beside a module, ``<module>_sql`` states the same results in plain SQL for DuckDB, to test against.
 """

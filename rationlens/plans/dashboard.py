@@ -142,10 +142,10 @@ def build_dashboard_tables(
     forecast: str | None = None,
     state: str = ALL_STATES,
 ) -> DataFrame:
-    """Write one table per dashboard section from the stored results and forecast, and return them all together.
+    """Write one table per dashboard section from the stored results and forecast, and return what they plot.
 
     ``results`` and ``forecast`` are where scoring and training stored them. Whichever is not given is first
-    computed with the current models and stored under ``output``.
+    computed with the models in service and stored under ``output``. With a ``state``, only its reports count.
     """
     output = output or scratch_path(spark, "dashboard")
 
@@ -170,30 +170,31 @@ def build_dashboard_tables(
     )
     _warn_if_empty(stored["forecast"], NO_FORECAST)
     _warn_if_empty(stored["map"], NO_MAP)
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("section"), "*") for name, rows in stored.items()])
+    return reduce(DataFrame.union, [_labelled_values(name, rows) for name, rows in stored.items()])
 
 
 def _sections(results: DataFrame, forecast: DataFrame, aliases: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's sections, each as rows of ``label`` and ``value``."""
+    """The dashboard's sections. The first column of each is what it labels its rows with, the second what it plots."""
     tiles = results.agg(*reports.headline_figures())
-    top = results.orderBy(*reports.highest_score_first()).limit(reports.TOP_REPORTS)
+    top = results.select("record_id", "anomaly_score", "state", "district", "month", "is_anomaly", "prediction")
     months = forecast.groupBy("month").agg(*reports.forecast_figures())
     districts = results.where("district IS NOT NULL").groupBy("district").agg(F.avg("anomaly_score").alias("avg_risk"))
-    sections = {
+    return {
         "kpi": tiles.unpivot([], tiles.columns, "tile", "figure"),
-        "top": top.select("record_id", "anomaly_score"),
-        "state": results.where("state IS NOT NULL").groupBy("state").sum("is_anomaly"),
+        "top": top.orderBy(*reports.highest_score_first()).limit(reports.TOP_REPORTS),
+        "state": results.where("state IS NOT NULL").groupBy("state").agg(F.sum("is_anomaly").alias("anomalies")),
         "actual": months.select("month", "mean_offtake"),
         "forecast": months.select("month", "mean_prediction"),
         "district": districts.orderBy(*reports.riskiest_district_first()).limit(reports.TOP_DISTRICTS),
-        "map": regions.region_risk(results, aliases, names).select("region_name", "avg_risk"),
-    }
-    return {
-        name: rows.toDF("label", "value").select(F.col("label").cast("string"), F.col("value").cast("double"))
-        for name, rows in sections.items()
+        "map": regions.region_risk(results, aliases, names).select("region_name", "avg_risk", "records"),
     }
 
 
+def _labelled_values(section: str, rows: DataFrame) -> DataFrame:
+    label, value, *_ = rows.columns
+    return rows.selectExpr(f"'{section}' AS section", f"string({label}) AS label", f"double({value}) AS value")
+
+
 def _trimmed_results(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
     return final_results(usable, *served_models(spark, models or data_dir))

@@ -38,8 +38,10 @@ def test_draws_depend_on_the_seed_but_not_on_the_order(spark, draw):
     assert drawn(panel_frame(spark, reports), 43) != original
 
 
-def test_the_training_sample_is_a_quarter_of_every_state_and_month(spark, medium_data):
-    usable, sample = scored_panel(medium_data), by_record(training_sample(spark, medium_data))
+@pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
+def test_the_training_sample_is_a_quarter_of_every_state_and_month(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    usable, sample = scored_panel(data_dir), by_record(training_sample(spark, data_dir))
     assert_frame_equal(sample, usable.loc[sample.index, sample.columns], check_dtype=False)
     assert_binomial(len(sample), len(usable), 0.25)
     for column in ("state", "month"):
