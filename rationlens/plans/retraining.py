@@ -17,7 +17,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import SEED, TRAINING_CUTOFF
+from rationlens.domain import FEATURES, SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, periods_after
 from rationlens.models.clustering import KMEANS, Clusterer, compare_costs, fit_under_scaling
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
@@ -30,7 +30,7 @@ from rationlens.plans.inputs import served_models, usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
 from rationlens.sources import files
-from rationlens.sources.scratch import scratch_path
+from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_partitions
 from rationlens.sources.tables import small_table
 
@@ -104,11 +104,12 @@ def retrain_on_drift(
 
     reviews = monitor.stored_reviews() or [monitor.take_into_service(models or data_dir, cutoff)]
     drift, drifted = monitor.watch(len(reviews), reviews[-1][1], psi_limit)
-    challengers = monitor.fit_challengers(drifted, reviews[-1][1])
+    contests = monitor.narrowed_to(drifted)
+    challengers = contests.fit_challengers(drifted, reviews[-1][1])
     for period, findings in drift.items():
         review = findings, reviews[-1][1]
         if period in challengers:
-            review = monitor.hold_contest(period, *review, *challengers[period])
+            review = contests.hold_contest(period, *review, *challengers[period])
         monitor.store_review(period, *review)
         reviews.append(review)
     _, latest = reviews[-1]
@@ -176,6 +177,14 @@ class _Monitor:
                 known = self._recent(period)
         return drift, drifted
 
+    def narrowed_to(self, periods: Sequence[int]) -> "_Monitor":
+        """The same steps on a copy of just what these periods' contests read, sorted so that each skips the rest."""
+        if not periods:
+            return self
+        months = range(self._recent(periods[0]).start, self._recent(periods[-1]).stop)
+        needed = self._reports_of(months).select("month", "hh_count", *FEATURES).sortWithinPartitions("month")
+        return replace(self, reports=materialize(needed, "recent_reports"))
+
     def fit_challengers(self, periods: Sequence[int], service: Service) -> dict[int, tuple[Clusterer, Forecaster]]:
         """Fit all contests' challengers side by side. They keep the served scaling, so all scores share their units."""
         served, _ = self._models(service)
