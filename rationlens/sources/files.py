@@ -36,16 +36,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a document of ``write_note``; None if it is missing or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)
