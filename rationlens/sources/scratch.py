@@ -37,6 +37,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, together with the number of rows, which is read from the files' footers."""
+    stored = materialize(rows, name)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for a block of actions. Lost blocks are recomputed from their lineage."""
