@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.llm.bpe import PACKED_ID, BpeTokenizer, decode_ids, encode_texts, tokenizer_file
+from rationlens.llm.embedding_dedup import near_duplicate_vectors
+from rationlens.llm.jaccard_join import similarity_classes
+from rationlens.llm.language import fit_language_identifier, identify_languages
 from rationlens.llm.packing import cut_into_pieces, pack_pieces
-from rationlens.llm.tables import read_corpus_table
+from rationlens.llm.tables import in_fold, read_corpus_table
+from rationlens.llm.toxicity import fit_toxicity, score_toxicity
+from rationlens.operators.partitioning import spread_over_cores
 
 BPE_FILE = "byte_bpe_50k.json"
 
@@ -13,7 +18,7 @@ BPE_FILE = "byte_bpe_50k.json"
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of its ids and decoded text."""
     tokenizer = BpeTokenizer.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer, packed=True)
+    encoded = encode_texts(_texts(spark, data_dir), tokenizer, packed=True)
     return decode_ids(encoded.select("doc_id", "ids"), tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
@@ -31,3 +36,34 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Where each piece of the documents goes. A checksum stands for its ids, which therefore are never shuffled."""
     pieces = cut_into_pieces(docs, BpeTokenizer.from_file(tokenizer_file(BPE_FILE, tokenizer_dir)))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw the labels of the held-out fifth."""
+    held_out = in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+    scored = score_toxicity(_texts(spark, data_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that never saw the held-out quarter."""
+    held_out = in_fold(2, 4)
+    identifier = fit_language_identifier(read_corpus_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_languages(_texts(spark, data_dir), identifier)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class and its number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector its component and its number of links, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))

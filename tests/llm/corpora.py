@@ -34,3 +34,15 @@ def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
 
 def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
+
+
+def classes_by_brute_force(ids: list, linked: list[list[bool]]) -> list[tuple]:
+    """Each row's id, its number of links to other rows, and the least id that it reaches."""
+    neighbours = [{other for other, link in enumerate(links) if link and other != row} for row, links in enumerate(linked)]
+    rows = []
+    for row, own_id in enumerate(ids):
+        reached, frontier = {row}, {row}
+        while frontier := set().union(*(neighbours[member] for member in frontier)) - reached:
+            reached |= frontier
+        rows.append((own_id, len(neighbours[row]), min(ids[member] for member in reached)))
+    return rows
