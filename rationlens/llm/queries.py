@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from rationlens.llm.bpe import PACKED_ID, BpeTokenizer, decode_ids, encode_texts, tokenizer_file
 from rationlens.llm.embedding_dedup import near_duplicate_vectors
+from rationlens.llm.graph_search import nearest_neighbours
 from rationlens.llm.jaccard_join import similarity_classes
 from rationlens.llm.language import fit_language_identifier, identify_languages
+from rationlens.llm.lattice import PieceModel
+from rationlens.llm.licenses import fit_license_scanner, scan_licenses
+from rationlens.llm.lm_scoring import fit_language_model, score_documents
 from rationlens.llm.packing import cut_into_pieces, pack_pieces
 from rationlens.llm.tables import in_fold, read_corpus_table
 from rationlens.llm.toxicity import fit_toxicity, score_toxicity
 from rationlens.operators.partitioning import spread_over_cores
 
 BPE_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
@@ -65,5 +70,25 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all vectors for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families and notices of every document."""
+    scanner = fit_license_scanner(read_corpus_table(spark, data_dir, "documents"))
+    return scan_licenses(_texts(spark, data_dir), scanner).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document by its subword lattice and by word counts, both learned without the held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out), PieceModel.from_file(tokenizer_file(PIECES_FILE, tokenizer_dir)))
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
