@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
-from rationlens.models.condensing import condense
 from rationlens.models.scaling import FeatureSummary, Scaling, scaled_name, summarize_features
 from rationlens.models.vectors import VECTOR, training_vectors, with_vector
 from rationlens.operators.distances import by_cluster, cluster_means, with_nearest, with_squared_distances
 from rationlens.operators.silhouette import Silhouette, silhouettes
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import cached, materialize
+from rationlens.sources.scratch import cached
 
 Name = TypeVar("Name")
 
@@ -30,10 +29,6 @@ CLUSTERER_KINDS = (KMEANS, BISECTING_KMEANS)
 CLUSTERS = 6
 ITERATIONS = 8
 
-# Cells are one scaled unit wide, or finer if there would not be this many for each cluster.
-CELL_WIDTHS = (1.0, 1 / 8, 1 / 4096)
-CELLS_PER_CLUSTER = 20
-
 # Naming the solver spares k-means a pass to choose one.
 _ESTIMATORS = {KMEANS: partial(KMeans, solver="row"), BISECTING_KMEANS: BisectingKMeans}
 
@@ -109,28 +104,18 @@ def fit_clusterers(
     """Fit the scaling on usable rows, and under it one clusterer of each kind."""
     summary = summarize_features(rows)
     candidates = {kind: (kind, clusters) for kind in kinds}
-    return ClustererFits(summary, fit_under_scaling(rows, summary.scaling, candidates, seed))
+    return ClustererFits(summary, fit_under_scaling(rows, summary.records, summary.scaling, candidates, seed))
 
 
 def fit_under_scaling(
-    rows: DataFrame, scaling: Scaling, candidates: Mapping[Name, tuple[str, int]], seed: int = SEED
+    rows: DataFrame, records: int, scaling: Scaling, candidates: Mapping[Name, tuple[str, int]], seed: int = SEED
 ) -> dict[Name, Clusterer]:
-    """Fit candidates, each a kind and a number of clusters, side by side on the same rows; none without rows.
-
-    The rows are read twice for all candidates together: to condense them into the cells on which the first
-    iterations run, and for the last iteration, which moves every centre to the exact mean of its rows.
-    """
-    points = scaling.apply(rows).select(scaling.columns)
-    for width in CELL_WIDTHS:
-        cells = materialize(condense(points, scaling.columns, width), "cells")
-        count = cells.count()
-        if not count:
-            return {}
-        if count >= CELLS_PER_CLUSTER * max(clusters for _, clusters in candidates.values()):
-            break
-    with training_vectors(cells, count, scaling.columns, ["records"], "cell") as vectors:
+    """Fit candidates, each a kind and a number of clusters, side by side on all ``records`` rows; none without rows."""
+    if not records:
+        return {}
+    with training_vectors(scaling.apply(rows), records, scaling.columns) as vectors:
         fits = {name: partial(_fit, vectors, scaling, *candidate, seed) for name, candidate in candidates.items()}
-        return _move_centers(points, run_concurrently(rows.sparkSession, fits))
+        return run_concurrently(rows.sparkSession, fits)
 
 
 def refine_centers(clusterer: Clusterer, rows: DataFrame, iterations: int = ITERATIONS) -> Clusterer:
@@ -139,7 +124,7 @@ def refine_centers(clusterer: Clusterer, rows: DataFrame, iterations: int = ITER
     refined = Clusterer(scaling, clusterer.centers)
     with cached(scaling.apply(rows).select(scaling.columns)) as points:
         for _ in range(iterations):
-            moved = _move_centers(points, {KMEANS: refined})[KMEANS]
+            moved = _move_centers(points, refined)
             if moved == refined:
                 break
             refined = moved
@@ -174,21 +159,12 @@ def compare_silhouettes(rows: DataFrame, clusterers: Mapping[Name, Clusterer]) -
     return found
 
 
-def _fit(cells: DataFrame, scaling: Scaling, kind: str, clusters: int, seed: int) -> Clusterer:
-    estimator = _ESTIMATORS[kind](
-        k=clusters, maxIter=ITERATIONS - 1, seed=seed, featuresCol=VECTOR, weightCol="records", predictionCol="cluster"
-    )
-    return Clusterer.from_mllib(estimator.fit(cells), scaling)
-
-
-def _move_centers(points: DataFrame, clusterers: Mapping[Name, Clusterer]) -> dict[Name, Clusterer]:
-    """One iteration for all clusterers over the scaled ``points``. A centre without rows stays where it is."""
-    labels = {name: f"_cluster_{index}" for index, name in enumerate(clusterers)}
-    labelled = points
-    for name, label in labels.items():
-        labelled = clusterers[name].score_scaled(labelled).withColumnRenamed("cluster", label)
-    means = cluster_means(labelled, points.columns, list(labels.values()))
-    return {
-        name: replace(clusterer, centers={**clusterer.centers, **{row.number: row.mean for row in means[labels[name]]}})
-        for name, clusterer in clusterers.items()
-    }
+def _fit(vectors: DataFrame, scaling: Scaling, kind: str, clusters: int, seed: int) -> Clusterer:
+    settings = {"maxIter": ITERATIONS, "seed": seed, "featuresCol": VECTOR, "predictionCol": "cluster"}
+    return Clusterer.from_mllib(_ESTIMATORS[kind](k=clusters, **settings).fit(vectors), scaling)
+
+
+def _move_centers(points: DataFrame, clusterer: Clusterer) -> Clusterer:
+    """One iteration over the scaled ``points``. A centre without rows stays where it is."""
+    means = cluster_means(clusterer.score_scaled(points), points.columns, ["cluster"])["cluster"]
+    return replace(clusterer, centers={**clusterer.centers, **{row.number: row.mean for row in means}})

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import PREDICTORS, SEED
-from rationlens.models.grid import BINS, Grid, fit_grid
-from rationlens.models.trees import TreeNode, nodes_of, with_leaf_sum
+from rationlens.models.grid import BINS, fit_grid
+from rationlens.models.node_table import read_nodes
+from rationlens.models.trees import TreeNode, by_tree, with_leaf_sum, with_leaf_sums
 from rationlens.models.vectors import VECTOR, training_vectors
 from rationlens.operators.evaluation import rmse
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import materialize
+from rationlens.sources.scratch import materialize_counted, scratch_path
 
 Name = TypeVar("Name")
 
@@ -32,8 +33,7 @@ GIVEN_TREES = "given_trees"
 TREES = 20
 DEPTH = 5
 
-# A forest's bootstrap draws whole cells. Of fewer than this it might draw none, and that tree would predict 0.
-FEWEST_CELLS_TO_RESAMPLE = 16
+EFFECTS = tuple(f"{predictor}_effect" for predictor in PREDICTORS)
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,23 @@ class Forecaster:
         """Add the predicted offtake, in place of any left by an earlier run."""
         return with_leaf_sum(rows, self.nodes, name)
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` and its parts: the ``baseline`` of the trees' roots, and each predictor's effect.
+
+        Every step down a tree credits the change in value to the predictor that was asked about.
+        """
+        trees = by_tree(self.nodes)
+
+        def parts(leaf: TreeNode) -> list[float]:
+            tree, effects, node = trees[leaf.tree_no], dict.fromkeys(PREDICTORS, 0.0), leaf
+            while (parent := tree.get(node.node_no // 2)) and parent.feature:
+                effects[parent.feature] += leaf.weight * (node.node_value - parent.node_value)
+                node = parent
+            return [leaf.weight * leaf.node_value, *effects.values()]
+
+        baseline = sum(tree[1].weight * tree[1].node_value for tree in trees.values())
+        return with_leaf_sums(rows, self.nodes, ["prediction", *EFFECTS], parts).withColumn("baseline", F.lit(baseline))
+
 
 @dataclass(frozen=True)
 class ForecasterFits:
@@ -67,17 +84,13 @@ def constant_forecaster(offtake: float) -> Forecaster:
 
 
 def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS, seed: int = SEED) -> ForecasterFits:
-    """Fit one forecaster of each kind on usable rows, side by side. The rows are read twice for all of them."""
-    if unknown := set(kinds) - {*FORECASTER_KINDS, MEAN_OFFTAKE}:
+    """Fit one forecaster of each kind on usable rows, side by side."""
+    fitters = {BOOSTED_TREES: _fit_boosted_trees, RANDOM_FOREST: _fit_forest, MEAN_OFFTAKE: _fit_mean}
+    if unknown := set(kinds) - set(fitters):
         raise ValueError(f"Unknown kinds of forecaster {sorted(unknown)}; choose from {FORECASTER_KINDS}.")
-    grid = fit_grid(training)
-    if grid is None:
-        return ForecasterFits(0, {})
-    cells = materialize(grid.cells(training), "cells")
-    count = cells.count()
-    with training_vectors(cells, count, grid.columns, ["offtake", "records"], "cell") as vectors:
-        fits = {kind: partial(_fit_on_cells, kind, vectors, count, grid, seed) for kind in kinds}
-        return ForecasterFits(grid.records, run_concurrently(training.sparkSession, fits))
+    records = training.count()
+    fits = {kind: partial(fitters[kind], training, records, seed) for kind in kinds if records}
+    return ForecasterFits(records, run_concurrently(training.sparkSession, fits))
 
 
 def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> tuple[int, dict[Name, float | None]]:
@@ -90,19 +103,31 @@ def compare_errors(rows: DataFrame, forecasters: Mapping[Name, Forecaster]) -> t
     return records, dict(zip(forecasters, errors, strict=True))
 
 
-def _fit_on_cells(kind: str, cells: DataFrame, count: int, grid: Grid, seed: int) -> Forecaster:
-    """Fit on the bins of a grid, and restate the splits in plain units."""
-    if kind == MEAN_OFFTAKE:
-        return constant_forecaster(cells.agg(F.expr("sum(offtake * records) / sum(records)")).first()[0])
-    if kind == BOOSTED_TREES:
-        estimator = GBTRegressor(maxIter=TREES)
-    else:
-        estimator = RandomForestRegressor(numTrees=TREES, bootstrap=count >= FEWEST_CELLS_TO_RESAMPLE)
-    estimator.setParams(
-        featuresCol=VECTOR, labelCol="offtake", weightCol="records", maxDepth=DEPTH, maxBins=BINS, seed=seed
-    )
+def _fit_mean(training: DataFrame, records: int, seed: int) -> Forecaster:
+    return constant_forecaster(training.agg(F.avg("offtake")).first()[0])
+
+
+def _fit_forest(training: DataFrame, records: int, seed: int) -> Forecaster:
+    """Every tree draws its own bootstrap sample of the reports."""
+    with training_vectors(training, records, PREDICTORS, ["offtake"]) as vectors:
+        return Forecaster(RANDOM_FOREST, _fit_trees(RandomForestRegressor(numTrees=TREES), vectors, seed))
+
+
+def _fit_boosted_trees(training: DataFrame, records: int, seed: int) -> Forecaster:
+    """Boosting draws no samples, so it is the same on a grid's weighted cells. Splits are restated in plain units."""
+    grid = fit_grid(training)
+    cells, count = materialize_counted(grid.cells(training), "cells")
+    with training_vectors(cells, count, grid.columns, ["offtake", "records"], "cell") as vectors:
+        on_bins = _fit_trees(GBTRegressor(maxIter=TREES, weightCol="records"), vectors, seed)
     nodes = [
         node._replace(threshold=grid.upper_edge(node.feature, node.threshold)) if node.feature else node
-        for node in nodes_of(estimator.fit(cells), list(grid.cuts))
+        for node in on_bins
     ]
-    return Forecaster(kind, nodes)
+    return Forecaster(BOOSTED_TREES, nodes)
+
+
+def _fit_trees(estimator: GBTRegressor | RandomForestRegressor, vectors: DataFrame, seed: int) -> list[TreeNode]:
+    estimator.setParams(featuresCol=VECTOR, labelCol="offtake", maxDepth=DEPTH, maxBins=BINS, seed=seed)
+    model, path = estimator.fit(vectors), scratch_path(vectors.sparkSession, "trees")
+    model.save(path)
+    return read_nodes(vectors.sparkSession, path, model, PREDICTORS)

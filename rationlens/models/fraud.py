@@ -1,5 +1,6 @@
 """Learning fraud and its type from audited reports."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, FRAUD_TYPES, SEED
-from rationlens.models.store import ModelUnavailableError, read_manifest, write_model_folder
+from rationlens.models.store import (
+    MAX_PARAMETER_ROWS,
+    ModelUnavailableError,
+    is_only_handed,
+    read_manifest,
+    write_model_folder,
+)
+from rationlens.models.trees import TreeNode, by_tree, with_leaf_sums
 from rationlens.models.vectors import VECTOR, training_vectors, with_vector
 from rationlens.session import run_concurrently
+from rationlens.sources.tables import collect_bounded, read_table
 
+# The kind of the model, and its place in a models folder.
 KIND = "fraud_classifier"
 
 # Misuse lives in the outer few percent of the ratios, so the forests need far finer bins than MLlib's default.
@@ -52,6 +62,33 @@ class FraudClassifier:
         return cls(*[RandomForestClassificationModel.load(f"{path}/{name}") for name in ("whether", "which")])
 
 
+@dataclass(frozen=True)
+class HandedFraudForest:
+    """One forest from elsewhere. Each node has its chance of fraud, and then that of each type were it fraud."""
+
+    shares: Mapping[TreeNode, Sequence[float]]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the mean ``fraud_probability`` and the ``likely_type`` with the greatest sum, the earliest on ties."""
+        fraud, *types = names = [f"_{outcome}" for outcome in ("fraud", *FRAUD_TYPES)]
+        leaders = [F.when(F.col(name) == F.greatest(*types), kind) for name, kind in zip(types, FRAUD_TYPES)]
+        return with_leaf_sums(rows, list(self.shares), names, self.shares.get).select(
+            *rows.columns,
+            (F.col(fraud) / len(by_tree(self.shares))).alias("fraud_probability"),
+            F.coalesce(*leaders).alias("likely_type"),
+        )
+
+
+def load_classifier(spark: SparkSession, models: str) -> FraudClassifier | HandedFraudForest:
+    """The fraud classifier of a models folder: the saved one, or else that of its table ``saved_fraud_trees``."""
+    if not is_only_handed(spark, models, KIND, "saved_fraud_trees"):
+        return FraudClassifier.load(spark, f"{models}/{KIND}")
+    rows = collect_bounded(read_table(spark, models, "saved_fraud_trees"), MAX_PARAMETER_ROWS, "fraud tree nodes")
+    if not rows:
+        raise ModelUnavailableError(f"The table of fraud trees in {models} is empty.")
+    return HandedFraudForest({TreeNode(*row[:5], weight=1.0): row[4:] for row in rows})
+
+
 def fit_classifier(rows: DataFrame, seed: int = SEED) -> FraudClassifier | None:
     """Learn from the labelled ones among the usable rows; None unless both verdicts and all types occur."""
     labels = {

@@ -1,5 +1,7 @@
 """Taking over models that were fitted and saved with plain MLlib. Each is loaded as the class that it was saved as."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
@@ -10,15 +12,30 @@ from pyspark.sql import SparkSession
 from rationlens.domain import PREDICTORS
 from rationlens.models.clustering import Clusterer
 from rationlens.models.forecasting import BOOSTED_TREES, RANDOM_FOREST, Forecaster
+from rationlens.models.node_table import read_nodes
 from rationlens.models.scaling import Scaling
 from rationlens.models.store import ModelUnavailableError
-from rationlens.models.trees import nodes_of
 from rationlens.models.vectors import VECTOR
+from rationlens.session import run_concurrently
 from rationlens.sources import files
 
+# The three folders of a model set. They keep these names whichever kinds of model they hold.
+PREPROCESSING_FOLDER, CLUSTERER_FOLDER, FORECASTER_FOLDER = "preprocessing_pipeline", "kmeans_model", "gbt_model"
+
 _FORECASTER_KINDS = {GBTRegressionModel: BOOSTED_TREES, RandomForestRegressionModel: RANDOM_FOREST}
 
 
+def import_model_set(spark: SparkSession, folder: str) -> tuple[Clusterer, Forecaster]:
+    """The clusterer of a model set under the set's own preprocessing, and its forecaster."""
+
+    def clusterer() -> Clusterer:
+        scaling = import_scaling(spark, f"{folder}/{PREPROCESSING_FOLDER}")
+        return import_clusterer(spark, f"{folder}/{CLUSTERER_FOLDER}", scaling)
+
+    loads = {"clusterer": clusterer, "forecaster": lambda: import_forecaster(spark, f"{folder}/{FORECASTER_FOLDER}")}
+    return tuple(run_concurrently(spark, loads).values())
+
+
 def import_scaling(spark: SparkSession, path: str) -> Scaling:
     """The scaling of a saved pipeline of a ``VectorAssembler`` and a ``StandardScaler`` that does not centre."""
     match _load(spark, path, PipelineModel).stages:
@@ -31,6 +48,8 @@ def import_scaling(spark: SparkSession, path: str) -> Scaling:
 def import_clusterer(spark: SparkSession, path: str, scaling: Scaling) -> Clusterer:
     """A saved k-means or bisecting k-means model that was fitted under the given scaling."""
     model = _load(spark, path, KMeansModel, BisectingKMeansModel)
+    if model.getDistanceMeasure() != "euclidean" or len(model.clusterCenters()[0]) != len(scaling.divisors):
+        raise ModelUnavailableError(f"The model at {path} does not measure the scaled features by Euclidean distance.")
     return Clusterer.from_mllib(model.setFeaturesCol(VECTOR).setPredictionCol("cluster"), scaling)
 
 
@@ -39,13 +58,16 @@ def import_forecaster(spark: SparkSession, path: str) -> Forecaster:
     model = _load(spark, path, *_FORECASTER_KINDS)
     if model.numFeatures != len(PREDICTORS):
         raise ModelUnavailableError(f"The model at {path} has {model.numFeatures} features instead of {PREDICTORS}.")
-    return Forecaster(_FORECASTER_KINDS[type(model)], nodes_of(model, PREDICTORS))
+    return Forecaster(_FORECASTER_KINDS[type(model)], read_nodes(spark, path, model, PREDICTORS))
 
 
 def _load(spark: SparkSession, path: str, *classes: type):
     if not files.exists(spark, f"{path}/metadata"):
         raise ModelUnavailableError(f"There is no MLlib model at {path}.")
-    model = DefaultParamsReader.loadParamsInstance(path, spark)
+    try:
+        model = DefaultParamsReader.loadParamsInstance(path, spark)
+    except (PySparkException, Py4JJavaError, ValueError, TypeError, AssertionError) as error:
+        raise ModelUnavailableError(f"The MLlib model at {path} is unfinished or damaged.") from error
     if not isinstance(model, classes):
         wanted = " or ".join(sort.__name__ for sort in classes)
         raise ModelUnavailableError(f"The model at {path} is a {type(model).__name__}, not a {wanted}.")

@@ -1,5 +1,6 @@
 """Putting the anomaly features on a common scale."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES
-from rationlens.functions.numbers import double_literal, never_null
+from rationlens.functions.numbers import double_literal, if_finite, never_null
+
+_SHRINKAGE = 2.0**600
 
 
 def scaled_name(feature: str) -> str:
@@ -46,9 +49,13 @@ class FeatureSummary:
 
 
 def fitted_divisor(feature: str) -> Column:
-    """The sample standard deviation as an aggregate: exactly 0 for a constant feature, and 0 if it overflows."""
-    deviation = f"stddev_samp(`{feature}`)"
-    return F.expr(f"if(min(`{feature}`) < max(`{feature}`) AND {deviation} < double('inf'), {deviation}, 0D)")
+    """The sample standard deviation as an aggregate, and exactly 0 for a constant feature.
+
+    Where the squares of huge values overflow, it is taken from the values shrunk by a power of two.
+    """
+    deviation, shrunk = if_finite(F.stddev_samp(feature)), F.stddev_samp(F.col(feature) / _SHRINKAGE)
+    restored = F.least(shrunk * _SHRINKAGE, F.lit(sys.float_info.max))
+    return F.when(F.min(feature) < F.max(feature), F.coalesce(deviation, restored)).otherwise(0.0)
 
 
 def summarize_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> FeatureSummary:

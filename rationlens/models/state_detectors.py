@@ -2,22 +2,26 @@
 
 The detectors are a table with one row per state that is joined to the reports. No state's rows are ever gathered,
 so a very large state is spread over the cluster like any other, and the number of states does not matter either.
-All iterations but the last run on the states' condensed cells.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, SEED
 from rationlens.functions.draws import keyed_uniform
 from rationlens.functions.numbers import never_null, squared_distance
 from rationlens.models.clustering import CLUSTERS, ITERATIONS
-from rationlens.models.condensing import condense
 from rationlens.models.scaling import fitted_divisor, scaled_name
+from rationlens.models.store import ModelUnavailableError, is_only_handed
 from rationlens.operators.distances import with_nearest, with_squared_distances
 from rationlens.operators.joins import join_lookup, measured_bytes
 from rationlens.operators.ranking import top_per_group
+from rationlens.sources import files
 from rationlens.sources.scratch import materialize
+from rationlens.sources.tables import read_table, small_table
+
+# Where the detectors lie in a models folder.
+STATE_DETECTORS = "state_detectors"
 
 # A state needs this many usable reports to get a detector.
 FEWEST_REPORTS = 100
@@ -28,7 +32,7 @@ _COORDINATES = [scaled_name(feature) for feature in FEATURES]
 def fit_per_state(
     rows: DataFrame, clusters: int = CLUSTERS, fewest_reports: int = FEWEST_REPORTS, seed: int = SEED
 ) -> DataFrame:
-    """One row per state with enough reports: its feature ``divisors`` and its ``centers`` in its own scaled units."""
+    """One row per state with enough reports: its ``divisors``, and its ``centers`` with their ``cluster_numbers``."""
     scalings = (
         rows.where("state IS NOT NULL")
         .groupBy("state")
@@ -41,20 +45,46 @@ def fit_per_state(
     )
     scalings = materialize(scalings, "state_scalings")
     points = _with_scaled(join_lookup(rows, scalings.select("state", "divisors"), ["state"]))
-    cells = materialize(condense(points, _COORDINATES, keys=["state"]), "state_cells")
+    points = materialize(points.select("state", *_COORDINATES), "state_points")
 
-    centers = materialize(_starting_centers(join_lookup(cells, _origins(scalings), ["state"]), clusters, seed), "start")
+    centers = materialize(_starting_centers(points, _origins(scalings), clusters, seed), "start")
     size = measured_bytes(centers)
-    for weighted in [*[cells] * (ITERATIONS - 1), points.withColumn("records", F.lit(1))]:
-        centers = materialize(_moved_centers(_with_cluster(weighted, centers, clusters, size), centers), "centers")
-    return materialize(scalings.select("state", "records", "divisors").join(centers, "state"), "state_detectors")
+    for _ in range(ITERATIONS):
+        centers = materialize(_moved_centers(_with_cluster(points, centers, clusters, size), centers), "centers")
+    numbered = centers.withColumn("cluster_numbers", F.lit(list(range(clusters))))
+    return materialize(scalings.select("state", "records", "divisors").join(numbered, "state"), "state_detectors")
+
+
+def load_state_detectors(spark: SparkSession, models: str) -> DataFrame:
+    """The detectors and thresholds of a models folder: the saved ones, or else those of its two tables."""
+    if is_only_handed(spark, models, STATE_DETECTORS, "saved_state_scales"):
+        entry = F.struct("cluster_no", F.array(*FEATURES).alias("center"))
+        entries = F.sort_array(F.collect_list(entry))
+        centers = read_table(spark, models, "saved_state_centers").groupBy("state")
+        centers = centers.agg(entries["center"].alias("centers"), entries["cluster_no"].alias("cluster_numbers"))
+        scalings = read_table(spark, models, "saved_state_scales").withColumn("divisors", F.array(*FEATURES))
+        return materialize(scalings.drop(*FEATURES).join(centers, "state"), "state_detectors")
+    if not files.exists(spark, f"{models}/{STATE_DETECTORS}"):
+        raise ModelUnavailableError(f"There are no state detectors in {models}.")
+    return spark.read.parquet(f"{models}/{STATE_DETECTORS}")
 
 
 def score_per_state(rows: DataFrame, detectors: DataFrame) -> DataFrame:
-    """Add ``cluster`` and ``anomaly_score`` by each state's own detector. States without one are left out."""
+    """Add ``cluster`` and ``anomaly_score`` by each state's own detector; both are null in a state without one."""
     size, clusters = measured_bytes(detectors), detectors.agg(F.max(F.size("centers"))).first()[0] or 1
-    scaled = _with_scaled(join_lookup(rows, detectors.select("state", "divisors"), ["state"], lookup_bytes=size))
-    return _with_cluster(scaled.drop("divisors"), detectors, clusters, size).drop(*_COORDINATES)
+    known = join_lookup(rows, detectors.select("state", "divisors", "cluster_numbers"), ["state"], "left", size)
+    # Reports without a detector meet a blank one. An outer join would triple the generated code with null checks.
+    has_detector = F.col("divisors").isNotNull()
+    keys = {"_own_state": F.col("state"), "state": F.when(has_detector, F.col("state"))}
+    keyed = _with_scaled(known).withColumns(keys)
+    blank = small_table(rows.sparkSession, [[None]], "state string")
+    scored = _with_cluster(keyed, detectors.unionByName(blank, allowMissingColumns=True), clusters, size)
+    results = {
+        "state": F.col("_own_state"),
+        "cluster": F.get("cluster_numbers", "cluster"),
+        "anomaly_score": F.when(has_detector, F.col("anomaly_score")),
+    }
+    return scored.withColumns(results).drop("_own_state", "divisors", "cluster_numbers", *_COORDINATES)
 
 
 def _divided(value: str, index: int) -> str:
@@ -67,10 +97,15 @@ def _with_scaled(rows: DataFrame) -> DataFrame:
 
 
 def _with_cluster(points: DataFrame, centers: DataFrame, clusters: int, size: int) -> DataFrame:
-    """The centres are unpacked into plain columns before the join: once per state rather than once per report."""
+    """The centres are unpacked into plain columns before the join: once per state rather than once per report.
+
+    A state with fewer centres repeats its first; the copies lose every tie.
+    """
     columns = {no: [f"_center_{no}_{index}" for index in range(len(FEATURES))] for no in range(clusters)}
     unpacked = [
-        f"coalesce(centers[{no}][{index}], 0D) AS {name}" for no in columns for index, name in enumerate(columns[no])
+        f"coalesce(get(centers, {no})[{index}], centers[0][{index}], 0D) AS {name}"
+        for no in columns
+        for index, name in enumerate(columns[no])
     ]
     joined = join_lookup(points, centers.selectExpr("state", *unpacked), ["state"], lookup_bytes=size)
     distances = {no: f"_to_center_{no}" for no in columns}
@@ -84,25 +119,22 @@ def _origins(scalings: DataFrame) -> DataFrame:
     return scalings.selectExpr("state", f"array({', '.join(means)}) AS origin")
 
 
-def _starting_centers(cells: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Draw cells with odds that grow with their reports and their squared distance from the state's ``origin``.
+def _starting_centers(points: DataFrame, origins: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Draw different reports, with odds that grow with their squared distance from the state's ``origin``.
 
-    As in k-means++, this gives far-off reports a centre of their own, but it takes a single pass. A state with too
-    few cells repeats its first centre; the copies lose every tie.
+    As in k-means++, this gives far-off reports a centre of their own, but it takes a single pass.
     """
+    different = join_lookup(points.groupBy(points.columns).count(), origins, ["state"])
     remoteness = squared_distance(_COORDINATES, [f"origin[{index}]" for index in range(len(FEATURES))])
-    ticket = F.try_divide(F.col("records") * remoteness, -F.log1p(-keyed_uniform("cell", seed, "starting_center")))
-    drawn = top_per_group(cells.withColumn("ticket", ticket), ["state"], [F.desc("ticket"), "cell"], clusters)
-    entries = F.collect_list(F.struct("place", F.array(*_COORDINATES).alias("point")))
-    ranked = drawn.groupBy("state").agg(F.sort_array(entries).point.alias("points"))
-    centers = [F.coalesce(F.get("points", cluster), F.get("points", 0)) for cluster in range(clusters)]
-    return ranked.select("state", F.array(*centers).alias("centers"))
+    ticket = F.try_divide(F.col("count") * remoteness, -F.log1p(-keyed_uniform("point", seed, "starting_center")))
+    tickets = different.withColumn("point", F.array(*_COORDINATES)).select("state", "point", ticket.alias("ticket"))
+    drawn = top_per_group(tickets, ["state"], [F.desc("ticket"), "point"], clusters)
+    return drawn.groupBy("state").agg(F.sort_array(F.collect_list(F.struct("place", "point"))).point.alias("centers"))
 
 
 def _moved_centers(assigned: DataFrame, centers: DataFrame) -> DataFrame:
-    """Move every centre to the mean of its rows, weighted by ``records``; one without rows stays where it is."""
-    mean = ", ".join(f"sum({name} * records) / sum(records)" for name in _COORDINATES)
-    means = assigned.groupBy("state", "cluster").agg(F.expr(f"array({mean}) AS mean"))
+    """Move every centre to the mean of its rows; one without rows stays where it is."""
+    means = assigned.groupBy("state", "cluster").agg(F.array(*map(F.avg, _COORDINATES)).alias("mean"))
     states = means.unionByName(centers, allowMissingColumns=True).groupBy("state")
     both = states.agg(
         F.expr("first(centers, true) AS centers"),

@@ -53,14 +53,14 @@ def keep_model(spark: SparkSession, model: Model, models: str | None) -> str:
 
 def load_clusterer(spark: SparkSession, models: str) -> Clusterer:
     """The clusterer of a models folder: the saved one, or else the current one of its tables."""
-    if _only_handed(spark, models, Clusterer, "saved_centers"):
+    if is_only_handed(spark, models, _ROLES[Clusterer], "saved_centers"):
         return handed_clusterer(spark, models, CURRENT)
     return _load_role(spark, models, Clusterer)
 
 
 def load_forecaster(spark: SparkSession, models: str) -> Forecaster:
     """The forecaster of a models folder: the saved one, or else the current one of its tables."""
-    if _only_handed(spark, models, Forecaster, "saved_trees"):
+    if is_only_handed(spark, models, _ROLES[Forecaster], "saved_trees"):
         return handed_forecaster(spark, models, CURRENT)
     return _load_role(spark, models, Forecaster)
 
@@ -126,8 +126,9 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     raise ModelUnavailableError(f"There is no model at {path}.")
 
 
-def _only_handed(spark: SparkSession, models: str, sort: type[Served], table: str) -> bool:
-    return files.exists(spark, table_path(models, table)) and not files.exists(spark, f"{models}/{_ROLES[sort]}")
+def is_only_handed(spark: SparkSession, models: str, role: str, table: str) -> bool:
+    """Whether a models folder has no saved model of a role, but the table in which one is handed over."""
+    return files.exists(spark, table_path(models, table)) and not files.exists(spark, f"{models}/{role}")
 
 
 def _load_role(spark: SparkSession, models: str, sort: type[Served]) -> Served:

@@ -1,12 +1,10 @@
 """Tree ensembles as plain lists of nodes, and their evaluation as SQL expressions."""
 
-import re
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.functions.columns import with_computed
@@ -16,9 +14,6 @@ from rationlens.functions.numbers import double_literal, never_null
 # to compile.
 NODES_PER_STEP = 180
 
-# MLlib shows its trees to Python only as text, which lists every node before its left and then its right branch.
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 class TreeNode(NamedTuple):
     """Node n leads to 2n if the feature is at most the threshold, else to 2n + 1. A leaf has no feature."""
@@ -31,56 +26,70 @@ class TreeNode(NamedTuple):
     weight: float
 
 
-def nodes_of(model: GBTRegressionModel | RandomForestRegressionModel, features: Sequence[str]) -> list[TreeNode]:
-    """The nodes of an MLlib ensemble over continuous features, weighted so that the leaves add up to its output."""
-    weights = model.treeWeights
-    if isinstance(model, RandomForestRegressionModel):
-        weights = [1 / len(weights)] * len(weights)
-    described = deque(_DESCRIBED_NODE.finditer(model.toDebugString))
-    if len(described) != model.totalNumNodes:
-        raise ValueError("Only trees that split on continuous features can be read.")
-    nodes = []
-    for tree_no, weight in enumerate(weights):
-        pending = [1]
-        while pending:
-            node_no, (position, threshold, value) = pending.pop(), described.popleft().groups()
-            if value:
-                nodes.append(TreeNode(tree_no, node_no, None, None, float(value), weight))
-            else:
-                nodes.append(TreeNode(tree_no, node_no, features[int(position)], float(threshold), 0.0, weight))
-                pending += [2 * node_no + 1, 2 * node_no]
-    return nodes
+Tree = Mapping[int, TreeNode]
+
+
+def by_tree(nodes: Iterable[TreeNode]) -> dict[int, Tree]:
+    """The trees in the order of their numbers, each as its nodes by number."""
+    trees = defaultdict(dict)
+    for node in nodes:
+        trees[node.tree_no][node.node_no] = node
+    return dict(sorted(trees.items()))
+
+
+def deciding_node(tree: Tree, node_no: int) -> TreeNode:
+    """The first leaf or true split from a node on. A split without a threshold sends every row to the right."""
+    while tree[node_no].feature is not None and tree[node_no].threshold is None:
+        node_no = 2 * node_no + 1
+    return tree[node_no]
 
 
 def with_leaf_sum(rows: DataFrame, nodes: Sequence[TreeNode], name: str) -> DataFrame:
     """Add the weighted sum of the leaves that each row reaches, one in every tree."""
-    features = sorted({node.feature for node in nodes if node.feature})
-    inputs = {f"_{feature}": never_null(f"`{feature}`") for feature in features}
+    inputs = _inputs(nodes)
     rows = rows.withColumns({**inputs, name: F.lit(0.0)})
     for trees in _steps(nodes):
-        rows = with_computed(rows, {name: F.expr(" + ".join([name, *trees]))})
+        walks = [_walk_sql(tree, lambda leaf: double_literal(leaf.weight * leaf.node_value)) for tree in trees]
+        rows = with_computed(rows, {name: F.expr(" + ".join([name, *walks]))})
     return rows.drop(*inputs)
 
 
-def _steps(nodes: Iterable[TreeNode]) -> Iterator[list[str]]:
-    trees = defaultdict(dict)
-    for node in nodes:
-        trees[node.tree_no][node.node_no] = node
-    step, size = [], 0
-    for _, tree in sorted(trees.items()):
-        if step and size + len(tree) > NODES_PER_STEP:
+def with_leaf_sums(
+    rows: DataFrame, nodes: Sequence[TreeNode], names: Sequence[str], values: Callable[[TreeNode], Sequence[float]]
+) -> DataFrame:
+    """Add several sums over the leaves that each row reaches. Every tree is walked once for all of them."""
+    inputs = _inputs(nodes)
+    rows = rows.withColumns({**inputs, **dict.fromkeys(names, F.lit(0.0))})
+    for trees in _steps(nodes):
+        reached, terms = {}, {name: [name] for name in names}
+        for index, tree in enumerate(trees):
+            leaves = [node for node in tree.values() if node.feature is None]
+            reached[f"_leaf_{index}"] = F.expr(_walk_sql(tree, {leaf: str(no) for no, leaf in enumerate(leaves)}.get))
+            for name, by_leaf in zip(names, zip(*map(values, leaves)), strict=True):
+                terms[name].append(f"array({', '.join(map(double_literal, by_leaf))})[_leaf_{index}]")
+        sums = {name: F.expr(" + ".join(parts)) for name, parts in terms.items()}
+        rows = with_computed(with_computed(rows, reached), sums).drop(*reached)
+    return rows.drop(*inputs)
+
+
+def _inputs(nodes: Iterable[TreeNode]) -> dict[str, Column]:
+    features = sorted({node.feature for node in nodes if node.feature})
+    return {f"_{feature}": never_null(f"`{feature}`") for feature in features}
+
+
+def _steps(nodes: Iterable[TreeNode]) -> Iterator[list[Tree]]:
+    step = []
+    for tree in by_tree(nodes).values():
+        if step and sum(map(len, step)) + len(tree) > NODES_PER_STEP:
             yield step
-            step, size = [], 0
-        step.append(_subtree_sql(tree, 1))
-        size += len(tree)
+            step = []
+        step.append(tree)
     yield step
 
 
-def _subtree_sql(tree: Mapping[int, TreeNode], node_no: int) -> str:
-    node = tree[node_no]
+def _walk_sql(tree: Tree, at_leaf: Callable[[TreeNode], str], node_no: int = 1) -> str:
+    node = deciding_node(tree, node_no)
     if node.feature is None:
-        return double_literal(node.weight * node.node_value)
-    right = _subtree_sql(tree, 2 * node_no + 1)
-    if node.threshold is None:
-        return right
-    return f"if(`_{node.feature}` <= {double_literal(node.threshold)}, {_subtree_sql(tree, 2 * node_no)}, {right})"
+        return at_leaf(node)
+    left, right = (_walk_sql(tree, at_leaf, 2 * node.node_no + side) for side in (0, 1))
+    return f"if(`_{node.feature}` <= {double_literal(node.threshold)}, {left}, {right})"

@@ -34,8 +34,9 @@ def state_thresholds(scored: DataFrame, quantile: Fraction = ANOMALY_QUANTILE) -
 
 
 def flag_by_state(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Flag each report against its state's row of ``state_thresholds``."""
-    return join_lookup(scored, thresholds, ["state"]).withColumn("is_anomaly", _above_threshold())
+    """Flag each report against its state's row of ``state_thresholds``. Without such a row its flag is null."""
+    flag = F.when(F.col("threshold").isNotNull(), _above_threshold())
+    return join_lookup(scored, thresholds, ["state"], "left").withColumn("is_anomaly", flag)
 
 
 def _above_threshold() -> Column:

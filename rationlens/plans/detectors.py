@@ -8,29 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import SEED, TRAINING_CUTOFF
-from rationlens.models import clustering
+from rationlens.models import clustering, fraud
 from rationlens.models.clustering import BISECTING_KMEANS, CLUSTERS, ITERATIONS, KMEANS
-from rationlens.models.fraud import FraudClassifier, fit_classifier
 from rationlens.models.scaling import summarize_features
-from rationlens.models.state_detectors import FEWEST_REPORTS, fit_per_state, score_per_state
+from rationlens.models.state_detectors import (
+    FEWEST_REPORTS,
+    STATE_DETECTORS,
+    fit_per_state,
+    load_state_detectors,
+    score_per_state,
+)
 from rationlens.models.store import keep_model, load_clusterer, model_path
 from rationlens.operators.evaluation import best
 from rationlens.operators.flagging import flag_by_state, state_thresholds
 from rationlens.operators.panel import split_by_month, with_trimmed
 from rationlens.plans.inputs import usable_reports
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import materialize
+from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import ddl, small_table
 
 logger = logging.getLogger(__name__)
 
-# Where the per-state detectors and the classifier lie in a models folder.
-STATE_DETECTORS = "state_detectors"
-FRAUD_CLASSIFIER = "fraud_classifier"
-
+REPORT_COLUMNS = ("record_id", "state", "district", "month")
 STATE_SCORE_COLUMNS = ("record_id", "state", "cluster", "anomaly_score")
-RATING_COLUMNS = ("record_id", "fraud_probability", "likely_type")
+RATING_COLUMNS = ("fraud_probability", "likely_type")
 CLUSTER_COUNTS_SCHEMA = "k int, records bigint, total_cost double, cost double, silhouette double, chosen boolean"
 
 
@@ -62,7 +64,7 @@ def choose_cluster_count(
     if not summary.records:
         return small_table(spark, [(k, 0, 0.0, 0.0, None, False) for k in counts], CLUSTER_COUNTS_SCHEMA)
     candidates = {k: (KMEANS, k) for k in sorted(counts)}
-    fitted = clustering.fit_under_scaling(usable, summary.scaling, candidates, seed)
+    fitted = clustering.fit_under_scaling(usable, summary.records, summary.scaling, candidates, seed)
 
     measurements = {
         "costs": partial(clustering.compare_costs, usable, fitted),
@@ -116,17 +118,25 @@ def fit_state_detectors(
     """
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
     detectors = fit_per_state(usable, clusters, fewest_reports, seed)
-    scores = materialize(score_per_state(usable, detectors).select(*STATE_SCORE_COLUMNS), "scores")
+    scored = score_per_state(usable, detectors).where("cluster IS NOT NULL")
+    scores = materialize(scored.select(*STATE_SCORE_COLUMNS), "scores")
     complete = detectors.join(state_thresholds(scores), "state")
     stored = replace_table(complete, model_path(spark, models, STATE_DETECTORS))
     return flag_by_state(scores, stored.select("state", "threshold")).drop("threshold")
 
 
-def score_with_state_detectors(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:
-    """Score and flag the usable reports with the detectors and thresholds that ``fit_state_detectors`` saved."""
-    detectors = spark.read.parquet(model_path(spark, models, STATE_DETECTORS))
+def score_with_state_detectors(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Score and flag the usable reports by their states' saved detectors and thresholds, and store the results.
+
+    Nothing is refitted, so a report's result does not depend on the others. It is null in a state without a detector.
+    """
+    detectors = load_state_detectors(spark, models or data_dir)
     scored = score_per_state(with_trimmed(usable_reports(spark, data_dir), "state"), detectors)
-    return flag_by_state(scored.select(*STATE_SCORE_COLUMNS), detectors.select("state", "threshold")).drop("threshold")
+    flagged = flag_by_state(scored, detectors.select("state", "threshold"))
+    results = flagged.select(*REPORT_COLUMNS, "cluster", "anomaly_score", "is_anomaly")
+    return replace_table(results, output or scratch_path(spark, "state_results"))
 
 
 def fit_fraud_classifier(
@@ -134,18 +144,20 @@ def fit_fraud_classifier(
 ) -> DataFrame:
     """Learn fraud and its type from the audits up to the cutoff, and rate every later report for audit."""
     training, later = split_by_month(usable_reports(spark, data_dir), cutoff)
-    classifier = fit_classifier(training, seed)
+    classifier = fraud.fit_classifier(training, seed)
     if classifier is None:
         logger.warning("The audits up to month %d do not cover every verdict and type of fraud.", cutoff)
         return small_table(spark, [], "record_id bigint, fraud_probability double, likely_type string")
-    classifier.save(spark, model_path(spark, models, FRAUD_CLASSIFIER))
-    return classifier.predict(later).select(*RATING_COLUMNS)
+    classifier.save(spark, model_path(spark, models, fraud.KIND))
+    return classifier.predict(later).select("record_id", *RATING_COLUMNS)
 
 
-def rate_with_fraud_classifier(spark: SparkSession, data_dir: str, *, models: str) -> DataFrame:
-    """Rate every usable report for audit with the classifier that ``fit_fraud_classifier`` saved."""
-    classifier = FraudClassifier.load(spark, model_path(spark, models, FRAUD_CLASSIFIER))
-    return classifier.predict(usable_reports(spark, data_dir)).select(*RATING_COLUMNS)
+def rate_with_fraud_classifier(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Rate every usable report for audit with the saved classifier, without reading its labels, and store that."""
+    rated = fraud.load_classifier(spark, models or data_dir).predict(usable_reports(spark, data_dir))
+    return replace_table(rated.select(*REPORT_COLUMNS, *RATING_COLUMNS), output or scratch_path(spark, "ratings"))
 
 
 def _fit_and_score(usable: DataFrame, kind: str, models: str | None, clusters: int, seed: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of those detector jobs that have no random start, in SQL."""
 
-from rationlens.plans.inputs_sql import SCALED, SQUARED_DISTANCE, each_feature, usable
+from rationlens.plans.inputs_sql import SCALED, SQUARED_DISTANCE, each_feature, trimmed, usable
 
 
 def _assignment(step: int) -> str:
@@ -27,3 +27,32 @@ centers_0 AS (SELECT * EXCLUDE (model_name) FROM saved_centers WHERE model_name
 SELECT c.*, count(squared) AS records, coalesce(sum(squared), 0) AS cost
 FROM centers_8 c LEFT JOIN assigned_8 USING (cluster_no) GROUP BY ALL
 """
+
+_STATE_GAPS = each_feature("pow(if(s.{f} = 0, 0, u.{f} / s.{f}) - c.{f}, 2)", " + ")
+
+STATE_DETECTOR_RESULTS = f"""
+WITH {usable()}
+SELECT record_id, {trimmed("u.state")} AS state, district, month, cluster_no AS cluster,
+    sqrt({_STATE_GAPS}) AS anomaly_score, (anomaly_score > threshold)::INTEGER AS is_anomaly
+FROM usable u LEFT JOIN saved_state_scales s ON s.state = {trimmed("u.state")}
+    LEFT JOIN saved_state_centers c ON c.state = s.state
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY anomaly_score, cluster_no) = 1
+"""
+
+FRAUD_RATINGS = f"""
+WITH RECURSIVE {usable()},
+walk AS (
+    SELECT record_id, t.* FROM usable, saved_fraud_trees t WHERE node_no = 1
+    UNION ALL
+    SELECT record_id, t.*
+    FROM walk w JOIN usable USING (record_id) JOIN saved_fraud_trees t ON t.tree_no = w.tree_no
+        AND t.node_no = 2 * w.node_no
+            + if(CASE w.feature {each_feature("WHEN '{f}' THEN {f}", " ")} END <= w.threshold, 0, 1)
+    WHERE w.feature IS NOT NULL
+)
+SELECT record_id, state, district, month, avg(fraud_share) AS fraud_probability,
+    CASE greatest(sum(over_withdrawal_share), sum(diversion_share), sum(ghost_share))
+        WHEN sum(over_withdrawal_share) THEN 'over_withdrawal' WHEN sum(diversion_share) THEN 'diversion' ELSE 'ghost'
+    END AS likely_type
+FROM usable JOIN walk USING (record_id) WHERE feature IS NULL GROUP BY ALL
+"""

@@ -1,15 +1,18 @@
 """Jobs that apply the models in service to the panel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import ANOMALY_QUANTILE, CANDIDATE, CURRENT, FEATURES, TRAINING_CUTOFF
 from rationlens.functions.calendar import derived_year, first_month
+from rationlens.functions.numbers import rounded
 from rationlens.models.clustering import Clusterer
-from rationlens.models.forecasting import Forecaster
-from rationlens.models.store import load_clusterer
+from rationlens.models.forecasting import EFFECTS, Forecaster
+from rationlens.models.store import load_clusterer, load_forecaster
 from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_by_state, flag_top_share, state_thresholds
-from rationlens.operators.panel import usable_rows, with_trimmed
+from rationlens.operators.panel import split_by_month, usable_rows, with_trimmed
 from rationlens.operators.quantiles import SKETCH_ACCURACY
 from rationlens.operators.reports import by_selection, risk_figures
 from rationlens.plans.inputs import (
@@ -30,11 +33,11 @@ FORECAST_COLUMNS = ("record_id", "state", "month", "offtake", "prediction")
 
 
 def final_results(
-    usable: DataFrame, clusterer: Clusterer, forecaster: Forecaster, rank_error: float = 0.0
+    usable: DataFrame, clusterer: Clusterer, forecaster: Forecaster, rank_error: float = 0.0, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Score, flag and predict usable reports. Scores or predictions that they already carry are replaced."""
     flagged = flag_top_share(clusterer.score(usable), rank_error=rank_error)
-    return forecaster.predict(flagged).select(*RESULT_COLUMNS)
+    return forecaster.predict(flagged).select(*RESULT_COLUMNS, *extra)
 
 
 def score_with_saved_models(
@@ -67,6 +70,15 @@ def forecast_table(
     return replace_table(forecast, output or scratch_path(spark, "forecast"))
 
 
+def explain_forecast(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, cutoff: int = TRAINING_CUTOFF
+) -> DataFrame:
+    """Tell a planner how much of each held-out forecast is owed to month, households, price and rainfall."""
+    _, held_out = split_by_month(usable_reports(spark, data_dir), cutoff)
+    explained = load_forecaster(spark, models or data_dir).explain(held_out)
+    return explained.select("record_id", "prediction", "baseline", *[rounded(name, 6).alias(name) for name in EFFECTS])
+
+
 def backfill_scores_by_year(
     spark: SparkSession,
     data_dir: str,

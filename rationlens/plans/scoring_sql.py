@@ -1,11 +1,37 @@
 """The results of the jobs that apply the models in service, in SQL."""
 
-from rationlens.plans.inputs_sql import FLAGGED, PREDICTED, SCORED, YEAR, each_feature, quantile, trimmed, usable
+from rationlens.plans.inputs_sql import (
+    FLAGGED,
+    PREDICTED,
+    SCORED,
+    YEAR,
+    each_feature,
+    quantile,
+    rounded,
+    trimmed,
+    usable,
+)
 
 HELD_OUT_FORECAST = f"""
 WITH RECURSIVE {usable()}, {PREDICTED} SELECT record_id, state, month, offtake, prediction FROM forecast
 """
 
+_EFFECTS = ", ".join(
+    rounded(f"coalesce(sum(credit) FILTER (feature = '{name}'), 0)", 6) + f" AS {name}_effect"
+    for name in ("month", "hh_count", "price_index", "rainfall")
+)
+
+EXPLAINED_FORECAST = f"""
+WITH RECURSIVE {usable()}, {PREDICTED},
+steps AS (
+    SELECT record_id, feature, if(node_no = 1, weight * node_value, 0) AS start,
+        weight * (lead(node_value) OVER (PARTITION BY record_id, tree_no ORDER BY node_no) - node_value) AS credit
+    FROM walk WHERE model_name = 'current' AND month > 80
+)
+SELECT record_id, prediction, sum(start) AS baseline, {_EFFECTS}
+FROM steps JOIN predictions USING (record_id) GROUP BY ALL
+"""
+
 BACKFILLED_YEARS = f"""
 WITH {usable()}, {SCORED}
 SELECT {YEAR} AS year, model_name, count(*) AS records, avg(anomaly_score) AS avg_risk

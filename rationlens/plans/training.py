@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import SAMPLE_FRACTION, SEED, TRAINING_CUTOFF
+from rationlens.domain import FEATURES, SAMPLE_FRACTION, SEED, TRAINING_CUTOFF
 from rationlens.functions.ratios import demand_columns
 from rationlens.models.clustering import CLUSTERER_KINDS, Clusterer, compare_silhouettes, fit_clusterers
 from rationlens.models.forecasting import FORECASTER_KINDS, Forecaster, compare_errors, fit_forecasters
@@ -17,7 +17,7 @@ from rationlens.operators.sampling import sample_fraction
 from rationlens.plans.inputs import usable_reports
 from rationlens.plans.scoring import FORECAST_COLUMNS
 from rationlens.session import run_concurrently
-from rationlens.sources.scratch import scratch_path
+from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import small_table
 
@@ -66,25 +66,36 @@ def train_on_sample(
 def train(
     usable: DataFrame, output: str, models: str, cutoff: int = TRAINING_CUTOFF, fraction: float = 1.0, seed: int = SEED
 ) -> DataFrame:
-    """``train_and_select_models`` for usable reports from any source."""
-    spark = usable.sparkSession
-    sample = usable if fraction >= 1 else sample_fraction(usable, fraction, seed)
-    training, held_out = split_by_month(sample, cutoff)[0], split_by_month(usable, cutoff)[1]
-    if training.isEmpty():
-        raise NothingToLearnError(f"There is no usable report up to month {cutoff}; the saved models are unchanged.")
-    tasks = {
-        "cluster": partial(_select_clusterer, sample, usable, f"{output}/clustered", f"{models}/clusterer", seed),
-        "forecast": partial(_select_forecaster, training, held_out, f"{output}/forecast", f"{models}/forecaster", seed),
-    }
-    metrics = [(task, *row) for task, rows in run_concurrently(spark, tasks).items() for row in rows]
-    return small_table(spark, metrics, METRICS_SCHEMA)
+    """``train_and_select_models`` for usable reports from any source.
+
+    They are read twice: for a narrow copy that serves all fits and measures, and to be written with their clusters.
+    """
+    spark, figures = usable.sparkSession, _figures(usable)
+    sample = figures if fraction >= 1 else sample_fraction(figures, fraction, seed)
+    training, held_out = _training_rows(sample, cutoff), split_by_month(figures, cutoff)[1]
+
+    def cluster() -> list[tuple]:
+        clusterer, metrics = _select_clusterer(sample, figures, seed)
+        save_model(spark, clusterer, f"{models}/clusterer")
+        clustered = clusterer.score(usable.withColumns(demand_columns())).drop("anomaly_score")
+        replace_table(clustered, f"{output}/clustered")
+        return metrics
+
+    def forecast() -> list[tuple]:
+        forecaster, metrics = _select_forecaster(training, held_out, seed)
+        save_model(spark, forecaster, f"{models}/forecaster")
+        replace_table(forecaster.predict(held_out).select(*FORECAST_COLUMNS), f"{output}/forecast")
+        return metrics
+
+    done = run_concurrently(spark, {"cluster": cluster, "forecast": forecast})
+    return small_table(spark, [(task, *row) for task, rows in done.items() for row in rows], METRICS_SCHEMA)
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Prove that a model of every kind comes back from the store unchanged, by applying it before and after."""
     models = models or scratch_path(spark, "models")
-    usable = usable_reports(spark, data_dir)
-    training, _ = split_by_month(usable)
+    usable = _figures(usable_reports(spark, data_dir))
+    training = _training_rows(usable, TRAINING_CUTOFF)
 
     def check(fitted: dict[str, Clusterer | Forecaster]) -> list[tuple]:
         trials = {kind: partial(_save_and_reload, model, f"{models}/{kind}", usable) for kind, model in fitted.items()}
@@ -97,23 +108,31 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, *, models: str | N
     return small_table(spark, sum(run_concurrently(spark, tasks).values(), []), RELOAD_SCHEMA)
 
 
-def _select_clusterer(sample: DataFrame, usable: DataFrame, table: str, model: str, seed: int) -> list[tuple]:
+def _figures(usable: DataFrame) -> DataFrame:
+    return materialize(usable.select("record_id", "state", "month", "hh_count", *FEATURES), "figures")
+
+
+def _training_rows(usable: DataFrame, cutoff: int) -> DataFrame:
+    training, _ = split_by_month(usable, cutoff)
+    if training.isEmpty():
+        raise NothingToLearnError(f"There is no usable report up to month {cutoff}; the saved models are unchanged.")
+    return training
+
+
+def _select_clusterer(sample: DataFrame, usable: DataFrame, seed: int) -> tuple[Clusterer, list[tuple]]:
     fits = fit_clusterers(sample, seed=seed)
     measured = compare_silhouettes(usable, fits.models)
     chosen = best({kind: silhouette.value for kind, silhouette in measured.items()}, highest=True)
     chosen = chosen or _first_by_default(CLUSTERER_KINDS)
-    save_model(usable.sparkSession, fits.models[chosen], model)
-    replace_table(fits.models[chosen].score(usable.withColumns(demand_columns())).drop("anomaly_score"), table)
-    return [(kind, fits.summary.records, one.records, one.value, kind == chosen) for kind, one in measured.items()]
+    metrics = [(kind, fits.summary.records, one.records, one.value, kind == chosen) for kind, one in measured.items()]
+    return fits.models[chosen], metrics
 
 
-def _select_forecaster(training: DataFrame, held_out: DataFrame, table: str, model: str, seed: int) -> list[tuple]:
+def _select_forecaster(training: DataFrame, held_out: DataFrame, seed: int) -> tuple[Forecaster, list[tuple]]:
     fits = fit_forecasters(training, seed=seed)
     records, errors = compare_errors(held_out, fits.models)
     chosen = best(errors, highest=False) or _first_by_default(FORECASTER_KINDS)
-    save_model(training.sparkSession, fits.models[chosen], model)
-    replace_table(fits.models[chosen].predict(held_out).select(*FORECAST_COLUMNS), table)
-    return [(kind, fits.records, records, error, kind == chosen) for kind, error in errors.items()]
+    return fits.models[chosen], [(kind, fits.records, records, error, kind == chosen) for kind, error in errors.items()]
 
 
 def _first_by_default(kinds: tuple[str, ...]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rationlens.domain import FEATURES
+from rationlens.domain import FEATURES, FRAUD_TYPES
 
 # The fields of a district's report, in the order in which CSV files carry them.
 REPORT_FIELDS = {
@@ -32,6 +32,8 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+_PER_FEATURE = ddl(dict.fromkeys(FEATURES, "double"))
+
 SCHEMAS = {
     "monthly_panel": f"record_id bigint, {ddl(REPORT_FIELDS)}, reported_at timestamp_ntz",
     "panel_uploads": "file_id bigint, line_no int, uploaded_at timestamp_ntz, line_text string",
@@ -41,11 +43,19 @@ SCHEMAS = {
     "state_aliases": "spelling string, map_name string",
     "region_shapes": "shape_id bigint, geojson string",
     "saved_scales": "feature string, divisor double",
-    "saved_centers": f"model_name string, cluster_no int, {ddl(dict.fromkeys(FEATURES, 'double'))}",
+    "saved_centers": f"model_name string, cluster_no int, {_PER_FEATURE}",
     "saved_trees": (
         "model_name string, tree_no int, node_no int, feature string, threshold double, node_value double, "
         "weight double"
     ),
+    "saved_state_scales": f"state string, threshold double, {_PER_FEATURE}",
+    "saved_state_centers": f"state string, cluster_no int, {_PER_FEATURE}",
+    "saved_fraud_trees": (
+        "tree_no int, node_no int, feature string, threshold double, "
+        + ddl({f"{outcome}_share": "double" for outcome in ("fraud", *FRAUD_TYPES)})
+    ),
+    "model_files": "path string, model_set string, content binary",
+    "raw_files": "file_id bigint, kind string, received_at timestamp_ntz, content string",
 }
 
 

@@ -54,12 +54,12 @@ HANDED_MODELS = {
         ("candidate", 1, 1.3, 0.3, 3.5, 1.0, 0.7, 9.2, 2.3, 0.0, 1.6),
     ],
     "saved_trees": [
-        ("current", 0, 1, "hh_count", 4000.0, 0.0, 1.0),
-        ("current", 0, 2, "month", 90.0, 0.0, 1.0),
+        ("current", 0, 1, "hh_count", 4000.0, 17.0, 1.0),
+        ("current", 0, 2, "month", 90.0, 11.75, 1.0),
         ("current", 0, 3, None, None, 27.0, 1.0),
         ("current", 0, 4, None, None, 11.0, 1.0),
         ("current", 0, 5, None, 3.0, 12.5, 1.0),
-        ("current", 4, 1, "rainfall", None, 0.0, 0.1),
+        ("current", 4, 1, "rainfall", None, 1.0, 0.1),
         ("current", 4, 2, None, None, 5.0, 0.1),
         ("current", 4, 3, None, None, -5.0, 0.1),
         ("candidate", 0, 1, "price_index", 100.0, 0.0, 0.5),
@@ -67,6 +67,26 @@ HANDED_MODELS = {
         ("candidate", 0, 3, None, None, 18.0, 0.5),
         ("candidate", 1, 1, None, None, 17.0, 0.5),
     ],
+    "saved_state_scales": [
+        ("Velmara Plains", 2.5, 12.5, 12.0, 22.0, 22.0, 1.5, 11.0, 88.0, 0.0, 2.75),
+        ("Velmara Hills", 1.5, 10.0, 10.0, 20.0, 20.0, 1.0, 10.0, 80.0, 12.0, 3.0),
+        ("Never Reports", 1.0, *[1.0] * 9),
+    ],
+    "saved_state_centers": [
+        ("Velmara Plains", 7, 0.8, 0.75, 0.45, 4.1, 3.0, 9.1, 1.7, 0.0, 1.8),
+        ("Velmara Plains", 2, 0.8, 0.75, 0.45, 4.1, 3.0, 9.1, 1.7, 0.0, 1.8),
+        ("Velmara Plains", 3, 2.4, 2.3, 0.3, 4.3, 3.1, 9.0, 1.2, 0.5, 1.5),
+        ("Velmara Hills", 4, *[90.0] * 9),
+        ("Never Reports", 0, *[1.0] * 9),
+    ],
+    "saved_fraud_trees": [
+        (0, 1, "offtake_pct", 90.0, 0.1, 0.25, 0.25, 0.5),
+        (0, 2, None, None, 0.7, 0.0, 0.5, 0.5),
+        (0, 3, "rainfall", None, 0.05, 0.5, 0.25, 0.25),
+        (0, 6, None, None, 1.0, 0.0, 0.0, 1.0),
+        (0, 7, None, 2.0, 0.05, 0.75, 0.125, 0.125),
+        (3, 1, None, None, 0.1, 0.25, 0.375, 0.375),
+    ],
 }
 
 

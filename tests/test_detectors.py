@@ -91,7 +91,17 @@ def test_every_large_state_is_judged_by_its_own_saved_detector(spark, data_dir,
         assert (own.anomaly_score**2).sum() <= 0.75 * scatter(points)
         assert saved.threshold[state] == np.sort(own.anomaly_score)[-(-95 * len(own) // 100) - 1]
         assert np.array_equal(own.is_anomaly, own.anomaly_score > saved.threshold[state])
-    assert_frame_equal(by_record(detectors.score_with_state_detectors(spark, data_dir, models=str(tmp_path))), scores)
+    rescored = by_record(detectors.score_with_state_detectors(spark, data_dir, models=str(tmp_path)))
+    assert list(rescored.index) == list(usable.index)
+    assert_frame_equal(rescored.dropna(subset="cluster")[scores.columns], scores, check_dtype=False)
+
+
+def test_one_huge_report_does_not_collapse_a_states_clusters(spark, tmp_path):
+    varied = [report(allocation=10 + no / 10, offtake=9 + no * 0.09, hh_count=2000 + 20 * no) for no in range(400)]
+    huge = report(allocation=1e6, offtake=9e5, hh_count=200_000_000)
+    folder = data_folder(tmp_path, monthly_panel=numbered([*varied, huge]))
+    for job in (detectors.fit_state_detectors, detectors.fit_kmeans_detector):
+        assert by_record(job(spark, folder)).cluster.nunique() == 6
 
 
 def test_a_state_with_fewer_distinct_reports_than_clusters(spark, tmp_path):
@@ -110,7 +120,7 @@ def test_the_classifier_finds_fraud_in_months_it_has_not_seen(spark, small_data,
     assert by_hand.auc(odds[later.is_fraud == 1], odds[later.is_fraud == 0]) >= 0.85
     assert (rated.likely_type == later.fraud_type)[later.fraud_type.isin(FRAUD_TYPES)].mean() >= 0.75
     reloaded = by_record(detectors.rate_with_fraud_classifier(spark, small_data, models=str(tmp_path)))
-    assert_frame_equal(reloaded.loc[rated.index], rated)
+    assert_frame_equal(reloaded.loc[rated.index, rated.columns], rated)
 
 
 def test_later_audits_do_not_reach_the_classifier(spark, odd_data, tmp_path):

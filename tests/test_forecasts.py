@@ -14,7 +14,7 @@ from rationlens.models.vectors import with_vector
 from rationlens.plans import forecasts
 from rationlens.plans.inputs_sql import STANDING, usable
 from rationlens.sources.tables import small_table
-from tests.building import data_folder, numbered, report
+from tests.building import data_folder, numbered, panel_frame, report, steady_reports
 from tests.by_hand import by_record, query, rmse, scored_panel, walk_trees
 from tests.comparing import assert_same_rows
 from tests.odd_tables import odd_reports
@@ -43,6 +43,14 @@ def test_boosting_on_the_grid_equals_boosting_on_the_reports(spark):
     assert [row.prediction for row in both] == pytest.approx([row.plain for row in both])
 
 
+def test_the_forest_resamples_reports_so_every_tree_sees_a_much_repeated_one(spark, tmp_path):
+    repeated = report(month=40, hh_count=50_000, offtake=100.0)
+    reports = [*steady_reports(range(1, 81), districts=10), *[repeated] * 800, {**repeated, "month": 81}]
+    forecasts.fit_forest_forecast(spark, data_folder(tmp_path, monthly_panel=numbered(reports)), models=str(tmp_path))
+    predicted = load_forecaster(spark, str(tmp_path)).predict(panel_frame(spark, [repeated])).first()
+    assert predicted.prediction == pytest.approx(100, abs=0.5)
+
+
 def test_later_reports_do_not_reach_the_model(spark, odd_data, tmp_path):
     doubled = [{**one, "offtake": 18.0} if one["month"] == 81 else one for one in odd_reports()]
     folders = {"given": odd_data, "doubled": data_folder(tmp_path / "data", monthly_panel=reversed(doubled))}

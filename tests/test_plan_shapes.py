@@ -35,6 +35,7 @@ def steps(plan: str) -> list[str]:
         (panel.model_ready_rows, 0),
         (scoring.flag_anomalies, 0),
         (scoring.explain_anomalies, 0),
+        (scoring.explain_forecast, 0),
         (dashboard.report_sample, 0),
         (dashboard.forecast_vs_actual, 1),
         (panel.latest_slot_reports, 1),
@@ -73,13 +74,14 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_
     ]
     detectors = small_table(
         spark,
-        [("Halvenor", [1.0] * 9, list(many_centers.values())[:6])],
-        "state string, divisors array<double>, centers array<array<double>>",
+        [("Halvenor", [1.0] * 9, list(many_centers.values())[:6], list(range(6)))],
+        "state string, divisors array<double>, centers array<array<double>>, cluster_numbers array<int>",
     )
     plans = {
         "explained": clusterer.explain(clusterer.score(usable)),
         "results": forecaster.predict(replace(clusterer, centers=many_centers).score(usable)),
         "forecast": replace(forecaster, nodes=full_trees).predict(usable),
+        "effects": replace(forecaster, nodes=full_trees).explain(usable),
         "grid": fit_grid(usable).cells(usable),
         "per state": score_per_state(usable, detectors),
         "uploads": parse_lines(read_table(spark, small_data, "panel_uploads")),

@@ -1,24 +1,20 @@
-"""Training, the model store, and taking over MLlib's models."""
+"""Training and the model store."""
 
 import numpy as np
 import pytest
 from pandas.testing import assert_frame_equal
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from rationlens.domain import FEATURES, PREDICTORS
 from rationlens.models.forecasting import constant_forecaster
-from rationlens.models.importing import import_forecaster, import_scaling
+from rationlens.models.scaling import summarize_features
 from rationlens.models.store import ModelUnavailableError, load_clusterer, load_model, save_model, write_model_folder
 from rationlens.plans import training
 from rationlens.plans.evaluation import compare_saved_forecasters
-from rationlens.plans.inputs import served_models, usable_reports
-from rationlens.plans.loading import import_mllib_models
+from rationlens.plans.inputs import served_models
 from rationlens.plans.panel import training_sample
 from rationlens.plans.scoring import score_with_saved_models
+from rationlens.sources.tables import small_table
 from tests import by_hand
+from tests.building import data_folder, steady_reports
 from tests.by_hand import by_record, rmse, scored_panel, standardized
 
 
@@ -90,6 +86,16 @@ def test_every_kind_of_model_comes_back_unchanged(spark, odd_data):
         assert 0 < row.mean_before == pytest.approx(row.mean_after)
 
 
+def test_the_round_trip_fails_rather_than_leave_out_the_forecasters(spark, tmp_path):
+    with pytest.raises(training.NothingToLearnError):
+        training.model_store_roundtrip(spark, data_folder(tmp_path, monthly_panel=steady_reports(range(81, 90))))
+
+
+def test_a_huge_value_does_not_switch_its_feature_off(spark):
+    rows = small_table(spark, [(1.0,), (2.0,), (3.0,), (1e200,)], "rainfall double")
+    assert summarize_features(rows, ["rainfall"]).scaling.divisors == {"rainfall": pytest.approx(5e199)}
+
+
 def test_saving_replaces_a_model_of_another_kind(spark, odd_data, tmp_path):
     path = f"{tmp_path}/clusterer"
     for model in served_models(spark, odd_data):
@@ -111,36 +117,3 @@ def test_a_missing_or_half_saved_model_is_refused(spark, tmp_path):
         write_model_folder(spark, str(tmp_path), {"kind": "bisecting_kmeans"}, splits=Unwritable())
     with pytest.raises(ModelUnavailableError, match="not saved completely"):
         load_model(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize(
-    "clustering, regression, size",
-    [(KMeans, GBTRegressor, "maxIter"), (BisectingKMeans, RandomForestRegressor, "numTrees")],
-)
-def test_imported_models_score_as_they_do_in_mllib(spark, odd_data, tmp_path, clustering, regression, size):
-    reports = usable_reports(spark, odd_data)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="scaled"),
-    ]
-    preprocessing = Pipeline(stages=stages).fit(reports)
-    assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="predictors")
-    vectors = assembler.transform(preprocessing.transform(reports))
-    clusterer = clustering(k=3, maxIter=2, featuresCol="scaled", predictionCol="group", seed=1).fit(vectors)
-    forecaster = regression(featuresCol="predictors", labelCol="offtake", seed=1, **{size: 3}).fit(vectors)
-    fitted = {"preprocessing": preprocessing, "clusterer": clusterer, "forecaster": forecaster}
-    paths = {name: f"{tmp_path}/mllib/{name}" for name in fitted}
-    for name, model in fitted.items():
-        model.save(paths[name])
-
-    import_mllib_models(spark, odd_data, models=str(tmp_path), **paths)
-    results = by_record(score_with_saved_models(spark, odd_data, models=str(tmp_path)))
-    expected = sorted(forecaster.transform(clusterer.transform(vectors)).collect(), key=lambda row: row.record_id)
-    centers = clusterer.clusterCenters()
-    assert list(results.cluster) == [row.group for row in expected]
-    assert np.allclose(results.prediction, [row.prediction for row in expected])
-    assert np.allclose(results.anomaly_score**2, [row.scaled.squared_distance(centers[row.group]) for row in expected])
-    with pytest.raises(ModelUnavailableError, match="not a GBTRegressionModel"):
-        import_forecaster(spark, paths["clusterer"])
-    with pytest.raises(ModelUnavailableError, match="no MLlib model"):
-        import_scaling(spark, f"{tmp_path}/nowhere")
