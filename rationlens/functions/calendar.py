@@ -16,6 +16,10 @@ def in_calendar(month: ColumnOrName) -> Column:
     return as_column(month).between(1, LAST_MONTH)
 
 
+def in_months(months: range) -> Column:
+    return F.col("month").between(months.start, months.stop - 1)
+
+
 def periods_after(month: ColumnOrName, origin: int, length: int = 12) -> Column:
     """1 for the first ``length`` months after the month ``origin``, 2 for the next, and so on in both directions."""
     return F.ceil((as_column(month).cast("long") - origin) / length).cast("int")

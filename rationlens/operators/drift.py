@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rationlens.domain import FEATURES
-from rationlens.functions.calendar import in_calendar
+from rationlens.domain import FEATURES, LAST_MONTH
+from rationlens.functions.calendar import in_months
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import count_below
 from rationlens.operators.quantiles import Quantile, exact_quantiles
@@ -26,19 +26,20 @@ _DECILES = [Fraction(step, BINS) for step in range(1, BINS)]
 
 @dataclass(frozen=True)
 class MonthlyProfile:
-    """For each calendar month with reports, their number by feature and bin.
+    """For each calendar month with reports, their number by feature and bin. The bins are cut from the ``base`` months.
 
-    It is a few thousand numbers however large the panel, and compares any two spans of months without another pass.
+    It is a few thousand numbers however large the panel, and compares any later months without another pass.
     """
 
+    base: range
     counts: Mapping[int, np.ndarray]
 
     def records(self, months: range) -> int:
         return int(self._totals(months)[0].sum())
 
-    def worst_drift(self, base: range, later: range) -> tuple[str, float]:
-        """The feature that differs most between two spans of months, and its stability index."""
-        then, now = ((self._totals(months) + 1) / (self.records(months) + BINS) for months in (base, later))
+    def worst_drift(self, later: range) -> tuple[str, float]:
+        """The feature in which the later months differ most from the base, and its stability index."""
+        then, now = ((self._totals(months) + 1) / (self.records(months) + BINS) for months in (self.base, later))
         indexes = ((now - then) * np.log(now / then)).sum(axis=1)
         return FEATURES[indexes.argmax()], float(indexes.max())
 
@@ -46,14 +47,14 @@ class MonthlyProfile:
         return sum((self.counts.get(month, 0) for month in months), np.zeros((len(FEATURES), BINS), np.int64))
 
 
-def monthly_profile(usable: DataFrame) -> MonthlyProfile:
-    """Count the usable reports of every calendar month in bins that are roughly the deciles of them all."""
-    dated = usable.where(in_calendar("month"))
-    cuts = exact_quantiles(dated, FEATURES, _DECILES, rank_error=0.5 / BINS)
+def monthly_profile(usable: DataFrame, base: range) -> MonthlyProfile:
+    """Count the usable reports of every calendar month from the base on, in bins of roughly the base's deciles."""
+    dated = usable.where(in_months(range(base.start, LAST_MONTH + 1)))
+    cuts = exact_quantiles(usable.where(in_months(base)), FEATURES, _DECILES, rank_error=0.5 / BINS)
     counts = {}
     for row in sorted(_count_bins(dated, "month", cuts).collect()) if cuts else []:
         counts.setdefault(row.month, []).append(row.counts)
-    return MonthlyProfile({month: np.array(per_feature) for month, per_feature in counts.items()})
+    return MonthlyProfile(base, {month: np.array(per_feature) for month, per_feature in counts.items()})
 
 
 def stability_index(base: DataFrame, later: DataFrame, period: str, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -9,7 +9,7 @@ ever in service, ``reviews`` one note per decision, and ``results`` the scored r
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial, reduce
 from itertools import groupby
@@ -17,12 +17,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.domain import FEATURES, SEED, TRAINING_CUTOFF
-from rationlens.functions.calendar import in_calendar, periods_after
+from rationlens.domain import FEATURES, LAST_MONTH, SEED, TRAINING_CUTOFF
+from rationlens.functions.calendar import in_calendar, in_months, periods_after
 from rationlens.models.clustering import KMEANS, Clusterer, compare_costs, fit_under_scaling
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
 from rationlens.models.store import keep_model, load_clusterer, load_forecaster
-from rationlens.operators.drift import MonthlyProfile, monthly_profile
+from rationlens.operators.drift import monthly_profile
 from rationlens.operators.evaluation import best, rmse
 from rationlens.operators.flagging import THRESHOLD_RANK_ERROR, flag_above, score_threshold
 from rationlens.operators.reports import risk_figures
@@ -39,14 +39,11 @@ logger = logging.getLogger(__name__)
 # By convention, a stability index above this means that a distribution has shifted materially.
 PSI_LIMIT = 0.25
 
-# Challengers learn from this many months up to the end of the period, less the last ones, on which they are judged.
 RECENT_MONTHS = 60
 JUDGING_MONTHS = 3
 
-# The stability index of a period with fewer reports is mostly noise.
-FEWEST_REPORTS = 500
-
 FIRST_VERSION = "initial"
+BEYOND_THE_CALENDAR = range(LAST_MONTH + 1, 2**31)
 
 REVIEWS_SCHEMA = (
     "period int, first_month int, last_month int, drifted_feature string, psi double, served_cost double, "
@@ -79,6 +76,9 @@ class Service:
     known_until: int
 
 
+Review = tuple[Findings, Service]
+
+
 def retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
@@ -87,129 +87,175 @@ def retrain_on_drift(
     root: str | None = None,
     cutoff: int = TRAINING_CUTOFF,
     period_months: int = 12,
+    recent_months: int = RECENT_MONTHS,
+    judging_months: int = JUDGING_MONTHS,
     psi_limit: float = PSI_LIMIT,
     seed: int = SEED,
 ) -> DataFrame:
     """Watch the arriving months for drift, retrain, promote better models and rescore; return one row per period.
 
-    It starts from the models in ``models``. A period is reviewed once, when its last month has arrived. A later call
-    with the same ``root`` keeps those decisions, and scores again only the periods that have gained reports.
+    It starts from the models in ``models``. A period is reviewed once its last month has arrived, however few reports
+    it has. Challengers learn from the ``recent_months`` up to its end, less the last ``judging_months``.
+
+    A later call with the same ``root`` keeps a review until reports arrive for its months or earlier ones, so it ends
+    where a single run on all reports would. Reports of months beyond the calendar form a last period, which is scored
+    by the latest models and never reviewed.
     """
-    usable = usable_reports(spark, data_dir).where(in_calendar("month"))
-    reports = usable.withColumn("period", periods_after("month", cutoff, period_months))
-    profile = monthly_profile(usable)
-    starts = range(cutoff + 1, max(profile.counts, default=0) + 1, period_months)
-    periods = {number: range(start, start + period_months) for number, start in enumerate(starts, start=1)}
-    monitor = _Monitor(spark, reports, profile, periods, root or scratch_path(spark, "retraining"), seed)
+    if not 0 < judging_months < recent_months:
+        raise ValueError("The judging months must be some, but not all, of the recent months.")
+    starts = range(cutoff + 1, LAST_MONTH + 1, period_months)
+    spans = [*(range(start, min(start + period_months, LAST_MONTH + 1)) for start in starts), BEYOND_THE_CALENDAR]
+    period = F.when(in_calendar("month"), periods_after("month", cutoff, period_months)).otherwise(len(spans))
+    reports = usable_reports(spark, data_dir).where("month >= 1").withColumn("period", period)
+    counts = dict(reports.groupBy(F.least("month", F.lit(BEYOND_THE_CALENDAR.start))).count().collect())
+    root = root or scratch_path(spark, "retraining")
+    monitor = _Monitor(spark, reports, counts, dict(enumerate(spans, 1)), root, recent_months, judging_months, seed)
 
     reviews = monitor.stored_reviews() or [monitor.take_into_service(models or data_dir, cutoff)]
-    drift, drifted = monitor.watch(len(reviews), reviews[-1][1], psi_limit)
-    contests = monitor.narrowed_to(drifted)
-    challengers = contests.fit_challengers(drifted, reviews[-1][1])
-    for period, findings in drift.items():
-        review = findings, reviews[-1][1]
-        if period in challengers:
-            review = contests.hold_contest(period, *review, *challengers[period])
-        monitor.store_review(period, *review)
-        reviews.append(review)
+    reviews += monitor.review_from(len(reviews), reviews[-1][1], psi_limit)
     _, latest = reviews[-1]
     monitor.publish(latest)
 
     # A period whose last month is still to come is scored, but not reviewed.
-    outcomes = dict(zip(periods, [*reviews[1:], (Findings(), latest)]))
-    results = monitor.score({period: service for period, (_, service) in outcomes.items()})
+    reviewed = dict(enumerate(reviews))
+    outcomes = {number: reviewed.get(number, (Findings(), latest)) for number in monitor.begun()}
+    results = monitor.score({number: service for number, (_, service) in outcomes.items()})
     summary = results.groupBy("period").agg(*risk_figures(), rmse().alias("forecast_rmse"))
     rows = [
-        (period, periods[period][0], periods[period][-1], *astuple(findings), *astuple(service))
-        for period, (findings, service) in outcomes.items()
+        (number, monitor.periods[number][0], monitor.periods[number][-1], *astuple(findings), *astuple(service))
+        for number, (findings, service) in outcomes.items()
     ]
     return small_table(spark, rows, REVIEWS_SCHEMA).join(summary, "period", "left").fillna(0, ["records", "anomalies"])
 
 
 @dataclass(frozen=True)
 class _Monitor:
-    """The steps of ``retrain_on_drift``. ``periods`` gives the months of each period, by its number from 1."""
+    """The steps of ``retrain_on_drift``, given the ``counts`` of reports per month and the months of each period."""
 
     spark: SparkSession
     reports: DataFrame
-    profile: MonthlyProfile
+    counts: Mapping[int, int]
     periods: dict[int, range]
     root: str
+    recent_months: int
+    judging_months: int
     seed: int
 
-    def stored_reviews(self) -> list[tuple[Findings, Service]]:
-        """The decisions of earlier runs by period, with the start of service as period 0."""
+    def begun(self) -> list[int]:
+        arrived = self._last_arrived_month()
+        return [period for period, months in self.periods.items() if months[0] <= arrived or self._records(months)]
+
+    def stored_reviews(self) -> list[Review]:
+        """The decisions of earlier runs that saw all reports up to their period. Period 0 is the start of service."""
         reviews = []
         while note := files.read_note(self.spark, f"{self.root}/reviews/{len(reviews)}.json"):
+            if note["records"] != self._records_through(len(reviews)):
+                logger.info("Period %d or one before it has gained reports, and is reviewed again.", len(reviews))
+                break
             reviews.append((Findings(**note["findings"]), Service(**note["service"])))
         return reviews
 
-    def store_review(self, period: int, findings: Findings, service: Service) -> None:
-        note = {"findings": asdict(findings), "service": asdict(service)}
-        files.write_note(self.spark, f"{self.root}/reviews/{period}.json", note)
-
-    def take_into_service(self, models: str, cutoff: int) -> tuple[Findings, Service]:
+    def take_into_service(self, models: str, cutoff: int) -> Review:
         """Start with the given models, and the threshold of the months up to the cutoff."""
         clusterer, forecaster = served_models(self.spark, models)
         for model in (clusterer, forecaster):
             keep_model(self.spark, model, self._folder(FIRST_VERSION))
         service = Service(FIRST_VERSION, FIRST_VERSION, self._threshold(clusterer, range(1, cutoff + 1)), 1, cutoff)
-        self.store_review(0, Findings(), service)
+        self._store_review(0, Findings(), service)
         return Findings(), service
 
-    def watch(self, first_period: int, service: Service, psi_limit: float) -> tuple[dict[int, Findings], list[int]]:
-        """The drift of each complete period from the given one on, and the periods that call for a contest.
+    def review_from(self, first_period: int, service: Service, psi_limit: float) -> list[Review]:
+        """Review the complete periods from the given one on. All their challengers are fitted side by side."""
+        arrived = self._last_arrived_month()
+        due = [period for period, months in self.periods.items() if period >= first_period and months[-1] <= arrived]
+        if not due:
+            return []
+        narrow = self._narrowed_to(range(min(service.known_from, self._recent(due[0]).start), arrived + 1))
+        drift, drifted = narrow._watch(due, service, psi_limit)
+        challengers, reviews = narrow._fit_challengers(drifted, service), []
+        for period, findings in drift.items():
+            if period in challengers:
+                findings, service = narrow._hold_contest(period, findings, service, *challengers[period])
+            self._store_review(period, findings, service)
+            reviews.append((findings, service))
+        return reviews
+
+    def publish(self, service: Service) -> None:
+        for model in self._models(service):
+            keep_model(self.spark, model, f"{self.root}/served")
+
+    def score(self, services: dict[int, Service]) -> DataFrame:
+        """Replace the results of the periods last scored with other reports or models, and return all results."""
+        path = f"{self.root}/results"
+        wanted = {
+            str(period): {
+                "records": self._records(self.periods[period]),
+                "known_records": self._records(range(1, service.known_until + 1)),
+                **asdict(service),
+            }
+            for period, service in services.items()
+        }
+        scored = files.read_note(self.spark, f"{path}/_scored.json") or {}
+        stale = [period for period in services if scored.get(str(period)) != wanted[str(period)]]
+        parts = [self._results(service, list(periods)) for service, periods in groupby(stale, key=services.get)]
+        if parts:
+            replace_partitions(reduce(DataFrame.union, parts), path, "period")
+        files.write_note(self.spark, f"{path}/_scored.json", wanted)
+        return self.spark.read.schema(RESULTS_SCHEMA).parquet(path)
 
-        Whoever wins a contest, later drift is measured against the months that it was held on.
+    def _narrowed_to(self, months: range) -> "_Monitor":
+        """The same steps on a copy of just what reviews read, sorted so that each skips the other months."""
+        needed = self._reports_of(months).select("record_id", "month", "hh_count", *FEATURES)
+        return replace(self, reports=materialize(needed.sortWithinPartitions("month"), "recent_reports"))
+
+    def _watch(
+        self, periods: Sequence[int], service: Service, psi_limit: float
+    ) -> tuple[dict[int, Findings], list[int]]:
+        """The drift of each period, and the periods that call for a contest.
+
+        Whoever wins a contest, later drift is measured against the months that it was held on. If the known months
+        have no report to compare with, the next period with reports calls for a contest too.
         """
-        known = range(service.known_from, service.known_until + 1)
-        drift, drifted = {}, []
-        for period, months in self.periods.items():
-            if period < first_period or months[-1] > max(self.profile.counts):
-                continue
-            if self.profile.records(months) < FEWEST_REPORTS:
-                drift[period] = Findings()
-                continue
-            drift[period] = Findings(*self.profile.worst_drift(known, months))
-            if drift[period].psi > psi_limit and self.profile.records(self._recent(period)[:-JUDGING_MONTHS]):
-                logger.info("%s has drifted by month %d.", drift[period].drifted_feature, months[-1])
+        known, profiles = range(service.known_from, service.known_until + 1), {}
+        drift, drifted = dict.fromkeys(periods, Findings()), []
+        for period in filter(lambda period: self._records(self.periods[period]), periods):
+            if self._records(known):
+                if known not in profiles:
+                    profiles[known] = monthly_profile(self.reports, known)
+                drift[period] = Findings(*profiles[known].worst_drift(self.periods[period]))
+            psi = drift[period].psi
+            if (psi is None or psi > psi_limit) and self._records(self._learning_months(period)):
+                logger.info("The reports up to month %d call for a contest.", self.periods[period][-1])
                 drifted.append(period)
                 known = self._recent(period)
         return drift, drifted
 
-    def narrowed_to(self, periods: Sequence[int]) -> "_Monitor":
-        """The same steps on a copy of just what these periods' contests read, sorted so that each skips the rest."""
-        if not periods:
-            return self
-        months = range(self._recent(periods[0]).start, self._recent(periods[-1]).stop)
-        needed = self._reports_of(months).select("month", "hh_count", *FEATURES).sortWithinPartitions("month")
-        return replace(self, reports=materialize(needed, "recent_reports"))
-
-    def fit_challengers(self, periods: Sequence[int], service: Service) -> dict[int, tuple[Clusterer, Forecaster]]:
-        """Fit all contests' challengers side by side. They keep the served scaling, so all scores share their units."""
+    def _fit_challengers(self, periods: Sequence[int], service: Service) -> dict[int, tuple[Clusterer, Forecaster]]:
+        """Challengers keep the served scaling, so all scores share their units."""
         served, _ = self._models(service)
 
         def fit(period: int, kind: str) -> Clusterer | Forecaster:
-            training = self._reports_of(self._recent(period)[:-JUDGING_MONTHS])
+            months = self._learning_months(period)
+            training = self._reports_of(months)
             if kind == RANDOM_FOREST:
                 return fit_forecasters(training, [kind], self.seed).models[kind]
             candidate = {kind: (kind, max(2, len(served.centers)))}
-            return fit_under_scaling(training, served.scaling, candidate, self.seed)[kind]
+            return fit_under_scaling(training, self._records(months), served.scaling, candidate, self.seed)[kind]
 
         fits = {(period, kind): partial(fit, period, kind) for period in periods for kind in (KMEANS, RANDOM_FOREST)}
         fitted = run_concurrently(self.spark, fits)
         return {period: (fitted[period, KMEANS], fitted[period, RANDOM_FOREST]) for period in periods}
 
-    def hold_contest(
+    def _hold_contest(
         self, period: int, findings: Findings, service: Service, clusterer: Clusterer, forecaster: Forecaster
-    ) -> tuple[Findings, Service]:
+    ) -> Review:
         """Judge the challengers against the models in service, and promote each one that is strictly better.
 
         Clusterers are judged by their sum of squared scores. A silhouette would not do: it can stay high while all
         reports move far from the centres, and so all get flagged.
         """
         recent = self._recent(period)
-        judging = self._reports_of(recent[-JUDGING_MONTHS:])
+        judging = self._reports_of(recent[-self.judging_months :])
         served_clusterer, served_forecaster = self._models(service)
         trials = {
             "clusterers": partial(compare_costs, judging, {"served": served_clusterer, "challenger": clusterer}),
@@ -227,39 +273,36 @@ class _Monitor:
             service = replace(service, forecaster=version)
         return Findings(findings.drifted_feature, findings.psi, *costs.values(), *errors.values()), service
 
-    def publish(self, service: Service) -> None:
-        for model in self._models(service):
-            keep_model(self.spark, model, f"{self.root}/served")
-
-    def score(self, services: dict[int, Service]) -> DataFrame:
-        """Replace the results of the periods last scored with other reports or models, and return all results."""
-        path = f"{self.root}/results"
-        wanted = {
-            str(period): {"records": self.profile.records(self.periods[period]), **asdict(service)}
-            for period, service in services.items()
-        }
-        scored = files.read_note(self.spark, f"{path}/_scored.json") or {}
-        stale = [period for period in services if scored.get(str(period)) != wanted[str(period)]]
-        parts = [self._results(service, list(periods)) for service, periods in groupby(stale, key=services.get)]
-        if parts:
-            replace_partitions(reduce(DataFrame.union, parts), path, "period")
-        files.write_note(self.spark, f"{path}/_scored.json", wanted)
-        return self.spark.read.schema(RESULTS_SCHEMA).parquet(path)
+    def _store_review(self, period: int, findings: Findings, service: Service) -> None:
+        note = {"records": self._records_through(period), "findings": asdict(findings), "service": asdict(service)}
+        files.write_note(self.spark, f"{self.root}/reviews/{period}.json", note)
 
     def _results(self, service: Service, periods: Sequence[int]) -> DataFrame:
         clusterer, forecaster = self._models(service)
-        months = [month for period in periods for month in self.periods[period]]
-        flagged = flag_above(clusterer.score(self.reports.where(F.col("month").isin(months))), service.threshold)
+        spanned = self._reports_of(range(self.periods[periods[0]].start, self.periods[periods[-1]].stop))
+        flagged = flag_above(clusterer.score(spanned.where(F.col("period").isin(periods))), service.threshold)
         return forecaster.predict(flagged).select(*RESULT_COLUMNS, "offtake", "period")
 
     def _threshold(self, clusterer: Clusterer, months: range) -> float | None:
         return score_threshold(clusterer.score(self._reports_of(months)), rank_error=THRESHOLD_RANK_ERROR)
 
+    def _last_arrived_month(self) -> int:
+        return max((month for month in self.counts if month <= LAST_MONTH), default=0)
+
+    def _records(self, months: range) -> int:
+        return sum(count for month, count in self.counts.items() if month in months)
+
+    def _records_through(self, period: int) -> int:
+        return self._records(range(1, self.periods[period + 1].start))
+
     def _recent(self, period: int) -> range:
-        return range(1, self.periods[period].stop)[-RECENT_MONTHS:]
+        return range(1, self.periods[period].stop)[-self.recent_months :]
+
+    def _learning_months(self, period: int) -> range:
+        return self._recent(period)[: -self.judging_months]
 
     def _reports_of(self, months: range) -> DataFrame:
-        return self.reports.where(F.col("month").between(months.start, months.stop - 1))
+        return self.reports.where(in_months(months))
 
     def _models(self, service: Service) -> tuple[Clusterer, Forecaster]:
         clusterer = load_clusterer(self.spark, self._folder(service.clusterer))

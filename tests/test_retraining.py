@@ -12,7 +12,7 @@ from tests.stopping import stopped_at
 
 
 def shifting_reports(last_month: int) -> list[dict]:
-    """Steady reports, but that prices jump after month 92, and two reports that no period may count."""
+    """Steady reports, but that prices jump after month 92, one report beyond the calendar and an unusable one."""
     reports = [one for one in steady_reports(range(57, 108), districts=25) if one["month"] <= last_month]
     shifted = [{**one, "price_index": one["price_index"] + 300} if one["month"] > 92 else one for one in reports]
     return [*shifted, report(record_id=-1, month=999), report(record_id=-2, month=85, offtake=None)]
@@ -27,16 +27,17 @@ def reviewed(spark, tmp_path_factory):
 
 
 def test_the_profile_points_at_the_feature_that_moved(spark):
-    profile = monthly_profile(usable_rows(panel_frame(spark, shifting_reports(107))))
+    profile = monthly_profile(usable_rows(panel_frame(spark, shifting_reports(107))), range(1, 81))
     assert profile.records(range(81, 93)) == 600
-    assert profile.worst_drift(range(1, 81), range(81, 93))[1] < 0.1
-    feature, psi = profile.worst_drift(range(1, 81), range(93, 105))
+    assert profile.worst_drift(range(81, 93))[1] < 0.1
+    feature, psi = profile.worst_drift(range(93, 105))
     assert feature == "price_index" and psi > 1
 
 
 def test_only_drift_leads_to_a_contest_and_only_a_better_model_is_promoted(reviewed):
-    calm, drifted, unfinished = reviewed[2]
-    assert [period.records for period in reviewed[2]] == [600, 600, 150]
+    calm, drifted, unfinished, beyond = reviewed[2]
+    assert [period.records for period in reviewed[2]] == [600, 600, 150, 1]
+    assert (beyond.first_month, beyond.psi, beyond.clusterer) == (181, None, drifted.clusterer)
     assert calm.psi < 0.25 and calm.challenger_rmse is None and calm.clusterer == calm.forecaster == "initial"
     assert drifted.drifted_feature == "price_index" and drifted.psi > 0.25
     assert drifted.challenger_rmse < drifted.served_rmse and drifted.forecaster == "month_104"
@@ -58,15 +59,31 @@ def test_each_period_is_scored_by_the_models_then_in_service(spark, reviewed):
 def test_months_that_arrive_over_several_stopped_runs_lead_to_the_same_decisions(spark, reviewed, tmp_path):
     data_dir, _, periods = reviewed
     root = tmp_path / "root"
-    retrain_on_drift(spark, data_folder(tmp_path / "early", monthly_panel=shifting_reports(95)), root=str(root))
+    early_report = next(one for one in shifting_reports(107) if one["month"] == 104)
+    early = data_folder(tmp_path / "early", monthly_panel=[*shifting_reports(92), early_report])
+    assert retrain_on_drift(spark, early, root=str(root)).where("period = 2 AND psi IS NOT NULL").first().records == 1
     settled = set((root / "results" / "period=1").iterdir())
     with stopped_at("reviews/2.json"):
         retrain_on_drift(spark, data_dir, root=str(root))
-    columns = ["period", "clusterer", "forecaster", "threshold", "records", "anomalies", "avg_risk", "forecast_rmse"]
-    resumed = retrain_on_drift(spark, data_dir, root=str(root)).select(columns)
-    assert_same_rows(resumed, [[period[name] for name in columns] for period in periods])
+    assert_same_rows(retrain_on_drift(spark, data_dir, root=str(root)), periods)
     assert set((root / "results" / "period=1").iterdir()) == settled
 
 
+def test_a_worse_challenger_is_refused(spark, tmp_path):
+    """Prices and offtake are wild for nine months and then calm again, so challengers learn only the wild ones."""
+    reports = [
+        {**one, "price_index": 900.0, "offtake": 50 * one["offtake"]} if 81 <= one["month"] <= 89 else one
+        for one in steady_reports(range(69, 93), districts=10)
+    ]
+    period = retrain_on_drift(spark, data_folder(tmp_path, monthly_panel=reports), recent_months=12).first()
+    assert period.challenger_cost > period.served_cost and period.challenger_rmse > period.served_rmse
+    assert period.psi > 0.25 and period.clusterer == period.forecaster == "initial"
+
+
+def test_small_periods_get_drift_figures_too(spark, small_data):
+    periods = retrain_on_drift(spark, small_data, psi_limit=100).where("last_month <= 176").collect()
+    assert len(periods) == 8 and all(period.records < 500 and period.psi > 0 for period in periods)
+
+
 def test_nothing_is_reviewed_without_reports(spark, empty_data):
     assert retrain_on_drift(spark, empty_data).isEmpty()
