@@ -37,15 +37,12 @@ def uploaded_versions(parsed: DataFrame) -> DataFrame:
 
 
 def winning_uploads(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """The uploaded versions that are new or beat the stored one.
+    """The uploaded versions that are new, or beat the one that ``stored`` has for their slot.
 
-    Their ``outcome`` is 'updated' if the slot was ever filed and else 'inserted'. The semi-join comes first so that,
-    while uploads are few, the stored table is only scanned and never shuffled.
+    Their ``outcome`` is 'updated' if the slot was ever filed and else 'inserted'.
     """
     version = F.struct(*VERSION_ORDER)
-    rivals = stored.join(uploaded, list(SLOT), "left_semi").select(
-        *SLOT, version.alias("rival"), (F.col("outcome") != "inserted").alias("was_filed")
-    )
+    rivals = stored.select(*SLOT, version.alias("rival"), (F.col("outcome") != "inserted").alias("was_filed"))
     winners = uploaded.join(rivals, list(SLOT), "left").where(F.col("rival").isNull() | (version > F.col("rival")))
     outcome = F.when(F.col("was_filed"), "updated").otherwise("inserted")
     return winners.withColumn("outcome", outcome).select(stored.columns)

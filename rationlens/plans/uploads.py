@@ -1,7 +1,5 @@
 """Jobs on uploaded panel files: loading, merging and scoring them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,17 @@ from rationlens.operators.flagging import flag_above
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import usable_rows
 from rationlens.operators.partitioning import spread_over_cores
+from rationlens.operators.pruning import covering_ranges, slot_sector
 from rationlens.operators.uploads import LINE, accepted_lines, distinct_lines, parse_lines, rejected_lines
 from rationlens.plans.inputs import usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
 from rationlens.session import run_concurrently
 from rationlens.sources.batch_log import BatchLog, Table
-from rationlens.sources.scratch import cached, materialize, scratch_path
+from rationlens.sources.scratch import cached, materialize, materialize_counted, scratch_path
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import read_panel, read_table
 
+MERGED_LINES = Table("merged_lines", "file_id bigint, line_no int")
 SCORED_FILES = Table("scored_files", "file_id bigint, arrived_at timestamp_ntz")
 SCORED_LINES = Table(
     "results",
@@ -43,25 +43,31 @@ def ingest_panel_uploads(spark: SparkSession, data_dir: str, *, output: str | No
 
 def rejected_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell senders which of their lines were rejected, and which field to repair."""
-    return rejected_lines(_parsed_deliveries(spark, data_dir)).distinct()
+    deliveries = spread_over_cores(read_table(spark, data_dir, "panel_uploads"))
+    return rejected_lines(parse_lines(deliveries)).distinct()
 
 
 def merge_uploads_into_panel(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert uploaded corrections and new months into the stored panel, where they are newer than what it holds.
 
-    The first run stores the panel's standing reports. A merge then writes only the slots that it changes, and
-    commits them all at once, so one that is stopped leaves the table as it was.
+    The first run stores the panel's standing reports. A merge parses only the lines that it has not merged before,
+    reads only the stretches of the panel in which their slots lie, and writes only the slots that it changes. It
+    commits them all at once, so one that is stopped leaves the table as it was. Without new lines it writes nothing.
     """
     log = BatchLog(spark, output or scratch_path(spark, "merged_panel"))
-    filed = merging.filed_versions(read_panel(spark, data_dir))
-    panel = Table.holding("panel", filed, SLOT)
-    uploads = merging.uploaded_versions(_parsed_deliveries(spark, data_dir))
-
-    steps = {"uploaded": partial(materialize, uploads, "uploaded_versions")}
+    filed = merging.filed_versions(read_panel(spark, data_dir)).withColumn("sector", slot_sector())
+    panel = Table.holding("panel", filed, SLOT, sorted_by="sector")
     if log.next_batch() == 0:
-        steps["filed"] = partial(log.commit, {panel: filed})
-    uploaded = run_concurrently(spark, steps)["uploaded"]
-    log.commit({panel: merging.winning_uploads(log.read(panel), uploaded)})
+        log.commit({panel: filed, MERGED_LINES: log.read(MERGED_LINES)})
+
+    uploads = read_table(spark, data_dir, "panel_uploads")
+    new_lines, count = materialize_counted(uploads.select(*LINE).subtract(log.read(MERGED_LINES)), "new_lines")
+    if count:
+        lines = join_lookup(uploads.where(covering_ranges(new_lines, "file_id")), new_lines, LINE)
+        versions = merging.uploaded_versions(parse_lines(spread_over_cores(lines)))
+        uploaded = materialize(versions.withColumn("sector", slot_sector()), "uploaded_versions")
+        winners = merging.winning_uploads(log.look_up(panel, uploaded, SLOT), uploaded)
+        log.commit({panel: winners, MERGED_LINES: new_lines})
     return log.read(panel).select(*SLOT, *AMOUNTS, "hh_count", "as_of", "outcome")
 
 
@@ -82,9 +88,7 @@ def score_new_uploads(
     arrivals = uploads.groupBy("file_id").agg(F.max("uploaded_at").alias("arrived_at"))
     backlog = materialize(arrivals.join(log.read(SCORED_FILES), "file_id", "left_anti"), "backlog")
     for new_files in _spans_of_arrival(backlog, runs):
-        # The range of ids lets the scan skip the text of the files that were scored long ago.
-        lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
-        nearby = uploads.where(F.col("file_id").between(lowest, highest))
+        nearby = uploads.where(covering_ranges(new_files, "file_id"))
         lines = distinct_lines(join_lookup(nearby, new_files.select("file_id"), ["file_id"]))
         flagged = flag_above(clusterer.score(usable_rows(accepted_lines(parse_lines(lines)))), threshold)
         results = forecaster.predict(flagged).select(*LINE, *RESULT_COLUMNS[1:])
@@ -92,11 +96,6 @@ def score_new_uploads(
     return log.read(SCORED_LINES)
 
 
-def _parsed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines, repeats included, for jobs that shed the repeats more cheaply after parsing."""
-    return parse_lines(spread_over_cores(read_table(spark, data_dir, "panel_uploads")))
-
-
 def _spans_of_arrival(arrivals: DataFrame, spans: int) -> list[DataFrame]:
     """Divide the files over equally long spans between the first and the last ``arrived_at``."""
     first, last = arrivals.agg(F.min("arrived_at"), F.max("arrived_at")).first()

@@ -3,6 +3,10 @@
 A batch writes one folder for each of its tables, and then a marker with its number. Readers only see the batches
 up to the last marker. A batch that was stopped halfway is invisible, and is simply written again under the same
 number. Two marker files take turns, so one is intact while the other is being written.
+
+Folders are compacted as a counter carries: every eighth batch is written together with the seven before it, every
+eighth such folder with the seven before that, and so on. Both the number of folders and the times that a row is
+rewritten grow only with the logarithm of the batches.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,29 +16,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.operators.dedupe import last_per_key
+from rationlens.operators.dedupe import first_per_key
+from rationlens.operators.pruning import covering_ranges
 from rationlens.session import run_concurrently
 from rationlens.sources import files
 from rationlens.sources.sinks import replace_table
 from rationlens.sources.tables import ddl, small_table
 
-# A keyed table is written in full every this many batches, and only its changed rows in between. It cycles through
-# twice as many folders, so it does not grow with time and a reader is safe for at least this many further batches.
-FULL_COPY_EVERY = 16
+# Each size of folder cycles through twice as many names, so a reader is safe for at least this many further batches.
+COMPACT_EVERY = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A batch adds its rows to the table. If there are ``keys``, never null, they replace the rows of equal keys."""
+    """A batch adds its rows to the table. If there are ``keys``, never null, they replace the rows of equal keys.
+
+    Every file is ``sorted_by`` that column, if any, so that a filter on it skips nearly all of the file.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @classmethod
-    def holding(cls, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> "Table":
+    def holding(cls, name: str, rows: DataFrame, keys: Sequence[str] = (), sorted_by: str | None = None) -> "Table":
         """A table with the columns of ``rows``."""
-        return cls(name, ddl(dict(rows.dtypes)), tuple(keys))
+        return cls(name, ddl(dict(rows.dtypes)), tuple(keys), sorted_by)
 
 
 @dataclass(frozen=True)
@@ -61,27 +69,40 @@ class BatchLog:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
-        last = self.next_batch() - 1
-        if last < 0:
-            return small_table(self.spark, [], table.schema)
-        if not table.keys:
-            return self._scan(table, f"{self.root}/{table.name}").where(F.col("part") <= last).drop("part")
-        full_copy, *later = [self._folder(table, batch) for batch in range(last - last % FULL_COPY_EVERY, last + 1)]
-        stored = self._scan(table, full_copy).drop("part")
-        if not later:
-            return stored
-        return _upserted(stored, last_per_key(self._scan(table, *later), table.keys, ["part"]).drop("part"), table.keys)
+        parts = _parts(self.next_batch())
+        if not table.keys or len(parts) < 2:
+            return self._scan(table, parts).drop("age")
+        # The oldest folder is the largest. While the later changes are few, its rows do not move.
+        stored, changes = self._scan(table, parts[:1]).drop("age"), _latest(self._scan(table, parts[1:]), table)
+        return stored.join(changes, list(table.keys), "left_anti").select(stored.columns).unionByName(changes)
+
+    def look_up(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a sorted table that have the ``keys`` of a wanted row. ``wanted`` is read several times.
+
+        Only those stretches of the files are read in which the wanted values of the sort column lie.
+        """
+        parts = _parts(self.next_batch())
+        stored = self._scan(table, parts)
+        if parts:
+            nearby = stored.where(covering_ranges(wanted, table.sorted_by))
+            stored = nearby.join(wanted, list(keys), "left_semi").select(stored.columns)
+        return _latest(stored, table) if len(parts) > 1 else stored.drop("age")
 
     def _write(self, table: Table, rows: DataFrame, batch: int) -> None:
-        if table.keys and batch and batch % FULL_COPY_EVERY == 0:
-            # The changes are needed twice, but the batch of a stateful stream must be computed only once.
-            changes = replace_table(rows, f"{self.root}/{table.name}/_changes")
-            rows = _upserted(self.read(table), changes, table.keys)
-        replace_table(rows, self._folder(table, batch))
-
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, part bigint")
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        *untouched, target = _parts(batch + 1)
+        if absorbed := _parts(batch)[len(untouched) :]:
+            rows = _latest(self._scan(table, absorbed).unionByName(rows.withColumn("age", F.lit(0))), table)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        replace_table(rows, self._folder(table, target))
+
+    def _scan(self, table: Table, parts: Sequence[int]) -> DataFrame:
+        """The rows of some folders, given from the oldest on, with the ``age`` of their folder from 1."""
+        if not parts:
+            return small_table(self.spark, [], f"{table.schema}, age bigint")
+        reader = self.spark.read.schema(f"{table.schema}, part int").option("basePath", f"{self.root}/{table.name}")
+        rows = reader.parquet(*[self._folder(table, part) for part in parts])
+        return rows.withColumn("age", F.array_position(F.lit(parts[::-1]), F.col("part"))).drop("part")
 
     def _last_marker(self) -> dict:
         markers = filter(None, (files.read_note(self.spark, self._marker(batch)) for batch in (0, 1)))
@@ -90,11 +111,18 @@ class BatchLog:
     def _marker(self, batch: int) -> str:
         return f"{self.root}/committed_{'odd' if batch % 2 else 'even'}.json"
 
-    def _folder(self, table: Table, batch: int) -> str:
-        part = batch % (2 * FULL_COPY_EVERY) if table.keys else batch
+    def _folder(self, table: Table, part: int) -> str:
         return f"{self.root}/{table.name}/part={part}"
 
 
-def _upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys are unique on both sides, so the join is even. While the changes are few, the stored rows do not move."""
-    return stored.join(changes, list(keys), "left_anti").select(stored.columns).unionByName(changes)
+def _parts(batches: int, level: int = 0) -> list[int]:
+    """The folders that hold so many batches, the oldest first: for each digit of the count, that many of one size."""
+    if not batches:
+        return []
+    carried, digit = divmod(batches, COMPACT_EVERY)
+    names = 2 * COMPACT_EVERY
+    return _parts(carried, level + 1) + [level * names + number % names for number in range(batches - digit, batches)]
+
+
+def _latest(rows: DataFrame, table: Table) -> DataFrame:
+    return (first_per_key(rows, table.keys, ["age"]) if table.keys else rows).drop("age")

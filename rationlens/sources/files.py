@@ -21,6 +21,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def version_of(spark: SparkSession, path: str) -> dict[str, int]:
+    """What changes when a file is written again."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return {"bytes": status.getLen(), "modified_at": status.getModificationTime()}
+
+
 def count_data_files(spark: SparkSession, folder: str) -> int:
     """The number of entries directly inside a folder, without those that Spark treats as hidden."""
     file_system, visible = _locate(spark, f"{folder}/[^_.]*")

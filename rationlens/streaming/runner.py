@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rationlens.operators.partitioning import task_count
 from rationlens.sources import files
 from rationlens.sources.batch_log import BatchLog, Table
+from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
@@ -32,11 +33,15 @@ class StreamRun:
         """Read columns of a table as a stream, under its declared schema.
 
         A table that is a folder is watched where it lies, so files added to it arrive as new batches. A table that
-        is a single file is cut into pieces under ``root``, once, because Spark never splits a file over batches.
+        is a single file is cut into pieces under ``root``, because Spark never splits a file over batches. If the file
+        has changed by the next call, the rows that it has gained are added. It cannot be watched at an interval.
         """
         folder = table_path(data_dir, table)
         if not files.is_folder(self.spark, folder):
-            folder = self._cut_into_files(read_table(self.spark, data_dir, table).select(*columns))
+            if self.interval:
+                raise ValueError(f"A stream that keeps running needs a folder of files, but {folder} is a single file.")
+            rows = read_table(self.spark, data_dir, table).select(*columns)
+            folder = self._cut_into_files(rows, files.version_of(self.spark, folder))
         backlog = 0 if self.interval else files.count_data_files(self.spark, folder)
         per_batch = min(math.ceil(backlog / self.batches), MOST_FILES_PER_BATCH) if backlog else MOST_FILES_PER_BATCH
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
@@ -70,12 +75,14 @@ class StreamRun:
         table = Table.holding(name, stream, keys)
         return self.process(stream, lambda rows, log: log.commit({table: rows})).read(table)
 
-    def _cut_into_files(self, rows: DataFrame) -> str:
+    def _cut_into_files(self, rows: DataFrame, version: dict[str, int]) -> str:
         folder, note = f"{self.root}/arrivals", f"{self.root}/arrivals.json"
-        if not files.read_note(self.spark, note):
+        if files.read_note(self.spark, note) != version:
+            if files.exists(self.spark, folder):
+                rows = materialize(rows.exceptAll(self.spark.read.schema(rows.schema).parquet(folder)), "new_rows")
             records = rows.count()
             tasks = task_count(self.spark, records // self.batches, fewest_per_task=25_000, most_per_task=2_000_000)
             per_file = math.ceil(records / (self.batches * tasks))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-            files.write_note(self.spark, note, {"records": records})
+            rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
+            files.write_note(self.spark, note, version)
         return folder

@@ -1,8 +1,8 @@
 """Monthly state totals that follow late reports and corrections.
 
 A correction has to take the figures it replaces out of the totals, which a streaming aggregation cannot do. So the
-table ``standing`` logs every report that ever stood for a slot. Each batch looks up there what its own slots held
-before, and moves the totals by the difference. It writes only what changed.
+table ``standing`` holds the report that stands for each slot, sorted by month and series. Each batch reads there just
+the stretches in which its own slots lie, and moves the totals by the difference. It writes only what changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, FILING_ORDER, SLOT
 from rationlens.functions.numbers import all_finite, rounded
-from rationlens.operators.dedupe import last_per_key
 from rationlens.operators.panel import standing_rows
+from rationlens.operators.pruning import slot_sector
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
 from rationlens.streaming.runner import BATCHES, StreamRun
@@ -21,7 +21,9 @@ TOTAL_KEY = ("state", "month")
 STANDING = Table(
     "standing",
     "state string, district string, commodity string, month int, reported_at timestamp_ntz, record_id bigint, "
-    "allocation double, offtake double",
+    "allocation double, offtake double, sector int",
+    SLOT,
+    sorted_by="sector",
 )
 
 # Amounts are summed as decimals, so that taking a mistyped figure out again leaves no trace of it. The rare one
@@ -47,7 +49,8 @@ def stream_standing_totals(
 
 
 def _update_totals(reports: DataFrame, log: BatchLog) -> None:
-    with cached(standing_rows(reports, AMOUNTS)) as arrived, cached(_newly_standing(arrived, log)) as changes:
+    latest = standing_rows(reports, AMOUNTS).withColumn("sector", slot_sector())
+    with cached(latest) as arrived, cached(_newly_standing(arrived, log)) as changes:
         entries = _entries(changes)
         stored = log.read(TOTALS).withColumn("changed", F.lit(False))
         sums = [F.sum(name).alias(name) for name in entries.columns if name not in TOTAL_KEY]
@@ -58,14 +61,12 @@ def _update_totals(reports: DataFrame, log: BatchLog) -> None:
             .where("changed")
             .drop("changed")
         )
-        log.commit({STANDING: changes.drop("replaced").sortWithinPartitions("month"), TOTALS: totals})
+        log.commit({STANDING: changes.drop("replaced"), TOTALS: totals})
 
 
 def _newly_standing(arrived: DataFrame, log: BatchLog) -> DataFrame:
     """The arrived reports that now stand for their slot, each with the report it ``replaced``, if any."""
-    months = [month for (month,) in arrived.select("month").distinct().collect()]
-    history = log.read(STANDING).where(F.col("month").isin(months))
-    previous = last_per_key(history.join(arrived, list(SLOT), "left_semi"), SLOT, FILING_ORDER)
+    previous = log.look_up(STANDING, arrived, SLOT)
     joined = arrived.join(previous.select(*SLOT, _version().alias("replaced")), list(SLOT), "left")
     return joined.where(F.col("replaced").isNull() | (_version() > F.col("replaced")))
 

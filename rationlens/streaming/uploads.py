@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rationlens.operators.uploads import (
     LINE,
+    STATUSES,
     accepted_lines,
     distinct_lines,
     parse_lines,
@@ -18,29 +19,28 @@ from rationlens.streaming.runner import BATCHES, StreamRun
 
 ACCEPTED = Table("accepted", ddl({"file_id": "bigint", "line_no": "int", **REPORT_FIELDS, "hh_count": "double"}))
 QUARANTINE = Table("quarantine", "file_id bigint, line_no int, status string, field_name string, line_text string")
-SEEN = Table("seen", "file_id bigint, line_no int, status string")
+SEEN = Table("seen", "file_id bigint, line_no int", sorted_by="file_id")
+TALLY = Table("tally", ddl(dict.fromkeys(("file_id", "line_count", *STATUSES), "bigint")), ("file_id",), "file_id")
 
 
 def stream_ingest_uploads(
     spark: SparkSession, data_dir: str, *, root: str | None = None, batches: int = BATCHES, interval: str | None = None
 ) -> DataFrame:
-    """Add arriving upload lines to ``accepted`` or ``quarantine``, each once, and tally the lines of every file.
+    """Add arriving upload lines to ``accepted`` or ``quarantine``, each once, and keep the ``tally`` of every file.
 
     A line may be delivered again at any later time, so every line is remembered, in the narrow table ``seen``
-    rather than in executors' memory.
+    rather than in executors' memory. A batch reads only the stretches of it in which its own files lie.
     """
     run = StreamRun(spark, root or scratch_path(spark, "upload_stream"), batches, interval)
     deliveries = run.open(data_dir, "panel_uploads", [*LINE, "line_text"])
-    log = run.process(deliveries, _ingest)
-    return status_tally(log.read(SEEN))
+    return run.process(deliveries, _ingest).read(TALLY)
 
 
 def _ingest(deliveries: DataFrame, log: BatchLog) -> None:
     with cached(distinct_lines(deliveries)) as lines:
-        # The range lets the scan skip the history of other files; the semi-join leaves only true repeats.
-        lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
-        seen = log.read(SEEN).where(F.col("file_id").between(lowest, highest))
-        repeats = seen.join(lines, list(LINE), "left_semi")
+        repeats = log.look_up(SEEN, lines, LINE)
         with cached(parse_lines(lines.join(repeats, list(LINE), "left_anti"))) as parsed:
-            statuses = parsed.select(*LINE, "status").sortWithinPartitions(*LINE)
-            log.commit({ACCEPTED: accepted_lines(parsed), QUARANTINE: rejected_lines(parsed), SEEN: statuses})
+            counts = status_tally(parsed).union(log.look_up(TALLY, lines, TALLY.keys))
+            tally = counts.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+            sorted_out = {ACCEPTED: accepted_lines(parsed), QUARANTINE: rejected_lines(parsed)}
+            log.commit({**sorted_out, SEEN: parsed.select(*LINE), TALLY: tally})

@@ -1,17 +1,18 @@
 """The jobs that store something can be repeated, stopped and resumed."""
 
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from rationlens.plans import dashboard, districts, end_to_end, panel, returns, scoring, uploads
+from rationlens.plans import dashboard, detectors, districts, end_to_end, panel, returns, scoring, uploads
 from tests.building import data_folder, numbered, report
 from tests.by_hand import scored_panel, trim
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.odd_tables import odd_reports, odd_uploads
+from tests.odd_tables import odd_reports, odd_uploads, upload_line
 from tests.stopping import stopped_at
-from tests.test_against_sql import STATEMENTS
+from tests.test_against_sql import STATEMENTS, drilldown
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -28,7 +29,9 @@ def data_files(folder: Path) -> set[Path]:
         panel.temporal_split,
         uploads.ingest_panel_uploads,
         scoring.forecast_table,
-        dashboard.state_drilldown,
+        detectors.score_with_state_detectors,
+        detectors.rate_with_fraud_classifier,
+        drilldown,
         dashboard.build_dashboard_tables,
     ],
 )
@@ -61,6 +64,21 @@ def test_uploads_merge_alike_in_any_batches_and_after_a_stop(spark, odd_data, tm
     assert_matches_sql(merge(odd_uploads()), STATEMENTS[job], odd_data)
 
 
+def test_a_merge_parses_only_new_lines_and_without_any_writes_nothing(spark, tmp_path, monkeypatch):
+    job, output, parse_lines, parsed = uploads.merge_uploads_into_panel, tmp_path / "merged", uploads.parse_lines, []
+    monkeypatch.setattr(uploads, "parse_lines", lambda lines: parsed.append(lines.count()) or parse_lines(lines))
+    folder = data_folder(tmp_path / "data", monthly_panel=odd_reports(), panel_uploads=odd_uploads())
+    job(spark, folder, output=str(output))
+    written = data_files(output)
+    job(spark, folder, output=str(output))
+    assert data_files(output) == written
+
+    late = (odd_uploads()[0][0], 9999, datetime(2035, 1, 1), upload_line())
+    data_folder(tmp_path / "data", panel_uploads=[*odd_uploads(), late])
+    assert_matches_sql(job(spark, folder, output=str(output)), STATEMENTS[job], folder)
+    assert parsed == [len(odd_uploads()), 1] and written < data_files(output)
+
+
 def test_each_run_scores_only_the_new_files_against_the_first_threshold(spark, odd_data, tmp_path):
     job, output = uploads.score_new_uploads, tmp_path / "scores"
     first_files = [line for line in odd_uploads() if line[0] > 1]

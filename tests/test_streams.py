@@ -66,6 +66,16 @@ def test_the_stream_of_uploads_stores_every_line_once(spark, tmp_path):
     stored = BatchLog(spark, root).tables()
     assert_matches_sql(stored["accepted"], uploads_sql.ACCEPTED_LINES, data_dir)
     assert_matches_sql(stored["quarantine"], uploads_sql.REJECTED_LINES, data_dir)
+    assert_matches_sql(stored["tally"], STATEMENTS[job], data_dir)
+
+
+def test_rows_that_a_single_file_gains_are_streamed_by_the_next_call(spark, tmp_path):
+    job, root = reports.stream_over_withdrawal_windows, f"{tmp_path}/root"
+    for rows in (odd_reports()[::3], odd_reports() * 2):
+        data_dir = data_folder(tmp_path / "data", monthly_panel=rows)
+        assert_matches_sql(job(spark, data_dir, root=root, batches=1), STATEMENTS[job], data_dir)
+    with pytest.raises(ValueError, match="single file"):
+        job(spark, data_dir, root=root, interval="1 minute")
 
 
 def test_a_corrected_figure_leaves_no_trace_in_the_totals(spark, tmp_path):
