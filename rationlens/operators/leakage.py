@@ -1,16 +1,18 @@
 """Totals of allocation, offtake and leakage by state, year and commodity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, FILING_ORDER, FRAUD_TYPES
 from rationlens.functions.calendar import derived_year
-from rationlens.functions.numbers import all_finite, if_finite, rounded
+from rationlens.functions.columns import with_computed
+from rationlens.functions.numbers import INFINITY, all_finite, if_finite, rounded
 from rationlens.functions.ratios import overdrawn
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import slotted_rows, standing_rows, with_trimmed
 from rationlens.operators.patterns import with_pattern
 from rationlens.operators.quantiles import SKETCH_ACCURACY
+from rationlens.sources.scratch import materialize
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -80,12 +82,43 @@ def corrections(reports: DataFrame) -> DataFrame:
 
 
 def with_peer_deviation(slots: DataFrame) -> DataFrame:
-    """Add how many standard ``deviations`` a slot's offtake share lies from the mean of its state in that month."""
-    peers = slots.groupBy("state", "month").agg(
-        F.count("*").alias("peers"), F.avg("offtake_pct").alias("peer_mean"), F.stddev("offtake_pct").alias("spread")
+    """Add how many standard ``deviations`` a slot's offtake share lies from the mean of its ``peers``.
+
+    These are the other slots of its state and month. Against peers that all agree, any other share is infinitely far;
+    with fewer than two peers there is no measure. ``slots`` is read three times.
+    """
+    keys, share = ["state", "month"], F.col("offtake_pct")
+    own = F.struct("offtake_pct", "district", "commodity")
+    extremes = materialize(slots.groupBy(keys).agg(F.min(own).alias("lowest"), F.max(own).alias("highest")), "extremes")
+    marked = join_lookup(slots, extremes, keys)
+
+    def moments(among: Column) -> Column:
+        counted = F.when(among, share)
+        squares = F.var_pop(counted) * F.count(counted)
+        return F.struct(F.avg(counted).alias("mean"), squares.alias("squares"))
+
+    # Subtracting a wild share from the moments of all would leave only rounding error. So the two slots that could
+    # have one get the moments of their peers directly.
+    groups = marked.groupBy(keys).agg(
+        (F.count("*") - 1).alias("peers"),
+        moments(F.lit(True)).alias("all"),
+        *[moments(own != F.col(extreme)).alias(f"without_{extreme}") for extreme in ("lowest", "highest")],
+    )
+    gap, peers = share - F.col("all.mean"), F.col("peers")
+    subtracted = F.struct(
+        (F.col("all.mean") - F.try_divide(gap, peers)).alias("mean"),
+        (F.col("all.squares") - F.try_divide(gap**2 * (peers + 1), peers)).alias("squares"),
     )
-    deviations = if_finite(F.try_divide(F.col("offtake_pct") - F.col("peer_mean"), F.col("spread")))
-    return join_lookup(slots, peers, ["state", "month"]).withColumn("deviations", deviations).drop("spread")
+    direct = [F.when(own == F.col(extreme), F.col(f"without_{extreme}")) for extreme in ("lowest", "highest")]
+    grouped = join_lookup(marked, materialize(groups, "peers"), keys)
+    compared = with_computed(grouped, {"others": F.coalesce(*direct, subtracted)})
+
+    distance, spread = share - F.col("others.mean"), F.sqrt(F.try_divide("others.squares", peers - 1))
+    deviations = F.when(spread > 0, distance / spread).when(spread == 0, distance * INFINITY)
+    all_agree = F.col("lowest.offtake_pct") == F.col("highest.offtake_pct")
+    measured = F.when(all_agree & (peers > 1), 0.0).otherwise(F.nanvl(deviations, F.lit(None)))
+    peer_mean = F.col("others.mean").alias("peer_mean")
+    return compared.select(*slots.columns, "peers", peer_mean, measured.alias("deviations"))
 
 
 def usual_leakage(usable: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SEED, SLOT
+from rationlens.functions.ratios import ratio_columns
 from rationlens.operators import leakage, patterns, series
-from rationlens.operators.panel import is_usable, standing_amounts, standing_rows, standing_usable_rows, with_ratios
+from rationlens.operators.panel import is_usable, standing_amounts, standing_rows, with_ratios
 from rationlens.plans.inputs import usable_reports
 from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import read_panel
@@ -65,11 +66,12 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 3.0) -> DataFrame:
-    """Find the reports whose offtake share is far from that of their state in the same month.
+    """Find the reports whose offtake share is far from those of their state's other reports in the same month.
 
     A shortage or a flood moves a whole state. Unlike the anomaly score, this does not hold it against a district.
     """
-    slots = materialize(standing_usable_rows(read_panel(spark, data_dir)).select(*SLOT, "offtake_pct"), "shares")
+    share = ratio_columns()["offtake_pct"].alias("offtake_pct")
+    slots = materialize(standing_amounts(read_panel(spark, data_dir)).select(*SLOT, share).dropna(), "shares")
     return leakage.with_peer_deviation(slots).where(F.abs("deviations") > deviations)
 
 

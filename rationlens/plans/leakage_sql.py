@@ -99,8 +99,9 @@ FROM latest l JOIN originals o USING (state, district, commodity, month) GROUP B
 
 PEER_OUTLIERS = f"""
 WITH {STANDING}, {usable("standing")}
-SELECT state, district, commodity, month, offtake_pct, count(*) OVER alike AS peers,
-    avg(offtake_pct) OVER alike AS peer_mean,
-    (offtake_pct - peer_mean) / nullif(stddev_samp(offtake_pct) OVER alike, 0) AS deviations
-FROM usable WINDOW alike AS (PARTITION BY state, month) QUALIFY abs(deviations) > 3
+SELECT r.state, r.district, r.commodity, r.month, r.offtake_pct, count(*) AS peers, avg(p.offtake_pct) AS peer_mean,
+    CASE WHEN min(p.offtake_pct) < max(p.offtake_pct) THEN (r.offtake_pct - peer_mean) / stddev_samp(p.offtake_pct)
+        WHEN r.offtake_pct <> min(p.offtake_pct) THEN (r.offtake_pct - peer_mean) * 'inf'::DOUBLE END AS deviations
+FROM ratios r JOIN ratios p ON r.state = p.state AND r.month = p.month AND r.record_id <> p.record_id
+WHERE p.offtake_pct IS NOT NULL GROUP BY 1, 2, 3, 4, 5 HAVING peers > 1 AND abs(deviations) > 3
 """

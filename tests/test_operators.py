@@ -13,11 +13,14 @@ from rationlens.operators import joins, quantiles, regions
 from rationlens.operators.dedupe import first_per_key, last_per_key
 from rationlens.operators.evaluation import best, ranking_quality
 from rationlens.operators.expansion import expand_to_panel
+from rationlens.operators.pruning import covering_ranges
 from rationlens.operators.ranking import top_per_group, with_place
 from rationlens.operators.register import uniform_register
 from rationlens.operators.silhouette import silhouettes
+from rationlens.plans.leakage import peer_outliers
 from rationlens.sources.tables import small_table
 from tests import by_hand
+from tests.building import data_folder, numbered, report
 from tests.comparing import assert_same_rows
 
 FRACTIONS = [Fraction(0), Fraction(1, 10), Fraction(1, 2), Fraction(95, 100), Fraction(1)]
@@ -140,8 +143,23 @@ def test_the_first_listed_wins_ties_and_the_unmeasured_never():
     assert best({"a": None}, highest=True) is None
 
 
-def test_the_nearest_region_is_found_over_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(regions, "NAMES_PER_PASS", 2)
+def test_ranges_cover_all_values_and_leave_out_the_widest_gaps(spark):
+    values = [-(2**63), *range(0, 100_000, 1000), 2**63 - 1]
+    for wanted in (values, values[1:-1], [7], []):
+        nearby = covering_ranges(small_table(spark, [[value] for value in wanted], "id bigint"), "id")
+        probes = small_table(spark, [[value] for value in (*wanted, -(2**40), 2**60)], "id bigint")
+        assert [row.id for row in probes.where(nearby).collect()] == wanted
+
+
+def test_a_report_is_judged_against_the_others_however_few_and_whatever_else_it_lacks(spark, tmp_path):
+    peers = [report(district=f"VEL_D{no}", offtake=9 + no / 10) for no in range(9)]
+    wild = report(district="VEL_D99", offtake=9e12, rainfall=None)
+    (found,) = peer_outliers(spark, data_folder(tmp_path, monthly_panel=numbered([*peers, wild]))).collect()
+    assert (found.district, found.peers, found.peer_mean) == ("VEL_D99", 9, 94.0)
+    assert found.deviations == pytest.approx((9e13 - 94) / np.std(range(9), ddof=1))
+
+
+def test_the_nearest_region_is_found_whatever_its_case(spark):
     states = small_table(spark, [["VELMARA"], ["Al"]], "mapped_name string")
     names = small_table(spark, [["Alb"], ["Velmora"], ["Ketotala"], ["Ala"], ["velmara"]], "region_name string")
     assert_same_rows(regions.with_nearest_region(states, names), [("VELMARA", "velmara", 0), ("Al", "Ala", 1)])
