@@ -1,12 +1,11 @@
 """Matching the states in the data with the regions on the map."""
 
-from itertools import islice
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rationlens.functions.columns import ColumnOrName
 from rationlens.operators.panel import with_trimmed
-from rationlens.sources.scratch import materialize
+from rationlens.sources.tables import collect_bounded
 
 # The property under which a map feature carries its region's name.
 NAME_PROPERTY = "NAME_1"
@@ -20,25 +19,31 @@ DEFAULT_ALIASES = {
     "Odisha": "Orissa",
 }
 
-# Region names are compared with the states this many at a time.
-NAMES_PER_PASS = 2_000
+MAX_REGIONS = 20_000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_valid_json(text: ColumnOrName) -> Column:
+    # Spark returns what it could read of a broken document. Only a whole one lets it reach the closing field.
+    wrapped = F.concat(F.lit('{"documents": ['), text, F.lit('], "whole": true}'))
+    parsed = F.array(F.from_json(wrapped, "documents array<string>, whole boolean", _STRICT_JSON))
+    return F.coalesce(F.exists(parsed, lambda read: read.whole & (F.array_size(read.documents) == 1)), F.lit(False))
+
+
+def names_on_map(geojson: ColumnOrName) -> Column:
+    """The sorted, distinct texts that name the features of a valid document."""
+    features = F.from_json(geojson, "features array<string>").features
+    schema = f"properties struct<{NAME_PROPERTY}: variant>"
+    names = F.transform(features, lambda feature: F.from_json(feature, schema).properties[NAME_PROPERTY])
+    texts = F.transform(names, lambda name: F.when(F.schema_of_variant(name) == "STRING", name.cast("string")))
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(texts, F.array()))))
+
+
 def region_names(shapes: DataFrame) -> DataFrame:
     """The distinct ``region_name`` of the features in those GeoJSON documents that are valid JSON."""
-    # Spark returns what it could read of a broken document. Only a whole one lets it reach the closing field.
-    wrapped = F.concat(F.lit('{"documents": ['), "geojson", F.lit('], "whole": true}'))
-    parsed = F.from_json(wrapped, "documents array<string>, whole boolean", _STRICT_JSON)
-    documents = shapes.select("geojson", F.inline(F.array(parsed))).where("whole AND size(documents) = 1")
-    collection = F.from_json("geojson", "features array<string>")
-    feature = F.from_json("feature", f"properties struct<{NAME_PROPERTY}: variant>")
-    names = documents.select(F.explode(collection.features).alias("feature")).select(
-        feature.properties[NAME_PROPERTY].alias("name")
-    )
-    texts = names.where(F.schema_of_variant("name") == "STRING")
-    return texts.select(F.col("name").cast("string").alias("region_name")).distinct()
+    valid = shapes.where(is_valid_json("geojson"))
+    return valid.select(F.explode(names_on_map("geojson")).alias("region_name")).distinct()
 
 
 def with_map_name(states: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -47,9 +52,8 @@ def with_map_name(states: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.withColumn("mapped_name", F.coalesce("map_name", "state")).drop("map_name")
 
 
-def region_risk(results: DataFrame, aliases: DataFrame, regions: DataFrame) -> DataFrame:
-    """The mean score of each region on the map, pooled over all spellings of its state."""
-    states = results.groupBy("state").agg(F.count("*").alias("records"), F.sum("anomaly_score").alias("risk"))
+def region_risk(states: DataFrame, aliases: DataFrame, regions: DataFrame) -> DataFrame:
+    """The mean score of each region on the map, pooled from the ``records`` and summed ``risk`` of its spellings."""
     named = with_map_name(states, aliases).withColumnRenamed("mapped_name", "region_name")
     return (
         named.join(regions, "region_name", "left_semi")
@@ -69,18 +73,14 @@ def states_off_the_map(reports: DataFrame, aliases: DataFrame, regions: DataFram
 def with_nearest_region(states: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the ``nearest_region`` to each ``mapped_name`` by case-blind edit distance, and that number of ``edits``.
 
-    Each row keeps only its best match so far, so no table of pairs is ever built.
+    The map's names are few, so every row looks through them by itself and no table of pairs is built.
     """
-    best = states.withColumn("_best", F.lit(None).cast("struct<edits: int, nearest_region: string>"))
-    names = (row.region_name for row in regions.toLocalIterator())
-    while page := list(islice(names, NAMES_PER_PASS)):
-        matches = F.transform(
-            F.lit(page),
-            lambda name: F.struct(
-                F.levenshtein(F.lower("mapped_name"), F.lower(name)).alias("edits"), name.alias("nearest_region")
-            ),
-        )
-        best = best.withColumn("_best", F.least("_best", F.array_min(matches)))
-        if len(page) == NAMES_PER_PASS:
-            best = materialize(best, "nearest_regions")
+    names = [row.region_name for row in collect_bounded(regions, MAX_REGIONS, "region names")]
+    matches = F.transform(
+        F.lit(names).cast("array<string>"),
+        lambda name: F.struct(
+            F.levenshtein(F.lower("mapped_name"), F.lower(name)).alias("edits"), name.alias("nearest_region")
+        ),
+    )
+    best = states.withColumn("_best", F.array_min(matches))
     return best.select(*states.columns, "_best.nearest_region", "_best.edits")

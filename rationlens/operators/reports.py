@@ -32,6 +32,11 @@ def risk_figures() -> list[Column]:
     ]
 
 
+def risk_sums() -> list[Column]:
+    """The number of reports and the sum of their scores, as aggregates that can be added up further."""
+    return [F.count("*").alias("records"), F.sum("anomaly_score").alias("risk")]
+
+
 def headline_figures() -> list[Column]:
     """The ``risk_figures`` as the dashboard's three tiles show them."""
     records, anomalies, avg_risk = risk_figures()

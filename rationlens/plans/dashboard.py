@@ -1,6 +1,7 @@
 """Jobs that give the dashboard its tables. Every figure is computed over all reports, never over a sample."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import ALL_STATES, SEED, SLOT, TRAINING_CUTOFF
 from rationlens.functions.columns import ColumnOrName
+from rationlens.functions.numbers import rounded
 from rationlens.functions.text import trimmed
 from rationlens.models.store import load_forecaster
 from rationlens.operators import regions, reports
 from rationlens.operators.flagging import flag_top_share
-from rationlens.operators.panel import with_trimmed
+from rationlens.operators.panel import split_by_month, with_trimmed
 from rationlens.operators.sampling import sample_size
 from rationlens.operators.series import streaks
 from rationlens.plans.inputs import (
@@ -23,7 +25,7 @@ from rationlens.plans.inputs import (
     served_models,
     usable_reports,
 )
-from rationlens.plans.scoring import final_results, forecast_table
+from rationlens.plans.scoring import FORECAST_COLUMNS, final_results, forecast_table
 from rationlens.session import run_concurrently
 from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_table
@@ -38,9 +40,6 @@ SHOWN_COLUMNS = ("record_id", "state", "district", "month", "anomaly_score", "is
 # text is always a valid folder name.
 STATE_BUCKETS = 16
 
-# The state on which the drill-down opens unless another is chosen.
-DEFAULT_STATE = "Velmara Plains"
-
 NO_FORECAST = "There is no forecast to show: no usable report lies after the training months."
 NO_MAP = "No state matches a region of the map; see the job unmapped_states."
 
@@ -90,8 +89,8 @@ def anomaly_streaks(spark: SparkSession, data_dir: str, *, models: str | None =
 
 def state_risk_map(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Give each region of the map its mean score, after translating the states' spellings to map names."""
-    scored = with_trimmed(scored_reports(spark, data_dir, models), "state")
-    risk = materialize(regions.region_risk(scored, *_map_tables(spark, data_dir)), "region_risk")
+    states = with_trimmed(scored_reports(spark, data_dir, models), "state").groupBy("state").agg(*reports.risk_sums())
+    risk = materialize(regions.region_risk(states, *_map_tables(spark, data_dir)), "region_risk")
     _warn_if_empty(risk, NO_MAP)
     return risk
 
@@ -114,7 +113,7 @@ def state_drilldown(
     spark: SparkSession,
     data_dir: str,
     *,
-    state: str = DEFAULT_STATE,
+    state: str = ALL_STATES,
     models: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -148,23 +147,33 @@ def build_dashboard_tables(
     computed with the models in service and stored under ``output``. With a ``state``, only its reports count.
     """
     output = output or scratch_path(spark, "dashboard")
-
-    def stored_results() -> DataFrame:
-        if results:
-            return spark.read.parquet(results)
-        return replace_table(_trimmed_results(spark, data_dir, models), f"{output}/final_results")
+    if results:
+        scored = spark.read.parquet(results)
+    else:
+        scored = replace_table(_trimmed_results(spark, data_dir, models, ["offtake"]), f"{output}/final_results")
 
     def stored_forecast() -> DataFrame:
         if forecast:
             return spark.read.parquet(forecast)
-        return forecast_table(spark, data_dir, models=models, output=f"{output}/forecast")
+        if results:
+            return forecast_table(spark, data_dir, models=models, output=f"{output}/forecast")
+        return replace_table(split_by_month(scored)[1].select(*FORECAST_COLUMNS), f"{output}/forecast")
 
     def selected(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("state", trimmed("state"))
         return rows if state == ALL_STATES else rows.where(F.col("state") == state)
 
-    inputs = run_concurrently(spark, {"results": stored_results, "forecast": stored_forecast})
-    sections = _sections(selected(inputs["results"]), selected(inputs["forecast"]), *_map_tables(spark, data_dir))
+    def months() -> DataFrame:
+        return materialize(selected(stored_forecast()).groupBy("month").agg(*reports.forecast_figures()), "months")
+
+    sums = *reports.risk_sums(), F.sum("is_anomaly").alias("flags")
+    districts = selected(scored).groupBy("state", "district").agg(*sums)
+    summaries = {
+        "top": lambda: selected(scored).orderBy(*reports.highest_score_first()).limit(reports.TOP_REPORTS),
+        "districts": lambda: materialize(districts, "districts"),
+        "months": months,
+    }
+    sections = _sections(*run_concurrently(spark, summaries).values(), *_map_tables(spark, data_dir))
     stored = run_concurrently(
         spark, {name: partial(replace_table, rows, f"{output}/sections/{name}") for name, rows in sections.items()}
     )
@@ -173,20 +182,21 @@ def build_dashboard_tables(
     return reduce(DataFrame.union, [_labelled_values(name, rows) for name, rows in stored.items()])
 
 
-def _sections(results: DataFrame, forecast: DataFrame, aliases: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
+def _sections(
+    top: DataFrame, districts: DataFrame, months: DataFrame, aliases: DataFrame, names: DataFrame
+) -> dict[str, DataFrame]:
     """The dashboard's sections. The first column of each is what it labels its rows with, the second what it plots."""
-    tiles = results.agg(*reports.headline_figures())
-    top = results.select("record_id", "anomaly_score", "state", "district", "month", "is_anomaly", "prediction")
-    months = forecast.groupBy("month").agg(*reports.forecast_figures())
-    districts = results.where("district IS NOT NULL").groupBy("district").agg(F.avg("anomaly_score").alias("avg_risk"))
+    anomalies, avg_risk = F.sum("flags").alias("anomalies"), F.sum("risk") / F.sum("records")
+    tiles = districts.agg(F.sum("records").alias("records"), anomalies, rounded(avg_risk, 2).alias("avg_risk"))
+    codes = districts.where("district IS NOT NULL").groupBy("district").agg(avg_risk.alias("avg_risk"))
     return {
-        "kpi": tiles.unpivot([], tiles.columns, "tile", "figure"),
-        "top": top.orderBy(*reports.highest_score_first()).limit(reports.TOP_REPORTS),
-        "state": results.where("state IS NOT NULL").groupBy("state").agg(F.sum("is_anomaly").alias("anomalies")),
+        "kpi": tiles.fillna(0, ["records", "anomalies"]).unpivot([], tiles.columns, "tile", "figure"),
+        "top": top.select("record_id", "anomaly_score", "state", "district", "month", "is_anomaly", "prediction"),
+        "state": districts.where("state IS NOT NULL").groupBy("state").agg(anomalies),
         "actual": months.select("month", "mean_offtake"),
         "forecast": months.select("month", "mean_prediction"),
-        "district": districts.orderBy(*reports.riskiest_district_first()).limit(reports.TOP_DISTRICTS),
-        "map": regions.region_risk(results, aliases, names).select("region_name", "avg_risk", "records"),
+        "district": codes.orderBy(*reports.riskiest_district_first()).limit(reports.TOP_DISTRICTS),
+        "map": regions.region_risk(districts, aliases, names).select("region_name", "avg_risk", "records"),
     }
 
 
@@ -195,9 +205,9 @@ def _labelled_values(section: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{section}' AS section", f"string({label}) AS label", f"double({value}) AS value")
 
 
-def _trimmed_results(spark: SparkSession, data_dir: str, models: str | None) -> DataFrame:
+def _trimmed_results(spark: SparkSession, data_dir: str, models: str | None, extra: Sequence[str] = ()) -> DataFrame:
     usable = with_trimmed(usable_reports(spark, data_dir), "state")
-    return final_results(usable, *served_models(spark, models or data_dir))
+    return final_results(usable, *served_models(spark, models or data_dir), extra=extra)
 
 
 def _map_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from functools import partial, update_wrapper
+
 import pytest
 
 from rationlens.plans import (
@@ -11,6 +13,8 @@ from rationlens.plans import (
     districts_sql,
     evaluation,
     evaluation_sql,
+    exchange,
+    exchange_sql,
     leakage,
     leakage_sql,
     panel,
@@ -27,6 +31,8 @@ from rationlens.streaming import uploads as upload_stream
 from rationlens.streaming import uploads_sql as upload_stream_sql
 from tests.comparing import assert_matches_sql
 
+drilldown = update_wrapper(partial(dashboard.state_drilldown, state="Velmara Plains"), dashboard.state_drilldown)
+
 STATEMENTS = {
     returns.resolve_return_headers: returns_sql.RETURN_HEADERS,
     returns.unpivot_returns: returns_sql.LONG_RETURNS,
@@ -58,6 +64,10 @@ STATEMENTS = {
     leakage.tonnes_at_stake: leakage_sql.TONNES_AT_STAKE,
     leakage.correction_impact: leakage_sql.CORRECTION_IMPACT,
     leakage.peer_outliers: leakage_sql.PEER_OUTLIERS,
+    detectors.score_with_state_detectors: detectors_sql.STATE_DETECTOR_RESULTS,
+    detectors.rate_with_fraud_classifier: detectors_sql.FRAUD_RATINGS,
+    exchange.export_native_models: exchange_sql.RESULTS_OF_BOTH_MODELS,
+    scoring.explain_forecast: scoring_sql.EXPLAINED_FORECAST,
     scoring.forecast_table: scoring_sql.HELD_OUT_FORECAST,
     scoring.backfill_scores_by_year: scoring_sql.BACKFILLED_YEARS,
     scoring.flag_anomalies: scoring_sql.ANOMALIES,
@@ -82,7 +92,7 @@ STATEMENTS = {
     dashboard.anomaly_streaks: dashboard_sql.ANOMALY_STREAKS,
     dashboard.state_risk_map: dashboard_sql.STATE_RISK_MAP,
     dashboard.unmapped_states: dashboard_sql.UNMAPPED_STATES,
-    dashboard.state_drilldown: dashboard_sql.STATE_DRILLDOWN,
+    drilldown: dashboard_sql.STATE_DRILLDOWN,
     dashboard.build_dashboard_tables: dashboard_sql.DASHBOARD_SECTIONS,
     uploads.ingest_panel_uploads: uploads_sql.ACCEPTED_LINES,
     uploads.rejected_upload_lines: uploads_sql.REJECTED_LINES,
