@@ -14,6 +14,7 @@ from rationlens.plans import (
     districts,
     end_to_end,
     evaluation,
+    exchange,
     forecasts,
     leakage,
     loading,
@@ -42,6 +43,7 @@ _JOB_MODULES = (
     training,
     detectors,
     forecasts,
+    exchange,
     scoring,
     evaluation,
     dashboard,

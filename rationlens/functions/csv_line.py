@@ -1,4 +1,4 @@
-"""Splitting a line of CSV that stands alone.
+"""Splitting CSV into records, and a record into its fields.
 
 ``from_csv`` repairs broken quoting, pads short lines and cuts long ones. Validation needs to see those faults.
 """
@@ -11,6 +11,23 @@ from rationlens.functions.columns import ColumnOrName, as_column
 # A field under RFC 4180. The possessive repeats keep matching linear, however long the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# How far a field reaches, sound or not. Only a quote at its start opens it; one that is never closed takes the rest.
+_EXTENT = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_EXTENT}(?:,{_EXTENT})*+)(?:\r?\n)?"
+
+
+def records_of(content: ColumnOrName) -> Column:
+    """The records of a whole file, empty lines included, without line ends and byte order mark.
+
+    A line break inside quotes belongs to its record.
+    """
+    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+
+
+def cells_of(record: ColumnOrName) -> Column:
+    """The values of a record with null for an empty one, or null if its quoting is broken."""
+    return F.transform(raw_fields(record), lambda field: F.when(~field.isin("", '""'), unquoted(field)))
+
 
 def raw_fields(line: ColumnOrName) -> Column:
     """The line's fields with their quotes still on, or null if its quoting is broken."""

@@ -12,6 +12,7 @@ INFINITY = float("inf")
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _PADDED_DECIMAL = rf"\A[{BLANKS}]*+{_DECIMAL}[{BLANKS}]*+\z"
+_PADDED_NON_FINITE = rf"(?i)\A[{BLANKS}]*+(?:nan|[+-]?inf(?:inity)?)[{BLANKS}]*+\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -42,6 +43,12 @@ def to_number(text: ColumnOrName) -> Column:
     return if_finite(F.when(as_column(text).rlike(_PADDED_DECIMAL), trimmed(text)))
 
 
+def to_double(text: ColumnOrName) -> Column:
+    """Like ``to_number``, but ``nan`` and a signed ``inf`` or ``infinity``, in any case, are values too."""
+    text = as_column(text)
+    return F.coalesce(to_number(text), F.when(text.rlike(_PADDED_NON_FINITE), trimmed(text).try_cast("double")))
+
+
 def whole_within(value: ColumnOrName, lowest: int, highest: int) -> Column:
     """The value as an integer if it is a whole number within the bounds, else null."""
     value = as_column(value)

@@ -1,16 +1,52 @@
-"""Jobs that fill a data folder, from raw files and from models that were fitted elsewhere."""
+"""Jobs that fill a data folder from raw files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
 
-from rationlens.models.importing import import_clusterer, import_forecaster, import_scaling
-from rationlens.models.store import keep_model
-from rationlens.operators.regions import DEFAULT_ALIASES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rationlens.operators.deliveries import HOUSEHOLDS, MAP, PANEL, RETURN, parse_files
+from rationlens.operators.partitioning import spread_over_cores
+from rationlens.operators.regions import DEFAULT_ALIASES, names_on_map
+from rationlens.session import run_concurrently
 from rationlens.sources import files, raw_files
+from rationlens.sources.scratch import materialize, scratch_path
 from rationlens.sources.sinks import replace_table
-from rationlens.sources.tables import SCHEMAS, small_table, table_path
+from rationlens.sources.tables import REPORT_FIELDS, SCHEMAS, read_table, small_table, table_path
+
+QUARANTINE = "quarantine"
+
+_SOURCE = ("file_id", "record_no")
+_SHEET_COLUMNS = ("c1", "c2", "c3", "c4", "c5")
+
+
+def load_raw_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Turn the delivered files of the table ``raw_files`` into the data folder ``output``, and account for each record.
+
+    Returns, the household sheet, panel files and maps replace the four input tables; panel and sheet also note each
+    row's file and record. A record with an unclosed quote, a panel record that does not fit its header and a map that
+    is no valid JSON go to ``quarantine`` instead, and affect no other.
+    """
+    output = output or scratch_path(spark, "loaded")
+    parsed = parse_files(spread_over_cores(read_table(spark, data_dir, "raw_files")))
+    records = materialize(parsed.withColumn("record_id", F.monotonically_increasing_id()), "records")
+
+    def sound(kind: str, *columns: str) -> DataFrame:
+        return records.where(F.col("is_sound") & (F.col("kind") == kind)).selectExpr(*columns)
+
+    sheet = [f"get(cells, {index}) AS {name}" for index, name in enumerate(_SHEET_COLUMNS)]
+    tables = {
+        "annual_returns": sound(RETURN, "file_id", "record_no AS line_no", "cells"),
+        "household_sheet": sound(HOUSEHOLDS, "bigint(record_no) AS row_no", *sheet, *_SOURCE),
+        "monthly_panel": sound(PANEL, "record_id", *REPORT_FIELDS, "received_at AS reported_at", *_SOURCE),
+        "region_shapes": sound(MAP, "file_id AS shape_id", "record_text AS geojson"),
+        QUARANTINE: records.where("NOT is_sound").select(*_SOURCE, "kind", "record_text"),
+    }
+    writes = {name: partial(replace_table, rows, table_path(output, name)) for name, rows in tables.items()}
+    return _account(run_concurrently(spark, writes))
 
 
-def load_raw_files(
+def load_files_by_path(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -22,7 +58,7 @@ def load_raw_files(
     maps: str | None = None,
     aliases: str | None = None,
 ) -> DataFrame:
-    """Replace input tables in the data folder by the content of raw files, and count the rows of each.
+    """Replace input tables in the data folder by the content of files on storage, and count the rows of each.
 
     Each argument is a file, a folder or a glob: GeoJSON for ``maps`` and CSV for the others. Maps that are loaded
     into a folder without aliases get the default ones.
@@ -43,22 +79,19 @@ def load_raw_files(
     return small_table(spark, counts, "table_name string, records bigint")
 
 
-def import_mllib_models(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    preprocessing: str,
-    clusterer: str,
-    forecaster: str,
-    models: str | None = None,
-) -> DataFrame:
-    """Take over a preprocessing pipeline, a clusterer and a forecaster that were saved by MLlib, without refitting.
+def _account(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row for each stored record: what became of it, and its cells, region names or report fields."""
 
-    They go to the models folder ``models``, by default the data folder itself.
-    """
-    imported = [
-        import_clusterer(spark, clusterer, import_scaling(spark, preprocessing)),
-        import_forecaster(spark, forecaster),
+    def loaded(table: str, kind: str, source: tuple, cells: Column, *fields: str) -> DataFrame:
+        described = F.lit(kind), F.lit("loaded"), F.array_size(cells), F.array_join(cells, "|", "")
+        rows = stored[table].select(*source, *described, *fields)
+        return rows.toDF(*_SOURCE, "kind", "status", "cell_count", "cell_text", *fields)
+
+    parts = [
+        loaded("monthly_panel", PANEL, _SOURCE, F.lit(None).cast("array<string>"), *REPORT_FIELDS),
+        loaded("annual_returns", RETURN, ("file_id", "line_no"), F.col("cells")),
+        loaded("household_sheet", HOUSEHOLDS, _SOURCE, F.array(*_SHEET_COLUMNS)),
+        loaded("region_shapes", MAP, ("shape_id", F.lit(1)), names_on_map("geojson")),
+        stored[QUARANTINE].select(*_SOURCE, "kind", F.lit("rejected").alias("status")),
     ]
-    locations = [(model.kind, keep_model(spark, model, models or data_dir)) for model in imported]
-    return small_table(spark, locations, "kind string, location string")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

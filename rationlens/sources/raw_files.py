@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, SLOT
-from rationlens.functions.csv_line import raw_fields, unquoted
-from rationlens.functions.numbers import whole_within
+from rationlens.functions.csv_line import cells_of, records_of
 from rationlens.operators.dedupe import first_per_key
+from rationlens.operators.deliveries import typed_field
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.ranking import with_place
 from rationlens.sources.scratch import materialize
@@ -43,15 +43,15 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_return_files(spark: SparkSession, path: str) -> DataFrame:
-    """``annual_returns`` from wide CSV files, each with a header of its own. A broken line has no cells."""
-    cells = F.coalesce(_cells(), F.array().cast("array<string>"))
-    return numbered_lines(spark, path).select("file_id", "line_no", cells.alias("cells"))
+    """``annual_returns`` from wide CSV files, each with a header of its own. A broken record has no cells."""
+    records = _numbered_records(_whole_files(spark, path), F.array_remove(records_of("content"), ""))
+    return records.withColumn("cells", F.coalesce("cells", F.array()))
 
 
 def read_household_file(spark: SparkSession, path: str) -> DataFrame:
-    """``household_sheet`` from the spreadsheet's CSV export, preamble included. Of several, the first is taken."""
-    rows = numbered_lines(spark, path).where("file_id = 1").withColumn("cells", _cells())
-    columns = [F.nullif(F.get("cells", index), F.lit("")).alias(f"c{index + 1}") for index in range(5)]
+    """``household_sheet`` from the spreadsheet's CSV export, empty rows included. Of several, the first is taken."""
+    rows = _numbered_records(_whole_files(spark, path).where("file_id = 1"), records_of("content"))
+    columns = [F.get("cells", index).alias(f"c{index + 1}") for index in range(5)]
     return rows.select(F.col("line_no").cast("long").alias("row_no"), *columns)
 
 
@@ -62,8 +62,7 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_map_files(spark: SparkSession, path: str) -> DataFrame:
     """``region_shapes`` from GeoJSON files, each a whole document."""
-    documents = spark.read.text(path, wholetext=True).select("_metadata.file_path", F.col("value").alias("geojson"))
-    return with_place(documents, ["file_path"]).select(F.col("place").alias("shape_id"), "geojson")
+    return _whole_files(spark, path).toDF("shape_id", "geojson")
 
 
 def read_register_files(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +72,7 @@ def read_register_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_alias_files(spark: SparkSession, path: str) -> DataFrame:
     """``state_aliases`` from CSV files of spelling and map name, with a header. A spelling's first line counts."""
-    lines = numbered_lines(spark, path).where("line_no > 1").withColumn("cells", _cells())
+    lines = _numbered_records(_whole_files(spark, path), records_of("content")).where("line_no > 1")
     pairs = lines.select("file_id", "line_no", F.get("cells", 0).alias("spelling"), F.get("cells", 1).alias("map_name"))
     return first_per_key(pairs.dropna(), ["spelling"], ["file_id", "line_no"]).select("spelling", "map_name")
 
@@ -91,9 +90,7 @@ def read_panel_files(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"The panel files at {path} lack the columns {missing}.")
 
     def typed(name: str, kind: str) -> Column:
-        text = texts[headers[name]] if name in headers else F.lit(None).cast("string")
-        number = text.try_cast("double")
-        return {"string": text, "double": number, "int": whole_within(number, -(2**31), 2**31 - 1)}[kind]
+        return typed_field(texts[headers[name]] if name in headers else F.lit(None).cast("string"), kind)
 
     return texts.select(
         F.monotonically_increasing_id().alias("record_id"),
@@ -108,5 +105,12 @@ def _modified_at() -> Column:
     return F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')")
 
 
-def _cells() -> Column:
-    return F.transform(raw_fields("line_text"), unquoted)
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` and ``content`` of files that are small by nature."""
+    contents = spark.read.text(path, wholetext=True).select("_metadata.file_path", F.col("value").alias("content"))
+    return with_place(contents, ["file_path"]).select(F.col("place").alias("file_id"), "content")
+
+
+def _numbered_records(whole_files: DataFrame, records: Column) -> DataFrame:
+    split = whole_files.select("file_id", F.posexplode(records))
+    return split.select("file_id", (F.col("pos") + 1).alias("line_no"), cells_of("col").alias("cells"))

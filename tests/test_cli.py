@@ -22,7 +22,7 @@ def test_options_take_the_types_of_the_keyword_arguments():
     options = parse(["build_monthly_panel", "data", "--districts-per-state", "200", "--split-commodities"])
     assert (options.districts_per_state, options.split_commodities, options.output) == (200, True, None)
     with pytest.raises(SystemExit):
-        parse(["score_with_state_detectors", "data"])
+        parse(["training_sample", "data", "--fraction", "half"])
 
 
 def test_a_job_is_run_saved_and_shown(spark, odd_data, tmp_path, capsys):

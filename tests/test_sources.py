@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rationlens.plans.loading import load_raw_files
+from rationlens.plans.loading import load_files_by_path
 from rationlens.plans.returns import prepare_state_years
 from rationlens.plans.uploads import rejected_upload_lines
 from rationlens.sources import batch_log, raw_files
@@ -55,10 +55,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 def test_raw_returns_and_the_sheet_become_state_years(spark, tmp_path):
     write_lines(
         tmp_path / "returns" / "1.csv",
-        'Sl. No.,States/UTs,2019-20 - Allocation,2019-20 - Offtake,2019-20 - % of Offtake,"2021-22 (upto May, 2021)"',
+        'Sl. No.,States/UTs,2019-20 - Allocation,2019-20 - Offtake,2019-20 - % of Offtake,"2021-22\n(upto May, 2021)"',
         '1,"Orrith, Upper",120.5,110,91.3,3',
         "2,Halvenor,NA,NA,NA,1",
-        '3,"Broken,1,1,1,1',
+        '3,Stray "quote,1,1,1,1',
         "Total,Total,120.5,110,91.3,4",
     )
     write_lines(
@@ -69,7 +69,7 @@ def test_raw_returns_and_the_sheet_become_state_years(spark, tmp_path):
     )
     sheet = write_lines(tmp_path / "sheet.csv", "Survey,,,,", "", ",,,,", "State,a,b,c,d", "Kālvēra,1,2,300,45")
     data_dir = f"{tmp_path}/data"
-    loaded = load_raw_files(spark, data_dir, returns=f"{tmp_path}/returns", households=sheet)
+    loaded = load_files_by_path(spark, data_dir, returns=f"{tmp_path}/returns", households=sheet)
     assert_same_rows(loaded, [("annual_returns", 8), ("household_sheet", 5)])
     expected = [("Orrith, Upper", 2019, 120.5, 110.0, 50000.0), ("Kālvēra", 2019, 8.0, 7.0, 345.0)]
     assert_same_rows(prepare_state_years(spark, data_dir), expected)
@@ -83,7 +83,7 @@ def test_a_raw_panel_is_read_by_its_header_and_keeps_its_faults(spark, tmp_path)
         "2.5, Halvenor ,,Dal,1.5,junk,1e12,0",
     )
     os.utime(panel, (0, 86_400))
-    load_raw_files(spark, str(tmp_path), panel=panel)
+    load_files_by_path(spark, str(tmp_path), panel=panel)
     columns = ["state", "district", "month", "allocation", "offtake", "hh_count", "rainfall", "reported_at"]
     loaded = read_panel(spark, str(tmp_path))
     assert loaded.select("record_id").distinct().count() == 2
@@ -95,13 +95,13 @@ def test_a_raw_panel_is_read_by_its_header_and_keeps_its_faults(spark, tmp_path)
         ],
     )
     with pytest.raises(ValueError, match="lack the columns"):
-        load_raw_files(spark, str(tmp_path), panel=write_lines(tmp_path / "other.csv", "state,month", "Halvenor,1"))
+        load_files_by_path(spark, str(tmp_path), panel=write_lines(tmp_path / "other.csv", "state,month", "Halvenor,1"))
 
 
 def test_the_other_raw_files_load_under_their_schemas(spark, tmp_path):
     data_dir = f"{tmp_path}/data"
     document = json.dumps({"features": [{"properties": {"NAME_1": "Halvenor"}}]}, indent=1)
-    loaded = load_raw_files(
+    loaded = load_files_by_path(
         spark,
         data_dir,
         uploads=write_lines(tmp_path / "upload.csv", upload_line(), "", upload_line(month="0")),
@@ -112,12 +112,13 @@ def test_the_other_raw_files_load_under_their_schemas(spark, tmp_path):
     assert_same_rows(rejected_upload_lines(spark, data_dir), [(1, 3, "bad_key", "month", upload_line(month="0"))])
     assert_same_rows(read_table(spark, data_dir, "district_register"), [("Halvenor", 7)])
     assert_same_rows(read_table(spark, data_dir, "region_shapes"), [(1, document)])
-    load_raw_files(spark, data_dir, aliases=write_lines(tmp_path / "aliases.csv", "from,to", "A,B", "A,C", "lonely"))
+    aliases = write_lines(tmp_path / "aliases.csv", "from,to", "A,B", "A,C", "lonely")
+    load_files_by_path(spark, data_dir, aliases=aliases)
     assert_same_rows(read_table(spark, data_dir, "state_aliases"), [("A", "B")])
 
 
 def test_a_log_shows_only_committed_batches_while_its_folders_are_reused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_log, "FULL_COPY_EVERY", 3)
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 2)
     keyed, appended = Table("keyed", "key int, batch int", ("key",)), Table("appended", "key int, batch int")
     log, written = BatchLog(spark, str(tmp_path)), []
 
@@ -125,16 +126,32 @@ def test_a_log_shows_only_committed_batches_while_its_folders_are_reused(spark,
         log.commit(dict.fromkeys([keyed, appended], small_table(spark, rows, keyed.schema)))
 
     assert log.read(keyed).isEmpty()
-    for batch in range(8):
-        if batch == 6:
-            with stopped_at("committed_even.json"):
+    for batch in range(11):
+        if batch == 7:
+            with stopped_at("committed_odd.json"):
                 commit([(99, -1)])
             assert_same_rows(log.read(appended), written)
         written += [(batch, batch), (100 + batch % 2, batch)]
         commit(written[-2:])
         assert_same_rows(log.read(keyed), dict(written).items())
     assert_same_rows(log.read(appended), written)
-    assert len(list((tmp_path / "keyed").glob("part=*"))) == 6
+    assert [len(list((tmp_path / name).glob("part=*"))) for name in ("keyed", "appended")] == [6, 6]
+
+
+def test_a_late_row_among_new_ones_reads_little_of_the_history(spark, tmp_path):
+    table, log = Table("history", "id bigint", ("id",), sorted_by="id"), BatchLog(spark, str(tmp_path))
+    for batch in range(2):
+        unsorted = f"id * 7919 % 1000000 + {batch} * 1000000 AS id"
+        log.commit({table: spark.range(1_000_000, numPartitions=1).selectExpr(unsorted)})
+    wanted = small_table(spark, [(5,), (1_999_999,), (2_000_001,)], "id bigint")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = log.look_up(table, wanted, ["id"])
+        assert_same_rows(found, [(5,), (1_999_999,)])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() <= 50_000
 
 
 def test_a_torn_marker_leaves_the_batch_before_it(spark, tmp_path):
