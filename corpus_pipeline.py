@@ -2,6 +2,8 @@
 
 Toxic documents go, then those in no recognisable language, then all but one of each class of near duplicates. What is
 left is packed. Every stage is stored as Parquet, and the next reads it from there.
+
+The filters keep all columns of their input, whatever their names, and every stage turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Further columns pass through the filters, and no rows give no rows."""
+    """Apply all stages to the folder's documents, and return the places of the pieces of those that are left."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
