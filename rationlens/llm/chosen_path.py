@@ -40,7 +40,7 @@ _MEMBERS = "path long, label long, sketch binary"
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """A member of a bucket carries a ``label``: its own node at first, and later one that it is known to be joined with."""
+    """A member of a bucket carries a ``label``: its own node at first, later one that it is joined with."""
 
     threshold: float
     recall: float

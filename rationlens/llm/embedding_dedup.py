@@ -134,7 +134,11 @@ def _inverted_lists(described: DataFrame, lists_per_vector: int) -> DataFrame:
     entry = F.concat(F.col("pivots").cast(described.schema["item"].dataType), "item")
     posted = described.select("*", F.posexplode(F.slice("pivots", 1, lists_per_vector)).alias("rank", "pivot"))
     return posted.select(
-        F.xxhash64("label", "pivot").alias("group"), "node", "weight", F.expr("rank < cores AS core"), entry.alias("item")
+        F.xxhash64("label", "pivot").alias("group"),
+        "node",
+        "weight",
+        (F.col("rank") < F.col("cores")).alias("core"),
+        entry.alias("item"),
     )
 
 
@@ -163,5 +167,8 @@ def _per_vector(rows: DataFrame, nodes: DataFrame, members: DataFrame, links: Da
     )
     judged = join_lookup(rows, materialize(outcomes.where("n_links > 0"), "components"), ["digest"], "left")
     return judged.selectExpr(
-        "vec_id", "nvl(n_links, 0) AS n_links", "nvl(leader, vec_id) AS component_id", "nvl(leader = vec_id, true) AS kept"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(leader, vec_id) AS component_id",
+        "coalesce(leader = vec_id, true) AS kept",
     )

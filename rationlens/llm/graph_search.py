@@ -105,7 +105,8 @@ def exact_neighbours(graph: NeighbourGraph, queries: DataFrame, *, k: int = 10)
     """What ``search`` should find, by comparing each block of queries with each block of nodes."""
     asked, vectors, shares = _prepare(graph, queries)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks - 1)))
-    requests = asked.withColumn("block", every_block).withColumn("block", F.expr(f"block * {shares} + query % {shares}"))
+    own_share = F.col("block") * shares + F.col("query") % shares
+    requests = asked.withColumn("block", every_block).withColumn("block", own_share)
     measured = map_cogroups(requests, vectors, "block", partial(_measure_all, _width(graph, asked), k), _BEAMS)
     return _ranked(graph, asked, measured, k)
 
@@ -192,4 +193,5 @@ def _ranked(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: int) -
     near = near.where("distances <= farthest").selectExpr("query", "nodes AS node", "distances AS score")
     rows = near.join(graph.vectors.select("node", "vec_ids"), "node").join(asked.select("query", "query_id"), "query")
     others = rows.withColumn("vec_id", F.explode("vec_ids")).where("vec_id != query_id")
-    return top_per_group(others, ["query"], ["score", "vec_id"], k).selectExpr("query_id", "place AS rank", "vec_id", "score")
+    nearest = top_per_group(others, ["query"], ["score", "vec_id"], k)
+    return nearest.selectExpr("query_id", "place AS rank", "vec_id", "score")

@@ -44,7 +44,7 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, *, words_per_shingle: int = 5, threshold: float = 0.8, recall: float = 0.995
 ) -> DataFrame:
-    """One row of each of the ``similarity_classes``, that of the least id, with all its columns; and all without an id."""
+    """Of each of the ``similarity_classes`` one row of the least id, with all its columns. Rows without an id stay."""
     classes = _classes(docs, words_per_shingle, ChosenPath(threshold, recall), MEMBERS_PER_BLOCK)
     linked = materialize(classes.where("n_links > 0").select("doc_id", "digest", "leads").distinct(), "duplicates")
     keyed = docs.select(F.struct("*").alias("doc"), "doc_id", _digest())
@@ -67,7 +67,7 @@ def _classes(docs: DataFrame, words_per_shingle: int, search: ChosenPath, member
     texts = spread_over_cores(docs.select("doc_id", "text").where("doc_id IS NOT NULL")).select("*", _digest())
     sketched = materialize(with_outputs(texts, "text", sketch, "sketch binary").drop("text"), "sketches")
     different = sketched.where(F.octet_length("sketch") > 0).groupBy("digest")
-    sets = different.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"), F.first("sketch").alias("sketch"))
+    sets = different.agg(*map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS weight", "first(sketch) AS sketch"]))
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
     groups = connected_components(search.candidate_edges(sets)).withColumnRenamed("component", "group")

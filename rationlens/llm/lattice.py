@@ -37,7 +37,7 @@ class PieceModel:
     def from_file(cls, path: str | Path) -> "PieceModel":
         """From a SentencePiece model.
 
-        The scores of a unigram vocabulary are log-probabilities and are taken as they are. Those of a BPE vocabulary are
+        The scores of a unigram vocabulary are log-probabilities, and are kept. Those of a BPE vocabulary are
         negated ranks, all whole numbers, and are turned into weights by Zipf's law.
         """
         saved = SentencePieceProcessor(model_file=str(path))

@@ -31,7 +31,9 @@ EXAMPLES_PER_CLASS = 240
 # The share of a template's word pairs that a paragraph must have to confirm it.
 LEAST_TEMPLATE_MATCH = 0.8
 
-_CUE = r"(?i)licen[cs]|copyright|r[eé]serv|vorbehalten|permission|permitted|reproduc|public domain|commons|cc.?(by|0)|gpl"
+_CUE = (
+    r"(?i)licen[cs]|copyright|r[eé]serv|vorbehalten|permission|permitted|reproduc|public domain|commons|cc.?(by|0)|gpl"
+)
 _FINDING = "struct<paragraph: int, family: string, probability: double, template_match: double>"
 _ORDINARY, _UNKNOWN = CLASSES.index(None), CLASSES.index(UNKNOWN)
 _OTHER_WORD = 0
@@ -72,7 +74,8 @@ class LicenseScanner:
         findings = [[] for _ in texts]
         notices = np.flatnonzero(chances[:, _ORDINARY] < 0.5)
         for at, text in zip(notices, np.searchsorted(first_paragraphs, notices, side="right") - 1):
-            findings[text].append({"paragraph": at - first_paragraphs[text], **self._judge(paragraphs[at], chances[at])})
+            finding = self._judge(paragraphs[at], chances[at])
+            findings[text].append({"paragraph": at - first_paragraphs[text], **finding})
         licenses = [sorted({finding["family"] for finding in of_text}) for of_text in findings]
         return np.diff(first_paragraphs), licenses, findings
 
@@ -148,13 +151,15 @@ def _untrained_scanner() -> LicenseScanner:
     """With every n-gram of the known wording as a feature, and the word pairs of each family's templates."""
     own = {family: [*wording.names, *wording.sentences] for family, wording in FAMILIES.items()}
     known = [*(text for texts in own.values() for text in texts), *OTHER_NAMES, *FRAMES, *ORDINARY_SENTENCES]
-    scanner = LicenseScanner(_split(known).distinct()[0], np.empty(0), np.empty(0), np.zeros(len(CLASSES), np.float32), {})
+    words, bias = _split(known).distinct()[0], np.zeros(len(CLASSES), np.float32)
+    scanner = LicenseScanner(words, ngrams=np.empty(0), weights=np.empty(0), bias=bias, templates={})
     ngrams = np.unique(_ngrams(_as_paragraphs(scanner, known), len(scanner.words) + 1)[1])
     templates = {
         family: [set(pairwise(words)) for words in _as_paragraphs(scanner, texts).to_lists().to_pylist()]
         for family, texts in own.items()
     }
-    return replace(scanner, ngrams=ngrams, weights=np.zeros((len(ngrams), len(CLASSES)), np.float32), templates=templates)
+    weights = np.zeros((len(ngrams), len(CLASSES)), np.float32)
+    return replace(scanner, ngrams=ngrams, weights=weights, templates=templates)
 
 
 def _ordinary_lines(docs: DataFrame, count: int) -> list[str]:
@@ -209,4 +214,5 @@ def _calibrate(scanner: LicenseScanner, features: Ragged, labels: np.ndarray) ->
     temperature = float(min(np.geomspace(0.5, 4, 19), key=surprise))
     mistaken = softmax(logits[labels == _UNKNOWN] / temperature)[:, _UNKNOWN + 1 :].max(axis=1)
     least = max(scanner.least_probability, np.quantile(mistaken, 0.99))
-    return replace(scanner, weights=scanner.weights / temperature, bias=scanner.bias / temperature, least_probability=least)
+    weights, bias = scanner.weights / temperature, scanner.bias / temperature
+    return replace(scanner, weights=weights, bias=bias, least_probability=least)

@@ -50,7 +50,9 @@ def links_in_groups(members: DataFrame, compare: Compare, members_per_block: int
     )
     large, count = materialize_counted(sizes.where("load > 1").drop("load"), "large_groups")
     planned = join_lookup(members, large, ["group"], "left", count * _BYTES_PER_LARGE_GROUP)
-    planned = planned.fillna({"outer_blocks": 1, "core_blocks": 0}).withColumn("core", F.expr("core AND core_blocks > 0"))
+    # A small group is a single outer block, in which everything is compared.
+    planned = planned.fillna({"outer_blocks": 1, "core_blocks": 0})
+    planned = planned.withColumn("core", in_core & (F.col("core_blocks") > 0))
 
     # Outer blocks are numbered first. They meet every block, and core blocks meet only them.
     outer, core, draw = F.col("outer_blocks"), F.col("core_blocks"), F.hash("node", "group")

@@ -22,7 +22,7 @@ from rationlens.operators.joins import join_lookup
 from rationlens.operators.partitioning import spread_over_cores
 from rationlens.sources.scratch import materialize
 
-# The most frequent words up to this length are broadcast, at most 8 MB. They make up nearly all tokens and every hot key.
+# The most frequent words up to this length, at most 8 MB of them, are broadcast. They make up nearly all tokens.
 FREQUENT_WORDS = 2**18
 FREQUENT_WORD_BYTES = 32
 
@@ -112,7 +112,8 @@ def _expected_piece_counts(word_counts: DataFrame, pieces: PieceModel) -> np.nda
                 expected += shared.value.expected_counts(Ragged.from_bytes(part["word"]), part["count"].to_numpy())
         yield np.flatnonzero(expected), expected[expected > 0]
 
-    summed = map_partitions(word_counts, expect, "piece int, expected double").groupBy("piece").sum("expected").toArrow()
+    per_task = map_partitions(word_counts, expect, "piece int, expected double")
+    summed = per_task.groupBy("piece").sum("expected").toArrow()
     counts = np.zeros(len(pieces.log_weights))
     counts[summed[0].to_numpy()] = summed[1].to_numpy()
     return counts

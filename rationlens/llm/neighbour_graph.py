@@ -106,7 +106,9 @@ def _random_graph(vectors: DataFrame, size: int, degree: int) -> DataFrame:
     others = f"transform(sequence(1, {degree}), draw -> (node + 1 + pmod(xxhash64(node, draw), {max(size - 1, 1)})))"
     drawn = vectors.selectExpr("node", f"array_distinct(transform({others}, other -> other % {size})) AS neighbours")
     return drawn.selectExpr(
-        "*", "array_repeat(float('inf'), size(neighbours)) AS distances", "array_repeat(true, size(neighbours)) AS fresh"
+        "*",
+        "array_repeat(float('inf'), size(neighbours)) AS distances",
+        "array_repeat(true, size(neighbours)) AS fresh",
     )
 
 

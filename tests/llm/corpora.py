@@ -38,7 +38,7 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
 
 def classes_by_brute_force(ids: list, linked: list[list[bool]]) -> list[tuple]:
     """Each row's id, its number of links to other rows, and the least id that it reaches."""
-    neighbours = [{other for other, link in enumerate(links) if link and other != row} for row, links in enumerate(linked)]
+    neighbours = [{other for other, link in enumerate(links) if link} - {row} for row, links in enumerate(linked)]
     rows = []
     for row, own_id in enumerate(ids):
         reached, frontier = {row}, {row}

@@ -16,7 +16,8 @@ from rationlens.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, documents, sample_rows, with_clashing
 
-FRAGMENTS = [*"'stmdrevl aA1.!\n\t\x1c\x85\u00a0\u2003é東²🙂", "'ll", "  ", "<|endoftext|>", "<|endof", "text|>", "=" * 70]
+CHARACTERS = "'stmdrevl aA1.!\n\t\x1c\x85\u00a0\u2003é東²🙂"
+FRAGMENTS = [*CHARACTERS, "'ll", "  ", "<|endoftext|>", "<|endof", "text|>", "=" * 70]
 
 
 def merged_by_hand(word: bytes, merges: list[tuple[bytes, bytes]]) -> list[bytes]:

@@ -78,7 +78,8 @@ def test_gradients_match_finite_differences():
 
 
 def test_the_sample_is_bounded_balanced_and_ignores_partitioning(spark):
-    rows = spark.range(3000).selectExpr("if(id < 1000, 'copied', repeat(string(id), 5)) AS text", "int(id > 2990) AS kind")
+    text = "if(id < 1000, 'copied', repeat(string(id), 5)) AS text"
+    rows = spark.range(3000).selectExpr(text, "int(id > 2990) AS kind")
     by_count, by_bytes = sample_per_class(rows, "kind", 100, 10**6), sample_per_class(rows, "kind", 10**4, 1000)
     assert sorted(by_count["kind"].to_pylist()) == [0] * 50 + [1] * 9
     assert len(by_count["text"].unique()) == 59

@@ -41,7 +41,8 @@ def baseline_by_hand(docs: list[tuple], training: list[tuple]) -> list[tuple]:
 
 
 def test_the_lattice_sums_over_every_segmentation():
-    spellings, counts, expected = [b"a", b"abab", b"bababaab", "aéb".encode()], np.array([1, 2, 3, 4]), np.zeros(len(PIECES))
+    spellings, counts = [b"a", b"abab", b"bababaab", "aéb".encode()], np.array([1, 2, 3, 4])
+    expected = np.zeros(len(PIECES))
     for spelling, count, log_p in zip(spellings, counts, MODEL.log_probabilities(words(*spellings))):
         paths = [(path, math.exp(MODEL.log_weights[path].sum())) for path in segmentations(b" " + spelling)]
         assert math.exp(log_p) == pytest.approx(sum(chance for _, chance in paths), rel=1e-9, abs=0)
