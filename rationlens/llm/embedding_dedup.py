@@ -123,12 +123,20 @@ def _fit_index(nodes: DataFrame, threshold: float, described_by: int, least_shar
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("item")), F.lit(1))).first()
     wanted = max(1, min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)), MOST_PIVOT_COMPONENTS // width))
     sample = unit_rows(as_matrix(nodes.orderBy("digest").limit(wanted).select("item").toArrow()["item"], width))
-    # Near copies would rank a crowd of pivots among them in quite different orders, so only one of a crowd is kept.
-    pivots = sample[[row for row, unit in enumerate(sample) if not (sample[:row] @ unit >= threshold).any()]]
+    pivots = _thinned(sample, threshold)
     length = min(described_by, len(pivots))
     return PivotIndex(pivots, threshold, length, least_shared * length // described_by)
 
 
+def _thinned(units: np.ndarray, threshold: float) -> np.ndarray:
+    """Keep one pivot of each crowd, since near copies among them would rank them in quite different orders."""
+    crowded, step = np.zeros(len(units), bool), _SCORES_PER_STEP // (len(units) + 1) + 1
+    for start in range(0, len(units), step):
+        is_close = units[start : start + step] @ units[: start + step].T >= threshold
+        crowded[start : start + step] = np.tril(is_close, start - 1).any(axis=1)
+    return units[~crowded]
+
+
 def _inverted_lists(described: DataFrame, lists_per_vector: int) -> DataFrame:
     """The entries of one list for each label and pivot."""
     entry = F.concat(F.col("pivots").cast(described.schema["item"].dataType), "item")
