@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.llm.convnet import Batch, ConvNet, cut_windows, softmax
-from rationlens.llm.ragged import Ragged, counting, single_chunk
+from rationlens.llm.ragged import Ragged, counting
 from rationlens.llm.sampling import sample_per_class
 from rationlens.llm.tasks import Columns, with_outputs
 from rationlens.llm.words import lower_ascii
@@ -56,12 +56,11 @@ def fit_language_identifier(
     sample = sample_per_class(docs.select("text", "lang").where(_has_letter()), "lang", sample_texts, sample_bytes)
     if not len(sample):
         return LanguageIdentifier([], None)
-    sample = sample.sort_by("lang")
-    labels = single_chunk(sample["lang"]).dictionary_encode()
-    languages, random = labels.dictionary.to_pylist(), np.random.default_rng(seed)
+    names, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    languages, random = names.tolist(), np.random.default_rng(seed)
     embeddings = random.normal(size=(256, EMBEDDING_SIZE))
     network = ConvNet(embeddings, FILTER_WIDTHS, FILTERS_PER_WIDTH, len(languages), random)
-    excerpts = _excerpts(Ragged.from_bytes(sample["text"]), labels.indices.to_numpy(), random)
+    excerpts = _excerpts(Ragged.from_bytes(sample["text"]), labels, random)
     network.train(excerpts, STEPS_PER_LANGUAGE * len(languages), rate=0.02, embedding_rate=0.05)
     return LanguageIdentifier(languages, network)
 

@@ -1,12 +1,11 @@
 """Fetching a training sample whose size is bounded, whatever the corpus holds."""
 
-from itertools import accumulate, groupby
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rationlens.operators.ranking import top_per_group
+from rationlens.llm.ragged import run_offsets
 from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import collect_bounded, small_table
 
@@ -20,16 +19,24 @@ def sample_per_class(rows: DataFrame, label: str, most_texts: int, most_bytes: i
     is never drawn. The draw is a hash of the text, so it depends on neither ids, copies nor partitioning. Rows without
     a text or a label are left out.
     """
-    drawn = rows.dropna(subset=["text", label]).withColumn("draw", F.xxhash64("text", label))
-    sizes = materialize(drawn.select(label, "draw", F.octet_length("text").alias("bytes")).distinct(), "text_sizes")
-    classes = max(1, len(collect_bounded(sizes.select(label).distinct(), MOST_CLASSES, f"values of {label}")))
-    text_share, byte_share = max(1, most_texts // classes), most_bytes // classes
-
-    first = top_per_group(sizes.where(F.col("bytes") <= byte_share), [label], ["draw"], text_share)
+    spark, draw = rows.sparkSession, F.shiftrightunsigned(F.xxhash64("text", label), 1)
+    drawn = rows.dropna(subset=["text", label]).withColumn("draw", draw)
+    sizes = drawn.select(F.xxhash64(label).alias("class"), "draw", F.octet_length("text").alias("bytes"))
+    sizes = materialize(sizes.distinct(), "text_sizes")
+    classes = collect_bounded(sizes.groupBy("class").count(), MOST_CLASSES, f"values of {label}")
+    text_share, byte_share = (most // max(1, len(classes)) for most in (most_texts, most_bytes))
+
+    # A text's draw tells its rank in its class closely enough to discard nearly all others without sorting a class.
+    counted = sizes.join(F.broadcast(small_table(spark, classes, "class long, count long")), "class")
+    likely_rank = F.col("draw") / 2.0**63 * F.col("count")
+    early = counted.where((likely_rank < 2 * text_share + 50) & (F.col("bytes") <= byte_share))
+    early = early.drop("count").toArrow().sort_by([("class", "ascending"), ("draw", "ascending")])
+    kinds, draws, lengths = (column.to_numpy() for column in early.columns)
     chosen = []
-    for _, of_class in groupby(sorted(first.collect()), key=lambda row: row[label]):
-        _, draws, lengths, _ = zip(*of_class)
-        chosen += [(draw,) for draw, total in zip(draws, accumulate(lengths)) if total <= byte_share]
-    wanted = F.broadcast(small_table(rows.sparkSession, chosen, "draw long"))
+    for of_class in np.split(np.arange(len(early)), run_offsets(kinds)[1:-1]):
+        first = of_class[:text_share]
+        chosen += draws[first[np.cumsum(lengths[first]) <= byte_share], None].tolist()
+
+    wanted = F.broadcast(small_table(spark, chosen, "draw long"))
     one_each = drawn.join(wanted, "draw").groupBy("draw").agg(F.max(F.struct(*rows.columns)).alias("row"))
-    return one_each.select("draw", "row.*").toArrow().sort_by("draw").drop_columns("draw").combine_chunks()
+    return one_each.orderBy("draw").select("row.*").toArrow()
