@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.llm.convnet import PADDING, Batch, ConvNet, cut_windows
-from rationlens.llm.ragged import Ragged, run_offsets, scramble, single_chunk
+from rationlens.llm.ragged import Ragged, scramble, single_chunk
 from rationlens.llm.sampling import sample_per_class
 from rationlens.llm.tasks import Columns, bounded_slices, with_outputs
 from rationlens.llm.words import ALPHANUMERIC, hash_words, leading_bytes, split_words
@@ -32,6 +32,7 @@ CALIBRATION_FOLDS = 5
 
 _PARTS = 1 + len(STEM_BYTES)
 _NO_LANGUAGE = 0
+_SAMPLE_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,7 @@ class ToxicityModel:
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The network's log-odds for each text, and the position of the text's language in ``languages``."""
         hashes, codes = _hashed_words(texts)
-        parts = np.concatenate([np.full((1, _PARTS), PADDING), _embedding_rows(self.buckets, hashes)])
-        symbols = codes.with_values(codes.values + 1)
+        parts, symbols = _parts(self.buckets, hashes), codes.with_values(codes.values + 1)
         logits = self.network.logits(Batch(cut_windows(symbols, WINDOW_WORDS, self.network.span), parts))
 
         count = len(self.languages)
@@ -78,11 +78,12 @@ def fit_toxicity(
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     labelled = join_lookup(docs.select("doc_id", "text", "lang"), materialize(marks, "labels"), ["doc_id"])
+    labelled = materialize(labelled.drop("doc_id").where("text IS NOT NULL"), "labelled_texts")
     # The fold follows the text, so that no copy of a training text takes part in calibration.
     calibrates = F.pmod(F.hash("text"), CALIBRATION_FOLDS) == 0
-    sample = sample_per_class(labelled.where(~calibrates).drop("doc_id"), "toxic", sample_texts, sample_bytes)
+    sample = sample_per_class(labelled.where(~calibrates), "toxic", sample_texts, sample_bytes)
     model = _train(sample, np.random.default_rng(seed))
-    return _calibrate(model, labelled.where(calibrates & F.col("text").isNotNull()))
+    return _calibrate(model, labelled.where(calibrates))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,56 +111,61 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     return np.stack([hash_words(words), *stems], axis=1), codes
 
 
-def _embedding_rows(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    found = pc.index_in(hashes.ravel(), pa.array(buckets)).fill_null(PADDING - 1)
-    return found.to_numpy().reshape(hashes.shape) + 1
+def _parts(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The embedding rows of each symbol: first of the padding, and then of each word."""
+    rows = pc.index_in(hashes.ravel(), pa.array(buckets)).fill_null(PADDING - 1).to_numpy() + 1
+    return np.pad(rows.reshape(hashes.shape), [(1, 0), (0, 0)], constant_values=PADDING)
 
 
 def _train(sample: pa.Table, random: np.random.Generator) -> ToxicityModel:
-    texts, toxic = single_chunk(sample["text"]), sample["toxic"].to_numpy()
+    toxic = sample["toxic"].to_numpy()
     spoken = single_chunk(sample["lang"]).dictionary_encode()
     languages, language = [None, *spoken.dictionary.to_pylist()], spoken.indices.fill_null(-1).to_numpy() + 1
-    buckets, parts, symbols, in_texts, in_toxic = _index_sample(texts, toxic)
+    hashes, symbols = _as_symbols(sample["text"])
+    counted = [_common_buckets(of_kind, symbols, toxic) for of_kind in hashes.T]
+    buckets, in_texts, in_toxic = map(np.concatenate, zip(*counted))
+    parts = _parts(buckets, hashes)
 
-    embeddings = random.normal(scale=0.01, size=(len(buckets) + 1, EMBEDDING_SIZE))
+    embeddings = 0.01 * random.standard_normal((len(buckets) + 1, EMBEDDING_SIZE), np.float32)
     # Max pooling passes a gradient to a few words of a text only, and would take long to come across the rare words
     # that matter. One dimension for each kind of part therefore starts as the evidence of plain counts.
-    evidence = _evidence(in_toxic, in_texts, (toxic.sum() + 1) / (len(toxic) + 2))
-    for kind, rows in enumerate(parts.T):
-        embeddings[rows, kind] = evidence[rows]
+    kinds = np.repeat(np.arange(_PARTS), [len(of_kind) for of_kind, *_ in counted])
+    embeddings[1 + np.arange(len(buckets)), kinds] = _evidence(in_toxic, in_texts, (toxic.sum() + 1) / (len(toxic) + 2))
     network = ConvNet(embeddings, FILTER_WIDTHS, FILTERS_PER_WIDTH, 2, random)
     network.filters[:, :, :_PARTS] = np.abs(network.filters[:, :, :_PARTS])
     network.bias[0] = 2
     if len(toxic):
         network.train(_batches(symbols, parts, toxic, random), TRAINING_STEPS, rate=0.02, embedding_rate=0.001)
-    votes = _language_votes(symbols.with_values(parts[symbols.values, 0]), language, len(embeddings))
+    votes = np.zeros(len(embeddings), np.int32)
+    votes[parts[:, 0]] = _language_votes(symbols, language, len(parts))
+    votes[PADDING] = _NO_LANGUAGE
     return ToxicityModel(buckets, network, languages, votes, np.zeros(len(languages)))
 
 
-def _index_sample(texts: pa.Array, toxic: np.ndarray) -> tuple:
-    """The buckets in use, each symbol's parts, the texts as symbols, and in how many texts and toxic ones a part is."""
-    slices = [_hashed_words(part) for part in bounded_slices(texts, texts)] or [_hashed_words(texts)]
-    words, symbol_of = np.unique(np.concatenate([hashes[:, 0] for hashes, _ in slices]), return_inverse=True)
-    hashes_of_word, symbols, seen = np.zeros((len(words), _PARTS), np.uint64), [], 0
-    for hashes, codes in slices:
-        of_slice, seen = symbol_of[seen : seen + len(hashes)].astype(np.int32), seen + len(hashes)
-        hashes_of_word[of_slice] = hashes
-        symbols.append(codes.with_values(of_slice[codes.values]))
-    buckets, bucket_of = np.unique(hashes_of_word, return_inverse=True)
-
-    counts, first_text = np.zeros((2, len(buckets))), 0
-    for of_slice in symbols:
-        for kind in bucket_of.reshape(-1, _PARTS).T:
-            pairs = np.sort(of_slice.owners() * len(buckets) + kind[of_slice.values])
-            text, bucket = np.divmod(pairs[run_offsets(pairs)[:-1]], max(1, len(buckets)))
-            counts += [np.bincount(bucket, weights, len(buckets)) for weights in (None, toxic[first_text + text])]
-        first_text += len(of_slice)
-
-    used = counts[0] >= 2
-    parts = np.concatenate([np.full((1, _PARTS), PADDING), _embedding_rows(buckets[used], hashes_of_word)])
-    values, lengths = zip(*((of_slice.values + 1, of_slice.lengths) for of_slice in symbols))
-    in_texts, in_toxic = np.pad(counts[:, used], [(0, 0), (1, 0)])
-    return buckets[used], parts, Ragged.from_lengths(*map(np.concatenate, (values, lengths))), in_texts, in_toxic
+def _as_symbols(texts: pa.ChunkedArray) -> tuple[np.ndarray, Ragged]:
+    """The buckets of each different word of the sample, and the texts as the numbers of their words from 1."""
+    hashes, symbols, lengths = np.empty((0, _PARTS), np.uint64), [np.empty(0, np.int32)], [np.empty(0, int)]
+    for part in bounded_slices(texts, texts, _SAMPLE_SLICE_BYTES):
+        own, codes = _hashed_words(part)
+        met = pc.index_in(hashes[:, 0], pa.array(own[:, 0])).fill_null(-1).to_numpy()
+        numbers = np.zeros(len(own), np.int32)
+        numbers[met[met >= 0]] = 1 + np.flatnonzero(met >= 0)
+        new = np.flatnonzero(numbers == 0)
+        numbers[new] = 1 + len(hashes) + np.arange(len(new))
+        hashes = np.concatenate([hashes, own[new]])
+        symbols.append(numbers[codes.values])
+        lengths.append(codes.lengths)
+    return hashes, Ragged.from_lengths(np.concatenate(symbols), np.concatenate(lengths))
+
+
+def _common_buckets(hashes: np.ndarray, symbols: Ragged, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of the words' buckets of one kind, those in several texts, with the number of these texts and of toxic ones."""
+    buckets, bucket_of = np.unique(hashes, return_inverse=True)
+    by_label = np.zeros((2, len(buckets)), np.int32)
+    for text, label in enumerate(toxic):
+        by_label[label, bucket_of[symbols[text] - 1]] += 1
+    common = by_label.sum(axis=0) >= 2
+    return buckets[common], by_label.sum(axis=0)[common], by_label[1, common]
 
 
 def _evidence(in_toxic: np.ndarray, in_texts: np.ndarray, base_rate: float, deviations: float = 3) -> np.ndarray:
@@ -180,12 +186,14 @@ def _batches(
             yield Batch(windows, parts[present]), toxic[chosen]
 
 
-def _language_votes(word_rows: Ragged, language: np.ndarray, rows: int) -> np.ndarray:
-    """For each embedding row, the language in which its word is far more frequent than in all others together."""
-    votes, highest, total = np.zeros(rows, np.int32), np.zeros(rows), np.zeros(rows)
+def _language_votes(symbols: Ragged, language: np.ndarray, count: int) -> np.ndarray:
+    """For each symbol, the language in which it is far more frequent than in all others together."""
+    votes, highest, total = np.zeros(count, np.int32), np.zeros(count), np.zeros(count)
     for number in np.unique(language[language != _NO_LANGUAGE]):
-        used = word_rows.take(np.flatnonzero(language == number)).values
-        frequency = np.bincount(used[used != PADDING], minlength=rows) / max(1, len(used))
+        frequency = np.zeros(count)
+        for text in np.flatnonzero(language == number):
+            np.add.at(frequency, symbols[text], 1)
+        frequency /= max(1, frequency.sum())
         votes[frequency > highest] = number
         highest, total = np.maximum(highest, frequency), total + frequency
     return np.where(highest > 0.8 * total, votes, _NO_LANGUAGE)
