@@ -32,10 +32,11 @@ def join_lookup(
     size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= BROADCAST_BYTES:
         return _join(facts, F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a lookup that is known to grow with the facts, and so is not worth measuring."""
     needs = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
     heavy = materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(HEAVIEST_KEYS), "heavy_keys")
     salts = F.coalesce("_salts", F.lit(1))
