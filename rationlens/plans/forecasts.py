@@ -78,7 +78,7 @@ def forecast_next_year(
     seed: int = SEED,
 ) -> DataFrame:
     """Forecast every active series for the twelve months after the data ends, to plan allocations, and store that."""
-    slots = standing_usable_rows(read_panel(spark, data_dir)).select(*SERIES, "offtake", *PREDICTORS)
+    slots = standing_usable_rows(read_panel(spark, data_dir)).select("record_id", *SERIES, "offtake", *PREDICTORS)
     slots = materialize(slots, "standing_reports")
     forecaster = fit_forecasters(slots, [kind], seed).models.get(kind)
     if forecaster is None:
