@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, SEED
+from rationlens.functions.columns import with_computed
 from rationlens.functions.draws import keyed_uniform
 from rationlens.functions.numbers import never_null, squared_distance
 from rationlens.models.clustering import CLUSTERS, ITERATIONS
@@ -26,6 +27,9 @@ STATE_DETECTORS = "state_detectors"
 # A state needs this many usable reports to get a detector.
 FEWEST_REPORTS = 100
 
+# The starting centres of a state are chosen among this many of its reports.
+STARTING_CANDIDATES = 100
+
 _COORDINATES = [scaled_name(feature) for feature in FEATURES]
 
 
@@ -114,22 +118,41 @@ def _with_cluster(points: DataFrame, centers: DataFrame, clusters: int, size: in
 
 
 def _origins(scalings: DataFrame) -> DataFrame:
-    """Each state's mean report, scaled."""
+    """Each state's number of reports and their mean, scaled."""
     means = [_divided(f"means[{index}]", index) for index in range(len(FEATURES))]
-    return scalings.selectExpr("state", f"array({', '.join(means)}) AS origin")
+    return scalings.selectExpr("state", "records", f"array({', '.join(means)}) AS origin")
 
 
 def _starting_centers(points: DataFrame, origins: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Draw different reports, with odds that grow with their squared distance from the state's ``origin``.
+    """Draw different reports, the far-off ones more readily, and pick those of them that best stand for the rest.
 
-    As in k-means++, this gives far-off reports a centre of their own, but it takes a single pass.
+    As in k-means++, outliers can get a centre of their own, but this takes a single pass. Each candidate weighs as
+    many reports as it stands for, and centres are added one by one where they lower the weighted cost most.
     """
     different = join_lookup(points.groupBy(points.columns).count(), origins, ["state"])
     remoteness = squared_distance(_COORDINATES, [f"origin[{index}]" for index in range(len(FEATURES))])
-    ticket = F.try_divide(F.col("count") * remoteness, -F.log1p(-keyed_uniform("point", seed, "starting_center")))
-    tickets = different.withColumn("point", F.array(*_COORDINATES)).select("state", "point", ticket.alias("ticket"))
-    drawn = top_per_group(tickets, ["state"], [F.desc("ticket"), "point"], clusters)
-    return drawn.groupBy("state").agg(F.sort_array(F.collect_list(F.struct("place", "point"))).point.alias("centers"))
+    share = F.col("count") / F.col("records") * (1 + remoteness / len(FEATURES)) / 2
+    tickets = different.withColumn("point", F.array(*_COORDINATES)).select(
+        "state",
+        "point",
+        (F.col("count") / F.least(F.lit(1), STARTING_CANDIDATES * share)).alias("weight"),
+        (-F.log1p(-keyed_uniform("point", seed, "starting_center")) / share).alias("ticket"),
+    )
+    drawn = top_per_group(tickets, ["state"], ["ticket", "point"], STARTING_CANDIDATES).groupBy("state")
+    candidates = drawn.agg(F.sort_array(F.collect_list(F.struct("place", "point", "weight"))).alias("drawn"))
+
+    apart = _sum("zip_with(center.point, other.point, (x, y) -> (x - y) * (x - y))")
+    costs = f"transform(drawn, center -> transform(drawn, other -> other.weight * {apart}))"
+    lowered = "zip_with(own, so_far.costs, (x, y) -> least(x, y))"
+    extended = "array_append(so_far.centers, drawn[no].point)"
+    options = f"transform(costs, (own, no) -> struct({_sum(lowered)} total, {extended} centers, {lowered} costs))"
+    nothing = "struct(0D total, slice(drawn.point, 1, 0) centers, slice(costs[0], 1, 0) costs)"
+    greedy = f"aggregate(sequence(1, {clusters}), {nothing}, (so_far, step) -> array_min({options}))"
+    return with_computed(candidates, {"costs": F.expr(costs)}).selectExpr("state", f"{greedy}.centers AS centers")
+
+
+def _sum(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, term) -> total + term)"
 
 
 def _moved_centers(assigned: DataFrame, centers: DataFrame) -> DataFrame:
