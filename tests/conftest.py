@@ -15,6 +15,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests' jobs are over long before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Asia/Kolkata",
