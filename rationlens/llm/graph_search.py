@@ -120,7 +120,8 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _prepare(graph: NeighbourGraph, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The numbered queries, the nodes with each of their blocks, and into how many shares the queries are split."""
-    usable = queries.where(is_usable()).selectExpr("vec_id AS query_id", "embedding").distinct()
+    answerable = queries.where(is_usable() & F.lit(graph.size > 0))
+    usable = answerable.selectExpr("vec_id AS query_id", "embedding").distinct()
     asked, count = materialize_counted(usable.withColumn("query", F.monotonically_increasing_id()), "queries")
     shares = max(1, math.ceil(count / QUERIES_PER_BLOCK))
     first = block_of("node", graph.blocks) * shares

@@ -4,11 +4,13 @@ Every node starts with random neighbours. In each round the graph is joined with
 *circle*: those it points to and those that point to it. The members of a circle are neighbours of a neighbour, and so
 are introduced to each other; every node then keeps the nearest that it has met.
 
-Nodes are hashed into blocks of a bounded size. A vector is sent to a block once, however many circles there need it.
+Nodes are dealt into blocks of a bounded size. All that a task has for one block travels as a single row of packed
+arrays, a *parcel*, and a vector is sent to a block once, however many circles there need it.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.llm.ragged import Ragged, counting, run_offsets, scramble
-from rationlens.llm.tasks import Columns, map_cogroups, map_partitions, map_whole_groups
+from rationlens.llm.tasks import Columns, bounded_slices, map_cogroups, map_partitions
 from rationlens.llm.vectors import as_matrix, is_usable
+from rationlens.operators.partitioning import task_count
 from rationlens.operators.ranking import top_per_group, with_place
 from rationlens.sources.scratch import materialize
 
@@ -28,15 +31,16 @@ log = logging.getLogger(__name__)
 
 DEGREE = 24
 MOST_ROUNDS = 20
-NODES_PER_BLOCK = 8192
+COMPONENTS_PER_BLOCK = 2**19
 # The descent stops early once a round has changed less than this share of the edges.
 SETTLED_SHARE = 0.15
 
 # Within one circle, a member is introduced to its nearest few. It is in many circles, and there are further rounds.
 _INTRODUCTIONS = 3
-_COMPONENTS_PER_STEP = 2**19
+_COMPONENTS_PER_STEP = 2**17
 
-_LISTS = "node long, neighbours array<long>, distances array<float>"
+_GRAPH = "node long, neighbours array<long>, distances array<float>, fresh array<boolean>"
+_CIRCLES = "node long, members array<long>, fresh array<boolean>, radius float, needed_in array<long>"
 
 
 @dataclass(frozen=True)
@@ -51,13 +55,36 @@ class NeighbourGraph:
     copies_kept: int
 
 
+class _Parcels:
+    """The layout of one sort of parcel: the name and type of each of its arrays."""
+
+    def __init__(self, **dtypes: np.typing.DTypeLike):
+        self.dtypes = dtypes
+        self.schema = ", ".join(["block long", *(f"{name} binary" for name in dtypes)])
+
+    def pack(self, blocks: np.ndarray, *arrays: np.ndarray, rows: np.ndarray | None = None) -> Columns:
+        """One parcel for each different block, with the arrays' rows that go there. ``rows`` may repeat a row."""
+        order = np.argsort(blocks, kind="stable")
+        offsets, rows = run_offsets(blocks[order]), order if rows is None else rows[order]
+        typed = (array.astype(dtype, copy=False)[rows] for array, dtype in zip(arrays, self.dtypes.values()))
+        packed = (Ragged(array.ravel(), offsets * math.prod(array.shape[1:])).to_bytes() for array in typed)
+        return blocks[order[offsets[:-1]]], *packed
+
+    def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
+        return [Ragged.from_bytes(parcels[name], dtype).values for name, dtype in self.dtypes.items()]
+
+
+_REVERSE_EDGES = _Parcels(targets=np.int64, sources=np.int64, fresh=np.uint8)
+_NEWCOMERS = _Parcels(receivers=np.int64, newcomers=np.int64, distances=np.float32)
+
+
 def build_graph(
     embeddings: DataFrame,
     *,
     degree: int = DEGREE,
     most_rounds: int = MOST_ROUNDS,
     copies_kept: int = 11,
-    nodes_per_block: int = NODES_PER_BLOCK,
+    components_per_block: int = COMPONENTS_PER_BLOCK,
 ) -> NeighbourGraph:
     """Index every usable vector. Equal vectors are one node, so that they cannot fill each other's lists.
 
@@ -69,7 +96,7 @@ def build_graph(
     numbered = with_place(different, [F.xxhash64("embedding"), "embedding"])
     vectors = numbered.selectExpr("place - 1 AS node", "embedding", "vec_ids")
     size, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    blocks = max(1, math.ceil(size / nodes_per_block))
+    blocks = task_count(embeddings.sparkSession, size * width, components_per_block // 8, components_per_block)
 
     graph = _random_graph(vectors, size, degree)
     for number in range(1, most_rounds + 1):
@@ -98,8 +125,9 @@ def lists_per_key(keys: np.ndarray, *columns: np.ndarray) -> list:
     return [keys[offsets[:-1]], *(Ragged(column, offsets).to_lists() for column in columns)]
 
 
-def positions_in(nodes: pa.ChunkedArray, wanted: np.ndarray) -> np.ndarray:
-    return pc.index_in(wanted, nodes).to_numpy()
+def positions_in(nodes: pa.Array, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted node is among the ``nodes``, or -1."""
+    return pc.index_in(wanted, nodes).fill_null(-1).to_numpy()
 
 
 def _random_graph(vectors: DataFrame, size: int, degree: int) -> DataFrame:
@@ -113,74 +141,92 @@ def _random_graph(vectors: DataFrame, size: int, degree: int) -> DataFrame:
 
 
 def _descend(graph: DataFrame, vectors: DataFrame, width: int, blocks: int, degree: int, seed: int) -> DataFrame:
+    precision = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
+    supplies = _Parcels(nodes=np.int64, radii=np.float32, vectors=precision)
+
+    def supply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part in bounded_slices(batch, batch["embedding"], _COMPONENTS_PER_STEP):
+                needed_in = Ragged.from_lists(part["needed_in"])
+                arrays = part["node"].to_numpy(), part["radius"].to_numpy(), as_matrix(part["embedding"], width)
+                yield supplies.pack(needed_in.values, *arrays, rows=needed_in.owners())
+
     circles = materialize(_circles(graph, blocks, degree, seed), "circles")
-    # A vector goes to the blocks of its node's full circle, as just those may have it in one of theirs.
-    needed = circles.select("node", "radius", "blocks").join(vectors.select("node", "embedding"), "node")
-    supplied = needed.select(F.explode("blocks").alias("block"), "node", "radius", "embedding")
-    hosted = circles.select(block_of("node", blocks), "members", "fresh")
-    introduced = map_cogroups(hosted, supplied, "block", partial(_introduce, width, degree), _LISTS)
-    known = graph.drop("fresh").withColumn("known", F.lit(True)).union(introduced.withColumn("known", F.lit(False)))
-    return map_whole_groups(known, ["node"], partial(_keep_nearest, degree), f"{_LISTS}, fresh array<boolean>")
+    wanted = circles.select("node", "radius", "needed_in").join(vectors.select("node", "embedding"), "node")
+    introduced = map_cogroups(
+        circles.select(block_of("node", blocks), "members", "fresh"),
+        map_partitions(wanted, supply, supplies.schema),
+        "block",
+        lambda hosted, parcels: _introduce(hosted, *supplies.unpack(parcels), blocks, degree),
+        _NEWCOMERS.schema,
+    )
+    known = graph.withColumn("block", block_of("node", blocks))
+    return map_cogroups(known, introduced, "block", partial(_keep_nearest, degree), _GRAPH)
 
 
 def _circles(graph: DataFrame, blocks: int, degree: int, seed: int) -> DataFrame:
     """Each node with itself, its neighbours and at most ``degree`` of those that point to it.
 
-    ``fresh`` marks the members that came in the last round, and ``radius`` is the distance that a newcomer must beat.
-    Reverse edges are thinned in every task before the shuffle, so a hub receives few.
+    ``fresh`` marks the members that came in the last round, ``radius`` is the distance that a newcomer must beat, and
+    ``needed_in`` lists the blocks whose circles may hold the node. Reverse edges are thinned in every task before the
+    shuffle, so a hub receives few.
     """
 
-    def thinned(targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        return least_per_key(targets, scramble(scramble(sources + seed) ^ targets.view(np.uint64)), degree)
-
-    def both_ways(batch: pa.RecordBatch):
-        nodes, lists, distances, fresh = batch["node"].to_numpy(), *map(Ragged.from_lists, batch.columns[1:])
-        radius = np.where(lists.lengths < degree, np.inf, distances.values[distances.ends - 1])
-        yield nodes, batch["neighbours"], batch["fresh"], radius
-        sources = nodes[lists.owners()]
-        kept = thinned(lists.values, sources)
-        targets, *reverse = lists_per_key(lists.values[kept], sources[kept], fresh.values[kept])
-        yield targets, *reverse, np.full(len(targets), np.nan)
-
-    def unite(rows: pa.Table, offsets: np.ndarray) -> Columns:
-        nodes, radius = rows["node"].to_numpy(), rows["radius"].to_numpy()
-        lists, is_own = Ragged.from_lists(rows["members"]), ~np.isnan(radius)
-        owners = lists.owners()
-        centres, members = np.append(nodes[owners], nodes[is_own]), np.append(lists.values, nodes[is_own])
-        fresh = np.append(Ragged.from_lists(rows["fresh"]).values, np.zeros(is_own.sum(), bool))
-        is_reverse = np.append(~is_own[owners], np.zeros(is_own.sum(), bool))
-        reverse = np.flatnonzero(is_reverse)
-        kept = np.append(np.flatnonzero(~is_reverse), reverse[thinned(centres[reverse], members[reverse])])
-        kept = kept[np.argsort(centres[kept], kind="stable")]
-        reached = np.sort(np.searchsorted(nodes[is_own], centres) * blocks + members % blocks)
-        _, reached_blocks = lists_per_key(*np.divmod(reached[run_offsets(reached)[:-1]], blocks))
-        return *lists_per_key(centres[kept], members[kept], fresh[kept]), radius[is_own], reached_blocks
-
-    schema = "node long, members array<long>, fresh array<boolean>, radius float"
-    edges = map_partitions(graph, lambda batches: (part for batch in batches for part in both_ways(batch)), schema)
-    return map_whole_groups(edges, ["node"], unite, f"{schema}, blocks array<long>")
-
-
-def _introduce(width: int, degree: int, circles: pa.Table, supplied: pa.Table) -> Columns:
+    def thinned(targets: np.ndarray, sources: np.ndarray, fresh: np.ndarray) -> list[np.ndarray]:
+        kept = least_per_key(targets, scramble(scramble(sources + seed) ^ targets.view(np.uint64)), degree)
+        return [targets[kept], sources[kept], fresh[kept].astype(bool)]
+
+    def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for sources, targets, _, fresh in map(_edges, batches):
+            kept = thinned(targets, sources, fresh)
+            yield _REVERSE_EDGES.pack(kept[0] % blocks, *kept)
+
+    def unite(lists: pa.Table, parcels: pa.Table) -> Columns:
+        sources, targets, distances, fresh = _edges(lists.sort_by("node"))
+        offsets, incoming = run_offsets(sources), _REVERSE_EDGES.unpack(parcels)
+        nodes = sources[offsets[:-1]]
+        radius = np.where(np.diff(offsets) < degree, np.inf, distances[offsets[1:] - 1])
+
+        own = [np.append(nodes, sources), np.append(nodes, targets), np.append(np.zeros(len(nodes), bool), fresh)]
+        reached = np.sort(np.append(own[0], incoming[0]) * blocks + np.append(own[1], incoming[1]) % blocks)
+        _, needed_in = lists_per_key(*np.divmod(reached[run_offsets(reached)[:-1]], blocks))
+        centres, members, fresh = (np.append(*both) for both in zip(own, thinned(*incoming)))
+        centre_first = np.lexsort([fresh, np.where(members == centres, -1, members), centres])
+        once = centre_first[run_offsets(centres[centre_first], members[centre_first])[:-1]]
+        return *lists_per_key(centres[once], members[once], fresh[once]), radius, needed_in
+
+    reversed_edges = map_partitions(graph, reverse, _REVERSE_EDGES.schema)
+    return map_cogroups(graph.withColumn("block", block_of("node", blocks)), reversed_edges, "block", unite, _CIRCLES)
+
+
+def _edges(lists: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The source, target, distance and freshness of every edge in some rows of the graph."""
+    targets, distances, fresh = (Ragged.from_lists(lists[name]) for name in ("neighbours", "distances", "fresh"))
+    return lists["node"].to_numpy()[targets.owners()], targets.values, distances.values, fresh.values
+
+
+def _introduce(
+    circles: pa.Table, nodes: np.ndarray, radius: np.ndarray, components: np.ndarray, blocks: int, degree: int
+) -> Columns:
     """For the circles of one block, the pairs with a fresh member that are nearer than the receiver's radius."""
-    nodes, radius = supplied["node"].to_numpy(), supplied["radius"].to_numpy()
-    vectors, members = as_matrix(supplied["embedding"], width), Ragged.from_lists(circles["members"])
+    vectors, members = components.reshape(len(nodes), -1), Ragged.from_lists(circles["members"])
     filled = np.arange(members.lengths.max()) < members.lengths[:, None]
     rows, fresh = np.full(filled.shape, -1), np.zeros(filled.shape, bool)
-    rows[filled] = pc.index_in(members.values, supplied["node"]).fill_null(-1).to_numpy()
+    rows[filled] = positions_in(pa.array(nodes), members.values)
     fresh[filled] = Ragged.from_lists(circles["fresh"]).values
 
-    step = max(1, _COMPONENTS_PER_STEP // (rows.shape[1] * width))
+    step = max(1, _COMPONENTS_PER_STEP // (rows.shape[1] * vectors.shape[1]))
     met = [_meet(vectors, radius, rows[at : at + step], fresh[at : at + step]) for at in range(0, len(rows), step)]
     receivers, newcomers, distances = map(np.concatenate, zip(*met))
     _, once = np.unique(receivers * len(nodes) + newcomers, return_index=True)
     best = once[least_per_key(receivers[once], distances[once], degree)]
-    return lists_per_key(nodes[receivers[best]], nodes[newcomers[best]], distances[best])
+    receivers, newcomers = nodes[receivers[best]], nodes[newcomers[best]]
+    return _NEWCOMERS.pack(receivers % blocks, receivers, newcomers, distances[best])
 
 
 def _meet(vectors: np.ndarray, radius: np.ndarray, rows: np.ndarray, fresh: np.ndarray) -> Columns:
-    # Measuring from one of its members keeps a tight circle far from the origin free of cancellation.
-    points = vectors[rows] - vectors[rows.max(axis=1)][:, None]
+    # Measuring from its centre keeps a tight circle far from the origin free of cancellation.
+    points = np.subtract(vectors[rows], vectors[rows[:, :1]], dtype=np.float64)
     squares = np.einsum("cmd,cmd->cm", points, points)
     apart = points @ (-2 * points).transpose(0, 2, 1)
     apart += np.where(rows < 0, np.inf, squares)[:, None, :]
@@ -188,7 +234,8 @@ def _meet(vectors: np.ndarray, radius: np.ndarray, rows: np.ndarray, fresh: np.n
     found = []
     for _ in range(_INTRODUCTIONS):
         nearest = apart.argmin(axis=2)[:, :, None]
-        squared = np.take_along_axis(apart, nearest, axis=2)[:, :, 0] + squares
+        # Two members far from the centre are measured coarsely. Erring upwards lets a later, finer measure win.
+        squared = np.take_along_axis(apart, nearest, axis=2)[:, :, 0] + squares * (1 + 1e-13)
         distance = np.sqrt(squared.clip(0, float(np.finfo(np.float32).max) ** 2)).astype(np.float32)
         useful = (distance < radius[rows]) & (rows >= 0) & np.isfinite(squared)
         found.append((rows[useful], np.take_along_axis(rows, nearest[:, :, 0], axis=1)[useful], distance[useful]))
@@ -196,11 +243,12 @@ def _meet(vectors: np.ndarray, radius: np.ndarray, rows: np.ndarray, fresh: np.n
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _keep_nearest(degree: int, rows: pa.Table, offsets: np.ndarray) -> Columns:
-    lists, distances = Ragged.from_lists(rows["neighbours"]), Ragged.from_lists(rows["distances"]).values
-    nodes, fresh = rows["node"].to_numpy()[lists.owners()], ~rows["known"].to_numpy()[lists.owners()]
-    by_edge = np.lexsort([fresh | np.isinf(distances), lists.values, nodes])
-    edges = run_offsets(nodes[by_edge], lists.values[by_edge])[:-1]
+def _keep_nearest(degree: int, lists: pa.Table, parcels: pa.Table) -> Columns:
+    *known, _ = _edges(lists)
+    nodes, neighbours, distances = (np.append(*both) for both in zip(known, _NEWCOMERS.unpack(parcels)))
+    fresh = np.arange(len(nodes)) >= len(known[0])
+    by_edge = np.lexsort([fresh, neighbours, nodes])
+    edges = run_offsets(nodes[by_edge], neighbours[by_edge])[:-1]
     once, distances = by_edge[edges], np.minimum.reduceat(distances[by_edge], edges)
     best = least_per_key(nodes[once], distances, degree)
-    return lists_per_key(nodes[once[best]], lists.values[once[best]], distances[best], fresh[once[best]])
+    return lists_per_key(nodes[once[best]], neighbours[once[best]], distances[best], fresh[once[best]])

@@ -89,11 +89,11 @@ def map_whole_groups(
 def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, compute: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Call ``compute`` with the rows of both sides for each key that both have."""
+    """Call ``compute`` with the rows of both sides for each key of the left. The right may have none."""
     struct, arrow_schema = _prepare(left.sparkSession, schema)
 
     def matched(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        made = [_record_batch(compute(ours, theirs), arrow_schema)] if len(ours) and len(theirs) else []
+        made = [_record_batch(compute(ours, theirs), arrow_schema)] if len(ours) else []
         return pa.Table.from_batches(made, arrow_schema)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(matched, struct)

@@ -31,7 +31,7 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def graph(spark, rows):
-    return build_graph(small_table(spark, rows, SCHEMA), degree=12, nodes_per_block=700)
+    return build_graph(small_table(spark, rows, SCHEMA), degree=12, components_per_block=4000)
 
 
 def test_the_descent_finds_most_true_neighbours(graph):
