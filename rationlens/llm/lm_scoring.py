@@ -7,6 +7,7 @@ end token.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from rationlens.llm.lattice import END, PieceModel
 from rationlens.llm.ragged import Ragged, single_chunk
 from rationlens.llm.tasks import Columns, bounded_slices, map_partitions, with_outputs
 from rationlens.llm.words import split_words
-from rationlens.operators.joins import join_lookup
+from rationlens.operators.joins import salted_join
 from rationlens.operators.partitioning import spread_over_cores
 from rationlens.sources.scratch import materialize
 
@@ -70,8 +71,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, frequent_words: in
     A null or empty text is just the end token. Repeated rows and null ids are scored like any others, other columns are
     left behind, and an empty table gives an empty one.
     """
-    short_words = model.word_counts.where(F.octet_length("word").between(1, FREQUENT_WORD_BYTES))
-    frequent = short_words.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+    frequent = _most_frequent(model.word_counts, frequent_words)
     frequent = frequent.append_column("log_p", [model.pieces.log_probabilities(Ragged.from_bytes(frequent["word"]))])
     shared = docs.sparkSession.sparkContext.broadcast((model.pieces, frequent))
 
@@ -80,7 +80,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, frequent_words: in
     read = with_outputs(texts, "text", lambda batch: _score_texts(*shared.value, batch), schema)
     read = materialize(read.drop("text").withColumn("rare_words", F.size("rare")), "partial_scores")
 
-    rare = join_lookup(read.select("row", F.explode("rare").alias("word")), model.word_counts, ["word"])
+    rare = salted_join(read.select("row", F.explode("rare").alias("word")), model.word_counts, ["word"])
     of_rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0)) + math.log10(model.documents + 1)
@@ -119,6 +119,16 @@ def _expected_piece_counts(word_counts: DataFrame, pieces: PieceModel) -> np.nda
     return counts
 
 
+def _most_frequent(word_counts: DataFrame, most: int) -> pa.Table:
+    """At most so many short words. A histogram of the counts' logarithms finds the cut, which spares a sort."""
+    short_words = word_counts.where(F.octet_length("word").between(1, FREQUENT_WORD_BYTES))
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(short_words.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    fitting = [of_level[0] for of_level, total in zip(histogram, totals) if total <= most]
+    return short_words.where(level >= min(fitting, default=math.inf)).toArrow()
+
+
 def _score_texts(pieces: PieceModel, frequent: pa.Table, texts: pa.Array) -> Columns:
     """For each text: its words, the sum of log10(count + 1) over the frequent ones, its score, and its other words."""
     words, codes = split_words(Ragged.from_bytes(texts)).distinct()
