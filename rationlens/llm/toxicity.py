@@ -83,6 +83,9 @@ def fit_toxicity(
     calibrates = F.pmod(F.hash("text"), CALIBRATION_FOLDS) == 0
     sample = sample_per_class(labelled.where(~calibrates), "toxic", sample_texts, sample_bytes)
     model = _train(sample, np.random.default_rng(seed))
+    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
     return _calibrate(model, labelled.where(calibrates))
 
 
