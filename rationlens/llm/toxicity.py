@@ -135,6 +135,7 @@ def _train(sample: pa.Table, random: np.random.Generator) -> ToxicityModel:
     kinds = np.repeat(np.arange(_PARTS), [len(of_kind) for of_kind, *_ in counted])
     embeddings[1 + np.arange(len(buckets)), kinds] = _evidence(in_toxic, in_texts, (toxic.sum() + 1) / (len(toxic) + 2))
     network = ConvNet(embeddings, FILTER_WIDTHS, FILTERS_PER_WIDTH, 2, random)
+    # Every filter starts out responding to that evidence, and a text without any as clean.
     network.filters[:, :, :_PARTS] = np.abs(network.filters[:, :, :_PARTS])
     network.bias[0] = 2
     if len(toxic):
