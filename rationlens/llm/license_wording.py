@@ -99,7 +99,7 @@ VERSIONS = ("", "", " version 2", ", version 3", ", Version 2.0", " 1.0", " 3.0"
 
 # Made-up ordinary sentences that use the words of licences.
 ORDINARY_SENTENCES = (
-    "The driver lost a license and the right to work under the new terms",
+    "The pilot lost a license and the right to work under the new terms",
     "A licensed guide is available for the general public",
     "The Apache helicopter was released from service",
     "Students of MIT published a new version of the software",
