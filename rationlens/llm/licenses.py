@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rationlens.llm.convnet import softmax
 from rationlens.llm.license_wording import FAMILIES, FRAMES, ORDINARY_SENTENCES, OTHER_NAMES, VERSIONS
 from rationlens.llm.ragged import Ragged, run_offsets
+from rationlens.llm.sampling import sample_rows
 from rationlens.llm.tasks import Columns, with_outputs
 from rationlens.llm.words import ALPHANUMERIC, Words, split_words
 
@@ -164,8 +165,9 @@ def _untrained_scanner() -> LicenseScanner:
 
 def _ordinary_lines(docs: DataFrame, count: int) -> list[str]:
     """A random line of up to 2,000 characters from each of some documents, unless it might be a notice."""
-    split = docs.select(F.split("text", "\n").alias("lines"), F.xxhash64("text").alias("draw"))
-    lines = split.selectExpr("lines[pmod(draw, size(lines))] AS line", "draw").orderBy("draw").limit(count)
+    drawn = sample_rows(docs.select("text"), F.xxhash64("text"), docs.count(), count)
+    split = drawn.select(F.split("text", "\n").alias("lines"), F.hash("text").alias("draw"))
+    lines = split.selectExpr("lines[pmod(draw, size(lines))] AS line")
     return [row.line for row in lines.where("length(line) <= 2000").collect() if not re.search(_CUE, row.line)]
 
 

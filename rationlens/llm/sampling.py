@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.llm.ragged import run_offsets
@@ -12,6 +12,15 @@ from rationlens.sources.tables import collect_bounded, small_table
 MOST_CLASSES = 1000
 
 
+def sample_rows(rows: DataFrame, draw: Column, count: int, most: int) -> DataFrame:
+    """At most ``most`` of ``count`` rows: those whose ``draw``, a 64-bit hash, is least.
+
+    All but about twice that many are discarded where they are read, so the one task that sorts them stays small.
+    """
+    is_early = (draw / 2.0**64 + 0.5) * count < 2 * most + 50
+    return rows.where(is_early).orderBy(draw).limit(most)
+
+
 def sample_per_class(rows: DataFrame, label: str, most_texts: int, most_bytes: int) -> pa.Table:
     """A random sample of rows with different whole texts, of which every class may take an equal share.
 
