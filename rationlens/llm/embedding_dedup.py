@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rationlens.llm.components import connected_components
 from rationlens.llm.linking import MEMBERS_PER_BLOCK, large_groups, links_in_groups
 from rationlens.llm.ragged import Ragged, counting
+from rationlens.llm.sampling import sample_rows
 from rationlens.llm.tasks import Columns, with_outputs
 from rationlens.llm.vectors import as_matrix, is_usable, unit_rows
 from rationlens.operators.joins import join_lookup
@@ -122,8 +123,8 @@ def near_duplicate_vectors(
 def _fit_index(nodes: DataFrame, threshold: float, described_by: int, least_shared: int) -> PivotIndex:
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("item")), F.lit(1))).first()
     wanted = max(1, min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)), MOST_PIVOT_COMPONENTS // width))
-    sample = unit_rows(as_matrix(nodes.orderBy("digest").limit(wanted).select("item").toArrow()["item"], width))
-    pivots = _thinned(sample, threshold)
+    sample = sample_rows(nodes.select("item"), F.xxhash64("item"), count, wanted).toArrow()
+    pivots = _thinned(unit_rows(as_matrix(sample["item"], width)), threshold)
     length = min(described_by, len(pivots))
     return PivotIndex(pivots, threshold, length, least_shared * length // described_by)
 
