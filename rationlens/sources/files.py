@@ -1,6 +1,7 @@
 """Listings and small JSON notes on shared storage, through the session's Hadoop file systems."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,14 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
     return len(file_system.globStatus(visible))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], bool]:
+    """Create a folder that does not exist yet. It is removed by the returned function, or when the application ends."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

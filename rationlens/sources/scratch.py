@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet. What is written there is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/rationlens-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    folder, _ = _new_folder(spark)
     return f"{folder}/{name}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them to a scratch table and reading that."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, name))
 
 
 def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -43,6 +39,22 @@ def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+class RollingTable:
+    """A scratch table that an iteration rewrites at every step. Only its latest version takes up storage."""
+
+    def __init__(self, name: str):
+        self._name, self._remove_latest = name, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may come from the previous version, which goes once they are stored."""
+        folder, remove = _new_folder(rows.sparkSession)
+        stored = _stored(rows, f"{folder}/{self._name}")
+        if self._remove_latest:
+            self._remove_latest()
+        self._remove_latest = remove
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk for a block of actions. Lost blocks are recomputed from their lineage."""
@@ -51,3 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], bool]]:
+    folder = f"{shared_folder(spark).rstrip('/')}/rationlens-{uuid.uuid4().hex}"
+    return folder, files.make_temporary_folder(spark, folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,10 +12,10 @@ import pytest
 from rationlens.plans.loading import load_files_by_path
 from rationlens.plans.returns import prepare_state_years
 from rationlens.plans.uploads import rejected_upload_lines
-from rationlens.sources import batch_log, raw_files
+from rationlens.sources import batch_log, files, raw_files
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.csv_tables import read_csv, write_csv
-from rationlens.sources.scratch import scratch_path, shared_folder
+from rationlens.sources.scratch import RollingTable, scratch_path, shared_folder
 from rationlens.sources.tables import collect_bounded, read_panel, read_table, small_table
 from tests.comparing import assert_same_rows
 from tests.odd_tables import ODD_TEXTS, upload_line
@@ -175,3 +175,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_more_rows_than_expected_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="at most 2 centres"):
         collect_bounded(spark.range(3), 2, "centres")
+
+
+def test_a_rolling_table_keeps_its_last_whole_version_only(spark):
+    table = RollingTable("steps")
+    first = table.replace(spark.range(3))
+    second = table.replace(first.selectExpr("id + 1 AS id"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.replace(second.selectExpr("bigint(raise_error('stopped on purpose')) AS id"))
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
