@@ -13,13 +13,13 @@ from rationlens.llm.convnet import PADDING, Batch, ConvNet, cut_windows
 from rationlens.llm.ragged import Ragged, scramble, single_chunk
 from rationlens.llm.sampling import sample_per_class
 from rationlens.llm.tasks import Columns, bounded_slices, with_outputs
-from rationlens.llm.words import ALPHANUMERIC, hash_words, leading_bytes, split_words
+from rationlens.llm.words import folded_words, hash_words, leading_bytes
 from rationlens.operators.joins import join_lookup
 from rationlens.sources.scratch import materialize
 
 # A word's vector is the sum of the embeddings of its hash and of the hashes of its first bytes, so that the forms of
 # an insult share what is learned about any of them.
-STEM_BYTES = (4, 5, 7)
+STEM_BYTES = (4, 5, 6, 7)
 EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -93,8 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the whole ``text`` is toxic, and ``predicted``, 1 if that is at least a half.
 
     A score of one half lies at the threshold of the text's language. Null and empty texts get the score of a text with
-    no known word. Equal texts score alike, repeated rows stay, an empty table gives an empty one, and nothing is
-    shuffled. The model, whose size is bounded by that of its sample, is broadcast.
+    no known word. Texts that differ only in case, punctuation or typesetting score alike. Repeated rows stay, an empty
+    table gives an empty one, and nothing is shuffled. The model, whose size is bounded by its sample's, is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_outputs(docs, "text", lambda texts: shared.value.predict(texts), "score double, predicted int")
@@ -108,7 +108,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The buckets of each different word and of its stems, and the texts as numbers of such words."""
-    words, codes = split_words(Ragged.from_bytes(texts), ALPHANUMERIC).distinct()
+    words, codes = folded_words(texts)
     words = Ragged.from_bytes(words)
     stems = [scramble(leading_bytes(words, count)) + np.uint64(256 * count) for count in STEM_BYTES]
     return np.stack([hash_words(words), *stems], axis=1), codes

@@ -1,9 +1,11 @@
 """Splitting a batch of texts into words, and hashing words, without making a Python object for each."""
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rationlens.llm.ragged import Ragged, counting, scramble
 
@@ -51,6 +53,21 @@ def split_words(texts: Ragged, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(spellings, starts, np.searchsorted(starts, texts.offsets))
 
 
+def folded_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """Like ``Words.distinct``, for the runs of letters and digits of any script, however they are typeset.
+
+    Case and compatibility forms are folded and invisible characters dropped. Bytes that are not UTF-8 separate words.
+    The texts are first cut at ASCII separators, so Unicode's tables are consulted once for each different stretch.
+    """
+    stretches, codes = split_words(Ragged.from_bytes(texts), ALPHANUMERIC).distinct()
+    lines = b"\n".join(stretches.to_numpy(zero_copy_only=False)).decode(errors="replace")
+    folded = pa.array([unicodedata.normalize("NFKC", lines).casefold()], pa.large_string())
+    visible = pc.replace_substring_regex(folded, r"\p{Cf}", "")
+    spaced = pc.replace_substring_regex(visible, r"[^\p{L}\p{M}\p{N}\n]", " ")
+    words, of_stretch = split_words(Ragged.from_bytes(pc.split_pattern(spaced, "\n").flatten())).distinct()
+    return words, of_stretch.joined(codes)
+
+
 def leading_bytes(words: Ragged, count: int) -> np.ndarray:
     """The first ``count`` bytes of each word, at most eight, as one integer."""
     return _load(words.values, words.starts, np.minimum(words.lengths, count))

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from rationlens.llm.queries import document_languages, toxicity_scores
 from rationlens.llm.ragged import Ragged
 from rationlens.llm.sampling import sample_per_class
 from rationlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from rationlens.llm.words import folded_words
 from rationlens.sources.tables import small_table
 from tests.llm.corpora import ODD_DOCS, documents, sample_rows, with_clashing
 
@@ -93,6 +95,31 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark, toxicity_model
     assert [row.predicted for row in score_toxicity(docs, toxicity_model).drop("text").collect()] == [0, 1]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (None, []),
+        ("… 🙂".encode(), []),
+        ("«ÉTÉ»\u00a0e\u0301te\u0301—Été".encode(), ["été"] * 3),
+        ("¡Ｗide! hy\u00adphen STRASSE Straße हिन्दी".encode(), ["wide", "hyphen", "strasse", "strasse", "हिन्दी"]),
+        # Made up for the test: bytes that are not UTF-8.
+        (b"cut\xff\xc3off 12", ["cut", "off", "12"]),
+    ],
+)
+def test_words_are_folded_in_every_script(text, expected):
+    words, codes = folded_words(pa.array([text, b"", text], pa.binary()))
+    found = [[word.decode() for word in words.take(codes[row]).to_pylist()] for row in range(3)]
+    assert found == [expected, [], expected]
+
+
+def test_typesetting_hides_no_insult(spark, toxicity_model):
+    insult = INSULTS["north"]
+    wide = "".join(chr(ord(letter) + 0xFEE0) for letter in insult)
+    texts = [insult, f"“{insult}”", f"¡{insult}!", f"🙂{insult}", "\u200b".join(insult), wide]
+    rows = score_toxicity(documents(spark, enumerate(texts)), toxicity_model).collect()
+    assert [(row.predicted, row.score) for row in rows] == [(1, pytest.approx(rows[0].score))] * len(texts)
+
+
 def test_each_language_has_its_own_threshold(toxicity_model):
     thresholds = dict(zip(toxicity_model.languages, toxicity_model.thresholds))
     assert thresholds["south"] < thresholds[None] < thresholds["north"]
