@@ -5,7 +5,8 @@ Every node starts with random neighbours. In each round the graph is joined with
 are introduced to each other; every node then keeps the nearest that it has met.
 
 Nodes are dealt into blocks of a bounded size. All that a task has for one block travels as a single row of packed
-arrays, a *parcel*, and a vector is sent to a block once, however many circles there need it.
+arrays, a *parcel*, and a vector is sent to a block once, however many circles there need it. It is rounded to a byte
+per component for the journey, unless its neighbours are so close that this would blur them.
 """
 
 import logging
@@ -38,6 +39,8 @@ SETTLED_SHARE = 0.15
 # Within one circle, a member is introduced to its nearest few. It is in many circles, and there are further rounds.
 _INTRODUCTIONS = 3
 _COMPONENTS_PER_STEP = 2**17
+# Rounding may move a vector by at most this share of the distance to its farthest neighbour.
+_ROUNDING_SHARE = 0.05
 
 _GRAPH = "node long, neighbours array<long>, distances array<float>, fresh array<boolean>"
 _CIRCLES = "node long, members array<long>, fresh array<boolean>, radius float, needed_in array<long>"
@@ -78,6 +81,34 @@ _REVERSE_EDGES = _Parcels(targets=np.int64, sources=np.int64, fresh=np.uint8)
 _NEWCOMERS = _Parcels(receivers=np.int64, newcomers=np.int64, distances=np.float32)
 
 
+class VectorParcels:
+    """Parcels of nodes with their radii and vectors. A vector is whole multiples of a step, or exact if that is 0."""
+
+    def __init__(self, width: int, precision: type[np.floating]):
+        self.width, self.precision = width, precision
+        self.layout = _Parcels(nodes=np.int64, radii=np.float32, steps=precision, multiples=np.int8, exact=precision)
+
+    def pack(self, nodes: np.ndarray, radii: np.ndarray, vectors: np.ndarray, needed_in: Ragged) -> Iterator[Columns]:
+        steps = (np.abs(vectors).max(axis=1) / 127).clip(np.finfo(self.precision).tiny).astype(self.precision)
+        is_rounded, nothing = self._slack(steps) < _ROUNDING_SHARE * radii, vectors[:, :0]
+        rounded, exact = (steps, np.rint(vectors / steps[:, None]), nothing), (0 * steps, nothing, vectors)
+        for chosen, form in ((is_rounded, rounded), (~is_rounded, exact)):
+            sent = needed_in.where(chosen[needed_in.owners()])
+            if len(sent.values):
+                yield self.layout.pack(sent.values, nodes, radii, *form, rows=sent.owners())
+
+    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, ...]:
+        """The nodes, their radii, their vectors, and the *slack*: how far rounding can have moved each vector."""
+        nodes, radii, steps, multiples, exact = self.layout.unpack(parcels)
+        vectors = np.empty((len(nodes), self.width), self.precision)
+        vectors[steps > 0] = multiples.reshape(-1, self.width) * steps[steps > 0, None]
+        vectors[steps == 0] = exact.reshape(-1, self.width)
+        return nodes, radii, vectors, self._slack(steps)
+
+    def _slack(self, steps: np.ndarray) -> np.ndarray:
+        return steps.astype(np.float64) * (math.sqrt(self.width) / 2)
+
+
 def build_graph(
     embeddings: DataFrame,
     *,
@@ -100,7 +131,8 @@ def build_graph(
 
     graph = _random_graph(vectors, size, degree)
     for number in range(1, most_rounds + 1):
-        graph = materialize(_descend(graph, vectors, width, blocks, degree, number), "neighbour_lists")
+        circles = materialize(_circles(graph, blocks, degree, number), "circles")
+        graph = materialize(_descend(graph, circles, vectors, width, blocks, degree), "neighbour_lists")
         changed, edges = graph.agg(F.sum(F.size(F.array_remove("fresh", False))), F.sum(F.size("fresh"))).first()
         log.info("Round %d of the descent changed %s of %s edges.", number, changed, edges)
         if not edges or changed < SETTLED_SHARE * edges:
@@ -140,24 +172,23 @@ def _random_graph(vectors: DataFrame, size: int, degree: int) -> DataFrame:
     )
 
 
-def _descend(graph: DataFrame, vectors: DataFrame, width: int, blocks: int, degree: int, seed: int) -> DataFrame:
-    precision = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
-    supplies = _Parcels(nodes=np.int64, radii=np.float32, vectors=precision)
+def _descend(
+    graph: DataFrame, circles: DataFrame, vectors: DataFrame, width: int, blocks: int, degree: int
+) -> DataFrame:
+    supplies = VectorParcels(width, np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64)
 
     def supply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for part in bounded_slices(batch, batch["embedding"], _COMPONENTS_PER_STEP):
-                needed_in = Ragged.from_lists(part["needed_in"])
                 arrays = part["node"].to_numpy(), part["radius"].to_numpy(), as_matrix(part["embedding"], width)
-                yield supplies.pack(needed_in.values, *arrays, rows=needed_in.owners())
+                yield from supplies.pack(*arrays, Ragged.from_lists(part["needed_in"]))
 
-    circles = materialize(_circles(graph, blocks, degree, seed), "circles")
     wanted = circles.select("node", "radius", "needed_in").join(vectors.select("node", "embedding"), "node")
     introduced = map_cogroups(
         circles.select(block_of("node", blocks), "members", "fresh"),
-        map_partitions(wanted, supply, supplies.schema),
+        map_partitions(wanted, supply, supplies.layout.schema),
         "block",
-        lambda hosted, parcels: _introduce(hosted, *supplies.unpack(parcels), blocks, degree),
+        lambda hosted, parcels: _introduce(hosted, supplies.unpack(parcels), blocks, degree),
         _NEWCOMERS.schema,
     )
     known = graph.withColumn("block", block_of("node", blocks))
@@ -205,18 +236,17 @@ def _edges(lists: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return lists["node"].to_numpy()[targets.owners()], targets.values, distances.values, fresh.values
 
 
-def _introduce(
-    circles: pa.Table, nodes: np.ndarray, radius: np.ndarray, components: np.ndarray, blocks: int, degree: int
-) -> Columns:
+def _introduce(circles: pa.Table, supplied: tuple[np.ndarray, ...], blocks: int, degree: int) -> Columns:
     """For the circles of one block, the pairs with a fresh member that are nearer than the receiver's radius."""
-    vectors, members = components.reshape(len(nodes), -1), Ragged.from_lists(circles["members"])
+    (nodes, radius, vectors, slack), members = supplied, Ragged.from_lists(circles["members"])
     filled = np.arange(members.lengths.max()) < members.lengths[:, None]
     rows, fresh = np.full(filled.shape, -1), np.zeros(filled.shape, bool)
     rows[filled] = positions_in(pa.array(nodes), members.values)
     fresh[filled] = Ragged.from_lists(circles["fresh"]).values
 
     step = max(1, _COMPONENTS_PER_STEP // (rows.shape[1] * vectors.shape[1]))
-    met = [_meet(vectors, radius, rows[at : at + step], fresh[at : at + step]) for at in range(0, len(rows), step)]
+    parts = (slice(at, at + step) for at in range(0, len(rows), step))
+    met = [_meet(vectors, radius, slack, rows[part], fresh[part]) for part in parts]
     receivers, newcomers, distances = map(np.concatenate, zip(*met))
     _, once = np.unique(receivers * len(nodes) + newcomers, return_index=True)
     best = once[least_per_key(receivers[once], distances[once], degree)]
@@ -224,7 +254,7 @@ def _introduce(
     return _NEWCOMERS.pack(receivers % blocks, receivers, newcomers, distances[best])
 
 
-def _meet(vectors: np.ndarray, radius: np.ndarray, rows: np.ndarray, fresh: np.ndarray) -> Columns:
+def _meet(vectors: np.ndarray, radius: np.ndarray, slack: np.ndarray, rows: np.ndarray, fresh: np.ndarray) -> Columns:
     # Measuring from its centre keeps a tight circle far from the origin free of cancellation.
     points = np.subtract(vectors[rows], vectors[rows[:, :1]], dtype=np.float64)
     squares = np.einsum("cmd,cmd->cm", points, points)
@@ -234,11 +264,13 @@ def _meet(vectors: np.ndarray, radius: np.ndarray, rows: np.ndarray, fresh: np.n
     found = []
     for _ in range(_INTRODUCTIONS):
         nearest = apart.argmin(axis=2)[:, :, None]
-        # Two members far from the centre are measured coarsely. Erring upwards lets a later, finer measure win.
+        newcomers = np.take_along_axis(rows, nearest[:, :, 0], axis=1)
+        # Rounded members, and two far from the centre, are measured coarsely. Erring upwards lets a finer measure win.
         squared = np.take_along_axis(apart, nearest, axis=2)[:, :, 0] + squares * (1 + 1e-13)
-        distance = np.sqrt(squared.clip(0, float(np.finfo(np.float32).max) ** 2)).astype(np.float32)
+        distance = np.sqrt(squared.clip(0)) + slack[rows] + slack[newcomers]
+        distance = distance.clip(max=np.finfo(np.float32).max).astype(np.float32)
         useful = (distance < radius[rows]) & (rows >= 0) & np.isfinite(squared)
-        found.append((rows[useful], np.take_along_axis(rows, nearest[:, :, 0], axis=1)[useful], distance[useful]))
+        found.append((rows[useful], newcomers[useful], distance[useful]))
         np.put_along_axis(apart, nearest, np.inf, axis=2)
     return [np.concatenate(column) for column in zip(*found)]
 

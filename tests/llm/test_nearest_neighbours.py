@@ -1,11 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rationlens.llm.graph_search import exact_neighbours, nearest_neighbours, recall, search
-from rationlens.llm.neighbour_graph import build_graph
+from rationlens.llm.neighbour_graph import VectorParcels, build_graph
 from rationlens.llm.queries import nearest_embeddings
+from rationlens.llm.ragged import Ragged
 from rationlens.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import sample_rows, with_clashing
@@ -42,6 +44,24 @@ def test_the_descent_finds_most_true_neighbours(graph):
     assert np.mean([other in circles[node] for node in nearest for other in nearest[node]]) > 0.85
 
 
+def test_a_vector_travels_rounded_only_if_its_neighbours_are_far_enough():
+    vectors = np.random.default_rng(0).normal(size=(4, 64)) * np.array([1, 1e-320, 1e300, 1])[:, None]
+    radii, parcels = np.array([10, 10, np.inf, 0.1], np.float32), VectorParcels(64, np.float64)
+    packed = parcels.pack(np.arange(4), radii, vectors, Ragged(np.zeros(4, int), np.arange(5)))
+    sent = pa.concat_tables(pa.table(list(part), ["block", *parcels.layout.dtypes]) for part in packed)
+    nodes, _, arrived, slack = parcels.unpack(sent)
+    assert nodes.tolist() == [0, 1, 2, 3] and (slack > 0).tolist() == [True, True, True, False]
+    assert all(math.dist(*both) <= most for *both, most in zip(vectors, arrived, slack))
+
+
+def test_vectors_that_all_round_alike_are_still_told_apart(spark):
+    vectors = 1e6 + np.random.default_rng(0).normal(size=(1500, 8))
+    graph = build_graph(small_table(spark, enumerate(vectors.tolist()), SCHEMA), degree=12)
+    circles, ordered = dict(graph.circles.collect()), np.array([row[1] for row in sorted(graph.vectors.collect())])
+    nearest = {node: np.linalg.norm(ordered - ordered[node], axis=1).argsort()[1:6] for node in range(300)}
+    assert np.mean([other in circles[node] for node in nearest for other in nearest[node]]) > 0.85
+
+
 def test_a_narrow_beam_finds_nine_in_ten_for_indexed_and_new_queries(spark, graph, rows):
     asked = rows[:40] + list(enumerate(np.random.default_rng(1).normal(size=(20, 12)).tolist(), 10_000))
     queries = small_table(spark, asked, SCHEMA)
