@@ -26,7 +26,7 @@ from rationlens.llm.tasks import Columns, bounded_slices, map_cogroups, map_part
 from rationlens.llm.vectors import as_matrix, is_usable
 from rationlens.operators.partitioning import task_count
 from rationlens.operators.ranking import top_per_group, with_place
-from rationlens.sources.scratch import materialize
+from rationlens.sources.scratch import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
@@ -130,14 +130,15 @@ def build_graph(
     blocks = task_count(embeddings.sparkSession, size * width, components_per_block // 8, components_per_block)
 
     graph = _random_graph(vectors, size, degree)
+    stored_graph, stored_circles = RollingTable("neighbour_lists"), RollingTable("circles")
     for number in range(1, most_rounds + 1):
-        circles = materialize(_circles(graph, blocks, degree, number), "circles")
-        graph = materialize(_descend(graph, circles, vectors, width, blocks, degree), "neighbour_lists")
+        circles = stored_circles.replace(_circles(graph, blocks, degree, number))
+        graph = stored_graph.replace(_descend(graph, circles, vectors, width, blocks, degree))
         changed, edges = graph.agg(F.sum(F.size(F.array_remove("fresh", False))), F.sum(F.size("fresh"))).first()
         log.info("Round %d of the descent changed %s of %s edges.", number, changed, edges)
         if not edges or changed < SETTLED_SHARE * edges:
             break
-    circles = materialize(_circles(graph, blocks, degree, 0).select("node", "members"), "circles")
+    circles = stored_circles.replace(_circles(graph, blocks, degree, 0).select("node", "members"))
     return NeighbourGraph(vectors, circles, size, width, blocks, copies_kept)
 
 
