@@ -27,6 +27,9 @@ Sliced = TypeVar("Sliced", pa.Array, pa.RecordBatch)
 
 # Text is worked off in slices of about this size. A single longer text is a slice of its own.
 SLICE_BYTES = 4 * 2**20
+# Spark buffers a batch several times outside its heap on the way to Python, so one holds just under two slices.
+BATCH_BYTES = 15 * SLICE_BYTES // 8
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -123,6 +126,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     _supply_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
 
