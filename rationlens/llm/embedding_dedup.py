@@ -2,11 +2,14 @@
 
 A vector is described by its nearest reference points, or pivots, in order. Close vectors see the pivots in nearly the
 same order. Each vector is put on the inverted lists of its first few pivots; two vectors on one list are candidates if
-their descriptions share enough pivots, and candidates are verified by their exact cosine.
+their descriptions share enough pivots, and candidates are verified by their exact cosine. Where pivots lie
+densely, close vectors agree on fewer of them, so the number of lists and of shared pivots follows a measured recall.
 """
 
+import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,13 @@ from rationlens.llm.components import connected_components
 from rationlens.llm.linking import MEMBERS_PER_BLOCK, large_groups, links_in_groups
 from rationlens.llm.ragged import Ragged, counting
 from rationlens.llm.sampling import sample_rows
-from rationlens.llm.tasks import Columns, with_outputs
+from rationlens.llm.tasks import Columns, map_partitions, with_outputs
 from rationlens.llm.vectors import as_matrix, is_usable, unit_rows
 from rationlens.operators.joins import join_lookup
 from rationlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # More pivots make describing dearer and the lists shorter. The two costs balance near the root of the vectors' number.
 PIVOTS_PER_ROOT = 6
 # The pivots are a sample that is fetched and broadcast, and together they have at most this many components.
@@ -36,15 +41,28 @@ class PivotIndex:
     threshold: float
     described_by: int
     least_shared: int
+    lists_per_vector: int
 
     @property
     def core_cosine(self) -> float:
         """Two vectors within half the threshold's angle of a third are linked, with a margin for rounding."""
         return math.sqrt((1 + self.threshold) / 2) + 1e-9
 
+    def widenings(self) -> list["PivotIndex"]:
+        """This index and ever more lenient ones, which in turn halve the shared pivots and double the lists."""
+        indexes = [self]
+        while (last := indexes[-1]).least_shared > 1 or last.lists_per_vector < self.described_by:
+            laxer = replace(last, least_shared=last.least_shared // 2)
+            indexes += [laxer, replace(laxer, lists_per_vector=min(2 * last.lists_per_vector, self.described_by))]
+        return indexes
+
     def describe(self, vectors: pa.Array) -> Columns:
         """The nearest pivots of each vector in order, and how many of those have it in their core."""
-        units, step = unit_rows(as_matrix(vectors, self.pivots.shape[1])), _SCORES_PER_STEP // len(self.pivots) + 1
+        nearest, cores = self.nearest_pivots(unit_rows(as_matrix(vectors, self.pivots.shape[1])))
+        return Ragged.from_lengths(nearest.ravel(), np.full(len(nearest), self.described_by)).to_lists(), cores
+
+    def nearest_pivots(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        step = _SCORES_PER_STEP // len(self.pivots) + 1
         nearest, cores = [], []
         for start in range(0, len(units), step):
             remoteness = -units[start : start + step] @ self.pivots.T
@@ -52,8 +70,7 @@ class PivotIndex:
             remoteness = np.take_along_axis(remoteness, best, axis=1)
             nearest.append(np.take_along_axis(best, np.lexsort([best, remoteness]), axis=1))
             cores.append(np.count_nonzero(-remoteness >= self.core_cosine, axis=1))
-        ordered = Ragged.from_lengths(np.concatenate(nearest).ravel(), np.full(len(units), self.described_by))
-        return ordered.to_lists(), np.concatenate(cores)
+        return np.concatenate(nearest), np.concatenate(cores)
 
     def retrieve(self, ours: Ragged, theirs: Ragged) -> np.ndarray:
         """The links between two blocks of one list. An entry is a vector's pivots followed by its components."""
@@ -76,6 +93,50 @@ class PivotIndex:
         return entries.values[is_pivot].astype(int).reshape(len(entries), -1), entries.where(~is_pivot)
 
 
+@dataclass(frozen=True)
+class _Probes:
+    """Sampled vectors with their descriptions, on whose links several ``indexes`` over the same pivots are tried."""
+
+    indexes: list[PivotIndex]
+    nodes: np.ndarray
+    labels: np.ndarray
+    units: np.ndarray
+    descriptions: np.ndarray
+
+    def retrieved(self, probe: int, partners: np.ndarray) -> list[int]:
+        """For each index, how many of the partners, given by their descriptions, are candidates of the probe."""
+        length = self.indexes[0].described_by
+        rank_of = np.full(len(self.indexes[0].pivots), length, np.int32)
+        rank_of[self.descriptions[probe]] = np.arange(length)
+        ranks = rank_of[partners]
+        shared, meeting = (ranks < length).sum(axis=1), np.maximum(ranks, np.arange(length)).min(axis=1)
+        return [((meeting < one.lists_per_vector) & (shared >= one.least_shared)).sum() for one in self.indexes]
+
+    def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Block by block, each probe's true links and how many of them each index retrieves."""
+        index, tried, step = self.indexes[0], len(self.indexes), _SCORES_PER_STEP // len(self.units) + 1
+        for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            units = unit_rows(as_matrix(block["item"], self.units.shape[1]))
+            linked = self.units @ units.T >= index.threshold
+            linked &= self.labels[:, None] == block["label"].to_numpy()
+            linked &= self.nodes[:, None] != block["node"].to_numpy()
+            probes, partners = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            if len(probes):
+                described, _ = index.nearest_pivots(units[partners])
+                found = np.ravel([self.retrieved(probe, described[linked[probe, partners]]) for probe in probes])
+                links = linked[probes].sum(axis=1)
+                yield np.tile(np.arange(tried), len(probes)), probes.repeat(tried), links.repeat(tried), found
+
+    def recall_at_threshold(self) -> np.ndarray:
+        """For each index, the share of the probes that retrieve a copy of theirs turned by the threshold's angle."""
+        index, aside = self.indexes[0], np.random.default_rng(0).normal(size=self.units.shape)
+        aside -= self.units * (aside * self.units).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+        turned = index.threshold * self.units + math.sqrt(max(0, 1 - index.threshold**2)) * aside
+        described, _ = index.nearest_pivots(turned)
+        return np.mean([self.retrieved(probe, described[[probe]]) for probe in range(len(turned))], axis=0)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
@@ -83,13 +144,19 @@ def near_duplicate_vectors(
     lists_per_vector: int = 8,
     described_by: int = 32,
     least_shared: int = 10,
+    target_recall: float = 0.99,
+    recall_probes: int = 2000,
     members_per_block: int = MEMBERS_PER_BLOCK,
 ) -> DataFrame:
     """One row per vector: vec_id, ``n_links``, the least vec_id reachable as ``component_id``, and whether it is that.
 
     Vectors with the same ``label`` are linked if they are found to have a cosine of at least ``threshold``, in double
     precision. Equal vectors are indexed as one. Within each component that the index finds, all links are then counted
-    exactly. The defaults find over 99% of the pairs at a cosine of 0.93; a lower threshold needs more lists.
+    exactly.
+
+    Recall is measured against brute force over all rows, for a sample of at most ``recall_probes`` vectors. Starting
+    from ``lists_per_vector`` and ``least_shared``, the index is widened until it reaches the target recall. If no
+    width does, all pairs of a label are compared.
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or has a null or non-finite
     component. A shorter vector is filled up with zeros. A repeated row is a copy like any other and stays repeated.
@@ -102,11 +169,12 @@ def near_duplicate_vectors(
     nodes = different.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.first("item").alias("item"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    index = _fit_index(nodes, threshold, described_by, least_shared)
+    index = _fit_index(nodes, threshold, described_by, least_shared, lists_per_vector)
+    index = _widened(index, nodes, target_recall, recall_probes)
     shared = embeddings.sparkSession.sparkContext.broadcast(index)
     described = with_outputs(nodes, "item", lambda item: shared.value.describe(item), "pivots array<int>, cores int")
     found = links_in_groups(
-        _inverted_lists(materialize(described, "described"), lists_per_vector),
+        _inverted_lists(materialize(described, "described"), index.lists_per_vector),
         lambda ours, theirs: shared.value.retrieve(ours, theirs),
         members_per_block,
     )
@@ -120,13 +188,48 @@ def near_duplicate_vectors(
     return _per_vector(rows.select("vec_id", "digest"), nodes, members, links)
 
 
-def _fit_index(nodes: DataFrame, threshold: float, described_by: int, least_shared: int) -> PivotIndex:
+def _fit_index(nodes: DataFrame, threshold: float, described_by: int, least_shared: int, lists: int) -> PivotIndex:
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("item")), F.lit(1))).first()
     wanted = max(1, min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)), MOST_PIVOT_COMPONENTS // width))
     sample = sample_rows(nodes.select("item"), F.xxhash64("item"), count, wanted).toArrow()
     pivots = _thinned(unit_rows(as_matrix(sample["item"], width)), threshold)
     length = min(described_by, len(pivots))
-    return PivotIndex(pivots, threshold, length, least_shared * length // described_by)
+    return PivotIndex(pivots, threshold, length, least_shared * length // described_by, max(1, min(lists, length)))
+
+
+def _widened(index: PivotIndex, nodes: DataFrame, target_recall: float, most_probes: int) -> PivotIndex:
+    """The first widening that reaches the target, or else an index of one pivot, whose list holds a whole label."""
+    rows, width = nodes.select("node", F.xxhash64("label").alias("label"), "item"), index.pivots.shape[1]
+    wanted = max(1, min(most_probes, MOST_PIVOT_COMPONENTS // width))
+    # The draw differs from that of the pivots, because the links of a pivot are easier to find than others.
+    sample = sample_rows(rows, F.xxhash64(F.lit("probe"), "label", "item"), nodes.count(), wanted).toArrow()
+    if not len(sample):
+        return index
+    units, indexes = unit_rows(as_matrix(sample["item"], width)), index.widenings()
+    descriptions, _ = index.nearest_pivots(units)
+    probes = _Probes(indexes, sample["node"].to_numpy(), sample["label"].to_numpy(), units, descriptions)
+    for one, reached in zip(indexes, _recalls(probes, rows)):
+        log.info("Recall with %d lists and %d shared pivots: %.3f.", one.lists_per_vector, one.least_shared, reached)
+        if reached >= target_recall:
+            return one
+    log.warning("No index reaches the recall of %.3f, so all pairs of a label are compared.", target_recall)
+    return PivotIndex(index.pivots[:1], index.threshold, described_by=1, least_shared=0, lists_per_vector=1)
+
+
+def _recalls(probes: _Probes, rows: DataFrame) -> np.ndarray:
+    """For each index the least of three recalls: over the probes' links, per probe, and at the threshold.
+
+    The second keeps a crowd's many links from hiding lost pairs. The third holds where links are too rare to be drawn.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(probes)
+    schema = "tried int, probe int, links long, found long"
+    counts = map_partitions(rows, lambda batches: shared.value.count_links(batches), schema)
+    per_probe = counts.groupBy("tried", "probe").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
+    measured = per_probe.groupBy("tried").agg(F.expr("least(sum(found) / sum(links), avg(found / links))"))
+    recalls = probes.recall_at_threshold()
+    for tried, reached in measured.collect():
+        recalls[tried] = min(recalls[tried], reached)
+    return recalls
 
 
 def _thinned(units: np.ndarray, threshold: float) -> np.ndarray:

@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from rationlens.llm import embedding_dedup
 from rationlens.llm.embedding_dedup import near_duplicate_vectors
 from rationlens.llm.queries import duplicate_embeddings
 from rationlens.llm.tables import SCHEMAS
@@ -32,6 +34,31 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) >= 0.99 * 6000
 
 
+def dense_pairs(count: int) -> np.ndarray:
+    """Vectors at a mutual cosine of about 0.8, followed by a partner for each that is just above the threshold."""
+    random = np.random.default_rng(2)
+    first, aside = unit_rows(random.normal(size=(count, 63))), random.normal(size=(count, 63))
+    aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+    offsets = np.concatenate([first, 0.655 * first + math.sqrt(1 - 0.655**2) * aside])
+    return np.pad(offsets, [(0, 0), (1, 0)], constant_values=2)
+
+
+@pytest.mark.parametrize("pairs", [4000, 30])
+def test_pairs_in_a_dense_region_are_found_among_many_pivots(spark, monkeypatch, pairs):
+    # As many pivots as the region would get in a far larger table.
+    monkeypatch.setattr(embedding_dedup, "PIVOTS_PER_ROOT", 35)
+    vectors = dense_pairs(4000)[: 4000 + pairs]
+    found = near_duplicate_vectors(embeddings(spark, vectors, [0] * len(vectors)))
+    component = dict(found.select("vec_id", "component_id").collect())
+    assert np.mean([component[first] == component[4000 + first] for first in range(pairs)]) >= 0.98
+
+
+def test_all_pairs_are_compared_if_no_index_finds_enough(spark):
+    vectors, labels = dense_pairs(300), [0, 1] * 300
+    found = near_duplicate_vectors(embeddings(spark, vectors, labels), described_by=2, members_per_block=100)
+    assert_same_rows(found, expected_rows(vectors, labels))
+
+
 def test_hot_groups_are_split_and_lose_no_link(spark):
     random = np.random.default_rng(1)
     centre, spreads = random.normal(size=32), np.repeat([0, 0.08, 0.25], [100, 200, 100])[:, None]
