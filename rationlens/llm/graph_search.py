@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.llm.neighbour_graph import (
+    DEGREE,
     NeighbourGraph,
     block_of,
     build_graph,
@@ -48,20 +49,29 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index the embeddings and ``search`` them, with a beam that is doubled until it reaches the target recall.
 
-    Recall is measured against brute force over all rows, for a sample of at most ``recall_queries`` queries. If a beam
-    sixteen times as wide still falls short, its result is returned with a warning.
+    Recall is measured against brute force over all rows, for a sample of at most ``recall_queries`` queries. If it
+    still falls short with a beam that costs as much as brute force, all queries are answered by ``exact_neighbours``.
+    A result that was measured below the target is never returned.
     """
     graph = build_graph(embeddings, copies_kept=k + 1)
-    sample = queries.where(is_usable()).orderBy(F.xxhash64("vec_id")).limit(recall_queries)
+    usable = queries.where(is_usable()).select("vec_id", "embedding")
+    sample = materialize(usable.orderBy(F.xxhash64("vec_id")).limit(recall_queries), "sampled_queries")
     exact = materialize(exact_neighbours(graph, sample, k=k), "exact_neighbours")
-    for width in (beam * 2**doublings for doublings in range(5)):
-        found = materialize(search(graph, queries, k=k, beam=width), "neighbours")
+
+    def suffices(found: DataFrame, width: int) -> bool:
         reached = recall(found, exact)
         log.info("A beam of %d has a recall of %.3f.", width, reached)
-        if reached >= target_recall:
+        return reached >= target_recall
+
+    for doublings, width in enumerate(_beam_widths(max(beam, k + 1), graph.size)):
+        # Once the first beam has failed, a wider one must pass on the sample before all queries pay for it.
+        if doublings and not suffices(search(graph, sample, k=k, beam=width), width):
+            continue
+        found = materialize(search(graph, queries, k=k, beam=width), "neighbours")
+        if suffices(found, width):
             return found
-    log.warning("The recall of %.3f stays below the target of %.3f.", reached, target_recall)
-    return found
+    log.warning("No beam reaches the recall of %.3f, so all queries are answered by brute force.", target_recall)
+    return materialize(exact_neighbours(graph, queries, k=k), "neighbours")
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, *, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -118,6 +128,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
+def _beam_widths(first: int, nodes: int) -> list[int]:
+    """Doubling widths, up to a beam whose members have as many neighbours as the graph has nodes."""
+    widths = [first]
+    while widths[-1] * DEGREE < nodes:
+        widths.append(2 * widths[-1])
+    return widths
+
+
 def _prepare(graph: NeighbourGraph, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The numbered queries, the nodes with each of their blocks, and into how many shares the queries are split."""
     answerable = queries.where(is_usable() & F.lit(graph.size > 0))

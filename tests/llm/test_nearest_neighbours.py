@@ -1,9 +1,11 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from rationlens.llm import graph_search
 from rationlens.llm.graph_search import exact_neighbours, nearest_neighbours, recall, search
 from rationlens.llm.neighbour_graph import VectorParcels, build_graph
 from rationlens.llm.queries import nearest_embeddings
@@ -71,6 +73,28 @@ def test_a_narrow_beam_finds_nine_in_ten_for_indexed_and_new_queries(spark, grap
     assert recall(found, exact) >= 0.9 and recall(found, exact.where("query_id >= 10000")) >= 0.9
 
 
+def test_the_beam_doubles_as_often_as_a_large_graph_needs(spark, monkeypatch, graph, rows):
+    queries, searched = small_table(spark, rows[:6], SCHEMA), []
+    expected = by_brute_force(rows, rows[:6])
+    answers = small_table(spark, expected, "query_id long, rank int, vec_id long, score double")
+
+    def short_unless_wide(_, asked, *, k, beam):
+        searched.append((beam, asked.count()))
+        return answers.where(f"rank <= {k if beam >= 25_600 else k // 2}")
+
+    monkeypatch.setattr(graph_search, "build_graph", lambda *_, **__: replace(graph, size=10**7))
+    monkeypatch.setattr(graph_search, "search", short_unless_wide)
+    assert_same_rows(nearest_neighbours(small_table(spark, rows, SCHEMA), queries, recall_queries=2), expected)
+    assert [beam for beam, count in searched if count == 6] == [400, 25_600]
+
+
+def test_all_queries_are_answered_exactly_if_no_beam_finds_enough(spark, monkeypatch, graph, rows):
+    without_edges = replace(graph, circles=graph.circles.limit(0))
+    monkeypatch.setattr(graph_search, "build_graph", lambda *_, **__: without_edges)
+    table, queries = small_table(spark, rows, SCHEMA), small_table(spark, rows[:20], SCHEMA)
+    assert_same_rows(nearest_neighbours(table, queries, recall_queries=5), by_brute_force(rows, rows[:20]))
+
+
 def test_odd_rows_ties_and_few_candidates(spark):
     usable = [(0, [1.0, 0.0]), (7, [1.0, 1.0]), (3, [1.0, -1.0]), (5, [1.0, 0.0]), (4, [3e38, 0.0])]
     unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [math.inf, 1.0])]
