@@ -2,7 +2,8 @@
 
 A logistic regression on sparse word n-grams gives each paragraph a family of licences, ``unknown`` for a notice of no
 family it knows, or nothing. Its probabilities are calibrated on held-out examples. A family is then confirmed only if
-the paragraph contains one of that family's templates.
+the paragraph contains one of that family's templates. Families that share a paragraph also share its probability, so
+each of them is scored against the rest on its own wording.
 """
 
 import re
@@ -75,18 +76,50 @@ class LicenseScanner:
         findings = [[] for _ in texts]
         notices = np.flatnonzero(chances[:, _ORDINARY] < 0.5)
         for at, text in zip(notices, np.searchsorted(first_paragraphs, notices, side="right") - 1):
-            finding = self._judge(paragraphs[at], chances[at])
-            findings[text].append({"paragraph": at - first_paragraphs[text], **finding})
+            for finding in self._judge(paragraphs[at], chances[at]):
+                findings[text].append({"paragraph": at - first_paragraphs[text], **finding})
         licenses = [sorted({finding["family"] for finding in of_text}) for of_text in findings]
         return np.diff(first_paragraphs), licenses, findings
 
-    def _judge(self, words: np.ndarray, chances: np.ndarray) -> dict:
-        likeliest = _UNKNOWN + chances[_UNKNOWN:].argmax()
-        family, pairs = CLASSES[likeliest], set(pairwise(words.tolist()))
-        match = max((len(template & pairs) / len(template) for template in self.templates.get(family, [])), default=0.0)
-        confirmed = chances[likeliest] >= self.least_probability and match >= LEAST_TEMPLATE_MATCH
-        probability = chances[likeliest] if confirmed else 1 - chances[_ORDINARY]
-        return {"family": family if confirmed else UNKNOWN, "probability": float(probability), "template_match": match}
+    def _judge(self, words: np.ndarray, chances: np.ndarray) -> list[dict]:
+        """A finding for every confirmed family of a notice, and an unknown one if these do not explain it."""
+        pairs, found = list(pairwise(words.tolist())), {}
+        for family, (match, own_words) in self._wordings(pairs).items():
+            probability = chances[CLASSES.index(family)]
+            if probability < self.least_probability:
+                alone = Ragged(np.where(own_words, words, _OTHER_WORD), np.array([0, len(words)]))
+                probability = softmax(self.logits(self.features(alone)))[0, CLASSES.index(family)]
+            if probability >= self.least_probability:
+                found[family] = probability, match
+        likeliest = CLASSES[_UNKNOWN + chances[_UNKNOWN:].argmax()]
+        if not found or likeliest == UNKNOWN:
+            match = max(_match(template, set(pairs)) for template in self.templates[likeliest])
+            found[UNKNOWN] = 1 - chances[_ORDINARY], match
+        return [
+            {"family": family, "probability": float(probability), "template_match": match}
+            for family, (probability, match) in sorted(found.items())
+        ]
+
+    def _wordings(self, pairs: list[tuple]) -> dict[str, tuple[float, np.ndarray]]:
+        """For each family with a template among a paragraph's word pairs, the match and which words belong to it.
+
+        A pair belongs to the longest wording that runs through it, so "CC BY-SA" is no notice of "CC BY" as well.
+        """
+        present = set(pairs)
+        matched = [
+            (family, template, _run_lengths(np.array([pair in template for pair in pairs])))
+            for family, templates in self.templates.items()
+            for template in templates
+            if _match(template, present) >= LEAST_TEMPLATE_MATCH
+        ]
+        longest, wordings = np.max([runs for *_, runs in matched], axis=0, initial=1), {}
+        for family, template, runs in matched:
+            own = np.flatnonzero(runs == longest)
+            if (match := _match(template, {pairs[at] for at in own})) >= LEAST_TEMPLATE_MATCH:
+                best, own_words = wordings.get(family, (0.0, np.zeros(len(pairs) + 1, bool)))
+                own_words[own] = own_words[own + 1] = True
+                wordings[family] = max(best, match), own_words
+        return wordings
 
 
 def fit_license_scanner(docs: DataFrame, *, sample_lines: int = 3000, seed: int = 0) -> LicenseScanner:
@@ -106,15 +139,25 @@ def fit_license_scanner(docs: DataFrame, *, sample_lines: int = 3000, seed: int
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner) -> DataFrame:
     """Add n_paragraphs, the sorted families in ``licenses``, and one of ``findings`` for each notice in the whole text.
 
-    A finding has its paragraph, from 0, its family, the probability and the template's match. A notice whose family
-    is unsure or unconfirmed is ``unknown``. A paragraph is a line with words, together with the lines into which it is
-    wrapped. A null or empty text has no paragraphs and no findings. Repeated rows stay, an empty table gives an empty
-    one, and nothing is shuffled.
+    A finding has its paragraph, from 0, its family, the probability and the template's match. A paragraph gives one
+    for each family that it names, and a notice whose family is unsure or unconfirmed is ``unknown``. A paragraph is a
+    line with words, together with the lines into which it is wrapped. A null or empty text has no paragraphs and no
+    findings. Repeated rows stay, an empty table gives an empty one, and nothing is shuffled.
     """
     schema = f"n_paragraphs int, licenses array<string>, findings array<{_FINDING}>"
     return with_outputs(docs, "text", scanner.scan, schema)
 
 
+def _match(template: set, pairs: set) -> float:
+    return len(template & pairs) / len(template)
+
+
+def _run_lengths(marks: np.ndarray) -> np.ndarray:
+    """For each marked place the length of its run of marks, and 0 for the others."""
+    lengths = np.diff(run_offsets(marks))
+    return np.repeat(lengths, lengths) * marks
+
+
 def _paragraph_offsets(texts: Ragged, words: Words) -> np.ndarray:
     """A line break starts a paragraph, unless it is alone, follows no full stop and comes before a small letter."""
     data = texts.values
@@ -157,7 +200,7 @@ def _untrained_scanner() -> LicenseScanner:
     ngrams = np.unique(_ngrams(_as_paragraphs(scanner, known), len(scanner.words) + 1)[1])
     templates = {
         family: [set(pairwise(words)) for words in _as_paragraphs(scanner, texts).to_lists().to_pylist()]
-        for family, texts in own.items()
+        for family, texts in {**own, UNKNOWN: OTHER_NAMES}.items()
     }
     weights = np.zeros((len(ngrams), len(CLASSES)), np.float32)
     return replace(scanner, ngrams=ngrams, weights=weights, templates=templates)

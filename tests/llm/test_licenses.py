@@ -23,6 +23,16 @@ UNSEEN = {
     "The general public reserved all the seats.": [],
     "Apache is the name of several peoples and of a web server.": [],
 }
+# Made-up lines that hold several notices.
+SEVERAL = {
+    "Released under the MIT License or the GNU General Public License": ["GPL", "MIT"],
+    "All rights reserved. Licensed under the Apache License": ["Apache", "proprietary"],
+    "Licensed under the Mozilla Public License, the GNU GPL or the GNU LGPL.": ["GPL", "LGPL", "MPL"],
+    "Released under the GNU Lesser General Public License or the BSD License.": ["BSD", "LGPL"],
+    "Code: MIT License. Photos: CC BY-NC-SA 4.0.": ["CC-BY-NC", "MIT"],
+    "Text under CC BY 4.0, photos under CC BY-SA 3.0.": ["CC-BY", "CC-BY-SA"],
+    "Licensed under the Eclipse Public License or the Apache License.": ["Apache", "unknown"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +45,13 @@ def test_unseen_wording(scanner, text):
     assert scanner.scan(pa.array([text]))[1] == [UNSEEN[text]]
 
 
+@pytest.mark.parametrize("text", SEVERAL)
+def test_every_family_of_a_paragraph_is_reported(scanner, text):
+    _, licenses, (findings,) = scanner.scan(pa.array([text]))
+    assert licenses == [SEVERAL[text]]
+    assert [(one["paragraph"], one["family"]) for one in findings] == [(0, family) for family in SEVERAL[text]]
+
+
 def test_odd_rows_and_notices_deep_in_a_long_text(spark, scanner):
     long = "Plain words.\n" * 50_000 + "Released under the MIT License.\r\n\r\nAll rights reserved.\nThe end.\n"
     docs = with_clashing(documents(spark, [*ODD_DOCS, (20, long), (21, None)]), "licenses", "findings")
