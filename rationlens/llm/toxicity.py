@@ -16,6 +16,7 @@ from rationlens.llm.tasks import Columns, bounded_slices, with_outputs
 from rationlens.llm.words import folded_words, hash_words, leading_bytes
 from rationlens.operators.joins import join_lookup
 from rationlens.sources.scratch import materialize
+from rationlens.sources.tables import small_table
 
 # A word's vector is the sum of the embeddings of its hash and of the hashes of its first bytes, so that the forms of
 # an insult share what is learned about any of them.
@@ -27,7 +28,7 @@ WINDOW_WORDS = 64
 
 TEXTS_PER_STEP = 48
 TRAINING_STEPS = 300
-# One labelled text in this many is kept out of training, to set the thresholds.
+# One labelled text in this many is never drawn for training, so that some are always left to set the thresholds.
 CALIBRATION_FOLDS = 5
 
 _PARTS = 1 + len(STEM_BYTES)
@@ -73,20 +74,23 @@ def fit_toxicity(
     """Learn ``labels.toxic`` (0 or 1) from the ``text`` of the documents, and a threshold for each of their ``lang``.
 
     The network is fitted on a sample of at most ``sample_texts`` different texts and ``sample_bytes`` bytes, half for
-    each class. The thresholds come from all labelled texts of a fold that it never sees. Null texts and labels teach
-    nothing, and a document with several labels is toxic if any says so. Without toxic examples nothing is flagged.
+    each class. The thresholds come from all labelled texts outside that sample. Null texts and labels teach nothing,
+    and a document with several labels is toxic if any says so. Without toxic examples nothing is flagged.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     labelled = join_lookup(docs.select("doc_id", "text", "lang"), materialize(marks, "labels"), ["doc_id"])
     labelled = materialize(labelled.drop("doc_id").where("text IS NOT NULL"), "labelled_texts")
-    # The fold follows the text, so that no copy of a training text takes part in calibration.
-    calibrates = F.pmod(F.hash("text"), CALIBRATION_FOLDS) == 0
-    sample = sample_per_class(labelled.where(~calibrates), "toxic", sample_texts, sample_bytes)
+    # Fold and digest follow the text, so that no copy of a training text takes part in calibration.
+    held_out = F.pmod(F.hash("text"), CALIBRATION_FOLDS) == 0
+    labelled = labelled.withColumn("digest", F.xxhash64("text"))
+    sample = sample_per_class(labelled.where(~held_out), "toxic", sample_texts, sample_bytes)
     model = _train(sample, np.random.default_rng(seed))
+    drawn = small_table(docs.sparkSession, zip(sample["digest"].to_pylist()), "digest long")
     # Arrow would otherwise hold on to the sample's memory for the rest of the application.
     del sample
     pa.default_memory_pool().release_unused()
-    return _calibrate(model, labelled.where(calibrates))
+    unseen = labelled.join(F.broadcast(drawn), "digest", "left_anti")
+    return _calibrate(model, unseen, labelled.agg(F.avg("toxic")).first()[0] or 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -203,16 +207,20 @@ def _language_votes(symbols: Ragged, language: np.ndarray, count: int) -> np.nda
     return np.where(highest > 0.8 * total, votes, _NO_LANGUAGE)
 
 
-def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
+def _calibrate(model: ToxicityModel, labelled: DataFrame, toxic_share: float) -> ToxicityModel:
     """Platt scaling with an intercept for each language, on a histogram of the margins of all the labelled rows.
 
-    A language with few labels stays near the common threshold, and that near the network's own.
+    A language with few labels stays near the common threshold, and that near the network's own. Training takes
+    far more of the rarer class than its share, so the rows that it leaves are weighted back to the ``toxic_share``.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(model)
     measured = with_outputs(labelled, "text", lambda texts: shared.value.margins(texts), "margin double, language int")
     rounded = F.round(F.greatest(F.least("margin", F.lit(30.0)), F.lit(-30.0)), 1)
     histogram = measured.groupBy(rounded, "language", "toxic").count().collect()
     margins, language, toxic, count = np.array(sorted(histogram), float).reshape(-1, 4).T
+    if 0 < count @ toxic < count.sum():
+        share_left = count @ toxic / count.sum()
+        count = count * np.where(toxic, toxic_share / share_left, (1 - toxic_share) / (1 - share_left))
 
     inputs = np.column_stack([margins, np.ones_like(margins), language[:, None] == np.arange(len(model.languages))])
     prior = np.eye(1, inputs.shape[1])[0]

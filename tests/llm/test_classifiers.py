@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rationlens.llm import toxicity
 from rationlens.llm.convnet import Batch, ConvNet, cut_windows, softmax
 from rationlens.llm.language import fit_language_identifier, identify_languages, keep_languages
 from rationlens.llm.queries import document_languages, toxicity_scores
@@ -125,6 +126,24 @@ def test_each_language_has_its_own_threshold(toxicity_model):
     assert thresholds["south"] < thresholds[None] < thresholds["north"]
 
 
+def test_every_labelled_text_either_trains_or_calibrates(monkeypatch, labelled):
+    monkeypatch.setattr(toxicity, "_train", lambda sample, _: set(sample["text"].to_pylist()))
+    monkeypatch.setattr(toxicity, "_calibrate", lambda trained, rows, *_: (trained, rows.collect()))
+    docs = labelled.union(labelled)
+    trained, calibrated = fit_toxicity(docs, labelled, sample_texts=100)
+    texts = [row.text for row in docs.dropna(subset=["text", "toxic"]).collect()]
+    assert len(trained) == 100
+    assert sorted(row.text for row in calibrated) == sorted(text for text in texts if text not in trained)
+
+
+def test_scores_keep_the_toxic_share_when_training_takes_most_toxic_texts(spark):
+    # No two texts share a word, so a new text can only be given the share of toxic ones.
+    columns = "id AS doc_id", "md5(string(id)) AS text", "'north' AS lang", "int(id % 10 = 0) AS toxic"
+    docs = spark.range(3000).selectExpr(*columns)
+    scores, _ = fit_toxicity(docs, docs, sample_texts=480).predict(pa.array(["unheard"]))
+    assert scores[0] == pytest.approx(0.1, abs=0.02)
+
+
 def test_odd_rows_are_scored_for_toxicity(spark, toxicity_model):
     docs = with_clashing(documents(spark, [*ODD_DOCS, (20, INSULTS["south"])]), "score", "predicted", "doc")
     rows = score_toxicity(docs, toxicity_model).collect()
