@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
+from rationlens.models.blocks import packed_points
+from rationlens.models.kmeans import move_centers, starting_centers
 from rationlens.models.scaling import FeatureSummary, Scaling, scaled_name, summarize_features
-from rationlens.models.vectors import VECTOR, training_vectors, with_vector
+from rationlens.models.vectors import VECTOR, suits_mllib, training_vectors, with_vector
 from rationlens.operators.distances import by_cluster, cluster_means, with_nearest, with_squared_distances
 from rationlens.operators.silhouette import Silhouette, silhouettes
 from rationlens.session import run_concurrently
@@ -113,6 +115,9 @@ def fit_under_scaling(
     """Fit candidates, each a kind and a number of clusters, side by side on all ``records`` rows; none without rows."""
     if not records:
         return {}
+    if not suits_mllib(records) and all(kind == KMEANS for kind, _ in candidates.values()):
+        with packed_points(scaling.apply(rows), records, scaling.columns, seed) as blocks:
+            return _fit_on_blocks(blocks, scaling, candidates, seed)
     with training_vectors(scaling.apply(rows), records, scaling.columns) as vectors:
         fits = {name: partial(_fit, vectors, scaling, *candidate, seed) for name, candidate in candidates.items()}
         return run_concurrently(rows.sparkSession, fits)
@@ -164,6 +169,25 @@ def _fit(vectors: DataFrame, scaling: Scaling, kind: str, clusters: int, seed: i
     return Clusterer.from_mllib(_ESTIMATORS[kind](k=clusters, **settings).fit(vectors), scaling)
 
 
+def _fit_on_blocks(
+    blocks: DataFrame, scaling: Scaling, candidates: Mapping[Name, tuple[str, int]], seed: int
+) -> dict[Name, Clusterer]:
+    counts = {}
+    for kind, clusters in candidates.values():
+        if clusters < 2:
+            raise ValueError(f"A clusterer needs at least 2 clusters, not {clusters}.")
+        counts.setdefault(kind, set()).add(clusters)
+    fitters = {KMEANS: _kmeans_on_blocks}
+    fits = {kind: partial(fitters[kind], blocks, scaling, counts[kind], seed) for kind in counts}
+    fitted = run_concurrently(blocks.sparkSession, fits)
+    return {name: fitted[kind][clusters] for name, (kind, clusters) in candidates.items()}
+
+
+def _kmeans_on_blocks(blocks: DataFrame, scaling: Scaling, counts: set[int], seed: int) -> dict[int, Clusterer]:
+    moved = move_centers(blocks, starting_centers(blocks, counts, seed), ITERATIONS)
+    return {count: Clusterer(scaling, dict(enumerate(centers.tolist()))) for count, centers in moved.items()}
+
+
 def _move_centers(points: DataFrame, clusterer: Clusterer) -> Clusterer:
     """One iteration over the scaled ``points``. A centre without rows stays where it is."""
     means = cluster_means(clusterer.score_scaled(points), points.columns, ["cluster"])["cluster"]

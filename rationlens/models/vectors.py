@@ -12,6 +12,14 @@ from rationlens.sources.scratch import cached
 
 VECTOR = "features"
 
+# Every MLlib fit caches its own copy of the rows as JVM objects of some hundred bytes each, and crawls once those
+# spill. Clusterers and forests on more rows than this are fitted on packed blocks of numbers instead.
+MOST_VECTORS = 500_000
+
+
+def suits_mllib(records: int) -> bool:
+    return records <= MOST_VECTORS
+
 
 def with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the columns as one vector. Its declared length spares MLlib a job to find that out."""

@@ -2,7 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.regression import RandomForestRegressor
 
+from rationlens.models import vectors
 from rationlens.session import get_session
 from tests.building import data_folder
 from tests.odd_tables import odd_tables
@@ -55,3 +58,15 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Fit small tables as large ones are fitted, and fail if MLlib is handed the reports to cache as objects."""
+
+    def refuse(estimator, *arguments):
+        raise AssertionError(f"{type(estimator).__name__} would cache every report.")
+
+    monkeypatch.setattr(vectors, "MOST_VECTORS", 0)
+    for estimator in (KMeans, BisectingKMeans, RandomForestRegressor):
+        monkeypatch.setattr(estimator, "fit", refuse)
