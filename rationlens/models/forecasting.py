@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import PREDICTORS, SEED
-from rationlens.models.grid import BINS, fit_grid
+from rationlens.models.forest import grow_forest
+from rationlens.models.grid import BINS, Grid, fit_grid
 from rationlens.models.node_table import read_nodes
 from rationlens.models.trees import TreeNode, by_tree, with_leaf_sum, with_leaf_sums
-from rationlens.models.vectors import VECTOR, training_vectors
+from rationlens.models.vectors import VECTOR, suits_mllib, training_vectors
 from rationlens.operators.evaluation import rmse
 from rationlens.session import run_concurrently
 from rationlens.sources.scratch import materialize_counted, scratch_path
@@ -89,6 +90,10 @@ def fit_forecasters(training: DataFrame, kinds: Sequence[str] = FORECASTER_KINDS
     if unknown := set(kinds) - set(fitters):
         raise ValueError(f"Unknown kinds of forecaster {sorted(unknown)}; choose from {FORECASTER_KINDS}.")
     records = training.count()
+    if not suits_mllib(records) and RANDOM_FOREST in kinds:
+        grid = fit_grid(training)
+        fitters[BOOSTED_TREES] = partial(_fit_boosted_trees, grid=grid)
+        fitters[RANDOM_FOREST] = partial(_grow_forest, grid=grid)
     fits = {kind: partial(fitters[kind], training, records, seed) for kind in kinds if records}
     return ForecasterFits(records, run_concurrently(training.sparkSession, fits))
 
@@ -113,9 +118,13 @@ def _fit_forest(training: DataFrame, records: int, seed: int) -> Forecaster:
         return Forecaster(RANDOM_FOREST, _fit_trees(RandomForestRegressor(numTrees=TREES), vectors, seed))
 
 
-def _fit_boosted_trees(training: DataFrame, records: int, seed: int) -> Forecaster:
+def _grow_forest(training: DataFrame, records: int, seed: int, grid: Grid) -> Forecaster:
+    return Forecaster(RANDOM_FOREST, grow_forest(training, grid, TREES, DEPTH, seed))
+
+
+def _fit_boosted_trees(training: DataFrame, records: int, seed: int, grid: Grid | None = None) -> Forecaster:
     """Boosting draws no samples, so it is the same on a grid's weighted cells. Splits are restated in plain units."""
-    grid = fit_grid(training)
+    grid = grid or fit_grid(training)
     cells, count = materialize_counted(grid.cells(training), "cells")
     with training_vectors(cells, count, grid.columns, ["offtake", "records"], "cell") as vectors:
         on_bins = _fit_trees(GBTRegressor(maxIter=TREES, weightCol="records"), vectors, seed)

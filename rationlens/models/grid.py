@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.domain import PREDICTORS
@@ -32,16 +32,26 @@ class Grid:
     def columns(self) -> list[str]:
         return [f"{predictor}_bin" for predictor in self.cuts]
 
+    @property
+    def cell(self) -> Column:
+        """The bins as one number, with the first predictor's as its lowest digit."""
+        return sum(F.col(name) * BINS**place for place, name in enumerate(self.columns))
+
     def upper_edge(self, predictor: str, last_bin: float) -> float:
         """The greatest value of a predictor whose bin is at most ``last_bin``."""
         return self.cuts[predictor][int(last_bin)]
 
-    def cells(self, rows: DataFrame) -> DataFrame:
-        """One row per occupied ``cell``, with its bins, its number of ``records`` and their mean ``offtake``."""
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add the bin of each predictor, under the names in ``columns``."""
         for column, (predictor, points) in zip(self.columns, self.cuts.items(), strict=True):
             rows = with_computed(rows, {column: count_below(points, predictor)})
-        cells = rows.groupBy(self.columns).agg(F.count("*").alias("records"), F.avg("offtake").alias("offtake"))
-        return cells.withColumn("cell", sum(F.col(name) * BINS**place for place, name in enumerate(self.columns)))
+        return rows
+
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """One row per occupied ``cell``, with its bins, its number of ``records`` and their mean ``offtake``."""
+        groups = self.with_bins(rows).groupBy(self.columns)
+        cells = groups.agg(F.count("*").alias("records"), F.avg("offtake").alias("offtake"))
+        return cells.withColumn("cell", self.cell)
 
 
 def fit_grid(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Grid | None:

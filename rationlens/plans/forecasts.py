@@ -63,7 +63,7 @@ def rolling_origin_backtest(
     Each learns up to the cutoff and is measured on the ``horizon`` months after it, beside the yardstick of always
     predicting the mean. A cutoff with nothing to learn from or to measure on is skipped.
     """
-    usable = usable_reports(spark, data_dir)
+    usable = materialize(usable_reports(spark, data_dir).select("record_id", "offtake", *PREDICTORS), "figures")
     trials = {cutoff: partial(_backtest, usable, cutoff, horizon, seed) for cutoff in cutoffs}
     return small_table(spark, sum(run_concurrently(spark, trials).values(), []), BACKTEST_SCHEMA)
 
