@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rationlens.domain import SEED
 from rationlens.functions.columns import with_computed
 from rationlens.functions.numbers import double_literal
+from rationlens.models.bisecting import fit_bisecting
 from rationlens.models.blocks import packed_points
 from rationlens.models.kmeans import move_centers, starting_centers
 from rationlens.models.scaling import FeatureSummary, Scaling, scaled_name, summarize_features
@@ -115,7 +116,7 @@ def fit_under_scaling(
     """Fit candidates, each a kind and a number of clusters, side by side on all ``records`` rows; none without rows."""
     if not records:
         return {}
-    if not suits_mllib(records) and all(kind == KMEANS for kind, _ in candidates.values()):
+    if not suits_mllib(records):
         with packed_points(scaling.apply(rows), records, scaling.columns, seed) as blocks:
             return _fit_on_blocks(blocks, scaling, candidates, seed)
     with training_vectors(scaling.apply(rows), records, scaling.columns) as vectors:
@@ -177,7 +178,7 @@ def _fit_on_blocks(
         if clusters < 2:
             raise ValueError(f"A clusterer needs at least 2 clusters, not {clusters}.")
         counts.setdefault(kind, set()).add(clusters)
-    fitters = {KMEANS: _kmeans_on_blocks}
+    fitters = {KMEANS: _kmeans_on_blocks, BISECTING_KMEANS: _bisecting_on_blocks}
     fits = {kind: partial(fitters[kind], blocks, scaling, counts[kind], seed) for kind in counts}
     fitted = run_concurrently(blocks.sparkSession, fits)
     return {name: fitted[kind][clusters] for name, (kind, clusters) in candidates.items()}
@@ -188,6 +189,11 @@ def _kmeans_on_blocks(blocks: DataFrame, scaling: Scaling, counts: set[int], see
     return {count: Clusterer(scaling, dict(enumerate(centers.tolist()))) for count, centers in moved.items()}
 
 
+def _bisecting_on_blocks(blocks: DataFrame, scaling: Scaling, counts: set[int], seed: int) -> dict[int, Clusterer]:
+    models = {count: fit_bisecting(blocks, len(scaling.columns), count, ITERATIONS, seed) for count in counts}
+    return {count: Clusterer.from_mllib(model, scaling) for count, model in models.items()}
+
+
 def _move_centers(points: DataFrame, clusterer: Clusterer) -> Clusterer:
     """One iteration over the scaled ``points``. A centre without rows stays where it is."""
     means = cluster_means(clusterer.score_scaled(points), points.columns, ["cluster"])["cluster"]

@@ -3,16 +3,14 @@
 MLlib cannot make a model from given parameters, so its folders are written directly: tables first, metadata last.
 """
 
-import json
-import time
-import uuid
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rationlens.domain import PREDICTORS
 from rationlens.models.clustering import Clusterer
+from rationlens.models.folders import model_metadata, write_folder
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster
 from rationlens.models.importing import CLUSTERER_FOLDER, FORECASTER_FOLDER, PREPROCESSING_FOLDER
 from rationlens.models.node_table import NODE_TABLE, node_data
@@ -40,19 +38,19 @@ def _write_preprocessing(spark: SparkSession, scaling: Scaling, path: str) -> No
     # A stage's folder is named after its id, so fixed ids let an export replace the stages of the one before.
     assembler, scaler = "VectorAssembler_features", "StandardScaler_features"
     gathered = {"inputCols": list(scaling.divisors), "outputCol": RAW_VECTOR}
-    metadata = _metadata(spark, "feature.VectorAssembler", gathered, uid=assembler)
-    _write_folder(spark, f"{path}/stages/0_{assembler}", metadata)
+    metadata = model_metadata(spark, "feature.VectorAssembler", gathered, uid=assembler)
+    write_folder(spark, f"{path}/stages/0_{assembler}", metadata)
 
     divisors = list(scaling.divisors.values())
     moments = small_table(spark, [(divisors, [0.0] * len(divisors))], "std array<double>, mean array<double>")
     scaled = {"inputCol": RAW_VECTOR, "outputCol": VECTOR, "withMean": False, "withStd": True}
-    _write_folder(
+    write_folder(
         spark,
         f"{path}/stages/1_{scaler}",
-        _metadata(spark, "feature.StandardScalerModel", scaled, uid=scaler),
+        model_metadata(spark, "feature.StandardScalerModel", scaled, uid=scaler),
         data=moments.withColumns({name: array_to_vector(name) for name in moments.columns}),
     )
-    _write_folder(spark, path, _metadata(spark, "PipelineModel", {"stageUids": [assembler, scaler]}))
+    write_folder(spark, path, model_metadata(spark, "PipelineModel", {"stageUids": [assembler, scaler]}))
 
 
 def _write_clusterer(spark: SparkSession, clusterer: Clusterer, path: str) -> None:
@@ -61,8 +59,8 @@ def _write_clusterer(spark: SparkSession, clusterer: Clusterer, path: str) -> No
         return
     points = [list(center) for _, center in sorted(clusterer.centers.items())]
     centers = small_table(spark, enumerate(points), "clusterIdx int, clusterCenter array<double>")
-    metadata = _metadata(spark, "clustering.KMeansModel", {"k": max(2, len(points)), "featuresCol": VECTOR})
-    _write_folder(spark, path, metadata, data=centers.withColumn("clusterCenter", array_to_vector("clusterCenter")))
+    metadata = model_metadata(spark, "clustering.KMeansModel", {"k": max(2, len(points)), "featuresCol": VECTOR})
+    write_folder(spark, path, metadata, data=centers.withColumn("clusterCenter", array_to_vector("clusterCenter")))
 
 
 def _write_forecaster(spark: SparkSession, forecaster: Forecaster, path: str) -> None:
@@ -73,31 +71,13 @@ def _write_forecaster(spark: SparkSession, forecaster: Forecaster, path: str) ->
         # MLlib's forest takes the plain mean of its trees, so there the weights go into the values.
         weight, factor = (1.0, tree[1].weight * len(trees)) if is_forest else (tree[1].weight, 1.0)
         nodes += [(number, node) for node in node_data(tree, PREDICTORS, factor)]
-        described.append((number, _metadata(spark, "regression.DecisionTreeRegressionModel", columns), weight))
+        described.append((number, model_metadata(spark, "regression.DecisionTreeRegressionModel", columns), weight))
     sort, size = ("RandomForestRegressionModel", "numTrees") if is_forest else ("GBTRegressionModel", "maxIter")
     counts = {"numFeatures": len(PREDICTORS), "numTrees": len(trees)}
-    _write_folder(
+    write_folder(
         spark,
         path,
-        _metadata(spark, f"regression.{sort}", {**columns, size: len(trees)}, **counts),
+        model_metadata(spark, f"regression.{sort}", {**columns, size: len(trees)}, **counts),
         data=small_table(spark, nodes, NODE_TABLE),
         treesMetadata=small_table(spark, described, "_1 int, _2 string, _3 double"),
     )
-
-
-def _metadata(spark: SparkSession, sort: str, settings: dict, **further: object) -> str:
-    described = {
-        "class": f"org.apache.spark.ml.{sort}",
-        "timestamp": round(time.time() * 1000),
-        "sparkVersion": spark.version,
-        "uid": f"{sort.rpartition('.')[2]}_{uuid.uuid4().hex[:12]}",
-        "paramMap": settings,
-        "defaultParamMap": {},
-    }
-    return json.dumps(described | further)
-
-
-def _write_folder(spark: SparkSession, path: str, metadata: str, **tables: DataFrame) -> None:
-    for name, rows in tables.items():
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-    small_table(spark, [[metadata]], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")

@@ -50,7 +50,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, *, root: str | None = Non
 
     def run_training() -> None:
         usable = materialize(usable_rows(read_csv(spark, csv, PUBLISHED_SCHEMA)), "usable_reports")
-        replace_table(train(usable, root, f"{root}/models"), f"{root}/metrics")
+        replace_table(train(usable, root, f"{root}/models", is_stored=True), f"{root}/metrics")
 
     def run_scoring() -> None:
         models = served_models(spark, f"{root}/models")

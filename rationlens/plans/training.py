@@ -64,13 +64,21 @@ def train_on_sample(
 
 
 def train(
-    usable: DataFrame, output: str, models: str, cutoff: int = TRAINING_CUTOFF, fraction: float = 1.0, seed: int = SEED
+    usable: DataFrame,
+    output: str,
+    models: str,
+    cutoff: int = TRAINING_CUTOFF,
+    fraction: float = 1.0,
+    seed: int = SEED,
+    *,
+    is_stored: bool = False,
 ) -> DataFrame:
     """``train_and_select_models`` for usable reports from any source.
 
     They are read twice: for a narrow copy that serves all fits and measures, and to be written with their clusters.
+    A table that ``is_stored`` as Parquet needs no such copy.
     """
-    spark, figures = usable.sparkSession, _figures(usable)
+    spark, figures = usable.sparkSession, usable if is_stored else _figures(usable)
     sample = figures if fraction >= 1 else sample_fraction(figures, fraction, seed)
     training, held_out = _training_rows(sample, cutoff), split_by_month(figures, cutoff)[1]
 
