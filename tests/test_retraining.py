@@ -87,3 +87,10 @@ def test_small_periods_get_drift_figures_too(spark, small_data):
 
 def test_nothing_is_reviewed_without_reports(spark, empty_data):
     assert retrain_on_drift(spark, empty_data).isEmpty()
+
+
+def test_challengers_fitted_as_on_a_large_panel_win_after_drift(spark, reviewed, as_if_large):
+    data_dir, _, expected = reviewed
+    periods = sorted(retrain_on_drift(spark, data_dir).collect())
+    decisions = [[(row.records, row.clusterer, row.forecaster) for row in rows] for rows in (periods, expected)]
+    assert decisions[0] == decisions[1]
