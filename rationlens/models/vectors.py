@@ -16,6 +16,9 @@ VECTOR = "features"
 # spill. Clusterers and forests on more rows than this are fitted on packed blocks of numbers instead.
 MOST_VECTORS = 500_000
 
+# A task reads all its vectors in every pass, and has to hold them as one block.
+VECTORS_PER_TASK = 500_000
+
 
 def suits_mllib(records: int) -> bool:
     return records <= MOST_VECTORS
@@ -37,6 +40,6 @@ def training_vectors(
     passes, makes a fit independent of the order of its input and repeatable after the loss of an executor. It
     also evens out the tasks after a selective filter.
     """
-    tasks = task_count(rows.sparkSession, records, fewest_per_task=10_000, most_per_task=2_000_000)
+    tasks = task_count(rows.sparkSession, records, fewest_per_task=10_000, most_per_task=VECTORS_PER_TASK)
     with cached(rows.select(key, *columns, *labels).repartition(tasks, key).sortWithinPartitions(key)) as arranged:
         yield with_vector(arranged, columns).select(VECTOR, *labels)
