@@ -133,3 +133,10 @@ def test_later_audits_do_not_reach_the_classifier(spark, odd_data, tmp_path):
 def test_no_report_is_rated_until_every_type_of_fraud_has_been_seen(spark, tmp_path):
     reports = [one for one in steady_reports(range(60, 90)) if one["fraud_type"] != "ghost" or one["month"] > 80]
     assert detectors.fit_fraud_classifier(spark, data_folder(tmp_path, monthly_panel=reports)).isEmpty()
+
+
+def test_a_large_kmeans_detector_does_not_depend_on_the_order_of_reports(spark, odd_data, tmp_path, as_if_large):
+    backwards = data_folder(tmp_path, monthly_panel=reversed(odd_reports()))
+    scores, again = (by_record(detectors.fit_kmeans_detector(spark, folder)) for folder in (odd_data, backwards))
+    assert_frame_equal(scores, again)
+    assert (scores.anomaly_score**2).sum() <= 0.7 * scatter(standardized(scored_panel(odd_data)))
