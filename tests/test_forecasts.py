@@ -101,3 +101,8 @@ def test_next_year_is_forecast_for_every_active_series(spark, request, tables, t
     assert_same_rows(forecast.drop(columns="prediction").itertuples(index=False), expected)
     assert np.allclose(forecast.prediction, walk_trees(load_forecaster(spark, str(tmp_path)), forecast))
     assert (forecast.prediction - forecast.recent_offtake).abs().sum() <= 0.35 * forecast.recent_offtake.sum()
+
+
+def test_next_year_of_a_large_panel_stays_close_to_the_recent_offtake(spark, medium_data, as_if_large):
+    forecast = forecasts.forecast_next_year(spark, medium_data).toPandas()
+    assert 0 < (forecast.prediction - forecast.recent_offtake).abs().sum() <= 0.35 * forecast.recent_offtake.sum()
