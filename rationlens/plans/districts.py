@@ -34,10 +34,12 @@ def build_monthly_panel(
     months: int = LAST_MONTH,
     districts_per_state: int | None = None,
     split_commodities: bool = False,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Expand the yearly returns into a seasonal panel of districts, months and commodities, and write it as CSV.
 
     The districts come from the register, unless ``districts_per_state`` gives every state that many instead.
+    The files are large and repetitive, so they are compressed; a ``compression`` of "none" leaves them plain text.
     """
     state_years = prepare_state_years(spark, data_dir)
     if districts_per_state is None:
@@ -46,7 +48,7 @@ def build_monthly_panel(
         districts = register.uniform_register(state_years, districts_per_state)
     panel = expand_to_panel(state_years, districts, months, split_commodities=split_commodities)
     output = output or scratch_path(spark, "monthly_panel")
-    write_csv(panel, output)
+    write_csv(panel, output, compression)
     return read_csv(spark, output, panel.schema)
 
 

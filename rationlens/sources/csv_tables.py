@@ -19,9 +19,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the folder at ``path`` with CSV files, each with a header. Null is nothing, empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
