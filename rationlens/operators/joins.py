@@ -14,6 +14,10 @@ BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
 HEAVIEST_KEYS = 1_000
 
+# More keys than this are summarized in a bitmap of their hashes, which has at most so many words of 64 bits.
+FEW_KEYS = 10_000
+BITMAP_WORDS = 2**21
+
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, counted rather than estimated."""
@@ -48,6 +52,32 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return _join(split.drop("_salts"), copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that shuffles only the rows which may have a match. ``wanted`` is read several times."""
+    if wanted.count() > FEW_KEYS:
+        _, rows = _sift(rows, wanted, keys)
+    return rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+
+
+def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows which may have a match. Both sides are read several times."""
+    if unwanted.count() <= FEW_KEYS:
+        return rows.join(unwanted, list(keys), "left_anti").select(rows.columns)
+    unmatched, doubtful = _sift(rows, unwanted, keys)
+    return unmatched.unionByName(doubtful.join(unwanted, list(keys), "left_anti"))
+
+
+def _sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are certainly not among the others', and the rest, told apart by a broadcast bitmap."""
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    absent = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    return probed.where(absent).select(rows.columns), probed.where(~absent).select(rows.columns)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.operators.dedupe import first_per_key
+from rationlens.operators.joins import having_keys, lacking_keys
 from rationlens.operators.pruning import covering_ranges
 from rationlens.session import run_concurrently
 from rationlens.sources import files
@@ -72,9 +73,9 @@ class BatchLog:
         parts = _parts(self.next_batch())
         if not table.keys or len(parts) < 2:
             return self._scan(table, parts).drop("age")
-        # The oldest folder is the largest. While the later changes are few, its rows do not move.
-        stored, changes = self._scan(table, parts[:1]).drop("age"), _latest(self._scan(table, parts[1:]), table)
-        return stored.join(changes, list(table.keys), "left_anti").select(stored.columns).unionByName(changes)
+        # The oldest folder is the largest. Only those of its rows move that a later change may replace.
+        stored, changes = self._scan(table, parts[:1]).drop("age"), self._scan(table, parts[1:])
+        return lacking_keys(stored, changes, table.keys).unionByName(_latest(changes, table))
 
     def look_up(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of a sorted table that have the ``keys`` of a wanted row. ``wanted`` is read several times.
@@ -85,7 +86,7 @@ class BatchLog:
         stored = self._scan(table, parts)
         if parts:
             nearby = stored.where(covering_ranges(wanted, table.sorted_by))
-            stored = nearby.join(wanted, list(keys), "left_semi").select(stored.columns)
+            stored = having_keys(nearby, wanted, keys)
         return _latest(stored, table) if len(parts) > 1 else stored.drop("age")
 
     def _write(self, table: Table, rows: DataFrame, batch: int) -> None:
