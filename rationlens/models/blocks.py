@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rationlens.operators.partitioning import task_count
+from rationlens.session import default_setting
 from rationlens.sources.scratch import cached
 
 # A block's ``keys`` are one whole number per row, and its ``figures`` a matrix with one column per row.
@@ -22,6 +23,9 @@ BLOCKS = "first_key bigint, keys binary, figures binary"
 ROWS_PER_BLOCK = 10_000
 ROWS_PER_TASK = 1_000_000
 
+# Blocks travel to NumPy a few at a time. Left to itself, Spark gathers most of a task's blocks before it sends any.
+BYTES_PER_BATCH = 2 * 2**20
+
 
 def send_by_value(module: str) -> None:
     """Let tasks run a module's functions on executors that do not have this package."""
@@ -62,6 +66,14 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
             yield keys, np.frombuffer(figures.as_buffer(), np.float64).reshape(-1, len(keys))
 
 
+@contextmanager
+def cached_blocks(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Keep blocks for a series of passes."""
+    small_batches = default_setting(blocks.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+    with small_batches, cached(blocks):
+        yield blocks
+
+
 @contextmanager
 def packed_points(rows: DataFrame, records: int, columns: Sequence[str], seed: int) -> Iterator[DataFrame]:
     """About ``records`` rows as cached blocks of their ``columns``, dealt to tasks of bounded size."""
@@ -72,7 +84,7 @@ def packed_points(rows: DataFrame, records: int, columns: Sequence[str], seed: i
             yield from pack(keys, np.array(figures, np.float64))
 
     blocks = rows.select(draw_key(seed), *columns).mapInArrow(to_blocks, BLOCKS)
-    with cached(blocks.repartition(block_tasks(rows, records), "first_key")) as dealt:
+    with cached_blocks(blocks.repartition(block_tasks(rows, records), "first_key")) as dealt:
         # Filled before fits share it, or each of them would start by packing the rows.
         dealt.count()
         yield dealt

@@ -11,17 +11,20 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rationlens.models.blocks import BLOCKS, block_tasks, draw_key, pack, send_by_value, summed, uniform
+from rationlens.models.blocks import BLOCKS, block_tasks, cached_blocks, draw_key, pack, send_by_value, summed, uniform
 from rationlens.models.grid import BINS, Grid
 from rationlens.models.trees import TreeNode
-from rationlens.sources.scratch import cached
 
 send_by_value(__name__)
 
 # How often a bootstrap draws a report is Poisson distributed with mean 1. These are its cumulative probabilities.
 _AT_MOST_DRAWN = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(18)))
 
+# So many reports for each task are looked at to lay out the work. The trees learn from all of them.
+SAMPLED_PER_TASK = 1_000
+
 
 def bootstrap_draws(keys: np.ndarray, tree: int) -> np.ndarray:
     """How often a tree's bootstrap draws each report."""
@@ -32,7 +35,7 @@ def grow_forest(reports: DataFrame, grid: Grid, trees: int, depth: int, seed: in
     """Trees that predict ``offtake``. Each node takes the best split among a random third of the predictors."""
     predictors, draw = list(grid.cuts), np.random.default_rng(abs(seed))
     nodes, levels, growing = [], [], range(trees)
-    with cached(_summed_samples(reports, grid, trees, seed)) as cells:
+    with cached_blocks(_summed_samples(reports, grid, trees, seed)) as cells:
         # The nodes of a level are numbered through all trees, and node n leads to 2n and 2n + 1 of the next level.
         for level in range(depth):
             histograms, children = _histograms(cells, levels, trees, len(predictors)), []
@@ -69,8 +72,17 @@ def _summed_samples(reports: DataFrame, grid: Grid, trees: int, seed: int) -> Da
             yield from pack(occupied, sums.reshape(2 * trees, -1))
 
     placed = grid.with_bins(reports).select(grid.cell.cast("long").alias("cell"), draw_key(seed), "offtake")
-    # Ranges keep a cell's reports together, but divide a crowded cell among tasks of bounded size.
-    return placed.repartitionByRange(block_tasks(reports, grid.records), "cell", "key").mapInArrow(sum_draws, BLOCKS)
+    tasks = block_tasks(reports, grid.records)
+    # A cell's reports stay together, but those of a crowded cell are divided among all tasks.
+    spread = F.when(F.col("cell").isin(_crowded_cells(reports, grid, tasks, seed)), F.col("key"))
+    return placed.repartition(tasks, "cell", spread).mapInArrow(sum_draws, BLOCKS)
+
+
+def _crowded_cells(reports: DataFrame, grid: Grid, tasks: int, seed: int) -> list[int]:
+    """The cells that would fill over a tenth of a task, so at most about ten for each task."""
+    sample = reports.sample(fraction=min(1.0, SAMPLED_PER_TASK * tasks / grid.records), seed=seed)
+    sizes = grid.with_bins(sample).groupBy(grid.cell).count()
+    return [cell for cell, _ in sizes.where(F.col("count") > SAMPLED_PER_TASK // 10).collect()]
 
 
 def _histograms(cells: DataFrame, levels: Sequence[Sequence[np.ndarray]], trees: int, predictors: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 Every bin is given one extra row, so that an empty one has a finite logarithm.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,35 +26,35 @@ _DECILES = [Fraction(step, BINS) for step in range(1, BINS)]
 
 @dataclass(frozen=True)
 class MonthlyProfile:
-    """For each calendar month with reports, their number by feature and bin. The bins are cut from the ``base`` months.
+    """The ``cuts`` of each feature in some base months, against which any later months of the ``reports`` are compared.
 
-    It is a few thousand numbers however large the panel, and compares any later months without another pass.
+    The cuts tell how the base fills its own bins, so a comparison reads the later months only.
     """
 
-    base: range
-    counts: Mapping[int, np.ndarray]
+    reports: DataFrame
+    cuts: Mapping[str, Sequence[Quantile]]
 
     def records(self, months: range) -> int:
         return int(self._totals(months)[0].sum())
 
     def worst_drift(self, later: range) -> tuple[str, float]:
         """The feature in which the later months differ most from the base, and its stability index."""
-        then, now = ((self._totals(months) + 1) / (self.records(months) + BINS) for months in (self.base, later))
+        base = _by_feature(enumerate(map(_base_counts, self.cuts.values())))
+        then, now = ((totals + 1) / (totals[0].sum() + BINS) for totals in (base, self._totals(later)))
         indexes = ((now - then) * np.log(now / then)).sum(axis=1)
         return FEATURES[indexes.argmax()], float(indexes.max())
 
     def _totals(self, months: range) -> np.ndarray:
-        return sum((self.counts.get(month, 0) for month in months), np.zeros((len(FEATURES), BINS), np.int64))
+        together = self.reports.where(in_months(months)).withColumn("first_month", F.lit(months.start))
+        counted = _count_bins(together, "first_month", self.cuts).collect() if self.cuts else []
+        return _by_feature((row.position, row.counts) for row in counted)
 
 
 def monthly_profile(usable: DataFrame, base: range) -> MonthlyProfile:
-    """Count the usable reports of every calendar month from the base on, in bins of roughly the base's deciles."""
+    """Cut bins at roughly the base's deciles, for the usable reports of the calendar months from the base on."""
     dated = usable.where(in_months(range(base.start, LAST_MONTH + 1)))
     cuts = exact_quantiles(usable.where(in_months(base)), FEATURES, _DECILES, rank_error=0.5 / BINS)
-    counts = {}
-    for row in sorted(_count_bins(dated, "month", cuts).collect()) if cuts else []:
-        counts.setdefault(row.month, []).append(row.counts)
-    return MonthlyProfile(base, {month: np.array(per_feature) for month, per_feature in counts.items()})
+    return MonthlyProfile(dated, cuts)
 
 
 def stability_index(base: DataFrame, later: DataFrame, period: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -93,7 +93,16 @@ def _count_bins(rows: DataFrame, period: str, cuts: Mapping[str, Sequence[Quanti
     )
 
 
+def _by_feature(counts: Iterable[tuple[int, Sequence[int]]]) -> np.ndarray:
+    totals = np.zeros((len(FEATURES), BINS), np.int64)
+    for position, by_bin in counts:
+        totals[position] = by_bin
+    return totals
+
+
+def _base_counts(cuts: Sequence[Quantile]) -> list[int]:
+    return [upper - lower for lower, upper in pairwise([0, *(cut.at_or_below for cut in cuts), cuts[0].records])]
+
+
 def _base_shares(cuts: Sequence[Quantile]) -> list[float]:
-    records = cuts[0].records
-    edges = [0, *(cut.at_or_below for cut in cuts), records]
-    return [(upper - lower + 1) / (records + BINS) for lower, upper in pairwise(edges)]
+    return [(count + 1) / (cuts[0].records + BINS) for count in _base_counts(cuts)]

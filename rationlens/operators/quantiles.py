@@ -125,7 +125,8 @@ def _bin(resolution: int | None) -> Column:
     """A bin label that never decreases as the value grows. The logarithm of a double lies within -1074..1024."""
     if resolution is None:
         return F.col("_value")
-    magnitude = "least(log2(abs(_value)), 1025D) + 1100"
+    # Spark's log2 is this very quotient, but works out the logarithm of 2 again for every value.
+    magnitude = f"least(ln(abs(_value)) / {math.log(2)!r}D, 1025D) + 1100"
     return F.expr(f"floor(if(_value = 0, 0D, signum(_value) * ({magnitude})) * {2**resolution}D)")
 
 

@@ -9,16 +9,18 @@ ever in service, ``reviews`` one note per decision, and ``results`` the scored r
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rationlens.domain import FEATURES, LAST_MONTH, SEED, TRAINING_CUTOFF
 from rationlens.functions.calendar import in_calendar, in_months, periods_after
+from rationlens.models.blocks import ROWS_PER_TASK
 from rationlens.models.clustering import KMEANS, Clusterer, compare_costs, fit_under_scaling
 from rationlens.models.forecasting import RANDOM_FOREST, Forecaster, compare_errors, fit_forecasters
 from rationlens.models.store import keep_model, load_clusterer, load_forecaster
@@ -42,6 +44,9 @@ PSI_LIMIT = 0.25
 RECENT_MONTHS = 60
 JUDGING_MONTHS = 3
 
+# Fits over this many reports per core keep a cluster busy.
+CACHED_PER_CORE = 3 * ROWS_PER_TASK
+
 FIRST_VERSION = "initial"
 BEYOND_THE_CALENDAR = range(LAST_MONTH + 1, 2**31)
 
@@ -112,6 +117,7 @@ def retrain_on_drift(
     monitor = _Monitor(spark, reports, counts, dict(enumerate(spans, 1)), root, recent_months, judging_months, seed)
 
     reviews = monitor.stored_reviews() or [monitor.take_into_service(models or data_dir, cutoff)]
+    monitor = monitor.narrowed_for(len(reviews), reviews[-1][1])
     reviews += monitor.review_from(len(reviews), reviews[-1][1], psi_limit)
     _, latest = reviews[-1]
     monitor.publish(latest)
@@ -130,7 +136,10 @@ def retrain_on_drift(
 
 @dataclass(frozen=True)
 class _Monitor:
-    """The steps of ``retrain_on_drift``, given the ``counts`` of reports per month and the months of each period."""
+    """The steps of ``retrain_on_drift``, given the ``counts`` of reports per month and the months of each period.
+
+    Reports of the ``copied`` months are read from the ``copy``.
+    """
 
     spark: SparkSession
     reports: DataFrame
@@ -140,6 +149,8 @@ class _Monitor:
     recent_months: int
     judging_months: int
     seed: int
+    copy: DataFrame | None = None
+    copied: range = range(0)
 
     def begun(self) -> list[int]:
         arrived = self._last_arrived_month()
@@ -164,18 +175,24 @@ class _Monitor:
         self._store_review(0, Findings(), service)
         return Findings(), service
 
+    def narrowed_for(self, first_period: int, service: Service) -> "_Monitor":
+        """The same steps on a copy of what due reviews and their scoring read, sorted so that each skips the rest."""
+        if not self._due(first_period):
+            return self
+        months = range(min(service.known_from, self._recent(first_period).start), BEYOND_THE_CALENDAR.stop)
+        columns = "record_id", "state", "district", "month", "period", "hh_count", *FEATURES
+        needed = self._reports_of(months).select(*columns).sortWithinPartitions("month")
+        return replace(self, copy=materialize(needed, "recent_reports"), copied=months)
+
     def review_from(self, first_period: int, service: Service, psi_limit: float) -> list[Review]:
-        """Review the complete periods from the given one on. All their challengers are fitted side by side."""
-        arrived = self._last_arrived_month()
-        due = [period for period, months in self.periods.items() if period >= first_period and months[-1] <= arrived]
-        if not due:
+        """Review the complete periods from the given one on. All their challengers are fitted ahead of the contests."""
+        if not (due := self._due(first_period)):
             return []
-        narrow = self._narrowed_to(range(min(service.known_from, self._recent(due[0]).start), arrived + 1))
-        drift, drifted = narrow._watch(due, service, psi_limit)
-        challengers, reviews = narrow._fit_challengers(drifted, service), []
+        drift, drifted = self._watch(due, service, psi_limit)
+        challengers, reviews = self._fit_challengers(drifted, service), []
         for period, findings in drift.items():
             if period in challengers:
-                findings, service = narrow._hold_contest(period, findings, service, *challengers[period])
+                findings, service = self._hold_contest(period, findings, service, *challengers[period])
             self._store_review(period, findings, service)
             reviews.append((findings, service))
         return reviews
@@ -203,10 +220,9 @@ class _Monitor:
         files.write_note(self.spark, f"{path}/_scored.json", wanted)
         return self.spark.read.schema(RESULTS_SCHEMA).parquet(path)
 
-    def _narrowed_to(self, months: range) -> "_Monitor":
-        """The same steps on a copy of just what reviews read, sorted so that each skips the other months."""
-        needed = self._reports_of(months).select("record_id", "month", "hh_count", *FEATURES)
-        return replace(self, reports=materialize(needed.sortWithinPartitions("month"), "recent_reports"))
+    def _due(self, first_period: int) -> list[int]:
+        arrived = self._last_arrived_month()
+        return [period for period, months in self.periods.items() if period >= first_period and months[-1] <= arrived]
 
     def _watch(
         self, periods: Sequence[int], service: Service, psi_limit: float
@@ -221,7 +237,7 @@ class _Monitor:
         for period in filter(lambda period: self._records(self.periods[period]), periods):
             if self._records(known):
                 if known not in profiles:
-                    profiles[known] = monthly_profile(self.reports, known)
+                    profiles[known] = monthly_profile(self._reports_of(range(known.start, LAST_MONTH + 1)), known)
                 drift[period] = Findings(*profiles[known].worst_drift(self.periods[period]))
             psi = drift[period].psi
             if (psi is None or psi > psi_limit) and self._records(self._learning_months(period)):
@@ -231,7 +247,10 @@ class _Monitor:
         return drift, drifted
 
     def _fit_challengers(self, periods: Sequence[int], service: Service) -> dict[int, tuple[Clusterer, Forecaster]]:
-        """Challengers keep the served scaling, so all scores share their units."""
+        """Challengers keep the served scaling, so all scores share their units.
+
+        Periods are fitted side by side only as far as it takes to occupy the cores, since each caches its reports.
+        """
         served, _ = self._models(service)
 
         def fit(period: int, kind: str) -> Clusterer | Forecaster:
@@ -242,8 +261,11 @@ class _Monitor:
             candidate = {kind: (kind, max(2, len(served.centers)))}
             return fit_under_scaling(training, self._records(months), served.scaling, candidate, self.seed)[kind]
 
-        fits = {(period, kind): partial(fit, period, kind) for period in periods for kind in (KMEANS, RANDOM_FOREST)}
-        fitted = run_concurrently(self.spark, fits)
+        largest = max((self._records(self._learning_months(period)) for period in periods), default=1)
+        at_once, fitted = math.ceil(CACHED_PER_CORE * self.spark.sparkContext.defaultParallelism / largest), {}
+        for start in range(0, len(periods), at_once):
+            entries = product(periods[start : start + at_once], (KMEANS, RANDOM_FOREST))
+            fitted |= run_concurrently(self.spark, {entry: partial(fit, *entry) for entry in entries})
         return {period: (fitted[period, KMEANS], fitted[period, RANDOM_FOREST]) for period in periods}
 
     def _hold_contest(
@@ -302,7 +324,8 @@ class _Monitor:
         return self._recent(period)[: -self.judging_months]
 
     def _reports_of(self, months: range) -> DataFrame:
-        return self.reports.where(in_months(months))
+        is_copied = months.start in self.copied and months.stop <= self.copied.stop
+        return (self.copy if is_copied else self.reports).where(in_months(months))
 
     def _models(self, service: Service) -> tuple[Clusterer, Forecaster]:
         clusterer = load_clusterer(self.spark, self._folder(service.clusterer))

@@ -1,7 +1,10 @@
 """Getting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,12 +24,35 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_holders, _holders_lock = Counter(), Lock()
+
 
 def get_session(app_name: str = "rationlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master, memory and storage are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Apply a setting to a block of actions, unless it has a value already. It ends with the last overlapping block."""
+    with _holders_lock:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _holders[spark, name] += 1
+        elif _holders[spark, name]:
+            _holders[spark, name] += 1
+        is_held = bool(_holders[spark, name])
+    try:
+        yield
+    finally:
+        if is_held:
+            with _holders_lock:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
+
+
 def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions at the same time and return their results under the same keys.
 
