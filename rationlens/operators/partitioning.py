@@ -1,9 +1,13 @@
 """Choosing how many tasks share a piece of work."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLED_PER_TASK = 500_000
+
 
 def task_count(spark: SparkSession, records: int, fewest_per_task: int, most_per_task: int) -> int:
     """One task per core, but fewer if they would be tiny and more if they would be too large."""
@@ -11,6 +15,23 @@ def task_count(spark: SparkSession, records: int, fewest_per_task: int, most_per
     return max(1, worthwhile, math.ceil(records / most_per_task))
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, records: int) -> Iterator[None]:
+    """Give the shuffles of a block of actions enough partitions for ``records`` rows, if the session has too few.
+
+    Unlike a repartition, this lets an aggregation reduce a hot key before the shuffle.
+    """
+    name, needed = "spark.sql.shuffle.partitions", math.ceil(records / SHUFFLED_PER_TASK)
+    if needed <= (configured := int(spark.conf.get(name))):
+        yield
+        return
+    spark.conf.set(name, needed)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, configured)
+
+
 def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a table ahead of heavy work per row, only if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

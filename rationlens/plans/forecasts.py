@@ -20,6 +20,7 @@ from rationlens.models.forecasting import (
 from rationlens.models.store import keep_model
 from rationlens.operators.evaluation import best
 from rationlens.operators.panel import split_by_month, standing_usable_rows
+from rationlens.operators.partitioning import shuffles_sized_for
 from rationlens.operators.series import coming_year
 from rationlens.plans.inputs import usable_reports
 from rationlens.plans.scoring import FORECAST_COLUMNS
@@ -78,8 +79,10 @@ def forecast_next_year(
     seed: int = SEED,
 ) -> DataFrame:
     """Forecast every active series for the twelve months after the data ends, to plan allocations, and store that."""
-    slots = standing_usable_rows(read_panel(spark, data_dir)).select("record_id", *SERIES, "offtake", *PREDICTORS)
-    slots = materialize(slots, "standing_reports")
+    panel = read_panel(spark, data_dir)
+    with shuffles_sized_for(spark, panel.count()):
+        slots = standing_usable_rows(panel).select("record_id", *SERIES, "offtake", *PREDICTORS)
+        slots = materialize(slots, "standing_reports")
     forecaster = fit_forecasters(slots, [kind], seed).models.get(kind)
     if forecaster is None:
         logger.warning("There is no usable standing report, so the forecast is empty.")
