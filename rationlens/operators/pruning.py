@@ -31,4 +31,6 @@ def covering_ranges(rows: DataFrame, column: str) -> Column:
     widest_gaps = sorted(range(1, len(spans)), key=lambda after: spans[after - 1][1] - spans[after][0])
     breaks = sorted(after for after in widest_gaps[: MOST_RANGES - 1] if spans[after][0] > spans[after - 1][1] + 1)
     ranges = [(spans[first][0], spans[end - 1][1]) for first, end in zip([0, *breaks], [*breaks, len(spans)])]
-    return F.expr(" OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges))
+    within = F.expr(" OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in ranges))
+    # Without this null test every comparison gets its own, in a method too long for the JVM to compile.
+    return F.col(column).isNotNull() & within
