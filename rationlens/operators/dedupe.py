@@ -9,6 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_HASH = "key_hash"
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash that both operators put ahead of the keys when they partition and sort.
+
+    Kept as one of their ``totals``, it lets a join on ``KEY_HASH`` and the keys take their result as it lies.
+    """
+    return F.xxhash64(*keys).alias(KEY_HASH)
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """The row that is least in ``order`` for each key, with any further aggregates over all the key's rows."""

@@ -52,11 +52,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return _join(split.drop("_salts"), copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi join that shuffles only the rows which may have a match. ``wanted`` is read several times."""
-    if wanted.count() > FEW_KEYS:
-        _, rows = _sift(rows, wanted, keys)
-    return rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
+    """A semi join that shuffles only the rows which may have a match. ``wanted`` is read twice.
+
+    Ahead of another join on the same keys it need not be ``exact``. All rows that may have a match then stay, and
+    ``wanted`` is read once.
+    """
+    _, doubtful = _sift(rows, wanted, keys)
+    return doubtful.join(wanted, list(keys), "left_semi").select(rows.columns) if exact else doubtful
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,8 @@ Both become versions of a slot with the same columns, and the greatest version w
 depend on order or repetition, so uploads can be merged in any batches, and twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,13 @@ def uploaded_versions(parsed: DataFrame) -> DataFrame:
     return last_per_key(lines, SLOT, VERSION_ORDER).withColumn("record_id", F.lit(None).cast("long"))
 
 
-def winning_uploads(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
+def winning_uploads(stored: DataFrame, uploaded: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
     """The uploaded versions that are new, or beat the one that ``stored`` has for their slot.
 
-    Their ``outcome`` is 'updated' if the slot was ever filed and else 'inserted'.
+    Their ``outcome`` is 'updated' if the slot was ever filed and else 'inserted'. Slots are matched by ``keys``.
     """
     version = F.struct(*VERSION_ORDER)
-    rivals = stored.select(*SLOT, version.alias("rival"), (F.col("outcome") != "inserted").alias("was_filed"))
-    winners = uploaded.join(rivals, list(SLOT), "left").where(F.col("rival").isNull() | (version > F.col("rival")))
+    rivals = stored.select(*keys, version.alias("rival"), (F.col("outcome") != "inserted").alias("was_filed"))
+    winners = uploaded.join(rivals, list(keys), "left").where(F.col("rival").isNull() | (version > F.col("rival")))
     outcome = F.when(F.col("was_filed"), "updated").otherwise("inserted")
     return winners.withColumn("outcome", outcome).select(stored.columns)

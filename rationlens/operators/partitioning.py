@@ -36,3 +36,9 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a table ahead of heavy work per row, only if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_joined(joined: DataFrame, scan: DataFrame) -> DataFrame:
+    """Redistribute a join if the scan that feeds it needs that. Asking the join for its splits would run it twice."""
+    has_enough_splits = spread_over_cores(scan) is scan
+    return joined if has_enough_splits else joined.repartition(scan.sparkSession.sparkContext.defaultParallelism)

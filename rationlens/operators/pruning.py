@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rationlens.domain import SERIES
+from rationlens.domain import LAST_MONTH, SERIES
 
 MOST_RANGES = 64
 SECTORS_PER_MONTH = 1024
+SECTOR_BOUNDS = (SECTORS_PER_MONTH, (LAST_MONTH + 1) * SECTORS_PER_MONTH - 1)
 
 # Values are first gathered in this many cells, which bounds what is fetched.
 _CELLS = 4096
@@ -17,17 +18,20 @@ def slot_sector() -> Column:
     return F.col("month") * SECTORS_PER_MONTH + F.pmod(F.hash(*SERIES), SECTORS_PER_MONTH)
 
 
-def covering_ranges(rows: DataFrame, column: str) -> Column:
+def covering_ranges(rows: DataFrame, column: str, bounds: tuple[int, int] | None = None) -> Column:
     """A filter of a few ranges that admits every value that the rows have in an integer column, and little else.
 
     A Parquet scan applies it to the statistics of its row groups and pages. The ranges break at the widest gaps, so a
-    late straggler opens a small range of its own instead of one over all history.
+    late straggler opens a small range of its own instead of one over all history. The rows are read twice, or once if
+    the column has known ``bounds``.
     """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    lowest, highest = bounds or rows.agg(F.min(column), F.max(column)).first()
     if lowest is None:
         return F.lit(False)
     cell = F.floor(F.col(column) / ((highest - lowest) // _CELLS + 1))
     spans = sorted(span[1:] for span in rows.groupBy(cell).agg(F.min(column), F.max(column)).collect())
+    if not spans:
+        return F.lit(False)
     widest_gaps = sorted(range(1, len(spans)), key=lambda after: spans[after - 1][1] - spans[after][0])
     breaks = sorted(after for after in widest_gaps[: MOST_RANGES - 1] if spans[after][0] > spans[after - 1][1] + 1)
     ranges = [(spans[first][0], spans[end - 1][1]) for first, end in zip([0, *breaks], [*breaks, len(spans)])]

@@ -7,11 +7,12 @@ from rationlens.domain import AMOUNTS, SLOT
 from rationlens.models.store import load_forecaster
 from rationlens.models.threshold import fixed_detector
 from rationlens.operators import merging
+from rationlens.operators.dedupe import KEY_HASH, key_hash
 from rationlens.operators.flagging import flag_above
 from rationlens.operators.joins import join_lookup
 from rationlens.operators.panel import usable_rows
-from rationlens.operators.partitioning import spread_over_cores
-from rationlens.operators.pruning import covering_ranges, slot_sector
+from rationlens.operators.partitioning import spread_joined, spread_over_cores
+from rationlens.operators.pruning import SECTOR_BOUNDS, covering_ranges, slot_sector
 from rationlens.operators.uploads import LINE, accepted_lines, distinct_lines, parse_lines, rejected_lines
 from rationlens.plans.inputs import usable_reports
 from rationlens.plans.scoring import RESULT_COLUMNS
@@ -56,17 +57,20 @@ def merge_uploads_into_panel(spark: SparkSession, data_dir: str, *, output: str
     """
     log = BatchLog(spark, output or scratch_path(spark, "merged_panel"))
     filed = merging.filed_versions(read_panel(spark, data_dir)).withColumn("sector", slot_sector())
-    panel = Table.holding("panel", filed, SLOT, sorted_by="sector")
+    panel = Table.holding("panel", filed, SLOT, sorted_by="sector", bounds=SECTOR_BOUNDS)
     if log.next_batch() == 0:
         log.commit({panel: filed, MERGED_LINES: log.read(MERGED_LINES)})
 
     uploads = read_table(spark, data_dir, "panel_uploads")
     new_lines, count = materialize_counted(uploads.select(*LINE).subtract(log.read(MERGED_LINES)), "new_lines")
     if count:
-        lines = join_lookup(uploads.where(covering_ranges(new_lines, "file_id")), new_lines, LINE)
-        versions = merging.uploaded_versions(parse_lines(spread_over_cores(lines)))
+        nearby = uploads.where(covering_ranges(new_lines, "file_id"))
+        lines = join_lookup(nearby, new_lines, LINE)
+        versions = merging.uploaded_versions(parse_lines(spread_joined(lines, nearby)))
         uploaded = materialize(versions.withColumn("sector", slot_sector()), "uploaded_versions")
-        winners = merging.winning_uploads(log.look_up(panel, uploaded, SLOT), uploaded)
+        hashed = uploaded.select("*", key_hash(SLOT))
+        rivals = log.look_up(panel, hashed, SLOT, exact=False)
+        winners = merging.winning_uploads(rivals, hashed, [KEY_HASH, *SLOT]).drop(KEY_HASH)
         log.commit({panel: winners, MERGED_LINES: new_lines})
     return log.read(panel).select(*SLOT, *AMOUNTS, "hh_count", "as_of", "outcome")
 

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rationlens.operators.dedupe import first_per_key
+from rationlens.operators.dedupe import KEY_HASH, first_per_key, key_hash
 from rationlens.operators.joins import having_keys, lacking_keys
 from rationlens.operators.pruning import covering_ranges
 from rationlens.session import run_concurrently
@@ -32,18 +32,27 @@ COMPACT_EVERY = 8
 class Table:
     """A batch adds its rows to the table. If there are ``keys``, never null, they replace the rows of equal keys.
 
-    Every file is ``sorted_by`` that column, if any, so that a filter on it skips nearly all of the file.
+    Every file is ``sorted_by`` that column, if any, so that a filter on it skips nearly all of the file. If that
+    column has fixed ``bounds``, a look-up need not measure them.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     sorted_by: str | None = None
+    bounds: tuple[int, int] | None = None
 
     @classmethod
-    def holding(cls, name: str, rows: DataFrame, keys: Sequence[str] = (), sorted_by: str | None = None) -> "Table":
+    def holding(
+        cls,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        sorted_by: str | None = None,
+        bounds: tuple[int, int] | None = None,
+    ) -> "Table":
         """A table with the columns of ``rows``."""
-        return cls(name, ddl(dict(rows.dtypes)), tuple(keys), sorted_by)
+        return cls(name, ddl(dict(rows.dtypes)), tuple(keys), sorted_by, bounds)
 
 
 @dataclass(frozen=True)
@@ -77,17 +86,20 @@ class BatchLog:
         stored, changes = self._scan(table, parts[:1]).drop("age"), self._scan(table, parts[1:])
         return lacking_keys(stored, changes, table.keys).unionByName(_latest(changes, table))
 
-    def look_up(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def look_up(self, table: Table, wanted: DataFrame, keys: Sequence[str], *, exact: bool = True) -> DataFrame:
         """The rows of a sorted table that have the ``keys`` of a wanted row. ``wanted`` is read several times.
 
-        Only those stretches of the files are read in which the wanted values of the sort column lie.
+        Only those stretches of the files are read in which the wanted values of the sort column lie. Unless it has to
+        be ``exact``, the result may hold other rows of the table too, which saves a join. If the wanted rows carry
+        their ``key_hash``, so does the result, and joining on it shuffles the found rows only once.
         """
         parts = _parts(self.next_batch())
         stored = self._scan(table, parts)
         if parts:
-            nearby = stored.where(covering_ranges(wanted, table.sorted_by))
-            stored = having_keys(nearby, wanted, keys)
-        return _latest(stored, table) if len(parts) > 1 else stored.drop("age")
+            nearby = stored.where(covering_ranges(wanted, table.sorted_by, table.bounds))
+            stored = having_keys(nearby, wanted, keys, exact)
+        hashed = [key_hash(keys)] if KEY_HASH in wanted.columns else []
+        return _latest(stored, table, *hashed) if len(parts) > 1 else stored.select("*", *hashed).drop("age")
 
     def _write(self, table: Table, rows: DataFrame, batch: int) -> None:
         *untouched, target = _parts(batch + 1)
@@ -125,5 +137,5 @@ def _parts(batches: int, level: int = 0) -> list[int]:
     return _parts(carried, level + 1) + [level * names + number % names for number in range(batches - digit, batches)]
 
 
-def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    return (first_per_key(rows, table.keys, ["age"]) if table.keys else rows).drop("age")
+def _latest(rows: DataFrame, table: Table, *added: Column) -> DataFrame:
+    return (first_per_key(rows, table.keys, ["age"], *added) if table.keys else rows.select("*", *added)).drop("age")

@@ -1,10 +1,67 @@
-"""A batch that is matched with stored rows is not read, shuffled or parsed more often than it has to be."""
+"""A batch that is matched with stored rows is not read, shuffled or parsed more often than it has to be.
+
+All reports and uploaded lines here, the corrupted ones included, are made up for the tests.
+"""
 
 import re
+from datetime import datetime
+from pathlib import Path
+
+import pytest
 
-from rationlens.operators.pruning import MOST_RANGES, covering_ranges
+from rationlens.operators import joins
+from rationlens.operators.pruning import MOST_RANGES, SECTOR_BOUNDS, covering_ranges
+from rationlens.plans import uploads
+from rationlens.sources import batch_log
 from rationlens.sources.scratch import materialize
-from tests.comparing import assert_same_rows
+from rationlens.sources.tables import small_table
+from tests.building import data_folder, numbered, report
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.odd_tables import FILED, odd_reports, odd_uploads, upload_line
+from tests.test_against_sql import STATEMENTS
+
+
+def operators(rows) -> list[str]:
+    """The operators of a plan, without those that once filled a cache which it reads."""
+
+    def walk(node) -> list[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        children = node.children()
+        return [node.nodeName().strip(), *(name for no in range(children.size()) for name in walk(children.apply(no)))]
+
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The operators behind the last write to each table, where only what asks for it is broadcast."""
+    plans, replace_table = {}, batch_log.replace_table
+
+    def note_and_write(rows, path):
+        plans[Path(path).parent.name] = operators(rows)
+        return replace_table(rows, path)
+
+    monkeypatch.setattr(batch_log, "replace_table", note_and_write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def fetches(spark, monkeypatch):
+    """The DataFrames that were counted or collected."""
+    fetched, frame = [], type(spark.range(0))
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame, name, lambda rows, run=getattr(frame, name): fetched.append(rows) or run(rows))
+    return fetched
+
+
+@pytest.fixture
+def colliding_hashes(monkeypatch):
+    """Have look-ups let through many rows that nobody asked for."""
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    monkeypatch.setattr("rationlens.operators.pruning.MOST_RANGES", 1)
 
 
 def test_a_scan_of_the_most_ranges_is_short_enough_for_the_jvm_to_compile(spark, capsys):
@@ -18,3 +75,41 @@ def test_a_scan_of_the_most_ranges_is_short_enough_for_the_jvm_to_compile(spark,
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert_same_rows(nearby, wanted)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("wanted", [[], [5000], [SECTOR_BOUNDS[0], 5000, SECTOR_BOUNDS[1]], [-7, 2**30]])
+def test_ranges_within_known_bounds_take_one_pass(spark, fetches, wanted):
+    nearby = covering_ranges(small_table(spark, [[value] for value in wanted], "id int"), "id", SECTOR_BOUNDS)
+    assert len(fetches) == 1
+    probes = small_table(spark, [[value] for value in (*wanted, None, 90_000)], "id int")
+    assert [row.id for row in probes.where(nearby).collect()] == wanted
+
+
+def test_a_merge_joins_its_lines_and_its_slots_once(spark, odd_data, tmp_path, monkeypatch, writes, colliding_hashes):
+    job, frame, probed = uploads.merge_uploads_into_panel, type(spark.range(0)), []
+    monkeypatch.setattr(frame, "rdd", property(lambda rows, rdd=frame.rdd: probed.append(rows) or rdd.__get__(rows)))
+    for lines in (odd_uploads()[1::2], odd_uploads()):
+        folder = data_folder(tmp_path / "data", monthly_panel=odd_reports(), panel_uploads=lines)
+        merged = job(spark, folder, output=f"{tmp_path}/merged")
+        assert not [name for rows in probed for name in operators(rows) if "Join" in name]
+        assert (writes["panel"].count("SortMergeJoin"), writes["panel"].count("Exchange")) == (1, 3)
+    assert_matches_sql(merged, STATEMENTS[job], odd_data)
+
+
+def test_a_merge_takes_null_and_repeated_line_numbers_and_batches_without_a_sound_line(spark, tmp_path):
+    reports, filed_at = numbered([report(month=81, commodity="Dal"), report(state=None)]), datetime(2019, 2, 3)
+
+    def merge(lines):
+        folder = data_folder(tmp_path / "data", monthly_panel=reports, panel_uploads=lines)
+        merged = uploads.merge_uploads_into_panel(spark, folder, output=f"{tmp_path}/merged")
+        return merged.select("month", "offtake", "as_of", "outcome")
+
+    assert_same_rows(merge([(1, 1, FILED, None), (1, 2, FILED, "")]), [(81, 9.0, filed_at, "kept")])
+    lines = [
+        (2, None, FILED, upload_line(offtake="1")),
+        (2, 1, FILED, upload_line(month="82", offtake="2")),
+        (2, 1, FILED, upload_line(month="82", offtake="3")),
+        (2, 2, None, upload_line(month="83", offtake="4")),
+    ]
+    expected = [(81, 1.0, FILED, "updated"), (82, 3.0, FILED, "inserted"), (83, 4.0, None, "inserted")]
+    assert_same_rows(merge(lines * 2), expected)
