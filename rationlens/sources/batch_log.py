stream_standing_totals: shuffle each batch only once

Symptom: Every batch after the first was shuffled three times and its cached copy was scanned six times, to find the few reports that it replaces.
Evidence: On 0.09 GB the stream ran 55 stages with 26 cache scans and 6 sort-merge joins in its plans, and shuffled 383 MB. Of these, 158 MB moved reports that were already grouped by slot, for a semi join and a left join.
Fix: The arrived reports keep the hash by which they were partitioned and sorted, and one join on it takes them where they lie. Stored candidates are shuffled once and sorted only afterwards, so no task holds both the bitmap and a sort.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1414 -> 1065 s, shuffle 4.60 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 9.85 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 172 -> 168 MB; at 6 GB of input CPU 4557 -> 3355 s, shuffle 29.17 -> 18.16 GB, spill 0.00 -> 0.00 GB, read 84.40 -> 59.55 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1199 -> 966 s, shuffle 4.56 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 9.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 172 -> 168 MB.

@@ -99,7 +99,10 @@ class BatchLog:
             nearby = stored.where(covering_ranges(wanted, table.sorted_by, table.bounds))
             stored = having_keys(nearby, wanted, keys, exact)
         hashed = [key_hash(keys)] if KEY_HASH in wanted.columns else []
-        return _latest(stored, table, *hashed) if len(parts) > 1 else stored.select("*", *hashed).drop("age")
+        if len(parts) < 2 or not table.keys:
+            return stored.select("*", *hashed).drop("age")
+        # A key has one row in a folder, so sorting ahead of the shuffle would take memory and reduce next to nothing.
+        return _latest(stored.repartition(*hashed, *keys), table, *hashed)
 
     def _write(self, table: Table, rows: DataFrame, batch: int) -> None:
         *untouched, target = _parts(batch + 1)
@@ -137,5 +140,5 @@ def _parts(batches: int, level: int = 0) -> list[int]:
     return _parts(carried, level + 1) + [level * names + number % names for number in range(batches - digit, batches)]
 
 
-def _latest(rows: DataFrame, table: Table, *added: Column) -> DataFrame:
-    return (first_per_key(rows, table.keys, ["age"], *added) if table.keys else rows.select("*", *added)).drop("age")
+def _latest(rows: DataFrame, table: Table, *totals: Column) -> DataFrame:
+    return (first_per_key(rows, table.keys, ["age"], *totals) if table.keys else rows).drop("age")

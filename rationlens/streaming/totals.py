@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rationlens.domain import AMOUNTS, FILING_ORDER, SLOT
 from rationlens.functions.numbers import all_finite, rounded
+from rationlens.operators.dedupe import KEY_HASH, key_hash
 from rationlens.operators.panel import standing_rows
-from rationlens.operators.pruning import slot_sector
+from rationlens.operators.pruning import SECTOR_BOUNDS, slot_sector
 from rationlens.sources.batch_log import BatchLog, Table
 from rationlens.sources.scratch import cached, scratch_path
 from rationlens.streaming.runner import BATCHES, StreamRun
@@ -24,6 +25,7 @@ STANDING = Table(
     "allocation double, offtake double, sector int",
     SLOT,
     sorted_by="sector",
+    bounds=SECTOR_BOUNDS,
 )
 
 # Amounts are summed as decimals, so that taking a mistyped figure out again leaves no trace of it. The rare one
@@ -49,7 +51,7 @@ def stream_standing_totals(
 
 
 def _update_totals(reports: DataFrame, log: BatchLog) -> None:
-    latest = standing_rows(reports, AMOUNTS).withColumn("sector", slot_sector())
+    latest = standing_rows(reports, AMOUNTS, key_hash(SLOT)).withColumn("sector", slot_sector())
     with cached(latest) as arrived, cached(_newly_standing(arrived, log)) as changes:
         entries = _entries(changes)
         stored = log.read(TOTALS).withColumn("changed", F.lit(False))
@@ -66,8 +68,10 @@ def _update_totals(reports: DataFrame, log: BatchLog) -> None:
 
 def _newly_standing(arrived: DataFrame, log: BatchLog) -> DataFrame:
     """The arrived reports that now stand for their slot, each with the report it ``replaced``, if any."""
-    previous = log.look_up(STANDING, arrived, SLOT)
-    joined = arrived.join(previous.select(*SLOT, _version().alias("replaced")), list(SLOT), "left")
+    previous = log.look_up(STANDING, arrived, SLOT, exact=False)
+    # The arrived reports are already partitioned and sorted by these columns, so the join leaves them where they are.
+    keys = [KEY_HASH, *SLOT]
+    joined = arrived.join(previous.select(*keys, _version().alias("replaced")), keys, "left").drop(KEY_HASH)
     return joined.where(F.col("replaced").isNull() | (_version() > F.col("replaced")))
 
 

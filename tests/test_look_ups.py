@@ -15,10 +15,12 @@ from rationlens.plans import uploads
 from rationlens.sources import batch_log
 from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import small_table
+from rationlens.streaming.totals import stream_standing_totals
 from tests.building import data_folder, numbered, report
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import FILED, odd_reports, odd_uploads, upload_line
 from tests.test_against_sql import STATEMENTS
+from tests.test_streams import deliver
 
 
 def operators(rows) -> list[str]:
@@ -34,8 +36,16 @@ def operators(rows) -> list[str]:
 
 
 @pytest.fixture
-def writes(spark, monkeypatch):
-    """The operators behind the last write to each table, where only what asks for it is broadcast."""
+def large_joins(spark):
+    """Plan joins as for large tables: only what asks for it is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def writes(monkeypatch, large_joins):
+    """The operators behind the last write to each table."""
     plans, replace_table = {}, batch_log.replace_table
 
     def note_and_write(rows, path):
@@ -43,9 +53,16 @@ def writes(spark, monkeypatch):
         return replace_table(rows, path)
 
     monkeypatch.setattr(batch_log, "replace_table", note_and_write)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield plans
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return plans
+
+
+@pytest.fixture
+def caches(spark, monkeypatch, large_joins):
+    """The operators behind each DataFrame that was cached."""
+    plans, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: plans.append(operators(rows.select("*"))) or persist(rows))
+    return plans
 
 
 @pytest.fixture
@@ -113,3 +130,25 @@ def test_a_merge_takes_null_and_repeated_line_numbers_and_batches_without_a_soun
     ]
     expected = [(81, 1.0, FILED, "updated"), (82, 3.0, FILED, "inserted"), (83, 4.0, None, "inserted")]
     assert_same_rows(merge(lines * 2), expected)
+
+
+def test_arrived_reports_meet_the_standing_ones_where_they_lie(spark, tmp_path, caches, colliding_hashes):
+    data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
+    for number in range(3):
+        deliver(data_dir, "monthly_panel", str(number), odd_reports()[number::3])
+    assert_matches_sql(stream_standing_totals(spark, data_dir, root=root), STATEMENTS[stream_standing_totals], data_dir)
+    second, third = [plan for plan in caches if "SortMergeJoin" in plan]
+    for changes in (second, third):
+        # One shuffle builds the bitmap and one moves the stored reports that it lets through.
+        assert [changes.count(name) for name in ("InMemoryTableScan", "SortMergeJoin", "Exchange")] == [2, 1, 2]
+
+
+def test_totals_take_repeated_reports_null_keys_and_batches_without_a_slot(spark, tmp_path):
+    data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
+    first = numbered([report(), report(month=2, reported_at=None)])
+    without_slot = numbered([report(**{name: None}) for name in ("state", "district", "commodity", "month")], first=3)
+    same_ids = numbered([report(offtake=9.5), report(month=2, offtake=None)])
+    for number, reports in enumerate([first * 2, without_slot, [], first + same_ids]):
+        deliver(data_dir, "monthly_panel", str(number), reports)
+    expected = [("Velmara Plains", 1, 1, 1, 10.0, 9.5), ("Velmara Plains", 2, 1, 0, 0.0, 0.0)]
+    assert_same_rows(stream_standing_totals(spark, data_dir, root=root, batches=4), expected)
