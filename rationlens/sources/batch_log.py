stream_ingest_uploads: find a batch's file ranges once

Symptom: Each batch was measured, counted and semi-joined once for the lines seen so far and again for the tallies.
Evidence: On 457,114 deliveries the stream ran 82 stages and shuffled 1,743,289 rows (55 MB), with 56 cache scans and 10 sort-merge joins in its plans. The tally look-up shuffled every line by its file, so a large file went to one task.
Fix: Both look-ups take the same file ranges and leave the exact match to the anti join and the sum that follow them. No line is shuffled by its file alone any more.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 534 -> 437 s, shuffle 0.73 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 3.62 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 203 -> 135 MB; at 6 GB of input CPU 872 -> 811 s, shuffle 3.91 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 39.14 -> 21.87 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 512 -> 442 s, shuffle 0.74 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.63 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 203 -> 135 MB.

@@ -86,18 +86,22 @@ class BatchLog:
         stored, changes = self._scan(table, parts[:1]).drop("age"), self._scan(table, parts[1:])
         return lacking_keys(stored, changes, table.keys).unionByName(_latest(changes, table))
 
-    def look_up(self, table: Table, wanted: DataFrame, keys: Sequence[str], *, exact: bool = True) -> DataFrame:
+    def look_up(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], *, exact: bool = True, ranges: Column | None = None
+    ) -> DataFrame:
         """The rows of a sorted table that have the ``keys`` of a wanted row. ``wanted`` is read several times.
 
-        Only those stretches of the files are read in which the wanted values of the sort column lie. Unless it has to
-        be ``exact``, the result may hold other rows of the table too, which saves a join. If the wanted rows carry
-        their ``key_hash``, so does the result, and joining on it shuffles the found rows only once.
+        Only those stretches of the files are read in which the wanted values of the sort column lie; ``ranges`` gives
+        their ``covering_ranges`` if these are at hand. Unless it has to be ``exact``, the result may hold other rows
+        of the table too, which saves a join. If the wanted rows carry their ``key_hash``, so does the result, and
+        joining on it shuffles the found rows only once.
         """
         parts = _parts(self.next_batch())
         stored = self._scan(table, parts)
         if parts:
-            nearby = stored.where(covering_ranges(wanted, table.sorted_by, table.bounds))
-            stored = having_keys(nearby, wanted, keys, exact)
+            if ranges is None:
+                ranges = covering_ranges(wanted, table.sorted_by, table.bounds)
+            stored = having_keys(stored.where(ranges), wanted, keys, exact)
         hashed = [key_hash(keys)] if KEY_HASH in wanted.columns else []
         if len(parts) < 2 or not table.keys:
             return stored.select("*", *hashed).drop("age")

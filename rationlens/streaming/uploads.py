@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rationlens.operators.pruning import covering_ranges
 from rationlens.operators.uploads import (
     LINE,
     STATUSES,
@@ -38,9 +39,12 @@ def stream_ingest_uploads(
 
 def _ingest(deliveries: DataFrame, log: BatchLog) -> None:
     with cached(distinct_lines(deliveries)) as lines:
-        repeats = log.look_up(SEEN, lines, LINE)
-        with cached(parse_lines(lines.join(repeats, list(LINE), "left_anti"))) as parsed:
-            counts = status_tally(parsed).union(log.look_up(TALLY, lines, TALLY.keys))
+        file_ranges = covering_ranges(lines, "file_id") if log.next_batch() else None
+        seen = log.look_up(SEEN, lines, LINE, exact=False, ranges=file_ranges)
+        # The tally of another file may come along, and is then written back as it was.
+        counted = log.look_up(TALLY, lines, TALLY.keys, exact=False, ranges=file_ranges)
+        with cached(parse_lines(lines.join(seen, list(LINE), "left_anti"))) as parsed:
+            counts = status_tally(parsed).union(counted)
             tally = counts.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
             sorted_out = {ACCEPTED: accepted_lines(parsed), QUARANTINE: rejected_lines(parsed)}
             log.commit({**sorted_out, SEEN: parsed.select(*LINE), TALLY: tally})

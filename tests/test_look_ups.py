@@ -16,6 +16,7 @@ from rationlens.sources import batch_log
 from rationlens.sources.scratch import materialize
 from rationlens.sources.tables import small_table
 from rationlens.streaming.totals import stream_standing_totals
+from rationlens.streaming.uploads import stream_ingest_uploads
 from tests.building import data_folder, numbered, report
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import FILED, odd_reports, odd_uploads, upload_line
@@ -152,3 +153,26 @@ def test_totals_take_repeated_reports_null_keys_and_batches_without_a_slot(spark
         deliver(data_dir, "monthly_panel", str(number), reports)
     expected = [("Velmara Plains", 1, 1, 1, 10.0, 9.5), ("Velmara Plains", 2, 1, 0, 0.0, 0.0)]
     assert_same_rows(stream_standing_totals(spark, data_dir, root=root, batches=4), expected)
+
+
+def test_a_batch_of_lines_is_measured_and_joined_once(spark, tmp_path, caches, writes, fetches, colliding_hashes):
+    data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
+    lines = [*odd_uploads(), *[(file_id, 1, FILED, upload_line()) for file_id in range(10, 200)]]
+    for number in range(3):
+        deliver(data_dir, "panel_uploads", str(number), lines[number::3])
+    tally = stream_ingest_uploads(spark, data_dir, root=root)
+    # Each later batch takes two passes for its ranges, and the final read counts the changed tallies.
+    assert len(fetches) == 5
+    assert [sum("Join" in name for name in plan) for plan in caches] == [0, 0, 0, 2, 0, 2]
+    assert "SortMergeJoin" not in writes["tally"]
+    assert_matches_sql(tally, STATEMENTS[stream_ingest_uploads], data_dir)
+
+
+def test_the_tally_takes_null_texts_null_and_repeated_line_numbers_and_empty_batches(spark, tmp_path):
+    data_dir, root = data_folder(tmp_path / "data"), f"{tmp_path}/root"
+    lines = [(1, 1, FILED, None), (1, None, FILED, "cut"), (2, 1, FILED, upload_line()), (2, 1, FILED, "cut")]
+    for number, delivered in enumerate([lines * 2, [], lines]):
+        deliver(data_dir, "panel_uploads", str(number), delivered)
+    # A line without a number cannot be recognised in a later batch.
+    expected = [(1, 3, 0, 1, 2, 0, 0, 0), (2, 2, 1, 0, 1, 0, 0, 0)]
+    assert_same_rows(stream_ingest_uploads(spark, data_dir, root=root), expected)
