stream_ingest_uploads: fill a batch's cache only once

Symptom: Every batch started the stage that parses its lines four times, once for each table that it writes.
Evidence: The four writes began together on an empty cache. On 457,114 deliveries, 9 of 62 stages only waited for, fetched or recomputed blocks that another stage was filling.
Fix: A commit writes its first table alone, and the others side by side once the cache is full. Readers still see all tables of a batch or none.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 534 -> 437 s, shuffle 0.73 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 3.62 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 203 -> 135 MB; at 6 GB of input CPU 872 -> 811 s, shuffle 3.91 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 39.14 -> 21.87 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 512 -> 442 s, shuffle 0.74 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.63 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 203 -> 135 MB.

@@ -73,8 +73,10 @@ class BatchLog:
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Write the next batch to several tables, so that readers see all of it or none."""
-        batch = self.next_batch()
-        run_concurrently(self.spark, {table: partial(self._write, table, changes[table], batch) for table in changes})
+        batch, tables = self.next_batch(), list(changes)
+        # The first table goes alone. If all started at once, each would set out to fill a cache that they share.
+        for turn in (tables[:1], tables[1:]):
+            run_concurrently(self.spark, {table: partial(self._write, table, changes[table], batch) for table in turn})
         files.write_note(self.spark, self._marker(batch), {"batch": batch, "tables": list(map(asdict, changes))})
 
     def read(self, table: Table) -> DataFrame:

@@ -176,3 +176,16 @@ def test_the_tally_takes_null_texts_null_and_repeated_line_numbers_and_empty_bat
     # A line without a number cannot be recognised in a later batch.
     expected = [(1, 3, 0, 1, 2, 0, 0, 0), (2, 2, 1, 0, 1, 0, 0, 0)]
     assert_same_rows(stream_ingest_uploads(spark, data_dir, root=root), expected)
+
+
+def test_only_one_write_of_a_batch_has_to_parse_its_lines(spark, tmp_path, monkeypatch):
+    replace_table, found_parsed = batch_log.replace_table, []
+
+    def note_and_write(rows, path):
+        cache = rows._jdf.queryExecution().withCachedData().collectLeaves().head()
+        found_parsed.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+        return replace_table(rows, path)
+
+    monkeypatch.setattr(batch_log, "replace_table", note_and_write)
+    stream_ingest_uploads(spark, data_folder(tmp_path, panel_uploads=odd_uploads()), batches=1)
+    assert found_parsed == [False, True, True, True]
